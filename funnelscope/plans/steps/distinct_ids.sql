@@ -1,0 +1 @@
+SELECT DISTINCT opportunity_id FROM field_history

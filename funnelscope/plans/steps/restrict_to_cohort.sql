@@ -1,0 +1 @@
+SELECT * FROM tracked SEMI JOIN members USING (opportunity_id)
