@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from functools import lru_cache
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +35,15 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(record(**columns)))
 
 
+def lookup(table: Mapping, key: ColumnLike) -> Column:
+    """Look a column up in a small constant table; null where the key is absent."""
+    return F.try_element_at(F.create_map(*map(_literal, chain(*table.items()))), key)
+
+
+def is_one_of(value: ColumnLike, choices: Iterable) -> Column:
+    return as_column(value).isin(*map(_literal, choices))
+
+
 def null_if_empty(text: ColumnLike) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
@@ -39,3 +52,9 @@ def total(value: ColumnLike, where: Column | None = None) -> Column:
     """A sum that is 0 rather than null when no row contributes."""
     value = as_column(value)
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+@lru_cache(maxsize=4_096, typed=True)
+def _literal(value: str | int) -> Column:
+    """Making a literal takes several calls into the JVM, and the same few come up all the time."""
+    return F.lit(value)

@@ -5,13 +5,13 @@ Each gives null for text it cannot read, so that one bad cell never stops a load
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, as_column
-from funnelscope.functions.dates import instant
+from funnelscope.functions.dates import duration, instant
 
 # The characters that a header loses on becoming a column name.
 HEADER_FILLERS = " /\\"
@@ -20,10 +20,14 @@ HEADER_FILLERS = " /\\"
 _CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _CSV_LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_US_DAY = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
-_US_SHORT_DAY = r"\A(\d\d?)/(\d\d?)/(\d\d)\z"
-_US_TIME = r"\A(\d\d?)/(\d\d?)/(\d{4}) (0?[1-9]|1[0-2]):(\d\d) [AP]M\z"
+# The date formats in exports, each with its rewriting into ISO order.
+_DATE_FORMATS = {
+    r"\A(\d\d?)/(\d\d?)/(\d{4})\z": "$3-$1-$2",
+    r"\A(\d\d?)/(\d\d?)/(\d{4}) (0?[1-9]|1[0-2]):(\d\d) [AP]M\z": "$3-$1-$2 $4:$5",
+    r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z": "$0",
+    r"\A(\d\d?)/(\d\d?)/(\d\d)\z": "20$3-$1-$2",
+}
+_YEAR_ZERO = "0000"
 
 _SECONDS_PER_DAY = 86_400
 _DAY_ZERO = date(1899, 12, 30)
@@ -59,20 +63,12 @@ def unquote(cell: Column) -> Column:
 def parse_timestamp(text: ColumnLike) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss`, `M/d/yyyy h:mm AM`, `M/d/yyyy` or `M/d/yy` (20yy)."""
     text = as_column(text)
-
-    def rewritten(pattern: str, iso_form: str) -> Column:
-        return F.regexp_replace(text, pattern, iso_form).try_cast("timestamp_ntz")
-
-    half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
-    clock_time = rewritten(_US_TIME, "$3-$1-$2 $4:$5") + F.make_dt_interval(hours=half_days * 12)
-    parsed = (
-        F.when(text.rlike(_US_DAY), rewritten(_US_DAY, "$3-$1-$2"))
-        .when(text.rlike(_US_TIME), clock_time)
-        .when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
-        .when(text.rlike(_US_SHORT_DAY), rewritten(_US_SHORT_DAY, "20$3-$1-$2"))
-    )
-    year_zero = text.contains("0000")
-    return F.when(~year_zero, parsed)
+    iso_text = F.when(text.contains(_YEAR_ZERO), None)
+    for pattern, iso_form in _DATE_FORMATS.items():
+        iso_text = iso_text.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_form))
+    is_twelve = text.endswith("M") & text.contains(" 12:")
+    half_days = text.endswith("PM").cast("int") - is_twelve.cast("int")
+    return iso_text.try_cast("timestamp_ntz") + duration(timedelta(hours=12)) * half_days
 
 
 def parse_serial_date(number: ColumnLike, counts_from_1904: ColumnLike) -> Column:

@@ -6,14 +6,13 @@ generated code and spares each job a join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import ColumnLike, as_column
+from funnelscope.functions.columns import ColumnLike, as_column, lookup
 
 OPEN, WON, LOST = "open", "won", "lost"
 
@@ -105,24 +104,18 @@ class Funnel:
         return lookup({stage.ordinal: stage.probability for stage in self.stages}, ordinal)
 
     def is_open(self, ordinal: ColumnLike) -> Column:
-        return as_column(ordinal).isin(self.open)
+        return as_column(ordinal).between(0, self.won - 1)
 
     def is_rated(self, ordinal: ColumnLike) -> Column:
-        return as_column(ordinal).isin(self.rated)
+        return as_column(ordinal).between(1, self.won - 1)
 
     def is_lost(self, ordinal: ColumnLike) -> Column:
-        return as_column(ordinal).isin(self.lost)
+        return as_column(ordinal) < 0
 
     def is_won(self, ordinal: ColumnLike) -> Column:
         return as_column(ordinal) == self.won
 
 
-def lookup(table: Mapping, key: ColumnLike) -> Column:
-    """Look a column up in a small constant table; null where the key is absent."""
-    entries = F.create_map(*(F.lit(item) for pair in table.items() for item in pair))
-    return F.try_element_at(entries, as_column(key))
-
-
 def _names_of(stage: Stage) -> list[str]:
     return list(dict.fromkeys([stage.name, stage.former_name or stage.name]))
 

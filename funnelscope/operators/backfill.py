@@ -9,16 +9,19 @@ running sum over their ends gives the counts of every anchor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, named, record, total
-from funnelscope.functions.dates import day_of, next_midnight
+from funnelscope.functions.dates import days_between, next_midnight
 from funnelscope.funnel import Funnel
 from funnelscope.operators.moves import stage_touches
-from funnelscope.operators.periods import GRACE_MONTHS, WINDOW_MONTHS, Anchors
+from funnelscope.operators.periods import Anchors
 
 
 def with_anchor_run(
@@ -29,11 +32,17 @@ def with_anchor_run(
     The windows from `seen` up to, but not including, `expires` hold the edit, and from
     `admitted` on it is old enough for the cohort. No anchor sees an edit before `visible_ts`.
     """
-    day = day_of("edit_ts")
+    span, windows = anchors.span, anchors.windows()
+    days = [span.start + timedelta(days=n) for n in range((anchors.last - span.start).days + 1)]
+
+    def by_day(numbers: Iterable[int]) -> Column:
+        calendar = F.expr(f"array({', '.join(map(str, numbers))})")
+        return F.get(calendar, days_between(F.lit(span.start), "edit_ts"))
+
+    old_enough = by_day(bisect_left(windows, day, key=attrgetter("cohort_end")) for day in days)
+    too_old = by_day(bisect_right(windows, day, key=attrgetter("start")) for day in days)
     seen = anchors.number_from(next_midnight(visible_ts))
-    old_enough = anchors.number_from(_first_day_months_after(day, GRACE_MONTHS))
-    too_old = anchors.number_from(_first_day_months_after(F.date_add(day, 1), WINDOW_MONTHS))
-    return edits.where(anchors.span.holds("edit_ts")).withColumns(
+    return edits.where(span.holds("edit_ts")).withColumns(
         {"seen": seen, "admitted": F.greatest(seen, old_enough), "expires": too_old}
     )
 
@@ -111,9 +120,3 @@ def counts_by_anchor(
         .withColumn("to_date", anchors.date_of("anchor"))
         .drop("until")
     )
-
-
-def _first_day_months_after(day: Column, months: int) -> Column:
-    """The first date from which a step of `months` back does not land before `day`."""
-    later = F.add_months(day, months)
-    return F.date_add(later, (F.add_months(later, -months) < day).cast("int"))

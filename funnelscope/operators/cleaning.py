@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.functions.columns import is_one_of
 from funnelscope.functions.dates import day_of
 from funnelscope.functions.parsing import HEADER_FILLERS
 from funnelscope.funnel import Funnel
@@ -50,7 +51,7 @@ def scrub_noise(edits: DataFrame, noise: Sequence[str], *, each_side: bool = Fal
     """
     if not noise:
         return edits
-    old_is_noise, new_is_noise = (F.col(name).isin(list(noise)) for name in _VALUES)
+    old_is_noise, new_is_noise = (is_one_of(name, noise) for name in _VALUES)
     if each_side:
         spoiled = {"old_value": old_is_noise, "new_value": new_is_noise}
     else:
@@ -70,7 +71,7 @@ def rename_former_stages(edits: DataFrame, funnel: Funnel) -> DataFrame:
 
 def classify_events(edits: DataFrame, creation: Sequence[str] = CREATION_FIELDS) -> DataFrame:
     """Add `event`: `opp_created` or `stage_change`."""
-    is_creation = F.col("field_event").isin(list(creation))
+    is_creation = is_one_of("field_event", creation)
     return edits.withColumn("event", F.when(is_creation, "opp_created").otherwise("stage_change"))
 
 

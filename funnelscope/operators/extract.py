@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.functions.columns import is_one_of
 from funnelscope.operators.periods import RateWindow
 from funnelscope.operators.skew import salted_join
 
@@ -23,7 +24,7 @@ EDIT_COLUMNS = ("event_seq", "opportunity_id", "edit_ts", "field_event", "old_va
 
 def tracked_edits(history: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """Stage changes and the markers that a deal was created."""
-    return history.where(F.col("field_event").isin(list(fields)))
+    return history.where(is_one_of("field_event", fields))
 
 
 def edits_of(history: DataFrame, field: str) -> DataFrame:

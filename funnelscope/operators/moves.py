@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import record
+from funnelscope.functions.columns import is_one_of, record
 from funnelscope.funnel import Funnel
 from funnelscope.operators.cleaning import scrub_noise
 from funnelscope.operators.extract import STAGE_FIELD, edits_of
@@ -36,7 +36,7 @@ def arrivals(history: DataFrame, funnel: Funnel, *keep: str) -> DataFrame:
     """The edits that put a deal into a stage of the funnel, with that stage's `ordinal`."""
     return (
         edits_of(history, STAGE_FIELD)
-        .where(F.col("new_value").isin(list(funnel.spellings)))
+        .where(is_one_of("new_value", funnel.spellings))
         .select(
             "opportunity_id",
             "edit_ts",

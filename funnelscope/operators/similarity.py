@@ -37,9 +37,7 @@ def _links_by_pattern(texts: DataFrame) -> DataFrame:
     its texts by the size of the alphabet rather than of the data.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    patterns = texts.repartition(partitions, "text").withColumns(
-        {"head": F.lit(""), "tail": F.col("text")}
-    )
+    patterns = texts.repartition(partitions).select("text", *named(head=F.lit(""), tail="text"))
     for _ in range(MAX_EDITS):
         # An even choice puts the wildcard before a character of the tail, an odd one in its place.
         choice = F.col("choice")

@@ -32,14 +32,13 @@ def salted_join(
 ) -> DataFrame:
     """Join facts to a lookup with few rows per key, splitting the facts of hot keys.
 
-    Hot values are looked for in the first of `keys`, and only their lookup rows are copied.
-    The lookup may be of any size; Spark broadcasts it if it turns out small. `spread_by` names
-    a column of the facts that varies within a key.
+    A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise hot
+    values are looked for in the first of `keys`, and only their lookup rows are copied.
+    `spread_by` names a column of the facts that varies within a key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    sampled = probe(facts.select(keys[0])).groupBy(keys[0]).count()
-    hot = dict(sampled.where(F.col("count") >= 2 * SAMPLES_PER_SLICE).collect())
+    hot = {} if _will_be_broadcast(lookup) else _hot_values(facts, keys[0])
     if not hot:
         return facts.join(lookup, list(keys), how)
 
@@ -47,10 +46,23 @@ def salted_join(
     key = F.col(keys[0])
     is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
     # The partition id also spreads identical copies and, unlike rand(), is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), spread_by), F.lit(n_salts))
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    share = F.pmod(F.hash(F.spark_partition_id(), spread_by), F.lit(n_salts))
+    # Salts start at the key's hash, which makes them a far quicker sort key than the ids are.
+    first = F.hash(key).cast("bigint")
+    salts = F.sequence(first, first + F.when(is_hot, n_salts - 1).otherwise(0))
     return (
-        facts.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how)
+        facts.withColumn(_SALT, first + F.when(is_hot, share).otherwise(0))
+        .join(lookup.withColumn(_SALT, F.explode(salts)), [_SALT, *keys], how)
         .drop(_SALT)
     )
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _hot_values(rows: DataFrame, key: str) -> dict[object, int]:
+    """The keys that fill two slices or more, with their rows in the sample."""
+    sampled = probe(rows.select(key)).groupBy(key).count()
+    return dict(sampled.where(F.col("count") >= 2 * SAMPLES_PER_SLICE).collect())

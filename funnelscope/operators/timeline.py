@@ -22,6 +22,9 @@ from funnelscope.operators.skew import SAMPLES_PER_SLICE, probe
 EDIT_ORDER = ("edit_ts", "event_seq")
 
 _DEAL = "opportunity_id"
+# Ids tend to share their first bytes, which is all that Spark's sorter compares cheaply. A hash in
+# front of them settles most comparisons.
+_SLICE_KEY = ["_hash", _DEAL, "_slice"]
 _OPENS, _INSIDE, _CLOSES = -1, 0, 1
 
 
@@ -43,8 +46,13 @@ def with_previous(
         is_copy &= F.col(name).eqNullSafe(F.col(f"previous_{name}"))
     linked = slices.rows.withColumns(previous).where(~is_copy & (F.col("_edge") != _OPENS))
     if deals is not None:
-        linked = linked.join(slices.once_per_slice(deals), [_DEAL, "_slice"], "left")
-    return linked.drop("_slice", "_edge")
+        linked = linked.join(slices.once_per_slice(deals), _SLICE_KEY, "left")
+    return linked.drop("_hash", "_slice", "_edge")
+
+
+def distinct_edits(edits: DataFrame, deals: DataFrame | None = None) -> DataFrame:
+    """Drop redelivered rows and left-join `deals`, both in one shuffle."""
+    return with_previous(edits, deals=deals).drop(*(f"previous_{name}" for name in EDIT_ORDER))
 
 
 def value_spans(
@@ -86,7 +94,7 @@ def value_spans(
     both = F.array(F.when(is_first, before_edit), F.when(F.col("_edge") != _CLOSES, after_edit))
     spans = (
         slices.once_per_slice(deals)
-        .join(linked, [_DEAL, "_slice"], "left")
+        .join(linked, _SLICE_KEY, "left")
         .select(*deals.columns, "_slice", F.inline(both))
         .where(F.col("_place").isNotNull())
     )
@@ -102,16 +110,15 @@ class _Slices:
     def __init__(self, edits: DataFrame, order: Sequence[str]) -> None:
         self._order = list(order)
         self._pick_cuts(edits)
-        self.rows = self._between_cuts(edits).unionByName(self._at_cuts())
-        self.window = Window.partitionBy(_DEAL, "_slice").orderBy(*order)
+        self.rows = _hashed(self._between_cuts(edits).unionByName(self._at_cuts()))
+        self.window = Window.partitionBy(_SLICE_KEY).orderBy(*order)
 
     def once_per_slice(self, deals: DataFrame) -> DataFrame:
         """Repeat each deal's rows for each of its slices, to join them with no further shuffle."""
         numbers = F.sequence(F.lit(0), F.coalesce("_n_cuts", F.lit(0)))
         counts = F.broadcast(self._cuts.select(_DEAL, "_n_cuts"))
-        return deals.join(counts, _DEAL, "left").select(
-            *deals.columns, F.explode(numbers).alias("_slice")
-        )
+        counted = deals.join(counts, _DEAL, "left")
+        return _hashed(counted.select(*deals.columns, F.explode(numbers).alias("_slice")))
 
     def edits_before(self) -> DataFrame:
         """For each slice of a cut deal, how many distinct edits precede the slice's first row."""
@@ -167,3 +174,7 @@ class _Slices:
         )
         numbered = self._cuts.select(_DEAL, F.posexplode("_cuts").alias("_number", "_cut"))
         return numbered.select(_DEAL, "_cut.*", F.inline(sides))
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hash", F.hash(_DEAL, "_slice"))

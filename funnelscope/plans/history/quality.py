@@ -8,16 +8,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import named
+from funnelscope.functions.columns import is_one_of, lookup, named
 from funnelscope.functions.dates import duration, month_of
-from funnelscope.funnel import lookup
 from funnelscope.operators.cleaning import rename_former_stages
 from funnelscope.operators.components import connected_components
 from funnelscope.operators.extract import STAFF_FIELD, STAGE_FIELD, edits_of, with_deal
 from funnelscope.operators.similarity import spelling_links
 from funnelscope.operators.skew import salted_join
 from funnelscope.operators.tallies import count_edits_and_deals
-from funnelscope.operators.timeline import EDIT_ORDER, with_previous
+from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits, with_previous
 from funnelscope.session import materialize
 from funnelscope.sources.warehouse import Warehouse
 
@@ -32,23 +31,25 @@ def history_quality_audit(
     owners = warehouse.owners.select("owner_id", F.lit(True).alias("has_owner"))
     deals = salted_join(warehouse.deals, owners, ["owner_id"], "left", spread_by="opportunity_id")
     edit_ts, is_known = F.col("edit_ts"), F.col("created_ts").isNotNull()
-    faults = {
+    own_faults = {
         "n_no_field": F.col("field_event").isNull(),
         "n_late": F.col("loaded_ts") > edit_ts + duration(timedelta(hours=late_after_hours)),
+    }
+    deal_faults = {
         "n_unknown_deal": ~is_known,
         "n_no_owner": is_known & F.col("has_owner").isNull(),
         "n_before_creation": edit_ts < F.col("created_ts"),
     }
-    return (
-        with_deal(warehouse.history, deals, "left")
-        .groupBy("event_seq", month_of(edit_ts).alias("edit_month"), *named(**faults))
-        .count()
-        .groupBy("edit_month")
-        .agg(
-            *named(n_rows=F.sum("count"), n_events=F.count("*")),
-            *(F.count_if(fault).alias(fault) for fault in faults),
-        )
+    edits = warehouse.history.select("opportunity_id", *EDIT_ORDER, *named(**own_faults))
+    month = month_of(edit_ts).alias("edit_month")
+    counts = {fault: F.count_if(fault) for fault in (*own_faults, *deal_faults)}
+    findings = (
+        distinct_edits(edits, deals)
+        .withColumns(deal_faults)
+        .groupBy(month)
+        .agg(*named(n_events=F.count("*"), **counts))
     )
+    return edits.groupBy(month).agg(F.count("*").alias("n_rows")).join(findings, "edit_month")
 
 
 def history_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
@@ -77,7 +78,7 @@ def unknown_stage_values(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     spellings, value = warehouse.funnel.spellings, F.col("raw_value")
     unknown = _values_of(warehouse.history, STAGE_FIELD).where(
-        ~value.isin([*spellings, *warehouse.noise_values])
+        ~is_one_of(value, [*spellings, *warehouse.noise_values])
     )
     staff = _values_of(warehouse.history, STAFF_FIELD).select(value).distinct()
 

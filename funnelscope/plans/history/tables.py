@@ -13,7 +13,7 @@ from funnelscope.operators import cleaning, extract, moves, partners
 from funnelscope.operators.extract import EDIT_COLUMNS
 from funnelscope.operators.losses import with_fiscal_calendar
 from funnelscope.operators.periods import RateWindow
-from funnelscope.operators.timeline import EDIT_ORDER
+from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.scopes import timed_history
 from funnelscope.session import output_folder
@@ -102,7 +102,7 @@ def expand_skipped_stages(
     warehouse = Warehouse(spark, source)
     countries = warehouse.deals.select("opportunity_id", "account_country")
     edits = extract.tracked_edits(warehouse.history).select(*EDIT_COLUMNS)
-    distinct = extract.with_deal(edits, countries, "left").distinct()
+    distinct = distinct_edits(edits, countries)
     clean = cleaning.clean_history(distinct, warehouse.funnel, warehouse.noise_values)
     return moves.expand_skipped_stages(clean, warehouse.funnel, keep_skips=keep_skips).select(
         "event_seq",
@@ -123,8 +123,7 @@ def first_event_per_deal(spark: SparkSession, source: str) -> DataFrame:
     edits = extract.tracked_edits(Warehouse(spark, source).history)
     first = F.min(F.struct(*EDIT_ORDER, "field_event", "old_value", "new_value"))
     return (
-        edits.select(*EDIT_COLUMNS)
-        .distinct()
+        distinct_edits(edits.select(*EDIT_COLUMNS))
         .groupBy("opportunity_id")
         .agg(*named(first=first, n_events=F.count("*")))
         .select("opportunity_id", "first.*", "n_events")

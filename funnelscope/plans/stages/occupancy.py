@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, total
-from funnelscope.functions.dates import day_of, fiscal_period, next_midnight
+from funnelscope.functions.dates import day_of, fiscal_period, month_of, next_midnight
 from funnelscope.operators.dwell import open_stays
 from funnelscope.operators.periods import Anchors
 from funnelscope.operators.tallies import aggregate_onto, grid
@@ -62,14 +62,14 @@ def funnel_waterfall(
     funnel = warehouse.funnel
     quarters = [f"{year}Q{quarter}" for year in sorted(set(fiscal_years)) for quarter in range(1, 5)]
     run = named(
-        began=fiscal_period("valid_from"),
-        ended=fiscal_period("valid_to"),
+        began=month_of("valid_from"),
+        ended=month_of("valid_to"),
         way_out=F.when(F.col("next_ordinal") > F.col("ordinal"), "advanced")
         .when(funnel.is_lost("next_ordinal"), "lost")
         .otherwise("other"),
     )
     runs = open_stays(warehouse.history, warehouse.deals, funnel).groupBy("ordinal", *run).count()
-    quarter, began, ended = F.col("fiscal_period"), F.col("began"), F.col("ended")
+    quarter, began, ended = F.col("fiscal_period"), fiscal_period("began"), fiscal_period("ended")
 
     def left(way_out: str) -> Column:
         return total("count", (ended == quarter) & (F.col("way_out") == way_out))

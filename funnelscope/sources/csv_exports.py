@@ -8,49 +8,56 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import evaluated_once, named, null_if_empty
 from funnelscope.functions.parsing import csv_cells, parse_timestamp, unquote
 from funnelscope.operators.skew import salted_join
-from funnelscope.session import materialize
 from funnelscope.sources.exports import typed_rows, with_layout
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.csv` files of a folder as `file_name`, `line_no` and `line`.
+    """The `.csv` files of a folder as `file_name`, `line_no`, `line` and the file's `layout`.
 
-    A large file is read in blocks by several tasks. Lines get consecutive ids as they are read
-    and are stored with them, so that a retried task cannot number them differently. The sizes of
-    a file's earlier blocks then turn ids into line numbers.
+    A large file is read in blocks, and its lines are numbered block by block, so no task holds a
+    whole file. A summary of the blocks supplies the lines before each one, and the header.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
     quoted_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     columns = named(
         file_name=F.url_decode(quoted_name),
-        block="_metadata.file_block_start",
-        id=F.monotonically_increasing_id(),
+        start="_metadata.file_block_start",
+        length="_metadata.file_block_length",
+        read_order=F.monotonically_increasing_id(),
         line=F.regexp_replace("value", r"\r\z", ""),
     )
-    lines = materialize(text.select(*columns))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = (
-        lines.groupBy("file_name", "block")
-        .agg(*named(n_lines=F.count("*"), last_id=F.max("id")))
-        .select("file_name", "block", (lines_so_far - F.col("last_id")).alias("shift"))
+    block = ["file_name", "start", "length"]
+    lines = text.select(*columns)
+
+    file_so_far = Window.partitionBy("file_name").orderBy("start")
+    about_file = named(
+        lines_before=F.sum("n_lines").over(file_so_far) - F.col("n_lines"),
+        header=_header_cells(F.first("first_line").over(file_so_far)),
+    )
+    blocks = (
+        lines.groupBy(block)
+        .agg(*named(n_lines=F.count("*"), first_line=F.min_by("line", "read_order")))
+        .select(*block, *about_file)
     )
-    line_no = (F.col("id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_name", "block"]).select("file_name", line_no, "line")
+    before = F.coalesce("lines_before", F.raise_error("an export was split anew while being read"))
+    line_no = before + F.row_number().over(Window.partitionBy(block).orderBy("read_order"))
+    placed = lines.join(with_layout(blocks), block, "left")
+    return placed.select("file_name", line_no.alias("line_no"), "line", "layout")
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's `header` as a list of cell texts; null if its first line is not well-formed."""
-    cells = csv_cells(F.regexp_replace("line", "\\A\N{BYTE ORDER MARK}", ""))
-    header = evaluated_once(header=F.transform(cells, lambda cell: unquote(cell)))
-    return lines.where(F.col("line_no") == 1).select("file_name", header)
+    first_lines = lines.where(F.col("line_no") == 1)
+    return first_lines.select("file_name", evaluated_once(header=_header_cells(F.col("line"))))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """One typed row per line after the header. A rejected one has a `reason` and its `line`."""
     body = lines.where(F.col("line_no") > 1)
-    layouts = with_layout(headers(lines))
-    rows = salted_join(body, layouts, ["file_name"], "left", spread_by="line_no")
-    rows = rows.select("*", evaluated_once(cells=csv_cells("line")))
+    if "layout" not in lines.columns:
+        layouts = with_layout(headers(lines))
+        body = salted_join(body, layouts, ["file_name"], "left", spread_by="line_no")
+    rows = body.select("*", evaluated_once(cells=csv_cells("line")))
     fault = (
         F.when(F.col("layout").isNull(), "bad_header")
         .when(F.col("line") == "", "blank")
@@ -60,5 +67,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
+def _header_cells(line: Column) -> Column:
+    cells = csv_cells(F.regexp_replace(line, "\\A\N{BYTE ORDER MARK}", ""))
+    return F.transform(cells, unquote)
+
+
 def _text_at(place: Column) -> Column:
     return null_if_empty(unquote(F.get("cells", place)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.session import staged
 from funnelscope.sinks.tables import KeyedTable
@@ -18,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def run_stream(
@@ -62,7 +65,6 @@ def _run(
     poll_seconds: int | None,
 ) -> None:
     """The checkpoint lies in `folder` beside the tables, whose labels mean nothing without it."""
-    conf = rows.sparkSession.conf
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: on_batch(batch, f"batch-{number}")
     )
@@ -70,16 +72,23 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, _STATE_SETTINGS[key])
+    with _state_settings(rows.sparkSession):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for key in unset:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a stream takes to start."""
+    with _starting:
+        left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in left_open:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)

@@ -1,5 +1,7 @@
 """Every job that has a definition in SQL returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from funnelscope.catalog import jobs
@@ -7,8 +9,23 @@ from funnelscope.definitions import defined_jobs
 from tests.support.compare import assert_as_defined
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling, awkward, sample, empty):
+    """The selected comparisons, run side by side: one small job alone leaves most cores idle."""
+    settings = {"awkward": (shuffling, awkward), "sample": (spark, sample), "empty": (spark, empty)}
+    catalog = jobs()
+
+    def compare(warehouse, job):
+        session, source = settings[warehouse]
+        assert_as_defined(catalog[job](session, source), source, job)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", defined_jobs())
 @pytest.mark.parametrize("warehouse", ["awkward", "sample", "empty"])
-def test_job_matches_its_definition(spark, request, warehouse, job):
-    source = request.getfixturevalue(warehouse)
-    assert_as_defined(jobs()[job](spark, source), source, job)
+def test_job_matches_its_definition(request, comparisons, warehouse, job):
+    comparisons[request.node.name].result()
