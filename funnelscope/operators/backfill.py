@@ -32,7 +32,7 @@ def with_anchor_run(
     The windows from `seen` up to, but not including, `expires` hold the edit, and from
     `admitted` on it is old enough for the cohort. No anchor sees an edit before `visible_ts`.
     """
-    span, windows = anchors.span, anchors.windows()
+    span, windows = anchors.span, [RateWindow.trailing(anchor) for anchor in anchors.dates]
     days = [span.start + timedelta(days=n) for n in range((anchors.last - span.start).days + 1)]
 
     def by_day(numbers: Iterable[int]) -> Column:

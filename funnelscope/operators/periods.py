@@ -80,9 +80,9 @@ class Anchors:
         """From the start of the first anchor's window to the end of the last one's."""
         return replace(RateWindow.trailing(self.last), start=RateWindow.trailing(self.first).start)
 
-    def windows(self) -> list[RateWindow]:
-        step = timedelta(days=self.step_days)
-        return [RateWindow.trailing(self.first + step * number) for number in range(self.count)]
+    @property
+    def dates(self) -> list[date]:
+        return [self.first + timedelta(days=self.step_days * n) for n in range(self.count)]
 
     def include(self, day: ColumnLike) -> Column:
         """Whether a day is one of the anchors."""

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import named, record
+from funnelscope.functions.columns import named
 from funnelscope.funnel import CLOSED_DEFERRED, CLOSED_LOST
+from funnelscope.models.smoothing import forecast_rates
 from funnelscope.operators.moves import arrivals
 from funnelscope.operators.published import SERIES_KEY
 from funnelscope.plans.published.audits import rate_series
-from funnelscope.session import cached, materialize, output_folder
+from funnelscope.session import cached, output_folder
 from funnelscope.sinks.files import write_json_lines, write_table
 from funnelscope.sources.warehouse import Warehouse
 
 _FIRST_LATE_STAGE = "Short List"
-# How much of its weight a published rate keeps from one week to the next.
-_DECAYS = (0.1, 0.3, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 1.0)
-_USUAL_DECAY = 0.8
 
 
 def owner_segments(
@@ -63,38 +61,16 @@ def published_rate_forecast(
 ) -> DataFrame:
     """Forecast every published rate for the weeks after `cutoff` from its own past.
 
-    The forecast is a mean in which older rates fade. How fast they fade is chosen by replaying
-    the forecast on the last weeks before the cutoff. Its error is stored beside that of simply
-    repeating the last rate.
+    Its error is stored beside that of simply repeating the last rate.
     """
-    day, rate = F.col("to_date"), F.col("conversion_rate")
-    learned = day <= cutoff
-    rehearsal = cutoff - timedelta(weeks=weeks_ahead)
-    summary = named(
-        n_points=F.count_if(learned),
-        last_rate=F.max_by(rate, F.when(learned, day)),
-        levels=_faded_means(cutoff),
-        weeks=_weeks_after(cutoff, weeks_ahead),
-        rehearsed_levels=_faded_means(rehearsal),
-        rehearsed_weeks=_weeks_after(rehearsal, weeks_ahead),
-    )
-    series = rate_series(Warehouse(spark, source)).groupBy(*SERIES_KEY).agg(*summary)
-    series = materialize(series.where(F.col("n_points") >= min_points))
-
-    def error(guess: Column) -> Column:
-        return F.round(F.avg(F.abs(guess - F.col("actual_rate"))), 9)
-
-    replay = series.select("rehearsed_levels", F.inline("rehearsed_weeks"))
-    errors = replay.agg(*(error(F.col("rehearsed_levels")[at]) for at in range(len(_DECAYS)))).first()
-    best = _DECAYS.index(_USUAL_DECAY) if errors[0] is None else list(errors).index(min(errors))
-
-    forecast = F.least(F.col("levels")[best], F.lit(1.0)).alias("forecast_rate")
-    rows = series.select(*SERIES_KEY, "last_rate", forecast, F.inline("weeks"))
+    rates = rate_series(Warehouse(spark, source))
+    rows = forecast_rates(rates, SERIES_KEY, cutoff, weeks_ahead, min_points)
+    actual = F.col("actual_rate")
     report = named(
-        decay=F.lit(_DECAYS[best]),
-        n_rates=F.count("actual_rate"),
-        mean_absolute_error=error(F.col("forecast_rate")),
-        last_rate_error=error(F.col("last_rate")),
+        decay=F.max("decay"),
+        n_rates=F.count(actual),
+        mean_absolute_error=F.avg(F.abs(F.col("forecast_rate") - actual)),
+        last_rate_error=F.avg(F.abs(F.col("last_rate") - actual)),
     )
     write_json_lines(rows.agg(*report), f"{output_folder(spark, target)}/rate_forecast_quality")
     return rows.select(*SERIES_KEY, "to_date", "forecast_rate", "actual_rate")
@@ -119,24 +95,3 @@ def _owner_profiles(warehouse: Warehouse) -> DataFrame:
         .agg(*named(n_deals=F.count("*"), **shares))
         .join(warehouse.owners, "owner_id", "left_semi")
     )
-
-
-def _faded_means(until: date) -> Column:
-    """The aggregate for a series' weighted mean up to a day, under each of the decays."""
-    age_weeks = F.datediff(F.lit(until), "to_date") / 7
-
-    def mean(decay: float) -> Column:
-        weight = F.when(age_weeks >= 0, F.greatest(F.pow(decay, age_weeks), F.lit(1e-300)))
-        return F.sum(weight * F.col("conversion_rate")) / F.sum(weight)
-
-    return F.array(*map(mean, _DECAYS))
-
-
-def _weeks_after(day: date, n_weeks: int) -> Column:
-    """The aggregate for a series' `to_date` and `actual_rate` in each week after a day."""
-
-    def week(to_date: date) -> Column:
-        rate = F.max(F.when(F.col("to_date") == to_date, F.col("conversion_rate")))
-        return record(to_date=F.lit(to_date), actual_rate=rate)
-
-    return F.array(*(week(day + timedelta(weeks=n)) for n in range(1, n_weeks + 1)))

@@ -19,7 +19,7 @@ from funnelscope.plans.rates.owners import OWNER_RATES_TABLE
 from funnelscope.plans.rates.snapshot import RATES_TABLE
 from funnelscope.plans.scopes import reported_deals, tracked_moves
 from funnelscope.session import output_folder
-from funnelscope.sinks.files import replace_partitions
+from funnelscope.sinks.files import replace_snapshots
 from funnelscope.sources.warehouse import Warehouse
 
 
@@ -47,7 +47,7 @@ def rate_backfill(
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor, weeks)
     rates = compute_backfill(warehouse, anchors)
     records = as_snapshot_records(rates, warehouse.funnel, report_date or anchor)
-    table = replace_partitions(records, f"{output_folder(spark, target)}/{RATES_TABLE}", "to_date")
+    table = replace_snapshots(records, f"{output_folder(spark, target)}/{RATES_TABLE}")
     return with_report_position(table.where(anchors.include("to_date")), warehouse.funnel, anchors)
 
 
@@ -65,7 +65,7 @@ def rate_backfill_by_owner(
     rates = with_rate(counts.where(F.col("denominator") > 0), warehouse.funnel)
     rows = rates.select("to_date", "owner_id", "stage", *RATE_COLUMNS)
     path = f"{output_folder(spark, target)}/weekly_{OWNER_RATES_TABLE}"
-    return replace_partitions(rows, path, "to_date").where(anchors.include("to_date"))
+    return replace_snapshots(rows, path, anchors.dates).where(anchors.include("to_date"))
 
 
 def rate_backfill_daily(

@@ -15,7 +15,7 @@ from funnelscope.operators.timeline import value_spans
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.scopes import snapshot_members
 from funnelscope.session import materialize, output_folder
-from funnelscope.sinks.files import replace_partitions
+from funnelscope.sinks.files import replace_snapshots
 from funnelscope.sources.warehouse import Warehouse
 
 OWNER_RATES_TABLE = "owner_rates"
@@ -35,7 +35,7 @@ def rate_by_owner(
         "owner_id", "owner_name", "stage", *RATE_COLUMNS, F.lit(anchor).alias("to_date")
     )
     path = f"{output_folder(spark, target)}/{OWNER_RATES_TABLE}"
-    table = replace_partitions(rows, path, "to_date")
+    table = replace_snapshots(rows, path, [anchor])
     return table.where(F.col("to_date") == anchor).drop("to_date")
 
 

@@ -14,7 +14,7 @@ from funnelscope.plans.published.maintenance import published_store, stored_reco
 from funnelscope.plans.rates.snapshot import RATES_TABLE
 from funnelscope.session import output_folder
 from funnelscope.sinks.crm import create_payloads
-from funnelscope.sinks.files import replace_partitions, write_json_lines
+from funnelscope.sinks.files import replace_snapshots, write_json_lines
 from funnelscope.sources.warehouse import Warehouse
 
 _COUNTS = ["numerator", "denominator"]
@@ -82,7 +82,7 @@ def import_published_snapshots(
     records = Warehouse(spark, source).table("published_rates")
     overall = published.current_records(records.where(F.col("owner_id").isNull()))
     rows = overall.select(records.columns).drop("record_id", "owner_id")
-    return replace_partitions(rows, f"{output_folder(spark, target)}/{RATES_TABLE}", "to_date")
+    return replace_snapshots(rows, f"{output_folder(spark, target)}/{RATES_TABLE}")
 
 
 def repair_published_rates(

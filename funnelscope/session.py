@@ -93,6 +93,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    files, location = hadoop_path(spark, folder)
+    if not files.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+
+
 def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,10 +6,12 @@ Writing again replaces the earlier output, so a job that was stopped is simply r
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.session import file_names
 from funnelscope.sources.csv_files import CSV_DIALECT, read_csv
 from funnelscope.sources.schemas import SCHEMAS, conform
 
@@ -23,13 +25,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _stored(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace the partitions that `rows` has, keep all others, and return the whole table.
+def replace_snapshots(rows: DataFrame, path: str, anchors: Sequence[date] = ()) -> DataFrame:
+    """Replace the `to_date` partitions that `rows` has, keep all others, and return the table.
 
-    New files are staged and swapped in only once all of them are written.
+    New files are staged and swapped in only once all of them are written. Those of `anchors` that
+    got no row this time are emptied, which Spark would not do by itself.
     """
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    spark = rows.sparkSession
+    partitions = {f"to_date={anchor}" for anchor in anchors}.intersection(file_names(spark, path))
+    before = {name: file_names(spark, f"{path}/{name}") for name in partitions}
+    writer = rows.hint("rebalance", "to_date").write.partitionBy("to_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    for name, files in before.items():
+        if file_names(spark, f"{path}/{name}") == files:
+            write_table(rows.drop("to_date").limit(0), f"{path}/{name}")
     return _stored(rows, path)
 
 

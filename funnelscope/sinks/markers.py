@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from funnelscope.session import hadoop_path
+from funnelscope.session import file_names, hadoop_path
 
 
 class Markers:
     """A folder of marker files. Creating an empty file is atomic, even on an object store."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._files, self._folder = hadoop_path(spark, folder)
+        self._spark = spark
+        self._folder = folder
 
     def names(self) -> list[str]:
-        if not self._files.exists(self._folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._folder))
+        return file_names(self._spark, self._folder)
 
     def add(self, name: str) -> None:
-        self._files.create(self._folder.suffix(f"/{name}")).close()
+        files, marker = hadoop_path(self._spark, f"{self._folder}/{name}")
+        files.create(marker).close()
