@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="the warehouse folder")
         _add_parameters(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="store the result as Parquet")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
     return parser
 

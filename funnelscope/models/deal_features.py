@@ -119,7 +119,7 @@ def _views_by_day(history: DataFrame, funnel: Funnel, days: Sequence[date]) -> D
 
 
 def _with_owner_odds(deals: DataFrame) -> DataFrame:
-    """Add the smoothed log odds of the owner's *other* closed deals, so no deal sees its own end."""
+    """Add the smoothed log odds of the owner's *other* closed deals: none sees its own end."""
     wins, closes = F.count_if("won"), F.count("won")
     overall = deals.agg((wins + 1) / (closes + 2)).first()[0]
     records = deals.groupBy("owner_id").agg(*named(wins=wins, losses=closes - wins))

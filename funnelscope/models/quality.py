@@ -43,9 +43,9 @@ def duration_quality(rows: DataFrame, predicted: str, actual: str) -> DataFrame:
 
 def _with_ranks(rows: DataFrame, *columns: str) -> DataFrame:
     """Add `<column>_rank` for each column. Equal values share the mean of their ranks."""
-    values = F.array(*(record(of=F.lit(name), value=F.col(name).cast("double")) for name in columns))
+    values = [record(of=F.lit(name), value=F.col(name).cast("double")) for name in columns]
     up_to_here = F.sum("count").over(Window.partitionBy("of").orderBy("value"))
-    histogram = rows.select(F.inline(values)).groupBy("of", "value").count()
+    histogram = rows.select(F.inline(F.array(*values))).groupBy("of", "value").count()
     ranks = histogram.withColumn("rank", up_to_here - (F.col("count") - 1) / 2)
     for name in columns:
         own = ranks.where(F.col("of") == name).select("value", "rank").toDF(name, f"{name}_rank")

@@ -21,7 +21,7 @@ from funnelscope.functions.columns import ColumnLike, named, record, total
 from funnelscope.functions.dates import days_between, next_midnight
 from funnelscope.funnel import Funnel
 from funnelscope.operators.moves import stage_touches
-from funnelscope.operators.periods import Anchors
+from funnelscope.operators.periods import Anchors, RateWindow
 
 
 def with_anchor_run(

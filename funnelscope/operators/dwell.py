@@ -67,11 +67,11 @@ def day_statistics(rows: DataFrame, by: Sequence[str], days: str) -> DataFrame:
     The deviation of a single row is 0.
     """
     weight, length = F.col("count").cast("decimal(18,0)"), F.col(days).cast("bigint")
-    n, first_moment, second_moment = (F.sum(weight * power) for power in (1, length, length * length))
-    variance = whole_quotient(n * second_moment - first_moment * first_moment, n * (n - 1))
+    n, day_sum, square_sum = F.sum(weight), F.sum(weight * length), F.sum(weight * length * length)
+    variance = whole_quotient(n * square_sum - day_sum * day_sum, n * (n - 1))
     measures = named(
         n=F.sum("count"),
-        avg_days=whole_quotient(first_moment, n),
+        avg_days=whole_quotient(day_sum, n),
         stdev_days=F.floor(F.sqrt(F.coalesce(variance, F.lit(0)))),
         max_days=F.max(length),
     )

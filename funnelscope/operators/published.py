@@ -19,7 +19,9 @@ RATE_KEY = ("owner_id", "to_date", "from_stage")
 RECORD_COLUMNS = ("record_id", *RATE_KEY, "report_date", *RATE_COLUMNS)
 
 
-def as_snapshot_records(rates: DataFrame, funnel: Funnel, report_date: date, *keep: str) -> DataFrame:
+def as_snapshot_records(
+    rates: DataFrame, funnel: Funnel, report_date: date, *keep: str
+) -> DataFrame:
     """Put rates per `to_date` and `ordinal` into the layout in which they are published."""
     heading = named(
         from_date=F.add_months("to_date", -WINDOW_MONTHS),

@@ -160,7 +160,7 @@ class _Slices:
         rows = edits.join(cuts, _DEAL, "left").withColumn("_passed", F.lit(0))
         for bit in reversed(range(self._most_cuts.bit_length())):
             lies_beyond = F.get("_cuts", passed + (2**bit - 1)) < position
-            rows = rows.withColumn("_passed", F.when(lies_beyond, passed + 2**bit).otherwise(passed))
+            rows = rows.withColumn("_passed", passed + F.when(lies_beyond, 2**bit).otherwise(0))
         # A generator drops the cuts, because a filter would be pushed into each search step.
         is_cut = F.get("_cuts", passed).eqNullSafe(position)
         own_slice = F.explode(F.when(~is_cut, F.array(passed))).alias("_slice")

@@ -41,12 +41,12 @@ def normalize_headers(
     cells = files.select("*", F.posexplode("header").alias("place", "raw_header"))
     name, position = column_name("raw_header"), F.col("place") + 1
     once_per_file = F.array_position("header", F.col("raw_header")) == position
-    clashes = F.size(F.filter("header", lambda cell: (cell != "") & (column_name(cell) == name))) > 1
+    namesakes = F.filter("header", lambda cell: (cell != "") & (column_name(cell) == name))
     measures = named(
         n_files=F.count_if(once_per_file),
         min_position=F.min(position),
         max_position=F.max(position),
-        n_clashes=F.count_if(once_per_file & clashes),
+        n_clashes=F.count_if(once_per_file & (F.size(namesakes) > 1)),
     )
     spelled = cells.where(F.col("raw_header") != "")
     return spelled.groupBy("raw_header", name.alias("column_name")).agg(*measures)
@@ -57,7 +57,9 @@ def workbook_sheet_audit(
 ) -> DataFrame:
     """List each workbook's sheets, and say whether it can be loaded and how much of it."""
     rows = parse_workbooks(inputs.workbook_files(Warehouse(spark, source), workbook_folder))
-    sheets = named(n_sheets=F.array_size("sheet_names"), sheet_names=F.array_join("sheet_names", "/"))
+    sheets = named(
+        n_sheets=F.array_size("sheet_names"), sheet_names=F.array_join("sheet_names", "/")
+    )
     is_ok = F.col("status") == OK
     counts = named(
         n_rows=F.when(is_ok, F.count("row_no")),

@@ -90,7 +90,8 @@ def loss_analysis_report(
     edits = drop_staff_edits(records).select("opportunity_id", *order, *move)
     clean = clean_values(with_days_in_stage(edits, order), warehouse.funnel, warehouse.noise_values)
     lost = in_fiscal_years(losses(clean, warehouse.funnel), fiscal_years)
-    totals = materialize(lost.groupBy("fiscal_year", "fiscal_period", *move).agg(*events_and_days()))
+    quarters = lost.groupBy("fiscal_year", "fiscal_period", *move)
+    totals = materialize(quarters.agg(*events_and_days()))
 
     def report(period: str, name: str) -> DataFrame:
         rows = totals.groupBy(F.col(period).cast("string").alias("period"), *move).agg(

@@ -38,7 +38,8 @@ def owner_segments(
     # The seeded start depends on the layout of the rows, so the layout is fixed.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = profiles.repartition(partitions, "owner_id").sortWithinPartitions("owner_id")
-    with cached(VectorAssembler(inputCols=shares, outputCol="features").transform(laid_out)) as rows:
+    assembler = VectorAssembler(inputCols=shares, outputCol="features")
+    with cached(assembler.transform(laid_out)) as rows:
         if rows.isEmpty():
             assigned = rows.withColumn("segment", F.lit(0))
         else:

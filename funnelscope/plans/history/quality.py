@@ -12,7 +12,7 @@ from funnelscope.functions.columns import is_one_of, lookup, named
 from funnelscope.functions.dates import duration, month_of
 from funnelscope.operators.cleaning import rename_former_stages
 from funnelscope.operators.components import connected_components
-from funnelscope.operators.extract import STAFF_FIELD, STAGE_FIELD, edits_of, with_deal
+from funnelscope.operators.extract import STAFF_FIELD, STAGE_FIELD, edits_of
 from funnelscope.operators.similarity import spelling_links
 from funnelscope.operators.skew import salted_join
 from funnelscope.operators.tallies import count_edits_and_deals

@@ -21,7 +21,9 @@ def write_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Audit the writes to the CRM: successes, unreadable replies, and failures by first error."""
     attempts = with_outcome(Warehouse(spark, source).table("write_results")).distinct()
     measures = named(
-        n_attempts=F.count("*"), n_records=F.count_distinct("record_id"), last_ts=F.max("attempt_ts")
+        n_attempts=F.count("*"),
+        n_records=F.count_distinct("record_id"),
+        last_ts=F.max("attempt_ts"),
     )
     return attempts.groupBy("operation", "outcome", "status_code").agg(*measures)
 

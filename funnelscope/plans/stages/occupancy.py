@@ -60,7 +60,7 @@ def funnel_waterfall(
     """
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
-    quarters = [f"{year}Q{quarter}" for year in sorted(set(fiscal_years)) for quarter in range(1, 5)]
+    quarters = [f"{year}Q{number}" for year in sorted(set(fiscal_years)) for number in range(1, 5)]
     run = named(
         began=month_of("valid_from"),
         ended=month_of("valid_to"),

@@ -14,12 +14,14 @@ from funnelscope.operators.backfill import with_anchor_run
 from funnelscope.operators.cleaning import with_calendar
 from funnelscope.operators.extract import tracked_edits
 from funnelscope.operators.losses import in_fiscal_years, with_fiscal_calendar
+from funnelscope.operators.moves import arrivals
 from funnelscope.operators.periods import GRACE_MONTHS, WINDOW_MONTHS, Anchors
 from funnelscope.operators.tallies import (
     aggregate_onto,
     count_edits_and_deals,
     grid,
     number_by_period,
+    rank_within,
 )
 from funnelscope.plans.defaults import ANCHOR, BACKFILL_WEEKS, FISCAL_YEARS, RANGE_REPORT_DAY
 from funnelscope.session import materialize
@@ -52,6 +54,15 @@ def order_by_period(spark: SparkSession, source: str) -> DataFrame:
     return number_by_period(counts, "fiscal_period", ["field_event"])
 
 
+def rank_monthly_entries(spark: SparkSession, source: str) -> DataFrame:
+    """Rank the funnel's stages by their arrivals in each month, former names included."""
+    warehouse, month = Warehouse(spark, source), ["edit_year", "edit_month"]
+    arrived = with_calendar(arrivals(warehouse.history, warehouse.funnel))
+    named_arrivals = arrived.withColumn("stage", warehouse.funnel.name_of("ordinal"))
+    counts = count_edits_and_deals(named_arrivals, [*month, "stage"])
+    return rank_within(counts, month, [F.desc("n_events"), "stage"])
+
+
 def months_ago(spark: SparkSession, source: str, *, today: date = RANGE_REPORT_DAY) -> DataFrame:
     """The tracked edits and their deals in each 30-day month before `today`, to choose a range."""
     offset = F.ceil(days_between("edit_ts", F.lit(today)) / DAYS_PER_REPORT_MONTH).cast("int")

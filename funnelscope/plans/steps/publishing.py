@@ -78,7 +78,7 @@ def export_crm_records(spark: SparkSession, source: str, target: str | None = No
 def import_published_snapshots(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Seed the stored rates table with the all-owner snapshots that earlier runs left in the CRM."""
+    """Seed the stored rates table with the all-owner snapshots that are already in the CRM."""
     records = Warehouse(spark, source).table("published_rates")
     overall = published.current_records(records.where(F.col("owner_id").isNull()))
     rows = overall.select(records.columns).drop("record_id", "owner_id")

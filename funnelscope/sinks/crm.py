@@ -125,7 +125,9 @@ def deliver(
 def _standing(wanted: DataFrame, log: VersionedTable) -> DataFrame:
     """Add `n_attempts` and the last `outcome` and `status_code` of exactly this request."""
     last = F.max(F.struct("attempt_ts", "outcome", "status_code"))
-    so_far = named(outcome=last["outcome"], status_code=last["status_code"], n_attempts=F.count("*"))
+    so_far = named(
+        outcome=last["outcome"], status_code=last["status_code"], n_attempts=F.count("*")
+    )
     return wanted.join(with_outcome(log.read()).groupBy(_REQUEST).agg(*so_far), _REQUEST, "left")
 
 

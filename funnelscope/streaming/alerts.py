@@ -59,7 +59,10 @@ def stream_stalled_deal_alerts(
     def overdue(rows: DataFrame, now: Column) -> DataFrame:
         waited = (due_ts <= now) & (next_ts.isNull() | (next_ts > due_ts))
         columns = named(
-            stage=funnel.name_of("ordinal"), entered_ts="edit_ts", due_ts=due_ts, resolved_ts=next_ts
+            stage=funnel.name_of("ordinal"),
+            entered_ts="edit_ts",
+            due_ts=due_ts,
+            resolved_ts=next_ts,
         )
         stalled = rows.where(funnel.is_open("ordinal") & waited)
         return stalled.select("event_seq", "opportunity_id", *columns)

@@ -68,8 +68,8 @@ def stream_rate_snapshots(
         ):
             after = merge_runs(before.unionByName(new))
             undone = count_changes(before).withColumns({name: -F.col(name) for name in counts})
-            stages = grid(spark, ordinal=funnel.rated)
-            gains = counts_by_anchor(count_changes(after).unionByName(undone), anchors, always=stages)
+            changes = count_changes(after).unionByName(undone)
+            gains = counts_by_anchor(changes, anchors, always=grid(spark, ordinal=funnel.rated))
             stored = rates.read(label).withColumn("ordinal", funnel.ordinal_of("stage"))
             figures = _add_up(stored, gains, ["to_date", "ordinal"], counts)
             runs.upsert(after, label)

@@ -21,6 +21,7 @@ _NAMES = [*NOISE, "rep a", "Ren B", "Émile Vask", "Emile Vask", "emil vask", "Z
 _FIELDS = ["created", "Created.", "Created by lead convert", "opportunityCreatedFromLead"]
 _OTHER_FIELDS = ["CloseDate", "stagename", "NextStep", None]
 _OWNERS = ["u1", "u1", "u1", "U1", "u2", "u3", "gone", None]
+_OWNER_NAMES = {"u1": "Ann", "U1": "Ann", "u2": None, "u3": "", "u4": "Bo"}
 _DAYS = (
     "2012-02-29 2013-09-30 2013-10-01 2014-10-01 2015-02-28 2015-05-31 2015-08-31 2015-09-01 "
     "2015-09-30 2015-10-01 2015-10-17 2015-11-30 2016-02-28 2016-02-29 2016-03-01 2016-03-31 "
@@ -42,7 +43,7 @@ _PAUSES = [
 ]
 _HEADERS = [
     "Opportunity ID,Field / Event,Old Value,New Value,Edit Date",
-    '﻿"Opportunity ID","Field / Event","Old Value","New Value","Edit Date",Name,Age',
+    '\ufeff"Opportunity ID","Field / Event","Old Value","New Value","Edit Date",Name,Age',
     "Edit Date,Probability (%),New Value,Old\\Value,Field/Event,Created Date,OpportunityID,,",
     "Opportunity ID,Field / Event,Old Value,New Value,Edit Date,Stage Change Date,Opp. Name",
     "Opportunity ID,Field / Event,Old Value,OldValue,Old Value,New Value,Edit Date",
@@ -78,10 +79,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "field_history": _history(random, ids),
         "opportunities": [_deal(random, name) for name in ["flood", "idle", "Idle", *ids[8:]]],
-        "owners": [
-            {"owner_id": owner, "owner_name": name}
-            for owner, name in [("u1", "Ann"), ("U1", "Ann"), ("u2", None), ("u3", ""), ("u4", "Bo")]
-        ],
+        "owners": [{"owner_id": key, "owner_name": name} for key, name in _OWNER_NAMES.items()],
         "partner_report": [_partner_row(random, ids) for _ in range(120)],
         "export_lines": [row for number in range(21) for row in _export(random, number, ids)],
         "published_rates": [_published(random, number) for number in range(500)],
@@ -156,7 +154,7 @@ def _partner_row(random: Random, ids: list[str]) -> dict:
 
 def _export(random: Random, number: int, ids: list[str]) -> list[dict]:
     header = _HEADERS[number % len(_HEADERS)]
-    names = [cell.strip('﻿"').replace(" ", "") for cell in header.split(",")]
+    names = [cell.strip('\ufeff"').replace(" ", "") for cell in header.split(",")]
     lines = [header]
     for _ in range(500 if number == 0 else 40):
         text = io.StringIO()

@@ -15,8 +15,9 @@ from funnelscope.sources.schemas import SCHEMAS
 TABLES = [name for name in SCHEMAS if name != "clean_csv"]
 NOISE = ["Rep A", "Rep B"]
 
-PROSPECT, QUALIFIED, BUYING, SHORT_LIST = "Prospect", "Qualified", "Buying Process id.", "Short List"
-CHOSEN, NEGOTIATION, PO = "Chosen Vendor", "Negotiation/Review", "PO In Progress"
+PROSPECT, QUALIFIED, BUYING = "Prospect", "Qualified", "Buying Process id."
+SHORT_LIST, CHOSEN = "Short List", "Chosen Vendor"
+NEGOTIATION, PO = "Negotiation/Review", "PO In Progress"
 WON, DEFERRED, LOST = "Closed Won", "Closed Deferred", "Closed Lost"
 
 _ARROW_TYPES = {

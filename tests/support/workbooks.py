@@ -17,7 +17,7 @@ HEADER = ["Opportunity ID", "Field / Event", "Old Value", "New Value", "Edit Dat
 
 
 def workbook_parts(sheets: dict[str, list[list]], text="shared", from_1904=False) -> dict[str, str]:
-    """The XML parts of a workbook, stored in reverse tab order. `text` is shared, inline or runs."""
+    """A workbook's XML parts, stored in reverse tab order. `text` is shared, inline or runs."""
     shared: list[str] = []
 
     def cell(address, value):
@@ -29,8 +29,8 @@ def workbook_parts(sheets: dict[str, list[list]], text="shared", from_1904=False
         tags = [f"<t>{escape(piece, {'\r': '_x000D_'})}</t>" for piece in pieces]
         if text == "inline":
             return f'<c r="{address}" t="inlineStr"><is>{tags[0]}</is></c>'
-        guide = "<rPh><t>guide</t></rPh>"
-        shared.append("".join(f"<r>{tag}</r>" for tag in tags) + guide if text == "runs" else tags[0])
+        runs = "".join(f"<r>{tag}</r>" for tag in tags) + "<rPh><t>guide</t></rPh>"
+        shared.append(runs if text == "runs" else tags[0])
         return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
 
     def row(number, values):
@@ -106,7 +106,7 @@ def read_naively(content: bytes) -> tuple[list[str], list[dict] | None] | None:
     distinct = set(names.values())
     if len(distinct) < len(names) or not {re.sub("[ /]", "", name) for name in HEADER} <= distinct:
         return sheet_names, None
-    rows = [{"row_no": n, **{names.get(k): v for k, v in cells.items()}} for n, cells in grid.items()]
+    rows = [{"row_no": n, **{names.get(k): v for k, v in row.items()}} for n, row in grid.items()]
     for row in rows:
         for name in ("EditDate", "CreatedDate", "StageChangeDate"):
             row[name] = _time(row.get(name), from_1904)

@@ -49,7 +49,7 @@ def source(tmp_path):
     logged.append(("unanswered", "update", False))
     return write_warehouse(
         tmp_path / "warehouse",
-        published_rates=[dict(week, record_id=k, conversion_rate=rate) for k, rate in rates.items()],
+        published_rates=[dict(week, record_id=key, conversion_rate=rates[key]) for key in rates],
         write_results=[
             {
                 "attempt_id": number,

@@ -21,7 +21,7 @@ from tests.support.workbooks import HEADER, read_naively, workbook, workbook_par
 
 NOON = datetime(2016, 3, 1, 12, 0, 1)
 PARTNER_REPORT = (
-    "﻿Opportunity Name,Opportunity ID,Partner,Partner Role,Account Name,Billing Country,"
+    "\ufeffOpportunity Name,Opportunity ID,Partner,Partner Role,Account Name,Billing Country,"
     "Created Date\r\n"
     '"Gears, Inc. ""North""",via partner,P1,Agent,Gears,North,1/2/2015\r\n'
     '"Gears, Inc. ""North""",via partner,P2,Agent,Gears,North,1/2/2015\r\n'
@@ -67,7 +67,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, awkward, csv_folde
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = read_export_lines(session, csv_folder).where("line_no > 1").drop("layout")
-    assert_same_rows(lines, [row for row in read_rows(awkward, "export_lines") if row["line_no"] > 1])
+    archived = read_rows(awkward, "export_lines")
+    assert_same_rows(lines, [row for row in archived if row["line_no"] > 1])
 
 
 @pytest.mark.parametrize(
@@ -96,12 +97,13 @@ def test_the_partner_report_is_read_by_its_header(spark, empty, partner_report):
 
 def test_workbooks_read_back_however_they_store_text_and_dates(spark, empty, folder):
     odd_text = ' <a & "b">,\r\nÆ商 '
+    long_text, afternoon = "x" * 30_000, datetime(2016, 3, 4, 13, 5)
     gap = [None] * 22
     rows = [
         [*HEADER, "Probability (%)", *gap, "Created Date"],
         ["a", "StageName", odd_text, None, NOON, 20, *gap, "1/2/15"],
         [],
-        ["b", None, "", "x" * 30_000, "3/4/2016 1:05 PM", 20.5],
+        ["b", None, "", long_text, "3/4/2016 1:05 PM", 20.5],
         ["digits as text", None, None, None, "42438"],
         [None, "no id", None, None, NOON],
     ]
@@ -110,7 +112,7 @@ def test_workbooks_read_back_however_they_store_text_and_dates(spark, empty, fol
         name = f"{text} +%20.xlsx"
         (folder / name).write_bytes(workbook(rows, text=text, from_1904=from_1904))
         expected.append((name, "Edits", 2, odd_text, None, NOON, 20, date(2015, 1, 2)))
-        expected.append((name, "Edits", 4, None, "x" * 30_000, datetime(2016, 3, 4, 13, 5), None, None))
+        expected.append((name, "Edits", 4, None, long_text, afternoon, None, None))
     table = loading.scan_workbooks(spark, empty, workbook_folder=str(folder))
     cells = ["old_value", "new_value", "edit_ts", "probability", "created_date"]
     assert_same_rows(table.select("file_name", "sheet_name", "row_no", *cells), expected)
@@ -139,7 +141,8 @@ def test_unreadable_workbooks_are_set_aside_whole(spark, empty, folder, target):
         "header only": ("ok", "Edits/Notes", 0, 0),
         "cover first": ("bad_header", "Cover/Edits", None, None),
     }
-    assert loading.scan_workbooks(spark, empty, target, workbook_folder=str(folder)).count() == 4_500
+    loaded = loading.scan_workbooks(spark, empty, target, workbook_folder=str(folder))
+    assert loaded.count() == 4_500
     reasons = spark.read.parquet(f"{target}/rejected_sheet_rows").groupBy("reason").count()
     assert dict(tuples(reasons)) == {"unreadable": 5, "bad_header": 1, "no_rows": 1, "bad_date": 1}
 
@@ -148,7 +151,8 @@ def test_clean_csv_reads_back_and_feeds_the_range_report(
     spark, empty, folder, partner_report, target
 ):
     odd_text = ' "x",\\\r\ny\n'
-    rows = [HEADER, advance("direct"), advance("via partner"), ["odd", None, "Rep A", odd_text, NOON]]
+    odd_row = ["odd", None, "Rep A", odd_text, NOON]
+    rows = [HEADER, advance("direct"), advance("via partner"), odd_row]
     (folder / "a.xlsx").write_bytes(workbook(rows))
     for _ in range(2):
         clean = loading.clean_workbook_exports(
@@ -197,7 +201,8 @@ class TestSampleWorkbooks:
     @pytest.fixture(scope="class")
     @staticmethod
     def books(sample):
-        return {row["file_name"]: read_naively(row["content"]) for row in read_rows(sample, "workbooks")}
+        files = read_rows(sample, "workbooks")
+        return {row["file_name"]: read_naively(row["content"]) for row in files}
 
     @pytest.fixture(scope="class")
     @staticmethod
@@ -226,12 +231,14 @@ class TestSampleWorkbooks:
     def test_typed_rows(self, spark, sample, records):
         def typed(row):
             percent = row.get("Probability(%)")
-            created, changed = (row[n] and row[n].date() for n in ("CreatedDate", "StageChangeDate"))
-            names = "file_name sheet_name row_no OpportunityID FieldEvent OldValue NewValue EditDate"
             return (
-                *map(row.get, [*names.split(), "StageName"]),
-                *(created, row.get("Name"), int(percent) if percent in range(101) else None),
-                *(row.get("AccountCountry"), changed),
+                *map(row.get, ["file_name", "sheet_name", "row_no", "OpportunityID", "FieldEvent"]),
+                *map(row.get, ["OldValue", "NewValue", "EditDate", "StageName"]),
+                row["CreatedDate"] and row["CreatedDate"].date(),
+                row.get("Name"),
+                int(percent) if percent in range(101) else None,
+                row.get("AccountCountry"),
+                row["StageChangeDate"] and row["StageChangeDate"].date(),
             )
 
         assert_same_rows(loading.scan_workbooks(spark, sample), list(map(typed, records)))
@@ -248,8 +255,9 @@ class TestSampleWorkbooks:
 
     def test_clean_rows(self, spark, sample, records, direct):
         values = ["opportunity_id", "event", "field_event", "old_value", "new_value"]
+        origin_of = itemgetter("file_name", "row_no")
         expected = [
-            (*itemgetter("file_name", "row_no")(records[row["event_seq"]]), *itemgetter(*values)(row))
+            (*origin_of(records[row["event_seq"]]), *map(row.get, values))
             for row in ask(direct, "FROM cleaned")
         ]
         clean = loading.clean_workbook_exports(spark, sample)
@@ -258,10 +266,12 @@ class TestSampleWorkbooks:
         assert {row[:2]: row[2] for row in streamed} == Counter((r[0], r[-1]) for r in expected)
 
     def test_rate_report(self, spark, sample, direct, tmp_path):
-        every_field = [{**r, "field_event": "StageName"} for r in read_rows(direct, "field_history")]
+        history = read_rows(direct, "field_history")
+        every_field = [{**row, "field_event": "StageName"} for row in history]
         noise = read_rows(sample, "noise_values")
         source = write_warehouse(tmp_path, field_history=every_field, noise_values=noise)
-        assert_as_defined(reports.workbook_rate_report(spark, sample), source, "rate_table_for_range")
+        report = reports.workbook_rate_report(spark, sample)
+        assert_as_defined(report, source, "rate_table_for_range")
 
     def test_consolidation(self, spark, sample, records):
         query = "SELECT opportunity_id, edit_ts, field_event, old_value, new_value, file_name"

@@ -75,7 +75,8 @@ def test_win_probabilities(spark, source):
     steps = ask(
         source,
         """SELECT owner_id AS key, old_value AS stage, new_value AS next_stage,
-            count(DISTINCT opportunity_id) AS weight, if(new_value = 'Closed Won', weight, 0) AS reward
+            count(DISTINCT opportunity_id) AS weight,
+            if(new_value = 'Closed Won', weight, 0) AS reward
         FROM moves JOIN opportunities USING (opportunity_id) JOIN owners USING (owner_id)
         WHERE old_ordinal BETWEEN 0 AND 6 AND new_ordinal <> old_ordinal GROUP BY 1, 2, 3""",
     )
@@ -151,7 +152,8 @@ def test_cohort_sketches_are_close_and_combine(spark, sample, target):
     exact = ask(
         sample,
         """WITH touched AS (
-            SELECT DISTINCT stage, CAST(date_trunc('month', edit_ts) AS DATE) AS month, opportunity_id
+            SELECT DISTINCT stage, CAST(date_trunc('month', edit_ts) AS DATE) AS month,
+                opportunity_id
             FROM moves JOIN rated ON stage IN (old_value, new_value))
         SELECT cell.stage, cell.month, count(*) FILTER (touched.month = cell.month) AS alone,
             count(DISTINCT opportunity_id) AS together
@@ -178,8 +180,9 @@ def test_win_propensity_holds_up_and_ignores_the_future(spark, sample, target, t
         GROUP BY opportunity_id HAVING coalesce(min(edit_ts) >= DATE '2015-10-01', true)""",
     )
     assert_same_rows(predictions.select("opportunity_id", "won"), still_open)
-    rows = dicts(predictions)
-    won, lost = (np.array([r["win_probability"] for r in rows if r["won"] is w]) for w in (True, False))
+    scores = tuples(predictions, "win_probability", "won")
+    won = np.array([score for score, outcome in scores if outcome])
+    lost = np.array([score for score, outcome in scores if outcome is False])
     area = (np.sign(won[:, None] - lost).mean() + 1) / 2
     (report,) = dicts(spark.read.json(f"{target}/win_propensity/quality"))
     assert area > 0.7 and report["roc_area"] == pytest.approx(area)
@@ -188,7 +191,8 @@ def test_win_propensity_holds_up_and_ignores_the_future(spark, sample, target, t
     past = [r for r in read_rows(sample, "field_history") if r["edit_ts"] < datetime(2015, 10, 1)]
     unfinished = [{**row, "current_stage": None} for row in read_rows(sample, "opportunities")]
     back_then = write_warehouse(tmp_path / "past", field_history=past, opportunities=unfinished)
-    assert_same_rows(deals.win_propensity_model(spark, back_then).drop("won"), predictions.drop("won"))
+    blind = deals.win_propensity_model(spark, back_then)
+    assert_same_rows(blind.drop("won"), predictions.drop("won"))
 
 
 def test_days_to_close_beats_the_median(spark, sample, target):
@@ -256,9 +260,10 @@ def test_rate_forecasts_cover_each_series_and_ignore_the_future(spark, awkward,
     )
     assert_same_rows(result.drop("forecast_rate"), expected)
     assert all(0 <= row["forecast_rate"] <= 1 for row in dicts(result))
-    past = [row for row in read_rows(awkward, "published_rates") if row["to_date"] <= date(2016, 8, 4)]
-    back_then = owners.published_rate_forecast(spark, write_warehouse(tmp_path, published_rates=past))
-    assert_same_rows(back_then.drop("actual_rate"), result.drop("actual_rate"))
+    records = read_rows(awkward, "published_rates")
+    past = [row for row in records if row["to_date"] <= date(2016, 8, 4)]
+    blind = owners.published_rate_forecast(spark, write_warehouse(tmp_path, published_rates=past))
+    assert_same_rows(blind.drop("actual_rate"), result.drop("actual_rate"))
 
 
 def test_planted_oddities_rank_first(spark, tmp_path):
@@ -274,7 +279,8 @@ def test_planted_oddities_rank_first(spark, tmp_path):
 
     rows = [row for number in range(200) for row in history(f"d{number}", usual, usual_pause)]
     rows += history("backwards", usual[::-1] * 2, usual_pause) + history("rushed", usual, lambda: 0)
-    ranked = deals.unusual_deal_histories(spark, write_warehouse(tmp_path, field_history=rows), top=5)
+    source = write_warehouse(tmp_path, field_history=rows)
+    ranked = deals.unusual_deal_histories(spark, source, top=5)
     places = tuples(ranked, "position", "opportunity_id")
     assert [place for place, _ in places] == [1, 2, 3, 4, 5]
     assert {name for _, name in places[:2]} == {"backwards", "rushed"}

@@ -23,7 +23,8 @@ def distance(a: str, b: str) -> int:
 def clusters_by_brute_force(source):
     listed = {row["noise_value"] for row in read_rows(source, "noise_values")}
     notes = [r for r in read_rows(source, "field_history") if r["field_event"] == "SDR Created By"]
-    names = listed | {row[side] for row in notes for side in ("old_value", "new_value") if row[side]}
+    typed = {row[side] for row in notes for side in ("old_value", "new_value")}
+    names = listed | typed - {None, ""}
     cluster = {name: {name} for name in names}
     for a, b in combinations(names, 2):
         if abs(len(a.lower()) - len(b.lower())) <= 2 and distance(a.lower(), b.lower()) <= 2:

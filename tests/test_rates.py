@@ -26,7 +26,6 @@ from tests.support.tables import (
     SHORT_LIST,
     WON,
     edit,
-    read_rows,
     write_warehouse,
 )
 
@@ -119,7 +118,7 @@ def test_a_rerun_that_finds_no_deals_leaves_no_stale_owner_rates(
 def test_the_outbox_holds_each_record_once(spark, boundaries, target):
     for _ in range(2):
         snapshot.rate_snapshot_crm_outbox(spark, boundaries, target)
-    lines = [line for file in Path(target).rglob("*.json") for line in file.read_text().splitlines()]
+    lines = "".join(file.read_text() for file in Path(target).rglob("*.json")).splitlines()
     assert len(lines) == 6
     assert {
         "FromDate__c": "2015-09-01",
@@ -145,10 +144,10 @@ def test_a_missing_column_stops_the_job(spark, tmp_path, table, column):
         snapshot.rate_snapshot(spark, source)
 
 
-@pytest.mark.parametrize("offsets", [(None, 1), (9, "1"), (9.5, 1), (1, 9)])
-def test_the_range_report_refuses_bad_offsets(spark, empty, offsets):
+@pytest.mark.parametrize(("start", "end"), [(None, 1), (9, "1"), (9.5, 1), (1, 9)])
+def test_the_range_report_refuses_bad_offsets(spark, empty, start, end):
     with pytest.raises(ValueError):
-        ranges.rate_table_for_range(spark, empty, from_months_ago=offsets[0], to_months_ago=offsets[1])
+        ranges.rate_table_for_range(spark, empty, from_months_ago=start, to_months_ago=end)
 
 
 def test_the_range_report_can_show_one_stage(spark, boundaries):

@@ -19,7 +19,8 @@ SCHEMA = "key bigint, value bigint"
 
 
 def numbers(spark, first, last, value=0):
-    return spark.range(first, last + 1, numPartitions=1).selectExpr("id AS key", f"{value} AS value")
+    keys = spark.range(first, last + 1, numPartitions=1)
+    return keys.selectExpr("id AS key", f"{value} AS value")
 
 
 def test_a_stopped_change_is_invisible_and_a_finished_one_is_not_repeated(spark, target):
@@ -59,8 +60,8 @@ def test_truncation_leaves_other_columns_alone_and_settles(spark, awkward, targe
     assert_same_rows(stored.drop("conversion_rate"), original.drop("conversion_rate"))
     rates = first.select("record_id", "conversion_rate")
     assert_same_rows(stored.select(rates.columns), rates)
-    outbox = spark.read.json(f"{target}/outbox/truncated-rates", "Id string, ConversionRate__c double")
-    assert_same_rows(outbox, rates)
+    fields = "Id string, ConversionRate__c double"
+    assert_same_rows(spark.read.json(f"{target}/outbox/truncated-rates", fields), rates)
 
 
 def test_merging_owner_rates_again_changes_nothing(spark, awkward, target):
