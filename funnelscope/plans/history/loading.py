@@ -22,12 +22,14 @@ def history_store(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/stored_history", schema, ["edit_month"])
 
 
-def load_batch(store: VersionedTable, delivery: DataFrame, batch: str) -> None:
-    """Add the edits of a delivery that the store does not have. A finished batch is passed over.
+def load_batch(store: VersionedTable, delivery: DataFrame, batch: str, n_rows: int) -> None:
+    """Add the edits of a delivery that the store does not have.
 
-    A copy of an edit lies in the same month as the edit, so only the delivery's months are read.
+    A batch that was finished with the same number of rows is passed over. A copy of an edit lies
+    in the same month as the edit, so only the delivery's months are read from the store.
     """
-    if store.has(batch):
+    label = f"{batch}.{n_rows}"
+    if store.has(label):
         return
     edits = delivery.withColumn("edit_month", month_of("edit_ts"))
     new = edits.distinct()
@@ -35,7 +37,7 @@ def load_batch(store: VersionedTable, delivery: DataFrame, batch: str) -> None:
         months = edits.agg(F.collect_set("edit_month")).first()[0]
         stored = store.read().where(F.col("edit_month").isin(months))
         new = new.join(stored, "event_seq", "left_anti")
-    store.append(new.withColumn("batch", F.lit(batch)).hint("rebalance", "edit_month"), batch)
+    store.append(new.withColumn("batch", F.lit(batch)).hint("rebalance", "edit_month"), label)
 
 
 def incremental_history_load(
@@ -48,19 +50,19 @@ def incremental_history_load(
     """Bring a stored copy of the edit log up to date, and summarise it by batch and edit month.
 
     Rows loaded before `monthly_from` form the batch `initial`, and each later month of loading
-    is a batch of its own. A batch is taken once, so run this when its month is complete. A
-    restart goes on after the last finished batch.
+    is a batch of its own. A restart goes on after the last finished batch, and a batch that has
+    grown since the last run is topped up.
     """
     history, loaded_ts = Warehouse(spark, source).history, F.col("loaded_ts")
     store = history_store(spark, output_folder(spark, target))
     month_name = F.substring(month_of(loaded_ts).cast("string"), 1, len("yyyy-MM"))
     batch = F.when(loaded_ts < instant(monthly_from), "initial").otherwise(month_name)
     schedule = history.groupBy(batch.alias("name")).agg(
-        *named(first=F.min(loaded_ts), last=F.max(loaded_ts))
+        *named(first=F.min(loaded_ts), last=F.max(loaded_ts), n_rows=F.count("*"))
     )
     for due in sorted(schedule.collect(), key=lambda due: due.first):
         delivery = history.where(loaded_ts.between(instant(due.first), instant(due.last)))
-        load_batch(store, delivery, due.name)
+        load_batch(store, delivery, due.name, due.n_rows)
     summary = named(
         n_events=F.count("*"),
         n_deals=F.count_distinct("opportunity_id"),

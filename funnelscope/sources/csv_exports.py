@@ -12,12 +12,12 @@ from funnelscope.sources.exports import typed_rows, with_layout
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.csv` files of a folder as `file_name`, `line_no`, `line` and the file's `layout`.
+    """The files of a folder as `file_name`, `line_no`, `line` and the file's `layout`.
 
     A large file is read in blocks, and its lines are numbered block by block, so no task holds a
     whole file. A summary of the blocks supplies the lines before each one, and the header.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    text = spark.read.text(folder, lineSep="\n")
     quoted_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     columns = named(
         file_name=F.url_decode(quoted_name),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from funnelscope.funnel import Funnel, Stage
+from funnelscope.session import file_names
 from funnelscope.sources.schemas import SchemaError, conform, ddl
 
 MAX_SETTING_ROWS = 10_000
@@ -23,11 +25,13 @@ class Warehouse:
         return conform(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), name)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table's files as they arrive."""
-        reader = self.spark.readStream.schema(self.table(name).schema)
+        """A table's files as they arrive. Those that are already there are checked first."""
+        names = file_names(self.spark, f"{self.folder}/{name}.parquet")
+        if any(not file.startswith(("_", ".")) for file in names):
+            self.table(name)
         # As a pattern the path matches a folder of deliveries and a single file alike.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return arriving_files(self.spark, ddl(name), files_per_batch).parquet(pattern)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -59,3 +63,9 @@ class Warehouse:
         if any(value is None for row in rows for value in row):
             raise SchemaError(f"{name} lacks a column or a value; it needs {ddl(name)}")
         return rows
+
+
+def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that also takes in copied files, which keep their old modification time."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelscope.functions.parsing import parse_serial_date, parse_timestamp
 from funnelscope.sources.exports import typed_rows, with_layout
+from funnelscope.sources.warehouse import arriving_files
 from funnelscope.sources.xlsx import unpack
 
 UNREADABLE, BAD_HEADER, OK = "unreadable", "bad_header", "ok"
@@ -39,16 +40,13 @@ _CHUNK = pa.schema(
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.xlsx` files of a folder as `file_name` and `content`."""
-    return _by_name(spark.read.format("binaryFile").load(folder, pathGlobFilter="*.xlsx"))
+    """The files of a folder as `file_name` and `content`, whatever their names end in."""
+    return _by_name(spark.read.load(folder, "binaryFile"))
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """`read_workbooks` as a stream. Files must be moved into the folder whole."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    # A copied file keeps its old modification time, and must not be passed over for that.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _by_name(reader.load(folder, pathGlobFilter="*.xlsx", **options))
+    return _by_name(arriving_files(spark, _FILE_SCHEMA, files_per_batch).load(folder, "binaryFile"))
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from funnelscope.operators.skew import salted_join
 from funnelscope.session import cached, output_folder
 from funnelscope.sinks.tables import KeyedTable
 from funnelscope.sources.warehouse import Warehouse
-from funnelscope.streaming.runner import FILES_PER_BATCH, run_stream
+from funnelscope.streaming.runner import FILES_PER_BATCH, first_deliveries, run_stream
 
 _ALERTS = (
     "event_seq bigint, opportunity_id string, stage string, entered_ts timestamp_ntz, "
@@ -126,7 +126,7 @@ def stream_click_through_bursts(
 
     arriving = Warehouse(spark, source).stream("field_history", files_per_batch)
     edits = edits_of(arriving, STAGE_FIELD).select("event_seq", "opportunity_id", "edit_ts")
-    run_stream(edits.dropDuplicates(["event_seq"]), apply_batch, folder, poll_seconds)
+    run_stream(first_deliveries(edits, ["event_seq"]), apply_batch, folder, poll_seconds)
     return table.read().where(F.col("n_moves") >= 2)
 
 

@@ -22,7 +22,12 @@ from funnelscope.plans.scopes import reported_deals
 from funnelscope.session import cached, output_folder
 from funnelscope.sinks.tables import KeyedTable, VersionedTable
 from funnelscope.sources.warehouse import Warehouse
-from funnelscope.streaming.runner import FILES_PER_BATCH, run_stream, upsert_stream
+from funnelscope.streaming.runner import (
+    FILES_PER_BATCH,
+    first_deliveries,
+    run_stream,
+    upsert_stream,
+)
 
 _RUNS = "opportunity_id string, ordinal int, expires int, joins int, converts int"
 _RATES = "to_date date, stage string, conversion_rate double, numerator bigint, denominator bigint"
@@ -79,7 +84,7 @@ def stream_rate_snapshots(
     edits = arriving.select("opportunity_id", "edit_ts", "old_value", "new_value")
     run_stream(edits.where(anchors.span.holds("edit_ts")), apply_batch, folder, poll_seconds)
     if not rates.exists():
-        apply_batch(warehouse.history.limit(0), "empty")
+        apply_batch(spark.createDataFrame([], edits.schema), "no-edits-yet")
     return rates.read()
 
 
@@ -118,13 +123,13 @@ def stream_weekly_stage_entries(
         ),
         record(tally=F.when(~is_late, "n_deals"), item="opportunity_id"),
     )
-    firsts = (
+    offered = (
         arrivals(warehouse.stream("field_history", files_per_batch), funnel, "loaded_ts")
         .withColumns({"week_start": week_of("edit_ts"), "stage": funnel.name_of("ordinal")})
         .select("*", F.inline(offers))
         .dropna(subset="tally")
-        .dropDuplicates(["week_start", "ordinal", "tally", "item"])
     )
+    firsts = first_deliveries(offered, ["week_start", "ordinal", "tally", "item"])
     run_stream(firsts, apply_batch, folder, poll_seconds)
     return weekly.read()
 
@@ -150,7 +155,7 @@ def stream_write_failure_rate(
         "alert": (F.col("n_attempts") >= min_attempts) & (rate >= alert_rate),
     }
     windows = (
-        attempts.dropDuplicates(["attempt_id"])
+        first_deliveries(attempts.drop("record_id", "status_code"), ["attempt_id"])
         .groupBy(F.window("attempt_ts", "24 hours", "6 hours"), "operation")
         .agg(*named(n_attempts=F.count("*"), n_bad=F.count_if(F.col("outcome") != SUCCESS)))
         .withColumns(verdict)

@@ -18,7 +18,12 @@ from funnelscope.operators.skew import salted_join
 from funnelscope.session import cached, output_folder
 from funnelscope.sinks.tables import KeyedTable, VersionedTable
 from funnelscope.sources.warehouse import Warehouse
-from funnelscope.streaming.runner import FILES_PER_BATCH, run_stream, upsert_stream
+from funnelscope.streaming.runner import (
+    FILES_PER_BATCH,
+    first_deliveries,
+    run_stream,
+    upsert_stream,
+)
 
 _DEAL_STATE = (
     "opportunity_id string, stage string, status string, since_ts timestamp_ntz, "
@@ -58,7 +63,7 @@ def stream_deal_state(
         n_arrivals=F.count("*"),
     )
     arriving = arrivals(warehouse.stream("field_history", files_per_batch), funnel)
-    changed = arriving.dropDuplicates(["event_seq"]).groupBy("opportunity_id").agg(*state)
+    changed = first_deliveries(arriving, ["event_seq"]).groupBy("opportunity_id").agg(*state)
     upsert_stream(changed, table, folder, poll_seconds)
     return table.read()
 

@@ -16,7 +16,7 @@ from funnelscope.sources.exports import accepted, rejected
 from funnelscope.sources.schemas import ddl
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.sources.workbooks import parse_workbooks, watch_workbooks
-from funnelscope.streaming.runner import FILES_PER_BATCH, run_stream
+from funnelscope.streaming.runner import FILES_PER_BATCH, first_deliveries, run_stream
 
 _CLEAN_EDITS = (
     "event_seq bigint, opportunity_id string, edit_ts timestamp_ntz, event string, "
@@ -42,7 +42,7 @@ def stream_clean_history(
         table.append(with_deal(clean, warehouse.table("opportunities"), "left"), label)
 
     arriving = tracked_edits(warehouse.stream("field_history", files_per_batch))
-    unseen = arriving.select(*EDIT_COLUMNS).dropDuplicates(["event_seq"])
+    unseen = first_deliveries(arriving.select(*EDIT_COLUMNS), ["event_seq"])
     run_stream(unseen, apply_batch, folder, poll_seconds)
     return table.read()
 

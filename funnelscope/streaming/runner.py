@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.session import staged
@@ -19,10 +21,27 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = Lock()
 
 
+def first_deliveries(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row of each key that the stream ever sees.
+
+    A stream's `dropDuplicates` does not combine before its shuffle, so a row that is repeated
+    very often would swamp one task. Each Arrow batch is therefore thinned out first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+
+
 def run_stream(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, str], None],

@@ -14,6 +14,7 @@ from funnelscope.sources.schemas import ddl
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples
 from tests.support.stops import stopped_at_commit
+from tests.support.tables import deliver, edit, write_warehouse
 
 SCHEMA = "key bigint, value bigint"
 
@@ -93,11 +94,21 @@ def test_the_history_load_resumes_and_ignores_redeliveries(spark, awkward, targe
     loading.incremental_history_load(spark, awkward, target)
     store = loading.history_store(spark, target)
     assert len(finished) == 2 and store.folders()[:2] == finished
-    loading.load_batch(store, Warehouse(spark, awkward).history, "everything-again")
+    everything = Warehouse(spark, awkward).history
+    loading.load_batch(store, everything, "again", everything.count())
     result = loading.incremental_history_load(spark, awkward, target)
     assert_as_defined(result, awkward, "incremental_history_load")
 
 
+def test_a_month_that_was_loaded_halfway_is_topped_up(spark, tmp_path, target):
+    early = edit("a", "2016-01-01", None, None, loaded="2016-07-02")
+    source = write_warehouse(tmp_path / "in", field_history=[early])
+    loading.incremental_history_load(spark, source, target)
+    deliver(source, "field_history", [early, edit("b", "2016-07-30", None, None)])
+    result = loading.incremental_history_load(spark, source, target)
+    assert_as_defined(result, source, "incremental_history_load")
+
+
 def test_merging_current_stages_again_updates_nothing(spark, awkward, target):
     assert not loading.merge_current_stage(spark, awkward, target).where("updated").isEmpty()
     assert loading.merge_current_stage(spark, awkward, target).where("updated").isEmpty()

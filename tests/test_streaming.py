@@ -108,6 +108,17 @@ def test_a_late_entry_uncovers_an_earlier_conversion(spark, tmp_path, target):
     assert after(edit("a", "2016-01-01", PROSPECT, QUALIFIED)) == [(BUYING, 4)]
 
 
+def test_a_stream_starts_before_its_first_delivery(spark, tmp_path, target):
+    source = write_warehouse(tmp_path / "in", field_history=[edit("a", "2016-01-01", BUYING, WON)])
+    (delivery,) = (tmp_path / "in" / "field_history.parquet").iterdir()
+    waiting = delivery.rename(tmp_path / "waiting.parquet")
+    zeros = counts.stream_rate_snapshots(spark, source, target)
+    assert tuples(zeros, "denominator") == [(0,)] * 78
+    waiting.rename(delivery)
+    result = counts.stream_rate_snapshots(spark, source, target)
+    assert_as_defined(result, source, "stream_rate_snapshots")
+
+
 def test_late_arrivals_are_kept_in_a_side_table(spark, awkward, target):
     counts.stream_weekly_stage_entries(spark, awkward, target)
     side = VersionedTable(spark, f"{target}/live_entries/late_arrivals", "event_seq bigint")
