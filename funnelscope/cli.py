@@ -13,7 +13,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from funnelscope.catalog import Job, jobs, summary
-from funnelscope.session import build_session
+from funnelscope.session import build_session, temporary_steps
 from funnelscope.sources.database import Database
 
 
@@ -21,12 +21,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = build_session(f"funnelscope {name}")
-    result = jobs()[name](spark, **options)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.schema(result.schema).parquet(save)
-    if show:
-        result.show(show, truncate=False)
+    with temporary_steps(spark):
+        result = jobs()[name](spark, **options)
+        if save:
+            result.write.parquet(save)
+            result = spark.read.schema(result.schema).parquet(save)
+        if show:
+            result.show(show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

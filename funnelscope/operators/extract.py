@@ -35,6 +35,11 @@ def deals_of_type(deals: DataFrame, deal_type: str = NEW_BUSINESS) -> DataFrame:
     return deals.where(F.col("deal_type") == deal_type)
 
 
+def deals_with_edits(deals: DataFrame, edits: DataFrame) -> DataFrame:
+    """The deals that some edits are about. For a few edits, the deal table is only scanned."""
+    return deals.join(edits.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
+
+
 def with_owner(deals: DataFrame, owners: DataFrame) -> DataFrame:
     """Add the owner's columns; deals without a known owner drop out."""
     return salted_join(deals, owners, ["owner_id"], "inner", spread_by="opportunity_id")

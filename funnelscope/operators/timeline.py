@@ -22,9 +22,7 @@ from funnelscope.operators.skew import SAMPLES_PER_SLICE, probe
 EDIT_ORDER = ("edit_ts", "event_seq")
 
 _DEAL = "opportunity_id"
-# Ids tend to share their first bytes, which is all that Spark's sorter compares cheaply. A hash in
-# front of them settles most comparisons.
-_SLICE_KEY = ["_hash", _DEAL, "_slice"]
+_SLICE_KEY = [_DEAL, "_slice"]
 _OPENS, _INSIDE, _CLOSES = -1, 0, 1
 
 
@@ -47,7 +45,7 @@ def with_previous(
     linked = slices.rows.withColumns(previous).where(~is_copy & (F.col("_edge") != _OPENS))
     if deals is not None:
         linked = linked.join(slices.once_per_slice(deals), _SLICE_KEY, "left")
-    return linked.drop("_hash", "_slice", "_edge")
+    return linked.drop("_slice", "_edge")
 
 
 def distinct_edits(edits: DataFrame, deals: DataFrame | None = None) -> DataFrame:
@@ -110,7 +108,7 @@ class _Slices:
     def __init__(self, edits: DataFrame, order: Sequence[str]) -> None:
         self._order = list(order)
         self._pick_cuts(edits)
-        self.rows = _hashed(self._between_cuts(edits).unionByName(self._at_cuts()))
+        self.rows = self._between_cuts(edits).unionByName(self._at_cuts())
         self.window = Window.partitionBy(_SLICE_KEY).orderBy(*order)
 
     def once_per_slice(self, deals: DataFrame) -> DataFrame:
@@ -118,7 +116,7 @@ class _Slices:
         numbers = F.sequence(F.lit(0), F.coalesce("_n_cuts", F.lit(0)))
         counts = F.broadcast(self._cuts.select(_DEAL, "_n_cuts"))
         counted = deals.join(counts, _DEAL, "left")
-        return _hashed(counted.select(*deals.columns, F.explode(numbers).alias("_slice")))
+        return counted.select(*deals.columns, F.explode(numbers).alias("_slice"))
 
     def edits_before(self) -> DataFrame:
         """For each slice of a cut deal, how many distinct edits precede the slice's first row."""
@@ -174,7 +172,3 @@ class _Slices:
         )
         numbered = self._cuts.select(_DEAL, F.posexplode("_cuts").alias("_number", "_cut"))
         return numbered.select(_DEAL, "_cut.*", F.inline(sides))
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_hash", F.hash(_DEAL, "_slice"))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import instant, month_of
 from funnelscope.operators.moves import arrival, arrivals
-from funnelscope.session import materialize, output_folder
+from funnelscope.session import materialize, output_folder, temporary_steps
 from funnelscope.sinks.tables import VersionedTable
 from funnelscope.sources.schemas import ddl
 from funnelscope.sources.warehouse import Warehouse
 
+INITIAL_BATCH = "initial"
+
 
 def history_store(spark: SparkSession, target: str) -> VersionedTable:
     """The stored edit log, partitioned by edit month."""
@@ -22,15 +24,12 @@ def history_store(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/stored_history", schema, ["edit_month"])
 
 
-def load_batch(store: VersionedTable, delivery: DataFrame, batch: str, n_rows: int) -> None:
-    """Add the edits of a delivery that the store does not have.
+def load_batch(store: VersionedTable, delivery: DataFrame, batch: str, label: str) -> None:
+    """Add the edits of a delivery that the store does not have, and record `label` as done.
 
-    A batch that was finished with the same number of rows is passed over. A copy of an edit lies
-    in the same month as the edit, so only the delivery's months are read from the store.
+    A copy of an edit lies in the same month as the edit, so only the delivery's months are read
+    from the store.
     """
-    label = f"{batch}.{n_rows}"
-    if store.has(label):
-        return
     edits = delivery.withColumn("edit_month", month_of("edit_ts"))
     new = edits.distinct()
     if store.exists():
@@ -56,13 +55,16 @@ def incremental_history_load(
     history, loaded_ts = Warehouse(spark, source).history, F.col("loaded_ts")
     store = history_store(spark, output_folder(spark, target))
     month_name = F.substring(month_of(loaded_ts).cast("string"), 1, len("yyyy-MM"))
-    batch = F.when(loaded_ts < instant(monthly_from), "initial").otherwise(month_name)
-    schedule = history.groupBy(batch.alias("name")).agg(
-        *named(first=F.min(loaded_ts), last=F.max(loaded_ts), n_rows=F.count("*"))
-    )
-    for due in sorted(schedule.collect(), key=lambda due: due.first):
-        delivery = history.where(loaded_ts.between(instant(due.first), instant(due.last)))
-        load_batch(store, delivery, due.name, due.n_rows)
+    is_initial = loaded_ts < instant(monthly_from)
+    batch = F.when(is_initial, INITIAL_BATCH).otherwise(month_name)
+    labels = {name: f"{name}.{n_rows}" for name, n_rows in history.groupBy(batch).count().collect()}
+    due = {name: label for name, label in sorted(labels.items()) if not store.has(label)}
+    if INITIAL_BATCH in due:
+        load_batch(store, history.where(is_initial), INITIAL_BATCH, due.pop(INITIAL_BATCH))
+    with temporary_steps(spark):
+        recent = materialize(history.where(batch.isin(list(due))))
+        for name, label in due.items():
+            load_batch(store, recent.where(batch == name), name, label)
     summary = named(
         n_events=F.count("*"),
         n_deals=F.count_distinct("opportunity_id"),

@@ -26,7 +26,8 @@ CLEAN_CSV = "clean_history_csv"
 def extract_history(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The extract behind a snapshot: a year of tracked edits with their deal and owner, as is."""
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
-    edits, deals = extract.tracked_edits(warehouse.history), extract.deals_of_type(warehouse.deals)
+    edits = extract.tracked_edits(warehouse.history_in(window))
+    deals = extract.deals_of_type(warehouse.deals)
     return extract.extract_window(edits, deals, warehouse.owners, window)
 
 

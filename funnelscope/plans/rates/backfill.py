@@ -89,7 +89,8 @@ def late_event_restatement(
     """
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor, weeks)
     funnel, back_then = warehouse.funnel, F.col("back_then")
-    both_views = tracked_moves(warehouse).withColumn("back_then", F.explode(F.lit([True, False])))
+    moves = tracked_moves(warehouse, anchors.span)
+    both_views = moves.withColumn("back_then", F.explode(F.lit([True, False])))
     visible_ts = F.greatest("edit_ts", F.when(back_then, F.col("loaded_ts")))
     runs = touch_runs(both_views, funnel, anchors, ["back_then"], visible_ts)
     changes = count_changes(runs.join(reported_deals(warehouse), "opportunity_id"), ["back_then"])
@@ -110,5 +111,5 @@ def late_event_restatement(
 
 
 def _changes(warehouse: Warehouse, anchors: Anchors, by: Sequence[str] = ()) -> DataFrame:
-    runs = touch_runs(tracked_moves(warehouse), warehouse.funnel, anchors)
+    runs = touch_runs(tracked_moves(warehouse, anchors.span), warehouse.funnel, anchors)
     return count_changes(runs.join(reported_deals(warehouse), "opportunity_id"), by)

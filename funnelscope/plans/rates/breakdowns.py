@@ -18,7 +18,7 @@ from funnelscope.operators.partners import partner_deal_ids
 from funnelscope.operators.periods import RateWindow
 from funnelscope.operators.tallies import aggregate_onto, grid
 from funnelscope.plans.defaults import ANCHOR
-from funnelscope.plans.scopes import reported_deals, snapshot_members, tracked_moves
+from funnelscope.plans.scopes import reported_deals, snapshot_members, tracked_moves, window_members
 from funnelscope.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def rates_by_segment(spark: SparkSession, source: str, *, anchor: date = ANCHOR)
     """
     warehouse = Warehouse(spark, source)
     funnel, segment = warehouse.funnel, ["deal_type", "account_country"]
-    members = cohorts.cohort_members(tracked_moves(warehouse), funnel, RateWindow.trailing(anchor))
+    members = window_members(warehouse, RateWindow.trailing(anchor))
     members = members.join(with_owner(warehouse.deals, warehouse.owners), "opportunity_id")
     levels = {"both": segment, "type": segment[:1], "country": segment[1:], "all": []}
     level = F.get(F.lit(list(levels)), F.grouping_id().cast("int"))
@@ -67,7 +67,7 @@ def rates_with_skips_filled(
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
     logged, admitted = F.col("step") == 0, window.admits("edit_ts")
     members = cohorts.cohort_members(
-        fill_skips(tracked_moves(warehouse)),
+        fill_skips(tracked_moves(warehouse, window)),
         warehouse.funnel,
         window,
         logged_touch_ts=lambda stage: logged & admitted & cohorts.touches(stage),

@@ -14,8 +14,8 @@ from funnelscope.operators.moves import as_moves
 from funnelscope.operators.periods import RateWindow
 from funnelscope.plans.defaults import RANGE_REPORT_DAY
 from funnelscope.plans.history.tables import CLEAN_CSV, export_clean_history
-from funnelscope.plans.scopes import tracked_moves
-from funnelscope.session import fresh_folder
+from funnelscope.plans.scopes import window_members
+from funnelscope.session import step_folder
 from funnelscope.sources.csv_files import read_clean_csv
 from funnelscope.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def rate_table_for_range(
     funnel = warehouse.funnel
     wanted = F.col("stage") == funnel.stage(stage).name if stage else F.lit(True)
     if clean_csv is None:
-        folder = fresh_folder(spark, "export")
+        folder = step_folder(spark)
         export_clean_history(spark, source, folder)
         clean_csv = f"{folder}/{CLEAN_CSV}"
     return range_table(read_clean_csv(spark, clean_csv), funnel, window).where(wanted)
@@ -72,9 +72,8 @@ def stage_conversion_rate(
     warehouse = Warehouse(spark, source)
     window = RateWindow.whole_days(start, cohort_end, conversion_end)
     admitted = window.admits("edit_ts")
-    members = cohorts.cohort_members(
-        tracked_moves(warehouse),
-        warehouse.funnel,
+    members = window_members(
+        warehouse,
         window,
         entered_ts=lambda stage: admitted & cohorts.enters(stage),
         left_ts=lambda stage: admitted & cohorts.leaves(stage),

@@ -16,9 +16,15 @@ from funnelscope.operators.timeline import EDIT_ORDER
 from funnelscope.sources.warehouse import Warehouse
 
 
-def tracked_moves(warehouse: Warehouse) -> DataFrame:
+def tracked_moves(warehouse: Warehouse, window: RateWindow | None = None) -> DataFrame:
     """The tracked edits of all deals as moves, with staff names scrubbed."""
-    return as_moves(tracked_edits(warehouse.history), warehouse.funnel, warehouse.noise_values)
+    edits = warehouse.history_in(window) if window else warehouse.history
+    return as_moves(tracked_edits(edits), warehouse.funnel, warehouse.noise_values)
+
+
+def window_members(warehouse: Warehouse, window: RateWindow, **tests: MoveTest) -> DataFrame:
+    """The cohorts of a window, among deals of any type and owner."""
+    return cohort_members(tracked_moves(warehouse, window), warehouse.funnel, window, **tests)
 
 
 def reported_deals(warehouse: Warehouse) -> DataFrame:
@@ -28,8 +34,7 @@ def reported_deals(warehouse: Warehouse) -> DataFrame:
 
 def snapshot_members(warehouse: Warehouse, anchor: date, **tests: MoveTest) -> DataFrame:
     """The cohorts of one snapshot, with the columns of each member's deal and owner."""
-    window = RateWindow.trailing(anchor)
-    members = cohort_members(tracked_moves(warehouse), warehouse.funnel, window, **tests)
+    members = window_members(warehouse, RateWindow.trailing(anchor), **tests)
     return members.join(reported_deals(warehouse), "opportunity_id")
 
 

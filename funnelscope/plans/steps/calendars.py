@@ -84,7 +84,8 @@ def assign_snapshot_windows(
 ) -> DataFrame:
     """Each tracked edit with the first and the last weekly snapshot whose window holds it."""
     anchors = Anchors(anchor, weeks)
-    edits = with_anchor_run(tracked_edits(Warehouse(spark, source).history), anchors)
+    history = Warehouse(spark, source).history_in(anchors.span)
+    edits = with_anchor_run(tracked_edits(history), anchors)
     run = named(
         first_to_date=anchors.date_of("seen"),
         last_to_date=anchors.date_of(F.col("expires") - 1),

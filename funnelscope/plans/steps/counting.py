@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.funnel import Funnel
-from funnelscope.operators.cohorts import cohort_members, stage_rates
+from funnelscope.operators.cohorts import stage_rates
 from funnelscope.operators.extract import tracked_edits, with_deal
 from funnelscope.operators.losses import losses
 from funnelscope.operators.moves import stage_touches, stages_gained
 from funnelscope.operators.periods import RateWindow
 from funnelscope.plans.defaults import ANCHOR
-from funnelscope.plans.scopes import snapshot_members, timed_history, tracked_moves
+from funnelscope.plans.scopes import snapshot_members, timed_history, tracked_moves, window_members
 from funnelscope.plans.stages.transitions import forward_transitions
 from funnelscope.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ _EDIT = ("event_seq", "opportunity_id", "edit_ts")
 def filter_stage_touches(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """Each entry into and exit from a rated stage on the days that make up a snapshot's cohorts."""
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
-    moves = tracked_moves(warehouse).where(window.holds("edit_ts") & window.admits("edit_ts"))
+    moves = tracked_moves(warehouse, window).where(window.admits("edit_ts"))
     stage = warehouse.funnel.name_of("ordinal").alias("stage")
     return stage_touches(moves, warehouse.funnel.rated).select(*_EDIT, stage, "side")
 
@@ -33,9 +33,8 @@ def filter_stage_touches(spark: SparkSession, source: str, *, anchor: date = ANC
 def union_cohort_ids(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The deals of any type or owner that entered or left each stage on the cohort's days."""
     warehouse = Warehouse(spark, source)
-    funnel = warehouse.funnel
-    members = cohort_members(tracked_moves(warehouse), funnel, RateWindow.trailing(anchor))
-    return members.select(funnel.name_of("ordinal").alias("stage"), "opportunity_id")
+    members = window_members(warehouse, RateWindow.trailing(anchor))
+    return members.select(warehouse.funnel.name_of("ordinal").alias("stage"), "opportunity_id")
 
 
 def restrict_to_cohort(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:

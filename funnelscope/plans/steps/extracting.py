@@ -29,7 +29,7 @@ def filter_deal_type(
 
 def filter_trailing_window(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The edits of any field in the twelve months up to the anchor's midnight."""
-    return Warehouse(spark, source).history.where(RateWindow.trailing(anchor).holds("edit_ts"))
+    return Warehouse(spark, source).history_in(RateWindow.trailing(anchor))
 
 
 def join_opportunities(spark: SparkSession, source: str) -> DataFrame:
@@ -47,7 +47,8 @@ def join_owners(spark: SparkSession, source: str) -> DataFrame:
 def project_extract(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The window's edits in the extract's layout, before fields and deal types are chosen."""
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
-    return extract.extract_window(warehouse.history, warehouse.deals, warehouse.owners, window)
+    edits = warehouse.history_in(window)
+    return extract.extract_window(edits, warehouse.deals, warehouse.owners, window)
 
 
 def distinct_ids(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def build_session(
     name: str = "funnelscope", settings: Mapping[str, str] | None = None
@@ -56,25 +59,40 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else fresh_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    This computes them once for several readers, and cuts their lineage in a way that outlives
-    any executor.
-    """
-    spark = rows.sparkSession
-    return _write_and_read(rows, spark, fresh_folder(spark, "step"))
+def step_folder(spark: SparkSession) -> str:
+    """A fresh folder for an intermediate result, which `temporary_steps` may remove later."""
+    path = fresh_folder(spark, "step")
+    _steps.get([]).append(path)
+    return path
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """`materialize` for a block of code, read through `spark`. The copy is removed afterwards."""
-    path = fresh_folder(spark, "staged")
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that a block of code made, once the block is over.
+
+    A job's DataFrame may read from them, so use it up inside the block.
+    """
+    made: list[str] = []
+    token = _steps.set(made)
     try:
-        yield _write_and_read(rows, spark, path)
+        yield
     finally:
-        files, folder = hadoop_path(spark, path)
-        files.delete(folder, True)
+        _steps.reset(token)
+        for path in made:
+            files, folder = hadoop_path(spark, path)
+            files.delete(folder, True)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, through another session if given.
+
+    This computes them once for several uses, and cuts their lineage in a way that outlives any
+    executor.
+    """
+    spark = reader or rows.sparkSession
+    path = step_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -99,8 +117,3 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
-
-
-def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,18 @@ class _Commit(NamedTuple):
     label: str
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table of this module, for readers that know only its path."""
+    folders = VersionedTable(spark, path, schema="").folders()
+    if not folders:
+        raise FileNotFoundError(f"no table has been committed under {path}")
+    stored = spark.read.option("basePath", path).parquet(*folders)
+    keys = Markers(spark, f"{path}/_keys").names()
+    if not keys:
+        return stored.drop("commit")
+    return KeyedTable(spark, path, stored.drop("commit", "_deleted").schema.toDDL(), keys).read()
+
+
 class VersionedTable:
     """A table as of the moment it was opened, plus what was written through this object.
 
@@ -99,6 +111,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self._versions = VersionedTable(spark, path, f"{schema}, _deleted boolean")
         self._keys = list(keys)
+        self._key_markers = Markers(spark, f"{path}/_keys")
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -124,6 +137,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> None:
         """Write at most one row per key. The keys in `replacing` that get no row are removed."""
+        if not self.exists():
+            for key in self._keys:
+                self._key_markers.add(key)
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
             removals = replacing.select(*self._keys, F.lit(True).alias("_deleted"))

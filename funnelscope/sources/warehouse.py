@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from funnelscope.funnel import Funnel, Stage
+from funnelscope.operators.periods import RateWindow
 from funnelscope.session import file_names
 from funnelscope.sources.schemas import SchemaError, conform, ddl
 
@@ -22,16 +23,29 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return conform(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), name)
+        return conform(self.spark.read.parquet(self._path(name)), name)
+
+    def history_in(self, window: RateWindow) -> DataFrame:
+        """The edits in a window. Of a log that is partitioned by `edit_month`, no more is read.
+
+        Spark does not skip Parquet row groups by a time without zone, so on a large log only
+        partitions spare a job the other years.
+        """
+        rows = self.spark.read.parquet(self._path("field_history"))
+        if ("edit_month", "date") in rows.dtypes:
+            months = window.start.replace(day=1), window.end.date()
+            rows = rows.where(rows["edit_month"].between(*months))
+        return conform(rows, "field_history").where(window.holds("edit_ts"))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table's files as they arrive. Those that are already there are checked first."""
-        names = file_names(self.spark, f"{self.folder}/{name}.parquet")
+        names = file_names(self.spark, self._path(name))
         if any(not file.startswith(("_", ".")) for file in names):
             self.table(name)
         # As a pattern the path matches a folder of deliveries and a single file alike.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return arriving_files(self.spark, ddl(name), files_per_batch).parquet(pattern)
+        reader = arriving_files(self.spark, ddl(name), files_per_batch)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -54,9 +68,12 @@ class Warehouse:
         """Staff names that are known to turn up in place of a stage."""
         return sorted(row.noise_value for row in self._settings("noise_values"))
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _settings(self, name: str) -> list[Row]:
         """A hand-kept table that becomes literals in the plan, so its size is checked."""
-        table = self.spark.read.schema(ddl(name)).parquet(f"{self.folder}/{name}.parquet")
+        table = self.spark.read.schema(ddl(name)).parquet(self._path(name))
         rows = table.take(MAX_SETTING_ROWS + 1)
         if len(rows) > MAX_SETTING_ROWS:
             raise ValueError(f"{name} is a settings table of at most {MAX_SETTING_ROWS} rows")

@@ -12,14 +12,13 @@ from funnelscope.functions.dates import duration, week_of
 from funnelscope.functions.parsing import SUCCESS
 from funnelscope.operators.backfill import count_changes, counts_by_anchor, merge_runs, touch_runs
 from funnelscope.operators.cohorts import with_rate
-from funnelscope.operators.extract import tracked_edits
+from funnelscope.operators.extract import deals_of_type, deals_with_edits, tracked_edits, with_owner
 from funnelscope.operators.moves import arrivals, as_moves
 from funnelscope.operators.periods import Anchors
 from funnelscope.operators.published import with_outcome
 from funnelscope.operators.tallies import grid
 from funnelscope.plans.defaults import ANCHOR
-from funnelscope.plans.scopes import reported_deals
-from funnelscope.session import cached, output_folder
+from funnelscope.session import cached, materialize, output_folder
 from funnelscope.sinks.tables import KeyedTable, VersionedTable
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.streaming.runner import (
@@ -55,7 +54,8 @@ def stream_rate_snapshots(
     """Keep the weekly snapshots up to `anchor` current as edits arrive, however late.
 
     A batch recounts only the deals that it touches: what they counted for before is taken off
-    the stored figures, and what they count for now is added.
+    the stored figures, and what they count for now is added. Whether a deal is reported is judged
+    when its edit arrives.
     """
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor, weeks)
     funnel = warehouse.funnel
@@ -66,7 +66,9 @@ def stream_rate_snapshots(
 
     def apply_batch(edits: DataFrame, label: str) -> None:
         arrived = touch_runs(as_moves(edits, funnel, warehouse.noise_values), funnel, anchors)
-        deals = reported_deals(Warehouse(spark, source))
+        own_deals = deals_with_edits(deals_of_type(warehouse.table("opportunities")), edits)
+        ids = materialize(own_deals.select("opportunity_id", "owner_id"))
+        deals = with_owner(ids, warehouse.table("owners"))
         with (
             cached(arrived.join(deals, "opportunity_id", "left_semi")) as new,
             cached(runs.read(label, new.select("opportunity_id", "ordinal"))) as before,

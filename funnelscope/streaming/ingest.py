@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.operators.cleaning import MISSING_STAGE, clean_history
-from funnelscope.operators.extract import EDIT_COLUMNS, tracked_edits, with_deal
+from funnelscope.operators.extract import EDIT_COLUMNS, deals_with_edits, tracked_edits, with_deal
 from funnelscope.operators.partners import exclude_partner_deals
 from funnelscope.plans.exports.inputs import partner_rows
 from funnelscope.session import output_folder
@@ -39,7 +39,8 @@ def stream_clean_history(
 
     def apply_batch(edits: DataFrame, label: str) -> None:
         clean = clean_history(edits, warehouse.funnel, warehouse.noise_values)
-        table.append(with_deal(clean, warehouse.table("opportunities"), "left"), label)
+        deals = deals_with_edits(warehouse.table("opportunities"), edits)
+        table.append(with_deal(clean, deals, "left"), label)
 
     arriving = tracked_edits(warehouse.stream("field_history", files_per_batch))
     unseen = first_deliveries(arriving.select(*EDIT_COLUMNS), ["event_seq"])

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.session import staged
+from funnelscope.session import materialize, temporary_steps
 from funnelscope.sinks.tables import KeyedTable
 
 FILES_PER_BATCH = 1_000
@@ -56,8 +56,8 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        with staged(batch, rows.sparkSession) as stored:
-            apply_batch(stored, label)
+        with temporary_steps(rows.sparkSession):
+            apply_batch(materialize(batch, reader=rows.sparkSession), label)
 
     _run(rows, on_batch, folder, poll_seconds)
 

@@ -1,10 +1,15 @@
 """The physical plans of the main jobs have the shape that large tables need."""
 
 import re
+import shutil
+from datetime import date
 
 import pytest
 
 from funnelscope.catalog import jobs
+from funnelscope.functions.dates import month_of
+from funnelscope.sources.warehouse import Warehouse
+from tests.support.compare import assert_as_defined, assert_same_rows
 
 
 @pytest.fixture
@@ -44,3 +49,15 @@ def test_a_snapshot_reads_only_its_year(plan_of):
     (scan,) = history_scans(plan_of("cohort_members"))
     assert "GreaterThanOrEqual(edit_ts,2015-09-01" in scan
     assert "LessThanOrEqual(edit_ts,2016-09-01" in scan
+
+
+def test_a_log_partitioned_by_month_is_pruned(spark, awkward, tmp_path, capsys):
+    source = str(tmp_path / "partitioned")
+    shutil.copytree(awkward, source, ignore=shutil.ignore_patterns("field_history*"))
+    by_month = Warehouse(spark, awkward).history.withColumn("edit_month", month_of("edit_ts"))
+    by_month.write.partitionBy("edit_month").parquet(f"{source}/field_history.parquet")
+    members = jobs()["cohort_members"](spark, source, anchor=date(2016, 10, 17))
+    members.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2015-10-01.*<= 2016-10-17", capsys.readouterr().out)
+    assert_same_rows(members, jobs()["cohort_members"](spark, awkward, anchor=date(2016, 10, 17)))
+    assert_as_defined(jobs()["stream_deal_state"](spark, source), awkward, "stream_deal_state")

@@ -9,8 +9,7 @@ import pytest
 from funnelscope import session
 from funnelscope.plans.history import loading
 from funnelscope.plans.published import delivery, maintenance
-from funnelscope.sinks.tables import KeyedTable, VersionedTable
-from funnelscope.sources.schemas import ddl
+from funnelscope.sinks.tables import KeyedTable, VersionedTable, read_stored
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples
 from tests.support.stops import stopped_at_commit
@@ -45,7 +44,7 @@ def test_upserts_and_removals_survive_rewrites(spark, target):
         table.upsert(rows, f"step-{step}", replacing=old)
         before, expected = expected, {**expected, **dict.fromkeys(range(first, first + 3), step)}
         expected.pop(first + 3, None)
-    assert dict(tuples(table.read())) == expected
+    assert dict(tuples(table.read())) == dict(tuples(read_stored(spark, target))) == expected
     assert dict(tuples(table.read(before="step-19"))) == before
     assert len(table.read().inputFiles()) < 10
 
@@ -95,9 +94,11 @@ def test_the_history_load_resumes_and_ignores_redeliveries(spark, awkward, targe
     store = loading.history_store(spark, target)
     assert len(finished) == 2 and store.folders()[:2] == finished
     everything = Warehouse(spark, awkward).history
-    loading.load_batch(store, everything, "again", everything.count())
+    loading.load_batch(store, everything, batch="again", label="again")
     result = loading.incremental_history_load(spark, awkward, target)
     assert_as_defined(result, awkward, "incremental_history_load")
+    stored = read_stored(spark, f"{target}/stored_history")
+    assert_same_rows(stored.drop("batch", "edit_month"), everything.distinct())
 
 
 def test_a_month_that_was_loaded_halfway_is_topped_up(spark, tmp_path, target):
@@ -112,16 +113,19 @@ def test_a_month_that_was_loaded_halfway_is_topped_up(spark, tmp_path, target):
 def test_merging_current_stages_again_updates_nothing(spark, awkward, target):
     assert not loading.merge_current_stage(spark, awkward, target).where("updated").isEmpty()
     assert loading.merge_current_stage(spark, awkward, target).where("updated").isEmpty()
-    stored = VersionedTable(spark, f"{target}/opportunities", ddl("opportunities")).read()
+    stored = read_stored(spark, f"{target}/opportunities")
     changed = ["current_stage", "last_modified_ts"]
     assert_same_rows(stored.drop(*changed), Warehouse(spark, awkward).deals.drop(*changed))
 
 
-def test_a_staged_copy_is_removed_after_use(spark):
-    with session.staged(spark.range(3), spark) as rows:
+def test_only_the_steps_of_a_block_are_removed_with_it(spark):
+    earlier = session.materialize(spark.range(2))
+    with session.temporary_steps(spark):
+        rows = session.materialize(spark.range(3))
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
         assert rows.count() == 3
     assert not folder.exists()
+    assert earlier.count() == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():

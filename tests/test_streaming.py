@@ -8,7 +8,7 @@ import pytest
 
 from funnelscope.catalog import jobs
 from funnelscope.definitions import defined_jobs
-from funnelscope.sinks.tables import VersionedTable
+from funnelscope.sinks.tables import read_stored
 from funnelscope.streaming import alerts, counts, deals
 from tests.support.awkward import awkward_tables
 from tests.support.compare import ask, assert_as_defined, assert_same_rows, tuples
@@ -121,6 +121,6 @@ def test_a_stream_starts_before_its_first_delivery(spark, tmp_path, target):
 
 def test_late_arrivals_are_kept_in_a_side_table(spark, awkward, target):
     counts.stream_weekly_stage_entries(spark, awkward, target)
-    side = VersionedTable(spark, f"{target}/live_entries/late_arrivals", "event_seq bigint")
+    side = read_stored(spark, f"{target}/live_entries/late_arrivals")
     late = ask(awkward, "SELECT event_seq FROM arrivals WHERE loaded_ts > edit_ts + INTERVAL 7 DAY")
-    assert_same_rows(side.read(), late)
+    assert_same_rows(side.select("event_seq"), late)
