@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -28,5 +29,13 @@ def jobs() -> dict[str, Job]:
     return found
 
 
-def summary(job: Job) -> str:
-    return inspect.getdoc(job).splitlines()[0]
+def summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def overview() -> str:
+    """All jobs with their summaries, under a heading per module."""
+    lines = []
+    for module, own in groupby(jobs().values(), inspect.getmodule):
+        lines += ["", summary(module), *(f"  {job.__name__:<29}{summary(job)}" for job in own)]
+    return "\n".join(lines)

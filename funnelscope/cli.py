@@ -12,7 +12,7 @@ from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
-from funnelscope.catalog import Job, jobs, summary
+from funnelscope.catalog import Job, jobs, overview
 from funnelscope.session import build_session, temporary_steps
 from funnelscope.sources.database import Database
 
@@ -31,15 +31,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("funnelscope", description="Sales-funnel analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    as_written = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser(
+        "funnelscope",
+        description="Sales-funnel analytics on Spark.",
+        epilog=overview(),
+        formatter_class=as_written,
+    )
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
     for name, job in jobs().items():
-        command = commands.add_parser(
-            name,
-            help=summary(job).replace("%", "%%"),
-            description=inspect.getdoc(job),
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, description=about, formatter_class=as_written)
         command.add_argument("source", help="the warehouse folder")
         _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="store the result as Parquet")

@@ -18,12 +18,11 @@ from funnelscope.plans.defaults import FISCAL_YEARS, RANGE_REPORT_DAY
 from funnelscope.plans.exports import inputs
 from funnelscope.plans.exports.loading import clean_workbook_exports
 from funnelscope.plans.history.tables import CLEAN_CSV
-from funnelscope.plans.rates.ranges import range_table
+from funnelscope.plans.rates.ranges import rate_table_from_csv
 from funnelscope.session import materialize, output_folder
 from funnelscope.sinks.files import write_csv
 from funnelscope.sinks.markers import Markers
 from funnelscope.sources.csv_exports import parse_export_lines
-from funnelscope.sources.csv_files import read_clean_csv
 from funnelscope.sources.exports import accepted
 from funnelscope.sources.warehouse import Warehouse
 
@@ -56,16 +55,23 @@ def workbook_rate_report(
     A run that was stopped after the cleaning goes on from the finished CSV. A run after a
     finished report starts afresh, and so takes in new workbooks.
     """
-    window = RateWindow.months_ago(today, from_months_ago, to_months_ago)
+    RateWindow.months_ago(today, from_months_ago, to_months_ago)  # Refuse bad offsets up front.
     target = output_folder(spark, target)
+    # The markers lie inside the CSV's folder, so they go whenever it is written anew.
     progress = Markers(spark, f"{target}/{CLEAN_CSV}/_progress")
     if progress.names() != ["cleaned"]:
         clean_workbook_exports(
             spark, source, target, workbook_folder=workbook_folder, partner_report=partner_report
         )
         progress.add("cleaned")
-    clean = read_clean_csv(spark, f"{target}/{CLEAN_CSV}")
-    rates = range_table(clean, Warehouse(spark, source).funnel, window)
+    rates = rate_table_from_csv(
+        spark,
+        source,
+        clean_csv=f"{target}/{CLEAN_CSV}",
+        from_months_ago=from_months_ago,
+        to_months_ago=to_months_ago,
+        today=today,
+    )
     report = write_csv(rates, f"{target}/rate_table")
     progress.add("reported")
     return report

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.funnel import Funnel
+from funnelscope.functions.columns import named
 from funnelscope.operators import cohorts
 from funnelscope.operators.cohorts import RATE_COLUMNS
 from funnelscope.operators.moves import as_moves
@@ -15,46 +15,59 @@ from funnelscope.operators.periods import RateWindow
 from funnelscope.plans.defaults import RANGE_REPORT_DAY
 from funnelscope.plans.history.tables import CLEAN_CSV, export_clean_history
 from funnelscope.plans.scopes import window_members
-from funnelscope.session import step_folder
+from funnelscope.session import output_folder
 from funnelscope.sources.csv_files import read_clean_csv
 from funnelscope.sources.warehouse import Warehouse
 
 
-def range_table(clean: DataFrame, funnel: Funnel, window: RateWindow) -> DataFrame:
-    """The rate of every rated stage over a window of clean history, with the window's days."""
-    members = cohorts.cohort_members(as_moves(clean, funnel), funnel, window)
-    return cohorts.stage_rates(members, funnel).select(
-        "stage",
-        *RATE_COLUMNS,
-        F.lit(window.start).alias("from_date"),
-        F.lit(window.end.date()).alias("to_date"),
-    )
+def rate_table_from_csv(
+    spark: SparkSession,
+    source: str,
+    *,
+    clean_csv: str,
+    from_months_ago: int,
+    to_months_ago: int,
+    today: date,
+    stage: str | None = None,
+) -> DataFrame:
+    """The table of stage rates between two "months ago" offsets, from a clean history in CSV.
+
+    A month is 30 days. `clean_csv` is a file or folder from one of the cleaning jobs, and `stage`
+    picks a single row. Only the funnel's settings come from `source`.
+    """
+    window = RateWindow.months_ago(today, from_months_ago, to_months_ago)
+    funnel = Warehouse(spark, source).funnel
+    moves = as_moves(read_clean_csv(spark, clean_csv), funnel)
+    rates = cohorts.stage_rates(cohorts.cohort_members(moves, funnel, window), funnel)
+    if stage is not None:
+        rates = rates.where(F.col("ordinal") == funnel.stage(stage).ordinal)
+    days = named(from_date=F.lit(window.start), to_date=F.lit(window.end.date()))
+    return rates.select("stage", *RATE_COLUMNS, *days)
 
 
 def rate_table_for_range(
     spark: SparkSession,
     source: str,
+    target: str | None = None,
     *,
-    clean_csv: str | None = None,
     from_months_ago: int = 9,
     to_months_ago: int = 1,
     today: date = RANGE_REPORT_DAY,
     stage: str | None = None,
 ) -> DataFrame:
-    """The table of stage rates between two "months ago" offsets, from a clean history in CSV.
-
-    A month is 30 days. `clean_csv` is a file or folder from one of the cleaning jobs; without
-    it, the warehouse's tracked edits are exported first. `stage` picks a single row.
-    """
-    window = RateWindow.months_ago(today, from_months_ago, to_months_ago)
-    warehouse = Warehouse(spark, source)
-    funnel = warehouse.funnel
-    wanted = F.col("stage") == funnel.stage(stage).name if stage else F.lit(True)
-    if clean_csv is None:
-        folder = step_folder(spark)
-        export_clean_history(spark, source, folder)
-        clean_csv = f"{folder}/{CLEAN_CSV}"
-    return range_table(read_clean_csv(spark, clean_csv), funnel, window).where(wanted)
+    """Export the warehouse's clean history as CSV, and run `rate_table_from_csv` on it."""
+    RateWindow.months_ago(today, from_months_ago, to_months_ago)  # Refuse bad offsets up front.
+    target = output_folder(spark, target)
+    export_clean_history(spark, source, target)
+    return rate_table_from_csv(
+        spark,
+        source,
+        clean_csv=f"{target}/{CLEAN_CSV}",
+        from_months_ago=from_months_ago,
+        to_months_ago=to_months_ago,
+        today=today,
+        stage=stage,
+    )
 
 
 def stage_conversion_rate(

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named, total
 from funnelscope.functions.dates import day_of, days_between, fiscal_year, month_of
 from funnelscope.functions.numbers import safe_ratio
+from funnelscope.operators.cohorts import touches
 from funnelscope.operators.dwell import day_percentiles
 from funnelscope.operators.extract import deals_of_type, with_deal
-from funnelscope.operators.moves import (
-    arrival,
-    arrivals,
-    furthest_ordinal,
-    stage_moves,
-    stage_touches,
-)
+from funnelscope.operators.moves import arrival, arrivals, furthest_ordinal, stage_moves
 from funnelscope.operators.tallies import aggregate_onto, grid
 from funnelscope.plans.defaults import AS_OF
 from funnelscope.sources.warehouse import Warehouse
@@ -99,11 +94,14 @@ def probability_calibration(spark: SparkSession, source: str) -> DataFrame:
     funnel = warehouse.funnel
     ending = funnel.ordinal_of("current_stage")
     closed = warehouse.deals.where(~funnel.is_open(ending))
+    visited = [F.when(F.bool_or(touches(stage)), stage) for stage in funnel.open]
     visits = (
-        stage_touches(stage_moves(warehouse.history, funnel), funnel.open)
-        .select("opportunity_id", "ordinal")
-        .distinct()
-        .join(closed.select("opportunity_id", funnel.is_won(ending).alias("won")), "opportunity_id")
+        stage_moves(warehouse.history, funnel)
+        .groupBy("opportunity_id")
+        .agg(F.array(*visited).alias("visited"))
+        .join(closed, "opportunity_id")
+        .select(F.explode("visited").alias("ordinal"), funnel.is_won(ending).alias("won"))
+        .dropna(subset="ordinal")
     )
     stages = grid(spark, ordinal=funnel.open)
     counts = aggregate_onto(stages, visits, n_closed=F.count("won"), n_won=F.count_if("won"))

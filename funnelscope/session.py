@@ -59,18 +59,11 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else fresh_folder(spark, "output")
 
 
-def step_folder(spark: SparkSession) -> str:
-    """A fresh folder for an intermediate result, which `temporary_steps` may remove later."""
-    path = fresh_folder(spark, "step")
-    _steps.get([]).append(path)
-    return path
-
-
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results that a block of code made, once the block is over.
+    """Remove what `materialize` writes within a block of code, once the block is over.
 
-    A job's DataFrame may read from them, so use it up inside the block.
+    A job's DataFrame may read from those tables, so use it up inside the block.
     """
     made: list[str] = []
     token = _steps.set(made)
@@ -90,7 +83,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     executor.
     """
     spark = reader or rows.sparkSession
-    path = step_folder(spark)
+    path = fresh_folder(spark, "step")
+    _steps.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

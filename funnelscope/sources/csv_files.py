@@ -48,6 +48,7 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_partner_report(spark: SparkSession, path: str) -> DataFrame:
     """Read the CRM's report of partner deals, finding columns by name. Its footer stays in."""
-    report = normalize_headers(spark.read.options(**CSV_DIALECT).csv(path, multiLine=True))
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+    report = normalize_headers(reader.csv(path))
     require_columns(report.columns, PARTNER_HEADERS, "the partner report")
     return report.select(*(F.col(header).alias(name) for header, name in PARTNER_HEADERS.items()))

@@ -57,7 +57,9 @@ def deal(deal_id, **columns) -> dict:
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    unfinished = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
+    unfinished.rename(path)
 
 
 def deliver(source: str, table: str, rows: list[dict]) -> None:

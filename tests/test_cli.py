@@ -40,7 +40,7 @@ def test_options_are_parsed_by_their_types(parse, tmp_path):
     "words",
     [
         ["rate_table_for_range", "w", "--from-months-ago", "1.5"],
-        ["rate_table_for_range", "w", "--from-months-ago"],
+        ["rate_table_from_csv", "w", "--clean-csv", "c", "--today", "today"],
         ["rate_snapshot", "w", "--anchor", "1/9/2016"],
         ["database_rate_snapshot", "w"],
     ],

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from funnelscope.plans.exports import audits, loading, reports
-from funnelscope.plans.rates.ranges import rate_table_for_range
+from funnelscope.plans.rates.ranges import rate_table_from_csv
 from funnelscope.sources.csv_exports import read_export_lines
 from funnelscope.sources.schemas import SchemaError
 from funnelscope.streaming.ingest import stream_workbook_ingest
@@ -162,7 +162,8 @@ def test_clean_csv_reads_back_and_feeds_the_range_report(
         ("direct", QUALIFIED, BUYING),
         ("odd", "Created", odd_text),
     ]
-    rates = rate_table_for_range(spark, empty, clean_csv=f"{target}/clean_history_csv")
+    last_month = {"from_months_ago": 1, "to_months_ago": 0, "today": NOON.date()}
+    rates = rate_table_from_csv(spark, empty, clean_csv=f"{target}/clean_history_csv", **last_month)
     assert tuples(rates.where("numerator > 0"), "stage", "denominator") == [(QUALIFIED, 1)]
 
 

@@ -12,6 +12,7 @@ import pytest
 
 from funnelscope.operators.periods import Anchors
 from funnelscope.plans.rates import backfill, owners, ranges, snapshot, uncertainty
+from funnelscope.sinks.files import replace_snapshots
 from funnelscope.sources.schemas import SchemaError
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import ask, assert_same_rows, dicts, tuples
@@ -107,6 +108,17 @@ def test_reruns_replace_their_own_snapshots_and_keep_the_others(spark, boundarie
     ]
 
 
+def test_a_write_that_fails_midway_leaves_the_stored_snapshots_as_they_were(spark, target):
+    def weeks(figure):
+        to_date = "DATE '2016-09-01' + 7 * CAST(id AS int) AS to_date"
+        return spark.range(0, 4, numPartitions=1).selectExpr(to_date, f"{figure} AS figure")
+
+    stored = tuples(replace_snapshots(weeks("1"), target))
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_snapshots(weeks("IF(id < 3, 2, raise_error('stopped by the test'))"), target)
+    assert tuples(spark.read.parquet(target), "to_date", "figure") == stored
+
+
 @pytest.mark.parametrize("job", [owners.rate_by_owner, backfill.rate_backfill_by_owner])
 def test_a_rerun_that_finds_no_deals_leaves_no_stale_owner_rates(
     spark, boundaries, empty, target, job

@@ -1,6 +1,6 @@
 """Batch sizes, arrival order and stops do not change what a stream arrives at."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from operator import itemgetter
 
@@ -119,6 +119,24 @@ def test_a_stream_starts_before_its_first_delivery(spark, tmp_path, target):
     assert_as_defined(result, source, "stream_rate_snapshots")
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
+    source = write_warehouse(tmp_path / "in", field_history=[edit("a", "2016-01-01", None, BUYING)])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(deals.stream_deal_state, spark, source, target, poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            wait([job], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(source, "field_history", [edit("a", "2016-01-02", BUYING, WON)])
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    live = read_stored(spark, f"{target}/live_deals/deals")
+    assert tuples(live, "stage", "n_arrivals") == [(WON, 2)]
+
+
 def test_late_arrivals_are_kept_in_a_side_table(spark, awkward, target):
     counts.stream_weekly_stage_entries(spark, awkward, target)
     side = read_stored(spark, f"{target}/live_entries/late_arrivals")
