@@ -8,6 +8,8 @@ rows are processed, never which rows are.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 32_768
+_HOT_SLICES = 4
 _SEED = 7
 _SALT = "_salt"
 
@@ -38,21 +41,18 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    hot = {} if _will_be_broadcast(lookup) else _hot_values(facts, keys[0])
-    if not hot:
+    tiers = {} if _will_be_broadcast(lookup) else _hot_values(facts, keys[0])
+    if not tiers:
         return facts.join(lookup, list(keys), how)
 
-    n_salts = max(hot.values()) // SAMPLES_PER_SLICE
-    key = F.col(keys[0])
-    is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
+    key, n_salts = F.col(keys[0]), F.lit(1)
+    for size, values in tiers.items():
+        in_tier = key.isin(values) | key.isNull() if None in values else key.isin(values)
+        n_salts = F.when(in_tier, size).otherwise(n_salts)
     # The partition id also spreads identical copies and, unlike rand(), is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), spread_by), F.lit(n_salts))
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    return (
-        facts.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salt = F.pmod(F.hash(F.spark_partition_id(), spread_by), n_salts)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
@@ -60,7 +60,14 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_values(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that fill two slices or more, with their rows in the sample."""
+def _hot_values(rows: DataFrame, key: str) -> dict[int, list]:
+    """The keys that fill several slices, by the number of salts they need.
+
+    That is their number of slices rounded up to a power of two, so there are few tiers, and all
+    keys together have at most twice as many salts as there are slices.
+    """
     sampled = probe(rows.select(key)).groupBy(key).count()
-    return dict(sampled.where(F.col("count") >= 2 * SAMPLES_PER_SLICE).collect())
+    tiers = defaultdict(list)
+    for value, count in sampled.where(F.col("count") >= _HOT_SLICES * SAMPLES_PER_SLICE).collect():
+        tiers[2 ** math.ceil(math.log2(count / SAMPLES_PER_SLICE))].append(value)
+    return tiers

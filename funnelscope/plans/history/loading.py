@@ -62,9 +62,10 @@ def incremental_history_load(
     if INITIAL_BATCH in due:
         load_batch(store, history.where(is_initial), INITIAL_BATCH, due.pop(INITIAL_BATCH))
     with temporary_steps(spark):
-        recent = materialize(history.where(batch.isin(list(due))))
+        recent = history.withColumn("batch", batch).where(F.col("batch").isin(list(due)))
+        recent = materialize(recent, partition_by=["batch"])
         for name, label in due.items():
-            load_batch(store, recent.where(batch == name), name, label)
+            load_batch(store, recent.where(F.col("batch") == name), name, label)
     summary = named(
         n_events=F.count("*"),
         n_deals=F.count_distinct("opportunity_id"),

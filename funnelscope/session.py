@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -76,7 +76,9 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             files.delete(folder, True)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, *, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
     """Write rows to the shared folder and read them back, through another session if given.
 
     This computes them once for several uses, and cuts their lineage in a way that outlives any
@@ -85,7 +87,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = fresh_folder(spark, "step")
     _steps.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from funnelscope.functions.columns import named
 from funnelscope.functions.dates import day_of, duration, instant
 from funnelscope.operators.bursts import as_bursts, merge_bursts
 from funnelscope.operators.extract import STAGE_FIELD, edits_of
-from funnelscope.operators.moves import arrival, arrivals
+from funnelscope.operators.moves import arrival
 from funnelscope.operators.skew import salted_join
 from funnelscope.session import cached, output_folder
 from funnelscope.sinks.tables import KeyedTable
@@ -75,7 +75,8 @@ def stream_stalled_deal_alerts(
         then = instant(earlier.now if earlier else latest)
         now = F.greatest(then, instant(latest))
 
-        new = _as_stretches(arrivals(edits, funnel), patience_days)
+        arrived = edits.where(F.col("arrival").isNotNull()).select("edit_ts", "arrival.*")
+        new = _as_stretches(arrived, patience_days)
         falling_due = stretches.keys_ever((then < due_ts) & (due_ts <= now), label)
         affected = new.select("opportunity_id").union(falling_due.select("opportunity_id"))
         with (
@@ -86,10 +87,12 @@ def stream_stalled_deal_alerts(
             stretches.upsert(after, label)
         clock.upsert(spark.range(1).select(*named(log=F.lit("field_history"), now=now)), label)
 
+    # Every edit moves the clock, but of those that are no arrival only the time is needed.
+    ordinal = F.when(F.col("field_event") == STAGE_FIELD, funnel.ordinal_of("new_value"))
+    details = F.struct("opportunity_id", "event_seq", ordinal.alias("ordinal"))
     arriving = warehouse.stream("field_history", files_per_batch)
-    is_stage = F.col("field_event") == STAGE_FIELD
-    slim = arriving.withColumn("new_value", F.when(is_stage, F.col("new_value")))
-    run_stream(slim.drop("old_value", "loaded_ts"), apply_batch, folder, poll_seconds)
+    edits = arriving.select("edit_ts", F.when(ordinal.isNotNull(), details).alias("arrival"))
+    run_stream(edits, apply_batch, folder, poll_seconds)
     return alerts.read()
 
 
