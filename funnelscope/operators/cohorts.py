@@ -1,4 +1,4 @@
-"""Stage conversion rates over one window.
+"""Stage conversion rates over a window of time.
 
 A deal is in a stage's *cohort* if it entered or left the stage early enough in the window. It
 has *converted* if, at any time in the window, it left the stage for a later one. Skipping ahead
@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, record
+from funnelscope.functions.dates import day_of
 from funnelscope.functions.numbers import safe_ratio
 from funnelscope.funnel import Funnel
+from funnelscope.operators.moves import stage_touches
 from funnelscope.operators.periods import RateWindow
 from funnelscope.operators.tallies import aggregate_onto, grid
 
@@ -76,6 +78,36 @@ def cohort_members(
     )
 
 
+def counts_per_window(
+    moves: DataFrame, funnel: Funnel, stages: DataFrame, n_windows: int
+) -> DataFrame:
+    """`numerator` and `denominator` per `ordinal` and `window_no`, with windows that vary by stage.
+
+    `stages` has one row per ordinal, whose `windows` each have a `from_date` and a `cohort_end`.
+    Deals may convert up to the last of the moves. Windows stay columns until a deal's edits have
+    been folded, so they do not multiply the rows to shuffle.
+    """
+    day = day_of("edit_ts")
+
+    def verdict(window: Column) -> Column:
+        return record(
+            is_member=F.bool_or(day.between(window["from_date"], window["cohort_end"])),
+            converted=F.bool_or(F.col("advances") & (day >= window["from_date"])),
+        )
+
+    verdicts = F.array(*(verdict(F.col("windows")[number]) for number in range(n_windows)))
+    return (
+        stage_touches(moves, funnel.rated)
+        .join(F.broadcast(stages), "ordinal")
+        .groupBy("opportunity_id", "ordinal")
+        .agg(verdicts.alias("verdicts"))
+        .select("ordinal", F.posexplode("verdicts").alias("window_no", "verdict"))
+        .where("verdict.is_member")
+        .groupBy("ordinal", "window_no")
+        .agg(*named(numerator=F.count_if("verdict.converted"), denominator=F.count("*")))
+    )
+
+
 def member_counts() -> dict[str, Column]:
     """The two aggregates that turn cohort members into a rate."""
     return {"numerator": F.count("converted_ts"), "denominator": F.count("first_touch_ts")}

@@ -50,7 +50,7 @@ def salted_join(
         in_tier = key.isin(values) | key.isNull() if None in values else key.isin(values)
         n_salts = F.when(in_tier, size).otherwise(n_salts)
     # The partition id also spreads identical copies and, unlike rand(), is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), spread_by), n_salts)
+    salt = F.pmod(F.hash(spread_by).cast("bigint") + F.spark_partition_id(), n_salts)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 

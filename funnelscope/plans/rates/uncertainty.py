@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import named, record
-from funnelscope.functions.dates import day_of
+from funnelscope.functions.columns import record
 from funnelscope.models.binomial import with_binomial_quantiles
 from funnelscope.operators import cohorts
 from funnelscope.operators.cohorts import RATE_COLUMNS
 from funnelscope.operators.extract import tracked_edits
-from funnelscope.operators.moves import as_moves, stage_touches
+from funnelscope.operators.moves import as_moves
 from funnelscope.operators.periods import RateWindow
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.scopes import reported_deals, snapshot_members, tracked_moves
@@ -87,61 +85,25 @@ def rate_sensitivity_sweep(
     """
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
-    settings = list(product(window_days, deviations))
-    dwell = materialize(compute_dwell_stats(warehouse).where(funnel.is_rated("ordinal")))
-    counts = _sweep_counts(tracked_moves(warehouse), funnel.rated, dwell, settings, last_day)
-    windows = F.array(*(_sweep_window(days, k, last_day) for days, k in settings))
+
+    def window(days: int, k: int) -> Column:
+        allowance = F.col("avg_days") + k * F.col("stdev_days")
+        cohort_end = F.date_sub(F.lit(last_day), allowance.cast("int"))
+        bounds = {"from_date": F.date_sub(cohort_end, days), "cohort_end": cohort_end}
+        return record(window_days=F.lit(days), k=F.lit(k), **bounds)
+
+    windows = [window(days, k) for days in window_days for k in deviations]
+    dwell = compute_dwell_stats(warehouse).where(funnel.is_rated("ordinal"))
+    stages = materialize(dwell.withColumn("windows", F.array(*windows)))
+    earliest = stages.agg(F.min(F.array_min("windows.from_date"))).first()[0]
+    moves = tracked_moves(warehouse, RateWindow.whole_days(earliest, last_day, last_day))
+    counts = cohorts.counts_per_window(moves, funnel, stages, len(windows))
     table = (
-        dwell.select("*", F.inline(windows))
-        .join(counts, ["ordinal", "window_days", "k"], "left")
+        stages.select("*", F.posexplode("windows").alias("window_no", "window"))
+        .join(counts, ["ordinal", "window_no"], "left")
+        .select("*", "window.*")
         .fillna(0, ["numerator", "denominator"])
     )
     setting = ["window_days", "k", "avg_days", "stdev_days", "from_date", "cohort_end"]
     rows = cohorts.with_rate(table, funnel).select("stage", *setting, *RATE_COLUMNS)
     return write_csv(rows, f"{output_folder(spark, target)}/rate_sensitivity")
-
-
-def _sweep_window(days: int, k: int, last_day: date) -> Column:
-    allowance = F.col("avg_days") + k * F.col("stdev_days")
-    cohort_end = F.date_sub(F.lit(last_day), allowance.cast("int"))
-    return record(
-        window_days=F.lit(days),
-        k=F.lit(k),
-        from_date=F.date_sub(cohort_end, days),
-        cohort_end=cohort_end,
-    )
-
-
-def _sweep_counts(
-    moves: DataFrame,
-    ordinals: Sequence[int],
-    dwell: DataFrame,
-    settings: Sequence[tuple[int, int]],
-    last_day: date,
-) -> DataFrame:
-    """Counts per stage and setting. Settings are columns until a deal's edits are folded."""
-    day = F.col("day")
-
-    def verdict(days: int, k: int) -> Column:
-        window = _sweep_window(days, k, last_day)
-        return record(
-            window_days=F.lit(days),
-            k=F.lit(k),
-            is_member=F.bool_or(day.between(window["from_date"], window["cohort_end"])),
-            advanced=F.bool_or(F.col("advances") & (day >= window["from_date"])),
-        )
-
-    dated = moves.withColumn("day", day_of("edit_ts")).where(day <= last_day)
-    one_per_stage = F.broadcast(dwell)
-    longest = _sweep_window(*map(max, zip(*settings, strict=True)), last_day)
-    return (
-        stage_touches(dated, ordinals)
-        .join(one_per_stage, "ordinal")
-        .where(day >= longest["from_date"])
-        .groupBy("opportunity_id", "ordinal")
-        .agg(F.array(*(verdict(days, k) for days, k in settings)).alias("verdicts"))
-        .select("ordinal", F.inline("verdicts"))
-        .where("is_member")
-        .groupBy("ordinal", "window_days", "k")
-        .agg(*named(numerator=F.count_if("advanced"), denominator=F.count("*")))
-    )

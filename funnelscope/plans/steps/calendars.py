@@ -28,27 +28,27 @@ from funnelscope.session import materialize
 from funnelscope.sources.warehouse import Warehouse
 
 
-def modified_date(spark: SparkSession, source: str) -> DataFrame:
+def activity_by_day(spark: SparkSession, source: str) -> DataFrame:
     """The tracked edits and their deals per day."""
     return _activity_by(["modified_date"], Warehouse(spark, source))
 
 
-def edit_year_month(spark: SparkSession, source: str) -> DataFrame:
+def activity_by_month(spark: SparkSession, source: str) -> DataFrame:
     """The tracked edits and their deals per calendar month."""
     return _activity_by(["edit_year", "edit_month"], Warehouse(spark, source))
 
 
-def fiscal_quarter(spark: SparkSession, source: str) -> DataFrame:
+def activity_by_season(spark: SparkSession, source: str) -> DataFrame:
     """The tracked edits and their deals per quarter of the fiscal year, all years together."""
     return _activity_by(["fiscal_quarter"], Warehouse(spark, source))
 
 
-def fiscal_period(spark: SparkSession, source: str) -> DataFrame:
+def activity_by_fiscal_quarter(spark: SparkSession, source: str) -> DataFrame:
     """The tracked edits and their deals in each fiscal quarter."""
     return _activity_by(["fiscal_year", "fiscal_period"], Warehouse(spark, source))
 
 
-def order_by_period(spark: SparkSession, source: str) -> DataFrame:
+def activity_report(spark: SparkSession, source: str) -> DataFrame:
     """The tracked edits and their deals per fiscal quarter and field, numbered in report order."""
     counts = materialize(_activity_by(["fiscal_period", "field_event"], Warehouse(spark, source)))
     return number_by_period(counts, "fiscal_period", ["field_event"])
@@ -63,7 +63,9 @@ def rank_monthly_entries(spark: SparkSession, source: str) -> DataFrame:
     return rank_within(counts, month, [F.desc("n_events"), "stage"])
 
 
-def months_ago(spark: SparkSession, source: str, *, today: date = RANGE_REPORT_DAY) -> DataFrame:
+def activity_by_months_ago(
+    spark: SparkSession, source: str, *, today: date = RANGE_REPORT_DAY
+) -> DataFrame:
     """The tracked edits and their deals in each 30-day month before `today`, to choose a range."""
     offset = F.ceil(days_between("edit_ts", F.lit(today)) / DAYS_PER_REPORT_MONTH).cast("int")
     edits = tracked_edits(Warehouse(spark, source).history).withColumn("months_ago", offset)
@@ -95,7 +97,7 @@ def assign_snapshot_windows(
     return rows.where(F.col("n_snapshots") > 0)
 
 
-def weekly_anchors(
+def records_per_week(
     spark: SparkSession, source: str, *, anchor: date = ANCHOR, weeks: int = BACKFILL_WEEKS
 ) -> DataFrame:
     """The weekly snapshot dates with their number of published records; 0 shows a missed run."""
@@ -105,7 +107,7 @@ def weekly_anchors(
     return aggregate_onto(dates, published, n_records=F.count("record_id"))
 
 
-def window_bounds(spark: SparkSession, source: str) -> DataFrame:
+def implied_windows(spark: SparkSession, source: str) -> DataFrame:
     """Each published record with the window and the cohort end that its date implies."""
     bounds = named(
         from_date=F.add_months("to_date", -WINDOW_MONTHS),

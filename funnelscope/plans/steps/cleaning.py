@@ -44,7 +44,7 @@ def classify_events(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.classify_events(Warehouse(spark, source).history)
 
 
-def transition_pair(spark: SparkSession, source: str) -> DataFrame:
+def transition_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each pair of old and new value that the cleaning leaves, with its edits and deals."""
     warehouse = Warehouse(spark, source)
     edits = tracked_edits(warehouse.history)
@@ -81,7 +81,7 @@ def drop_incomplete_rows(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.drop_incomplete_rows(Warehouse(spark, source).table("partner_report"))
 
 
-def parse_timestamps(spark: SparkSession, source: str) -> DataFrame:
+def partner_creation_times(spark: SparkSession, source: str) -> DataFrame:
     """The partner report's creation dates as times; null where the text is no date."""
     report = Warehouse(spark, source).table("partner_report")
     created_ts = parse_timestamp("created_date").alias("created_ts")

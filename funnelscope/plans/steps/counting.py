@@ -30,14 +30,14 @@ def filter_stage_touches(spark: SparkSession, source: str, *, anchor: date = ANC
     return stage_touches(moves, warehouse.funnel.rated).select(*_EDIT, stage, "side")
 
 
-def union_cohort_ids(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
+def unfiltered_cohorts(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The deals of any type or owner that entered or left each stage on the cohort's days."""
     warehouse = Warehouse(spark, source)
     members = window_members(warehouse, RateWindow.trailing(anchor))
     return members.select(warehouse.funnel.name_of("ordinal").alias("stage"), "opportunity_id")
 
 
-def restrict_to_cohort(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
+def cohort_histories(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The tracked edits, of any date, of the deals that are in some cohort of a snapshot."""
     warehouse = Warehouse(spark, source)
     deals = snapshot_members(warehouse, anchor).select("opportunity_id")

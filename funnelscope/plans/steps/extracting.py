@@ -44,19 +44,19 @@ def join_owners(spark: SparkSession, source: str) -> DataFrame:
     return extract.with_owner(warehouse.deals, warehouse.owners)
 
 
-def project_extract(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
+def unfiltered_extract(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The window's edits in the extract's layout, before fields and deal types are chosen."""
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
     edits = warehouse.history_in(window)
     return extract.extract_window(edits, warehouse.deals, warehouse.owners, window)
 
 
-def distinct_ids(spark: SparkSession, source: str) -> DataFrame:
+def logged_deal_ids(spark: SparkSession, source: str) -> DataFrame:
     """The deals that occur in the edit log, known or not."""
     return Warehouse(spark, source).history.select("opportunity_id").distinct()
 
 
-def append_events(spark: SparkSession, source: str) -> DataFrame:
+def log_with_exports(spark: SparkSession, source: str) -> DataFrame:
     """The edit log followed by the exported CSV records. What one side lacks is null."""
     warehouse = Warehouse(spark, source)
     records = accepted(parse_export_lines(warehouse.table("export_lines")))

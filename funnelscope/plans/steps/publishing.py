@@ -25,19 +25,19 @@ def scan_published_rates(spark: SparkSession, source: str) -> DataFrame:
     return Warehouse(spark, source).table("published_rates").select("record_id", "conversion_rate")
 
 
-def truncate_rate(spark: SparkSession, source: str, *, decimals: int = 4) -> DataFrame:
+def truncation_preview(spark: SparkSession, source: str, *, decimals: int = 4) -> DataFrame:
     """Preview each published rate cut to so many decimals, without changing anything."""
     cut = numbers.truncate_rate("conversion_rate", decimals)
     return scan_published_rates(spark, source).withColumn("truncated_rate", cut)
 
 
-def safe_ratio(spark: SparkSession, source: str) -> DataFrame:
+def implied_rates(spark: SparkSession, source: str) -> DataFrame:
     """The rate that each published record's counts imply, beside the rate it states."""
     records = Warehouse(spark, source).table("published_rates").dropna(subset=_COUNTS)
     return records.select("record_id", *RATE_COLUMNS, numbers.safe_ratio(*_COUNTS).alias("implied"))
 
 
-def to_text(spark: SparkSession, source: str) -> DataFrame:
+def figures_as_text(spark: SparkSession, source: str) -> DataFrame:
     """Each published record's counts, and their exact ratio, as text. Missing stays null."""
     has_counts = F.col("numerator").isNotNull() & F.col("denominator").isNotNull()
     texts = named(
@@ -54,7 +54,7 @@ def attach_stage_label(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.table("published_rates").select("record_id", "from_stage", "to_stage", label)
 
 
-def order_by_funnel(spark: SparkSession, source: str) -> DataFrame:
+def records_in_report_order(spark: SparkSession, source: str) -> DataFrame:
     """Number each owner's current records as a report lists them: newest first, then by stage."""
     warehouse = Warehouse(spark, source)
     current = published.current_records(warehouse.table("published_rates"))
