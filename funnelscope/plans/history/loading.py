@@ -77,13 +77,14 @@ def incremental_history_load(
 def merge_current_stage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the current stage in a stored copy of the deal table into line with the edit log.
 
-    The copy starts as the warehouse's table. A former name of the right stage is left alone.
+    Deals that the copy lacks are first taken from the warehouse. A former name of the right stage
+    is left alone.
     """
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
     path = f"{output_folder(spark, target)}/opportunities"
     store = VersionedTable(spark, path, ddl("opportunities"))
-    deals = store.read() if store.exists() else warehouse.deals
+    deals = store.topped_up(warehouse.deals, "opportunity_id")
     latest = (
         arrivals(warehouse.history, funnel)
         .groupBy("opportunity_id")

@@ -1,7 +1,7 @@
 """Jobs that change the published records.
 
-They work on a stored copy under `target`, which starts as the warehouse's table. Jobs that are
-given the same target build on each other.
+They work on a stored copy under `target`, which takes in the warehouse's records that it lacks.
+Jobs that are given the same target build on each other.
 """
 
 from __future__ import annotations
@@ -87,5 +87,5 @@ def dedupe_published_rates(
 
 
 def stored_records(warehouse: Warehouse, store: VersionedTable) -> DataFrame:
-    """The stored copy, or the warehouse's table while there is none."""
-    return store.read() if store.exists() else warehouse.table("published_rates")
+    """The stored copy, with the warehouse's records that it does not have yet."""
+    return store.topped_up(warehouse.table("published_rates"), "record_id")

@@ -83,6 +83,13 @@ class VersionedTable:
             reader = reader.option("basePath", self._path)
         return reader.parquet(*folders).select(schema.names if with_commit else self.columns)
 
+    def topped_up(self, original: DataFrame, key: str) -> DataFrame:
+        """For a copy of another table: its rows, and the original's under keys that it lacks."""
+        if not self.exists():
+            return original
+        stored = self.read()
+        return stored.unionByName(original.join(stored, key, "left_anti"))
+
     def append(self, rows: DataFrame, label: str) -> None:
         if not self.has(label):
             self._commit(rows, "change", label)

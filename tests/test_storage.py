@@ -13,7 +13,7 @@ from funnelscope.sinks.tables import KeyedTable, VersionedTable, read_stored
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import deliver, edit, write_warehouse
+from tests.support.tables import WON, deal, deliver, edit, write_warehouse
 
 SCHEMA = "key bigint, value bigint"
 
@@ -118,6 +118,15 @@ def test_merging_current_stages_again_updates_nothing(spark, awkward, target):
     assert_same_rows(stored.drop(*changed), Warehouse(spark, awkward).deals.drop(*changed))
 
 
+def test_a_stored_copy_takes_in_new_deals(spark, tmp_path, target):
+    source = write_warehouse(tmp_path / "in", field_history=[edit("old", "2016-01-01", None, WON)])
+    loading.merge_current_stage(spark, source, target)
+    deliver(source, "opportunities", [deal("new")])
+    deliver(source, "field_history", [edit("new", "2016-02-01", None, WON)])
+    merged = loading.merge_current_stage(spark, source, target)
+    assert tuples(merged, "opportunity_id", "updated") == [("new", True), ("old", False)]
+
+
 def test_only_the_steps_of_a_block_are_removed_with_it(spark):
     earlier = session.materialize(spark.range(2))
     with session.temporary_steps(spark):

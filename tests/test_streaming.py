@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -137,6 +138,13 @@ def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
     assert tuples(live, "stage", "n_arrivals") == [(WON, 2)]
 
 
+def test_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, awkward, target):
+    settings = spark.conf.getAll
+    deals.stream_deal_state(spark, awkward, target)
+    assert any(Path(target).rglob("*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_late_arrivals_are_kept_in_a_side_table(spark, awkward, target):
     counts.stream_weekly_stage_entries(spark, awkward, target)
     side = read_stored(spark, f"{target}/live_entries/late_arrivals")
