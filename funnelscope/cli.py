@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -20,6 +21,8 @@ from funnelscope.sources.database import Database
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"funnelscope {name}")
     with temporary_steps(spark):
         result = jobs()[name](spark, **options)

@@ -13,8 +13,8 @@ from funnelscope.functions.columns import named
 from funnelscope.operators.tallies import rank_within
 
 MAX_EDITS = 2
+LONGEST_FOR_PATTERNS = 64
 
-_LONGEST_FOR_PATTERNS = 40
 _CHUNK = 6
 # Lower-cased text has no capitals, so a capital can stand for "any one character, or none".
 _WILDCARD = "X"
@@ -24,8 +24,8 @@ def spelling_links(texts: DataFrame, column: str) -> DataFrame:
     """Links `a`, `b` that connect lower-cased texts just as all pairs within two edits would."""
     distinct = texts.select(F.col(column).alias("text")).distinct()
     length = F.length("text")
-    short = distinct.where(length <= _LONGEST_FOR_PATTERNS)
-    long = distinct.where(length > _LONGEST_FOR_PATTERNS - MAX_EDITS)
+    short = distinct.where(length <= LONGEST_FOR_PATTERNS)
+    long = distinct.where(length > LONGEST_FOR_PATTERNS - MAX_EDITS)
     return _links_by_pattern(short).unionByName(_links_by_rare_chunk(long))
 
 
@@ -75,7 +75,8 @@ def _links_by_rare_chunk(texts: DataFrame) -> DataFrame:
         return shifted.select("id", F.posexplode(cut).alias("place", "chunk"))
 
     offered = chunks(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1))))
-    own = chunks(F.lit([0])).join(offered.groupBy("place", "chunk").count(), ["place", "chunk"])
+    uses = offered.groupBy("chunk", "place").count()
+    own = chunks(F.lit([0])).join(uses, ["chunk", "place"])
     rarest = rank_within(own, ["id"], ["count", "place"], top=MAX_EDITS + 1)
     candidates = (
         rarest.join(offered.withColumnRenamed("id", "other"), ["place", "chunk"])

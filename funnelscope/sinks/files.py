@@ -5,6 +5,7 @@ Writing again replaces the earlier output, so a job that was stopped is simply r
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,10 +19,13 @@ from funnelscope.sources.schemas import SCHEMAS, conform
 # Quoted line breaks keep a reader from splitting a CSV file, so files are kept moderate.
 ROWS_PER_TEXT_FILE = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as a Parquet table, and return the stored rows."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _log.info("wrote the table %s", path)
     return _stored(rows, path)
 
 
@@ -39,6 +43,7 @@ def replace_snapshots(rows: DataFrame, path: str, anchors: Sequence[date] = ())
     for name, files in before.items():
         if file_names(spark, f"{path}/{name}") == files:
             write_table(rows.drop("to_date").limit(0), f"{path}/{name}")
+    _log.info("stored snapshots in %s", path)
     return _stored(rows, path)
 
 
@@ -50,6 +55,7 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataF
     ordered = rows.orderBy(*order_by) if order_by else rows
     writer = ordered.write.options(**CSV_DIALECT, lineSep="\n")
     writer.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_TEXT_FILE).csv(path)
+    _log.info("wrote CSV files to %s", path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -63,6 +69,7 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line, nulls included, and return what they read back as."""
     writer = rows.write.options(ignoreNullFields=False, maxRecordsPerFile=ROWS_PER_TEXT_FILE)
     writer.mode("overwrite").json(path)
+    _log.info("wrote JSON lines to %s", path)
     return rows.sparkSession.read.schema(rows.schema).option("mode", "FAILFAST").json(path)
 
 

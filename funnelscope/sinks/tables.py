@@ -6,6 +6,7 @@ see announced folders, and nothing is ever overwritten. A table has one writer a
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ from funnelscope.sinks.markers import Markers
 _COMMIT_NAME = re.compile(r"\d{12}-(whole|change)-([\w.-]*)-[0-9a-f]{8}", re.ASCII)
 _CHANGES_BEFORE_REWRITE = 16
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     name: str
@@ -106,6 +109,7 @@ class VersionedTable:
         writer.parquet(f"{self._path}/commit={name}")
         self._markers.add(name)
         self._commits.append(_Commit(name, kind == "whole", label))
+        _log.info("committed %s to %s", name, self._path)
 
 
 class KeyedTable:

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from funnelscope.operators.components import connected_components
+from funnelscope.operators.similarity import LONGEST_FOR_PATTERNS
 from funnelscope.plans.history.quality import rep_name_clusters
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import edit, read_rows, write_warehouse
@@ -36,7 +37,8 @@ def clusters_by_brute_force(source):
 def misspelled(tmp_path_factory):
     random = Random(5)
     names = ["a", "XY", "xyzw", "İpek", "ipek", "ΟΔΟΣ", "οδος", "𝒜𝒜 Lee", "aa lee", " ", "", None]
-    for length in [4, 5, 8, 20, 37, 38, 39, 40, 41, 42, 43, 48, 90] * 2:
+    where_methods_meet = range(LONGEST_FOR_PATTERNS - 3, LONGEST_FOR_PATTERNS + 4)
+    for length in [4, 5, 8, 20, 40, *where_methods_meet, 72, 90] * 2:
         name = "sales desk " * (length // 22) + "".join(random.choices("abx é", k=length))
         name = name[:length]
         for _ in range(5):

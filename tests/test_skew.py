@@ -80,6 +80,20 @@ def test_a_salted_join_equals_a_plain_one_and_is_even(session, edits, how):
     assert largest_share(salted) < 0.15
 
 
+@pytest.mark.parametrize("operator", ["slices", "salts"])
+def test_rows_go_the_same_way_when_lost_shuffle_files_are_made_again(session, edits, operator):
+    deals, context = deals_of(session), session.sparkContext
+    if operator == "slices":
+        rows = distinct_edits(edits, deals)
+    else:
+        rows = salted_join(edits, deals, ["opportunity_id"], "left", spread_by="event_seq")
+    before_loss = context.runJob(rows.rdd, list, list(range(8)))
+    (executor,) = context._jsc.sc().env().blockManager().master().getStorageStatus()
+    tracker = context._jsc.sc().env().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(executor.blockManagerId().executorId())
+    assert_same_rows(before_loss + context.runJob(rows.rdd, list, list(range(8, 16))), rows)
+
+
 def test_null_keys_are_spread_too(session):
     facts = session.range(N_ROWS).selectExpr("IF(id % 2 = 0, NULL, id) AS key", "id")
     lookup = session.range(100).toDF("key")
