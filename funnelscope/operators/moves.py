@@ -102,9 +102,12 @@ def fill_skips(moves: DataFrame, *, keep_skips: bool = True) -> DataFrame:
 
 
 def expand_skipped_stages(
-    clean: DataFrame, funnel: Funnel, *, keep_skips: bool = True
+    clean: DataFrame, funnel: Funnel, *, keep_skips: bool = True, leave_null: Sequence[str] = ()
 ) -> DataFrame:
-    """`fill_skips` on clean history: added rows name their stages and took no time."""
+    """`fill_skips` on clean history: added rows name their stages and took no time.
+
+    They inherit the skip's other columns, except those in `leave_null`.
+    """
     added = F.col("step") > 0
     on_added_rows = {
         "event": F.lit("skipped"),
@@ -112,6 +115,7 @@ def expand_skipped_stages(
         "old_value": funnel.name_of("old_ordinal"),
         "new_value": funnel.name_of("new_ordinal"),
         "days_in_stage": F.lit(0),
+        **dict.fromkeys(leave_null),
     }
     columns = {
         name: F.when(added, value).otherwise(F.col(name) if name in clean.columns else None)

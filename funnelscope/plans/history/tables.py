@@ -94,18 +94,22 @@ def exclude_partner_deals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def expand_skipped_stages(
-    spark: SparkSession, source: str, *, keep_skips: bool = True
+    spark: SparkSession, source: str, *, keep_skips: bool = True, dated: bool = True
 ) -> DataFrame:
     """Fill the clean history with the adjacent moves that deals skipped.
 
     Added rows keep the skip's time, so date filters treat them like the move they stand for.
+    Without `dated` they have none, and no date filter matches them.
     """
     warehouse = Warehouse(spark, source)
     countries = warehouse.deals.select("opportunity_id", "account_country")
     edits = extract.tracked_edits(warehouse.history).select(*EDIT_COLUMNS)
     distinct = distinct_edits(edits, countries)
     clean = cleaning.clean_history(distinct, warehouse.funnel, warehouse.noise_values)
-    return moves.expand_skipped_stages(clean, warehouse.funnel, keep_skips=keep_skips).select(
+    filled = moves.expand_skipped_stages(
+        clean, warehouse.funnel, keep_skips=keep_skips, leave_null=[] if dated else ["edit_ts"]
+    )
+    return filled.select(
         "event_seq",
         "step",
         "opportunity_id",

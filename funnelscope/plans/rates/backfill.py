@@ -47,7 +47,8 @@ def rate_backfill(
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor, weeks)
     rates = compute_backfill(warehouse, anchors)
     records = as_snapshot_records(rates, warehouse.funnel, report_date or anchor)
-    table = replace_snapshots(records, f"{output_folder(spark, target)}/{RATES_TABLE}")
+    side_by_side = records.repartition(spark.sparkContext.defaultParallelism, "to_date")
+    table = replace_snapshots(side_by_side, f"{output_folder(spark, target)}/{RATES_TABLE}")
     return with_report_position(table.where(anchors.include("to_date")), warehouse.funnel, anchors)
 
 
@@ -63,7 +64,7 @@ def rate_backfill_by_owner(
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor, weeks)
     counts = counts_by_anchor(_changes(warehouse, anchors, ["owner_id"]), anchors, ["owner_id"])
     rates = with_rate(counts.where(F.col("denominator") > 0), warehouse.funnel)
-    rows = rates.select("to_date", "owner_id", "stage", *RATE_COLUMNS)
+    rows = rates.select("to_date", "owner_id", "stage", *RATE_COLUMNS).hint("rebalance", "to_date")
     path = f"{output_folder(spark, target)}/weekly_{OWNER_RATES_TABLE}"
     return replace_snapshots(rows, path, anchors.dates).where(anchors.include("to_date"))
 

@@ -38,8 +38,8 @@ def replace_snapshots(rows: DataFrame, path: str, anchors: Sequence[date] = ())
     spark = rows.sparkSession
     partitions = {f"to_date={anchor}" for anchor in anchors}.intersection(file_names(spark, path))
     before = {name: file_names(spark, f"{path}/{name}") for name in partitions}
-    writer = rows.hint("rebalance", "to_date").write.partitionBy("to_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = rows.write.mode("overwrite").partitionBy("to_date")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     for name, files in before.items():
         if file_names(spark, f"{path}/{name}") == files:
             write_table(rows.drop("to_date").limit(0), f"{path}/{name}")

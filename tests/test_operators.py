@@ -38,6 +38,12 @@ def test_a_skip_can_be_replaced_by_its_steps(spark):
     ]
 
 
+def test_added_steps_can_go_without_a_date(spark):
+    edits = spark.createDataFrame([(QUALIFIED, SHORT_LIST, 2016)], f"{PAIR}, edit_year int")
+    filled = moves.expand_skipped_stages(edits, STANDARD_FUNNEL, leave_null=["edit_year"])
+    assert tuples(filled, "step", "edit_year") == [(0, 2016), (1, None), (2, None)]
+
+
 def test_losses_can_be_limited_to_those_out_of_the_funnel(spark):
     counted = [(BUYING, QUALIFIED), (DEFERRED, LOST), ("Created", LOST), (QUALIFIED, DEFERRED)]
     edits = spark.createDataFrame([*counted, (SHORT_LIST, BUYING)], PAIR)
