@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(f"funnelscope {name}")
+    spark = build_session(f"funnelscope {name}", dict(options.pop("conf")))
     with temporary_steps(spark):
         result = jobs()[name](spark, **options)
         if save:
@@ -49,6 +49,14 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="store the result as Parquet")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
+        command.add_argument(
+            "--conf",
+            metavar="KEY=VALUE",
+            type=spark_setting,
+            action="append",
+            default=[],
+            help="override a Spark setting",
+        )
     return parser
 
 
@@ -57,6 +65,11 @@ def day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def database_file(path: str) -> Database:
     """A JSON file with `url` and `properties`, which keeps passwords off the command line."""
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))

@@ -13,12 +13,16 @@ from funnelscope.functions.dates import day_of
 from funnelscope.functions.parsing import HEADER_FILLERS
 from funnelscope.funnel import Funnel
 from funnelscope.operators.extract import STAFF_FIELD
+from funnelscope.operators.skew import salted_join
 
 MISSING_STAGE = "Created"
 
 # The fields that count as a deal's creation. Plain `created` has never been among them.
 CREATION_FIELDS = ("Created by lead convert", "Created.", "opportunityCreatedFromLead")
 
+# Staff names: a list, or a table of any size with the distinct column `noise_value`.
+Noise = Sequence[str] | DataFrame
+
 _VALUES = ["old_value", "new_value"]
 
 
@@ -43,22 +47,22 @@ def drop_staff_edits(edits: DataFrame) -> DataFrame:
     return edits.where(~F.col("field_event").eqNullSafe(STAFF_FIELD))
 
 
-def scrub_noise(edits: DataFrame, noise: Sequence[str], *, each_side: bool = False) -> DataFrame:
+def scrub_noise(edits: DataFrame, noise: Noise, *, each_side: bool = False) -> DataFrame:
     """Forget the old value of an edit that has a staff name on either side.
 
     Such an edit is no move between stages, so it must not count as leaving one. With
     `each_side`, only the names themselves are removed.
     """
-    if not noise:
-        return edits
-    old_is_noise, new_is_noise = (is_one_of(name, noise) for name in _VALUES)
+    marked = edits
+    for name in _VALUES:
+        marked = _mark_noise(marked, noise, name, f"_{name}_is_noise")
+    old_is_noise, new_is_noise = F.col("_old_value_is_noise"), F.col("_new_value_is_noise")
     if each_side:
         spoiled = {"old_value": old_is_noise, "new_value": new_is_noise}
     else:
         spoiled = {"old_value": old_is_noise | new_is_noise}
-    return edits.withColumns(
-        {name: F.when(is_noise, None).otherwise(F.col(name)) for name, is_noise in spoiled.items()}
-    )
+    kept = {name: F.when(gone, None).otherwise(F.col(name)) for name, gone in spoiled.items()}
+    return marked.withColumns(kept).drop(old_is_noise, new_is_noise)
 
 
 def fill_missing_stage(edits: DataFrame) -> DataFrame:
@@ -88,12 +92,12 @@ def with_transition(edits: DataFrame) -> DataFrame:
     return edits.withColumn("transition", F.struct(*_VALUES))
 
 
-def clean_values(edits: DataFrame, funnel: Funnel, noise: Sequence[str]) -> DataFrame:
+def clean_values(edits: DataFrame, funnel: Funnel, noise: Noise) -> DataFrame:
     """Scrub staff names, call missing values `Created` and use today's stage names."""
     return rename_former_stages(fill_missing_stage(scrub_noise(edits, noise)), funnel)
 
 
-def clean_history(edits: DataFrame, funnel: Funnel, noise: Sequence[str]) -> DataFrame:
+def clean_history(edits: DataFrame, funnel: Funnel, noise: Noise) -> DataFrame:
     """The whole cleaner. It drops no row and keeps any further columns."""
     return (
         clean_values(edits, funnel, noise)
@@ -101,3 +105,10 @@ def clean_history(edits: DataFrame, funnel: Funnel, noise: Sequence[str]) -> Dat
         .transform(with_calendar)
         .transform(with_transition)
     )
+
+
+def _mark_noise(edits: DataFrame, noise: Noise, column: str, flag: str) -> DataFrame:
+    if not isinstance(noise, DataFrame):
+        return edits.withColumn(flag, is_one_of(column, noise))
+    listed = noise.select(F.col("noise_value").alias(column), F.lit(True).alias(flag))
+    return salted_join(edits, listed, [column], "left", spread_by="edit_ts")

@@ -77,16 +77,16 @@ def unknown_stage_values(spark: SparkSession, source: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     spellings, value = warehouse.funnel.spellings, F.col("raw_value")
-    unknown = _values_of(warehouse.history, STAGE_FIELD).where(
-        ~is_one_of(value, [*spellings, *warehouse.noise_values])
-    )
+    no_stage = _values_of(warehouse.history, STAGE_FIELD).where(~is_one_of(value, spellings))
+    listed = warehouse.table("noise_values").toDF("raw_value")
     staff = _values_of(warehouse.history, STAFF_FIELD).select(value).distinct()
 
     upper, lower = string.ascii_uppercase, string.ascii_lowercase
     folded = F.translate(F.btrim(value, F.lit(" \N{NO-BREAK SPACE}")), upper, lower)
     stages = {name.translate(str.maketrans(upper, lower)): s.name for name, s in spellings.items()}
     return (
-        count_edits_and_deals(unknown, ["raw_value"])
+        count_edits_and_deals(no_stage, ["raw_value"])
+        .join(listed, "raw_value", "left_anti")
         .withColumn("suggested_stage", lookup(stages, folded))
         .join(staff.withColumn("is_staff_name", F.lit(True)), "raw_value", "left")
         .fillna({"is_staff_name": False})

@@ -20,7 +20,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds jars of its own, and a class loader per session slows code generation down.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

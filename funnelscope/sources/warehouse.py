@@ -12,7 +12,7 @@ from funnelscope.operators.periods import RateWindow
 from funnelscope.session import file_names
 from funnelscope.sources.schemas import SchemaError, conform, ddl
 
-MAX_SETTING_ROWS = 10_000
+MAX_LITERAL_ROWS = 2_000
 
 
 class Warehouse:
@@ -61,25 +61,27 @@ class Warehouse:
 
     @cached_property
     def funnel(self) -> Funnel:
-        return Funnel(tuple(Stage(*row) for row in self._settings("funnel_stages")))
+        rows = self._settings("funnel_stages")
+        if rows is None:
+            raise ValueError(f"a funnel has at most {MAX_LITERAL_ROWS} stages")
+        return Funnel(tuple(Stage(*row) for row in rows))
 
     @cached_property
-    def noise_values(self) -> list[str]:
-        """Staff names that are known to turn up in place of a stage."""
-        return sorted(row.noise_value for row in self._settings("noise_values"))
+    def noise_values(self) -> list[str] | DataFrame:
+        """Staff names that turn up in place of a stage: a list, or their table if they are many."""
+        rows = self._settings("noise_values")
+        return self.table("noise_values") if rows is None else sorted(row[0] for row in rows)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _settings(self, name: str) -> list[Row]:
-        """A hand-kept table that becomes literals in the plan, so its size is checked."""
+    def _settings(self, name: str) -> list[Row] | None:
+        """The rows of a hand-kept table, unless they are too many to become literals in a plan."""
         table = self.spark.read.schema(ddl(name)).parquet(self._path(name))
-        rows = table.take(MAX_SETTING_ROWS + 1)
-        if len(rows) > MAX_SETTING_ROWS:
-            raise ValueError(f"{name} is a settings table of at most {MAX_SETTING_ROWS} rows")
+        rows = table.take(MAX_LITERAL_ROWS + 1)
         if any(value is None for row in rows for value in row):
             raise SchemaError(f"{name} lacks a column or a value; it needs {ddl(name)}")
-        return rows
+        return rows if len(rows) <= MAX_LITERAL_ROWS else None
 
 
 def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:

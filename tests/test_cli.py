@@ -17,7 +17,7 @@ def parse():
 
 
 def test_a_job_runs_with_its_options(spark, awkward, target, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     saved = str(tmp_path / "saved")
     options = ["--target", target, "--anchor", "2016-03-31", "--save", saved]
     cli.main(["rate_snapshot", awkward, *options])
@@ -29,6 +29,7 @@ def test_a_job_runs_with_its_options(spark, awkward, target, tmp_path, capsys, m
 def test_options_are_parsed_by_their_types(parse, tmp_path):
     assert parse("loss_share", "w", "--fiscal-years", "2015", "2016").fiscal_years == [2015, 2016]
     assert parse("expand_skipped_stages", "w", "--no-keep-skips").keep_skips is False
+    assert parse("dwell_stats", "w", "--conf", "a=b=c").conf == [("a", "b=c")]
     assert parse("crm_record_delivery", "w", "--connect", "json:loads").connect is json.loads
     settings = tmp_path / "database.json"
     settings.write_text('{"url": "jdbc:derby:memory:x", "connections": 2}')
