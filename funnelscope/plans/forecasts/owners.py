@@ -43,8 +43,9 @@ def owner_segments(
         if rows.isEmpty():
             assigned = rows.withColumn("segment", F.lit(0))
         else:
-            learner = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment")
-            assigned = learner.fit(rows).transform(rows)
+            # The block solver fails when there are fewer distinct profiles than segments.
+            learner = KMeans(k=segments, seed=seed, maxIter=100, solver="row")
+            assigned = learner.fit(rows).transform(rows).withColumnRenamed("prediction", "segment")
         stored = write_table(assigned.drop("features"), f"{target}/owner_segments")
     means = named(n_owners=F.count("*"), **{name: F.avg(name) for name in shares})
     write_table(stored.groupBy("segment").agg(*means), f"{target}/segment_means")

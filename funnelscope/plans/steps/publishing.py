@@ -13,7 +13,7 @@ from funnelscope.operators.tallies import rank_within
 from funnelscope.plans.published.maintenance import published_store, stored_records
 from funnelscope.plans.rates.snapshot import RATES_TABLE
 from funnelscope.session import output_folder
-from funnelscope.sinks.crm import create_payloads
+from funnelscope.sinks.crm import REP_FIELD, create_payloads
 from funnelscope.sinks.files import replace_snapshots, write_json_lines
 from funnelscope.sources.warehouse import Warehouse
 
@@ -66,7 +66,8 @@ def records_in_report_order(spark: SparkSession, source: str) -> DataFrame:
 def crm_payload(spark: SparkSession, source: str) -> DataFrame:
     """The published records that have both counts, under the CRM's field names."""
     records = Warehouse(spark, source).table("published_rates").dropna(subset=_COUNTS)
-    return create_payloads(records.withColumnRenamed("record_id", "Id"), "Id")
+    identity = {"record_id": "Id", "owner_id": REP_FIELD}
+    return create_payloads(records.withColumnsRenamed(identity), *identity.values())
 
 
 def export_crm_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

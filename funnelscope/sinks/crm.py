@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +14,7 @@ from operator import itemgetter
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,14 +23,18 @@ from funnelscope.functions.columns import ColumnLike, named
 from funnelscope.functions.numbers import ratio_text
 from funnelscope.functions.parsing import UNREADABLE
 from funnelscope.operators.published import with_outcome
+from funnelscope.session import materialize, temporary_steps
 from funnelscope.sinks.tables import VersionedTable
 
-# The CRM's name for a rate record, and the field in which it keeps our key for one.
+# The CRM's name for a rate record, and its fields for our key and for the rep that it is about.
 RECORD_TYPE = "Conversion_Rate__c"
 KEY_FIELD = "SourceKey__c"
+REP_FIELD = "Rep__c"
 
 CREATE, UPDATE = "create", "update"
 RECORDS_PER_CALL = 200
+# Replies are logged after about this many records, so a stop forgets no more than these.
+RECORDS_PER_WAVE = 1_000_000
 # Error codes after which the same request may well succeed.
 PASSING_ERRORS = ("ROW_LOCKED", "CALL_QUOTA_SPENT")
 
@@ -84,8 +89,8 @@ def requests(new: DataFrame, corrected: DataFrame) -> DataFrame:
         payload = F.to_json(F.struct(*payloads.columns), {"ignoreNullFields": "false"})
         return payloads.select(*named(record_id=key, operation=F.lit(operation), payload=payload))
 
-    keyed = new.withColumnRenamed("record_id", KEY_FIELD)
-    creates = create_payloads(keyed, KEY_FIELD, rate="conversion_rate")
+    keyed = new.withColumnsRenamed({"record_id": KEY_FIELD, "owner_id": REP_FIELD})
+    creates = create_payloads(keyed, KEY_FIELD, REP_FIELD, rate="conversion_rate")
     updates = as_requests(update_payloads(corrected), "Id", UPDATE)
     return as_requests(creates, KEY_FIELD, CREATE).unionByName(updates)
 
@@ -108,27 +113,42 @@ def deliver(
 
     Tasks call the CRM side by side. A lost task or a stopped run sends some requests again,
     which is harmless: creates are upserts on our own key. Requests with a passing error or no
-    readable reply get further passes, after growing pauses. `wanted` is read once per pass.
+    readable reply get further passes, after growing pauses. `wanted` is read in every pass.
     """
     send = partial(_send, connect, to_arrow_schema(StructType.fromDDL(_LOG_SCHEMA)))
     may_pass = (F.col("outcome") == UNREADABLE) | F.col("status_code").isin(*PASSING_ERRORS)
     for number in range(max_passes):
         due = _standing(wanted, log).where(F.col("outcome").isNull() | may_pass).select(_REQUEST)
-        if due.isEmpty():
+        n_waves = math.ceil(due.count() / RECORDS_PER_WAVE)
+        if not n_waves:
             break
         time.sleep(pause_seconds * number)
-        shares = due.repartition(connections, "record_id").sortWithinPartitions("operation")
-        log.append(shares.mapInArrow(send, _LOG_SCHEMA), label=uuid.uuid4().hex)
+        with temporary_steps(wanted.sparkSession):
+            numbered = due.withColumn("wave", F.pmod(F.xxhash64("record_id"), F.lit(n_waves)))
+            waves = materialize(numbered, partition_by=["wave"])
+            for wave in range(n_waves):
+                shares = waves.where(F.col("wave") == wave).repartition(connections, "record_id")
+                replies = shares.sortWithinPartitions("operation").mapInArrow(send, _LOG_SCHEMA)
+                log.append(replies, label=uuid.uuid4().hex)
     return _standing(wanted, log).drop("payload")
 
 
 def _standing(wanted: DataFrame, log: VersionedTable) -> DataFrame:
-    """Add `n_attempts` and the last `outcome` and `status_code` of exactly this request."""
+    """Add a request's `n_attempts`, and its last `outcome` and `status_code`.
+
+    They are null unless it is the last request that was sent for its record.
+    """
     last = F.max(F.struct("attempt_ts", "outcome", "status_code"))
-    so_far = named(
-        outcome=last["outcome"], status_code=last["status_code"], n_attempts=F.count("*")
+    latest_first = Window.partitionBy("record_id").orderBy(F.desc("last"))
+    sent = (
+        with_outcome(log.read())
+        .groupBy(_REQUEST)
+        .agg(*named(last=last, n_attempts=F.count("*")))
+        .withColumn("is_latest", F.row_number().over(latest_first) == 1)
+        .where("is_latest")
+        .select(*_REQUEST, "last.outcome", "last.status_code", "n_attempts")
     )
-    return wanted.join(with_outcome(log.read()).groupBy(_REQUEST).agg(*so_far), _REQUEST, "left")
+    return wanted.join(sent, _REQUEST, "left")
 
 
 def _send(

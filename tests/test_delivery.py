@@ -7,11 +7,17 @@ from datetime import date, datetime
 import pytest
 
 from funnelscope.plans.published.delivery import crm_record_delivery
+from funnelscope.sinks import crm
 from tests.support.compare import tuples
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import write_warehouse
 
 
+def published(record_id, rate):
+    week = {"to_date": date(2016, 9, 1), "report_date": date(2016, 9, 1), "from_stage": "Qualified"}
+    return {**week, "record_id": record_id, "owner_id": "u1", "conversion_rate": rate}
+
+
 @pytest.fixture
 def service(tmp_path):
     """The folders of the service's records and of its calls, and its client class."""
@@ -44,12 +50,11 @@ def service(tmp_path):
 def source(tmp_path):
     rates = {"new": 2 / 3, "locked": 0.5, "refused": 50.0, "done": 0.5, "uncut": 1 / 3}
     rates["unanswered"] = 0.25
-    week = {"to_date": date(2016, 9, 1), "report_date": date(2016, 9, 1), "from_stage": "Qualified"}
     logged = [(key, "create", True) for key in ("done", "uncut", "unanswered")]
     logged.append(("unanswered", "update", False))
     return write_warehouse(
         tmp_path / "warehouse",
-        published_rates=[dict(week, record_id=key, conversion_rate=rates[key]) for key in rates],
+        published_rates=[published(key, rate) for key, rate in rates.items()],
         write_results=[
             {
                 "attempt_id": number,
@@ -76,6 +81,7 @@ def test_only_open_records_are_sent_and_passing_errors_are_retried(spark, source
     attempts = dict(tuples(result, "record_id", "n_attempts"))
     assert [attempts[key] for key in ("new", "refused", "locked", "unanswered")] == [1, 1, 2, 2]
     assert json.loads((records / "uncut").read_text())["ConversionRate__c"] == 0.3333
+    assert json.loads((records / "new").read_text())["Rep__c"] == "u1"
 
     made = set(calls.iterdir())
     again = crm_record_delivery(spark, source, target, connect=client, pause_seconds=0)
@@ -90,3 +96,24 @@ def test_a_stop_before_the_replies_are_logged_creates_nothing_twice(spark, sourc
     delivered = tuples(result.where("outcome = 'success'"), "record_id")
     assert delivered == sorted((file.name,) for file in records.iterdir())
     assert len(delivered) == 4
+
+
+def test_a_stop_forgets_only_the_wave_that_was_under_way(spark, service, tmp_path, monkeypatch):
+    monkeypatch.setattr(crm, "RECORDS_PER_WAVE", 10)
+    records, calls, client = service
+    rates = [published(f"r{number}", 0.5) for number in range(30)]
+    job = spark, write_warehouse(tmp_path / "in", published_rates=rates), str(tmp_path / "out")
+    with stopped_at_commit(2):
+        crm_record_delivery(*job, connect=client)
+    logged = tuples(crm.delivery_log(spark, f"{job[2]}/delivery_log").read(), "record_id")
+    crm_record_delivery(*job, connect=client)
+    assert len(list(records.iterdir())) == 30
+    assert logged and all(len(list(calls.glob(f"{key}.*"))) == 1 for (key,) in logged)
+
+
+def test_a_rate_that_changes_back_is_sent_again(spark, service, tmp_path, target):
+    records, _, client = service
+    for week, rate in enumerate([0.25, 0.5, 0.25]):
+        source = write_warehouse(tmp_path / f"week-{week}", published_rates=[published("r", rate)])
+        crm_record_delivery(spark, source, target, connect=client)
+        assert json.loads((records / "r").read_text())["ConversionRate__c"] == rate

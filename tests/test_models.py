@@ -22,6 +22,7 @@ from tests.support.tables import (
     QUALIFIED,
     SHORT_LIST,
     WON,
+    deal,
     edit,
     read_rows,
     write_warehouse,
@@ -215,6 +216,16 @@ def test_odd_deals_get_a_prediction_and_no_history_is_an_error(spark, awkward, e
         deals.days_to_close_model(spark, empty)
 
 
+def test_one_closed_deal_is_enough_to_predict_from(spark, tmp_path):
+    source = write_warehouse(
+        tmp_path,
+        field_history=[edit("closed", "2014-10-10", PROSPECT, LOST)],
+        opportunities=[deal("closed", created_ts=datetime(2014, 9, 1)), deal("open")],
+    )
+    assert tuples(deals.win_propensity_model(spark, source)) == [("open", 0.0, None)]
+    assert tuples(deals.days_to_close_model(spark, source)) == [("open", 9.0, None)]
+
+
 def test_segments_are_tight_and_repeatable(spark, sample, empty, target):
     result = owners.owner_segments(spark, sample, target)
     profiles = ask(
@@ -238,6 +249,10 @@ def test_segments_are_tight_and_repeatable(spark, sample, empty, target):
     assert owners.owner_segments(spark, empty).isEmpty()
 
 
+def test_a_single_owner_forms_a_single_segment(spark, loops):
+    assert tuples(owners.owner_segments(spark, loops, min_deals=1), "segment") == [(0,)]
+
+
 def test_rate_forecasts_beat_the_last_rate(spark, sample, target):
     rows = pd.DataFrame(dicts(owners.published_rate_forecast(spark, sample, target)))
     (report,) = dicts(spark.read.json(f"{target}/rate_forecast_quality"))
