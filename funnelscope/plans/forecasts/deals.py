@@ -37,9 +37,10 @@ def win_propensity_model(
     """
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/win_propensity"
     learner = LogisticRegression(regParam=_RIDGE_PENALTY, family="binomial")
-    scored = _fit_and_score(warehouse, cutoff, learner, F.col("won").cast("double"), folder)
-    probability = F.round(vector_to_array("probability")[1], 4).alias("win_probability")
-    rows = write_table(scored.select("opportunity_id", probability, "won"), f"{folder}/predictions")
+    label, chance = F.col("won").cast("double"), F.round(vector_to_array("probability")[1], 4)
+    scored = _fit_and_score(warehouse, cutoff, learner, label, chance, folder)
+    columns = named(win_probability="score", won="won")
+    rows = write_table(scored.select("opportunity_id", *columns), f"{folder}/predictions")
     write_json_lines(probability_quality(rows, "win_probability", "won"), f"{folder}/quality")
     return rows
 
@@ -54,12 +55,10 @@ def days_to_close_model(
     """
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/days_to_close"
     learner = LinearRegression(regParam=_RIDGE_PENALTY, solver="l-bfgs")
-    scored = _fit_and_score(warehouse, cutoff, learner, F.sqrt("days_to_close"), folder)
-    days = named(
-        predicted_days=F.round(F.greatest("prediction", F.lit(0.0)) ** 2, 2),
-        actual_days=days_between(F.lit(cutoff), "closed_ts"),
-    )
-    rows = write_table(scored.select("opportunity_id", *days), f"{folder}/predictions")
+    label, days = F.sqrt("days_to_close"), F.round(F.greatest("prediction", F.lit(0.0)) ** 2, 2)
+    scored = _fit_and_score(warehouse, cutoff, learner, label, days, folder)
+    columns = named(predicted_days="score", actual_days=days_between(F.lit(cutoff), "closed_ts"))
+    rows = write_table(scored.select("opportunity_id", *columns), f"{folder}/predictions")
     write_json_lines(duration_quality(rows, "predicted_days", "actual_days"), f"{folder}/quality")
     return rows
 
@@ -91,14 +90,23 @@ def unusual_deal_histories(spark: SparkSession, source: str, *, top: int = 100)
 
 
 def _fit_and_score(
-    warehouse: Warehouse, cutoff: date, learner: Estimator, label: Column, folder: str
+    warehouse: Warehouse,
+    cutoff: date,
+    learner: Estimator,
+    label: Column,
+    score: Column,
+    folder: str,
 ) -> DataFrame:
     """Fit and store a model, score the open deals with the stored copy, and add how they closed."""
     history, funnel = warehouse.history, warehouse.funnel
     examples, open_deals = examples_and_open_deals(history, warehouse.deals, funnel, cutoff)
-    if examples.isEmpty():
+    if not examples.isEmpty():
+        steps = Pipeline(stages=[*feature_stages(), learner])
+        steps.fit(examples.withColumn("label", label)).write().overwrite().save(f"{folder}/model")
+        model = PipelineModel.load(f"{folder}/model")
+        scored = model.transform(open_deals).withColumn("score", score)
+    elif open_deals.isEmpty():
+        scored = open_deals.withColumn("score", F.lit(None).cast("double"))
+    else:
         raise ValueError(f"too little history before {cutoff} to learn from")
-    fitted = Pipeline(stages=[*feature_stages(), learner]).fit(examples.withColumn("label", label))
-    fitted.write().overwrite().save(f"{folder}/model")
-    scored = PipelineModel.load(f"{folder}/model").transform(open_deals)
     return scored.join(closings(history, funnel), "opportunity_id", "left")

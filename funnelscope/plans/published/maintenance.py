@@ -40,19 +40,18 @@ def truncate_published_rates(
     """Cut every published rate to four decimals, in the stored copy and through the outbox.
 
     The outbox lists all records rather than the changed ones. Otherwise a rerun would empty it
-    before the CRM had loaded it.
+    before the CRM had loaded it. Records that have no id yet are left for a later run.
     """
     target = output_folder(spark, target)
     store = published_store(spark, target)
     published = stored_records(Warehouse(spark, source), store)
     old_rate, new_rate = F.col("conversion_rate"), truncate_rate("conversion_rate")
-    cut = published.select(
+    cut = published.dropna(subset="record_id").select(
         "record_id",
         *named(old_rate=old_rate, conversion_rate=new_rate, changed=~new_rate.eqNullSafe(old_rate)),
     )
-    in_crm = cut.where(F.col("record_id").isNotNull())
-    write_json_lines(update_payloads(in_crm), f"{target}/outbox/truncated-rates")
-    store.replace(update_rates_by_id(published, in_crm.where("changed")))
+    write_json_lines(update_payloads(cut), f"{target}/outbox/truncated-rates")
+    store.replace(update_rates_by_id(published, cut.where("changed")))
     return cut
 
 

@@ -23,7 +23,7 @@ _DAMAGE = (
     RuntimeError,
 )
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
-_MAX_COLUMNS = 16_384
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
 def unpack(content: bytes) -> dict:
@@ -73,6 +73,8 @@ def _rows(package: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[di
     row_no = 0
     for row in _elements(package, part, "row"):
         row_no = int(row.get("r", row_no + 1))
+        if not 1 <= row_no <= _MAX_ROWS:
+            raise ValueError(f"{row_no} is no row")
         place, texts, numbers = -1, {}, []
         for cell in row:
             address, kind = cell.get("r"), cell.get("t", "n")

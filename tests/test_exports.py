@@ -128,6 +128,7 @@ def test_unreadable_workbooks_are_set_aside_whole(spark, empty, folder, target):
         "cut off": zipped(parts)[:-40],
         "sheet cut off": zipped({**parts, sheet: parts[sheet][:-500]}),
         "sheet missing": zipped({name: xml for name, xml in parts.items() if name != sheet}),
+        "row out of range": zipped({**parts, sheet: parts[sheet].replace('"2"', f'"{10**30}"')}),
         "other zip": zipped({"readme.txt": "hello"}),
         "text": b"The export failed",
     }
@@ -144,7 +145,7 @@ def test_unreadable_workbooks_are_set_aside_whole(spark, empty, folder, target):
     loaded = loading.scan_workbooks(spark, empty, target, workbook_folder=str(folder))
     assert loaded.count() == 4_500
     reasons = spark.read.parquet(f"{target}/rejected_sheet_rows").groupBy("reason").count()
-    assert dict(tuples(reasons)) == {"unreadable": 5, "bad_header": 1, "no_rows": 1, "bad_date": 1}
+    assert dict(tuples(reasons)) == {"unreadable": 6, "bad_header": 1, "no_rows": 1, "bad_date": 1}
 
 
 def test_clean_csv_reads_back_and_feeds_the_range_report(

@@ -209,11 +209,15 @@ def test_days_to_close_beats_the_median(spark, sample, target):
     assert report["mean_absolute_error"] == pytest.approx(error)
 
 
-def test_odd_deals_get_a_prediction_and_no_history_is_an_error(spark, awkward, empty):
+def test_odd_deals_get_a_prediction(spark, awkward):
     rows = dicts(deals.win_propensity_model(spark, awkward))
     assert rows and all(0 <= row["win_probability"] <= 1 for row in rows)
+
+
+def test_having_no_history_is_an_error_only_if_there_are_deals_to_score(spark, empty, loops):
+    assert deals.days_to_close_model(spark, empty).isEmpty()
     with pytest.raises(ValueError, match="too little history"):
-        deals.days_to_close_model(spark, empty)
+        deals.days_to_close_model(spark, loops)
 
 
 def test_one_closed_deal_is_enough_to_predict_from(spark, tmp_path):
