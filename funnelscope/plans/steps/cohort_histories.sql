@@ -1 +1,2 @@
-SELECT * FROM tracked SEMI JOIN members USING (opportunity_id)
+SELECT opportunity_id, * EXCLUDE (opportunity_id)
+FROM tracked SEMI JOIN members USING (opportunity_id)

@@ -1 +1 @@
-SELECT * FROM opportunities JOIN owners USING (owner_id)
+SELECT owner_id, * EXCLUDE (owner_id) FROM opportunities JOIN owners USING (owner_id)

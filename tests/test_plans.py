@@ -2,13 +2,17 @@
 
 import re
 import shutil
+import subprocess
+import sys
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 
 from funnelscope.catalog import jobs
 from funnelscope.functions.dates import month_of
 from funnelscope.sources.warehouse import MAX_LITERAL_ROWS, Warehouse
+from funnelscope.sources.xlsx import unpack
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import deliver
 
@@ -70,3 +74,14 @@ def test_a_noise_list_too_long_for_literals_is_joined(shuffling, awkward, tmp_pa
     deliver(source, "noise_values", [{"noise_value": f"Rep {n}"} for n in range(MAX_LITERAL_ROWS)])
     assert not isinstance(Warehouse(shuffling, source).noise_values, list)
     assert_as_defined(jobs()[job](shuffling, source), source, job)
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys\n"
+        "sys.modules['funnelscope'] = None\n"
+        "print(pickle.load(sys.stdin.buffer)(b'no workbook')['error'])"
+    )
+    command = [sys.executable, "-c", script]
+    output = subprocess.check_output(command, input=cloudpickle.dumps(unpack), cwd=tmp_path)
+    assert b"BadZipFile" in output
