@@ -77,7 +77,11 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, *, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+    rows: DataFrame,
+    *,
+    partition_by: Sequence[str] = (),
+    reader: SparkSession | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write rows to the shared folder and read them back, through another session if given.
 
@@ -87,7 +91,7 @@ def materialize(
     spark = reader or rows.sparkSession
     path = fresh_folder(spark, "step")
     _steps.get([]).append(path)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
