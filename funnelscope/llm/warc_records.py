@@ -17,7 +17,8 @@ _GZIP = 31
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
-_START_BYTES = 10
+_START_BYTES = len(b"WARC/1.1\r\n")
+_HEADER_LINE = re.compile(r"([!-9;-~]+):([^\x00-\x08\x0A-\x1F]*)")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _STEP = 1 << 13
 _MAX_HEAD_BYTES = 1 << 22
@@ -151,11 +152,11 @@ def _head_at(file: pa.NativeFile, start: int) -> tuple[dict[str, str], int]:
     if BLANK_LINE not in data:
         data = file.read_at(_MAX_HEAD_BYTES, start)
     head, blank, _ = data.partition(BLANK_LINE)
-    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
-    fields = [line.partition(":") for line in lines]
-    if not blank or not all(colon for _, colon, _ in fields):
+    unfolded = re.sub(r"\r\n[ \t]+", " ", head[_START_BYTES:].decode(errors="replace"))
+    fields = list(map(_HEADER_LINE.fullmatch, unfolded.split("\r\n")))
+    if not blank or not all(fields):
         raise _Damage("headers are malformed")
-    headers = {name.strip().lower(): value.strip() for name, _, value in fields}
+    headers = {field[1].lower(): field[2].strip() for field in fields}
     if _VERSION_LINE.search(head, 1) and len(headers) < len(fields):
         raise _Damage("headers run into the next record")
     if any(name not in headers for name in _REQUIRED):
