@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -42,6 +43,22 @@ def unroll(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds_of(sizes)[runs]
 
 
+def bytes_at(padded: bytes, places: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Up to eight bytes from each place, as one integer. The data ends in eight spare bytes."""
+    overlapping = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    return overlapping[places] & _LOW_BYTES[np.minimum(sizes, 8)]
+
+
+def hash_spans(padded: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span."""
+    hashes = mix(bytes_at(padded, starts, sizes))
+    span, eighth = unroll(np.maximum(sizes - 1, 0) // 8)
+    passed = 8 * (eighth + 1)
+    rest = bytes_at(padded, starts[span] + passed, sizes[span] - passed)
+    np.add.at(hashes, span, derive(mix(rest), eighth))
+    return hashes
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The places at which a run of equal values begins."""
     begins = np.ones(len(values), bool)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from funnelscope.llm.common.arrays import in_chunks, spans_of_size
+from funnelscope.llm.common.arrays import (
+    as_binaries,
+    as_lists,
+    bytes_of,
+    hash_spans,
+    in_chunks,
+    spans_of_size,
+)
 from funnelscope.llm.common.shipping import Shipped
 
-_CHUNK_BYTES = 14 << 20
-_CACHE_BYTES = 64 << 20
-_CALL_BYTES = 1 << 16
+_CHUNK_BYTES = 1 << 20
+_CALL_BYTES = 1 << 14
+_CACHE_WORDS = 1 << 20
 _IDS = pa.list_(pa.uint32())
 _PROBE = "It's  one\tshort text,\nwith 12 words or  so."
 
@@ -76,22 +84,68 @@ class Encoder:
 
 
 class _KnownWords:
-    """The ids of the words met so far. When it is full, the later and rarer half is forgotten."""
+    """The ids of the words met so far, in memory of a fixed size.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    A word's hash only says where to look; the word found there is compared before it is used.
+    When space runs out, the later half of the words, mostly rare ones, is forgotten.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, capacity: int = _CACHE_WORDS) -> None:
         self.tokenizer = tokenizer
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        self._capacity = capacity
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, _Shelf, _Shelf]:
+        slots = np.zeros(4 * self._capacity, np.int32)
+        return slots, _Shelf(self._capacity, 16, np.uint8), _Shelf(self._capacity, 6, np.uint32)
 
     def ids_of(self, words: pa.Array) -> pa.Array:
-        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        learnt = _ids(self.tokenizer, coded.dictionary[n_known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, learnt])
-        return self._ids.take(coded.indices[n_known:])
+        numbers, spellings, ids = self._memory
+        coded = words.dictionary_encode()
+        data, bounds = bytes_of(coded.dictionary)
+        slots = hash_spans(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds)) % len(numbers)
+        guesses = np.minimum(numbers[slots], ids.n_runs - 1)
+        guessed = as_binaries(*spellings.runs()).take(guesses)
+        is_new = pc.not_equal(guessed, coded.dictionary).to_numpy(zero_copy_only=False)
+
+        new_words = coded.dictionary.filter(is_new)
+        new_ids = _ids(self.tokenizer, new_words)
+        both = pa.concat_arrays([as_lists(*ids.runs()).take(guesses), new_ids])
+        places = np.where(is_new, len(is_new) + np.cumsum(is_new) - 1, np.arange(len(is_new)))
+        self._learn(slots[is_new], new_words, new_ids)
+        return both.take(places[coded.indices.to_numpy()])
+
+    def _learn(self, slots: np.ndarray, words: pa.Array, lists: pa.Array) -> None:
+        numbers, spellings, ids = self._memory
+        spelt, coded = bytes_of(words), (lists.values.to_numpy(), lists.offsets.to_numpy())
+        if spellings.has_room(*spelt) and ids.has_room(*coded):
+            numbers[slots] = ids.n_runs + np.arange(len(words))
+            spellings.add(*spelt)
+            ids.add(*coded)
+        else:
+            spellings.n_runs = ids.n_runs = -(-ids.n_runs // 2)
+
+
+class _Shelf:
+    """Runs of numbers, end to end in arrays that never move. Run 0 is empty."""
+
+    def __init__(self, max_runs: int, mean_size: int, kind: type) -> None:
+        self._values = np.empty(max_runs * mean_size, kind)
+        self._bounds = np.zeros(max_runs + 1, np.int32)
+        self.n_runs = 1
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._values, self._bounds[: self.n_runs + 1]
+
+    def has_room(self, values: np.ndarray, bounds: np.ndarray) -> bool:
+        spare_values = len(self._values) - self._bounds[self.n_runs]
+        return self.n_runs + len(bounds) <= len(self._bounds) and len(values) <= spare_values
+
+    def add(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        end = self._bounds[self.n_runs]
+        self._values[end : end + len(values)] = values
+        self._bounds[self.n_runs : self.n_runs + len(bounds)] = end + bounds
+        self.n_runs += len(bounds) - 1
 
 
 def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

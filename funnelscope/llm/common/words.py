@@ -14,12 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike
-from funnelscope.llm.common.arrays import GOLDEN, bounds_of, bytes_of, derive, mix, unroll
+from funnelscope.llm.common.arrays import GOLDEN, bounds_of, bytes_of, hash_spans, mix, unroll
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def words_of(text: ColumnLike) -> Column:
@@ -44,20 +43,9 @@ class Words:
         self.bounds = np.searchsorted(self.starts, text_bounds + np.arange(len(text_bounds)))
         self.counts = np.diff(self.bounds)
 
-    def bytes_at(self, places: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        """Up to eight bytes from each place in `folded`, as one integer."""
-        overlapping = np.ndarray(len(self.folded) - 7, "<u8", self.folded, strides=1)
-        return overlapping[places] & _LOW_BYTES[np.minimum(sizes, 8)]
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
-        sizes = self.ends - self.starts
-        hashes = mix(self.bytes_at(self.starts, sizes))
-        word, eighth = unroll((sizes - 1) // 8)
-        passed = 8 * (eighth + 1)
-        rest = self.bytes_at(self.starts[word] + passed, sizes[word] - passed)
-        np.add.at(hashes, word, derive(mix(rest), eighth))
-        return hashes
+        return hash_spans(self.folded, self.starts, self.ends - self.starts)
 
     def shingles(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every run of so many words within a text, and each text's bounds in those.

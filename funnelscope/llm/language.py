@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import lookup
-from funnelscope.llm.common.arrays import in_chunks, mix, unroll
+from funnelscope.llm.common.arrays import bytes_at, in_chunks, mix, unroll
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.rows import whole_row
 from funnelscope.llm.common.shipping import Shipped
@@ -132,7 +132,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for size in _GRAM_SIZES:
         word, place = unroll(np.maximum(padded - size + 1, 0))
         rows.append(row_of_word[word])
-        grams.append(words.bytes_at(words.starts[word] + place - 1, size))
+        grams.append(bytes_at(words.folded, words.starts[word] + place - 1, size))
     return np.concatenate(rows), mix(np.concatenate(grams))
 
 
