@@ -22,7 +22,7 @@ def test_a_job_runs_with_its_options(spark, awkward, target, tmp_path, capsys, m
     options = ["--target", target, "--anchor", "2016-03-31", "--save", saved]
     cli.main(["rate_snapshot", awkward, *options])
     assert "Qualified to Buying Process Id." in capsys.readouterr().out
-    for table in (saved, f"{target}/conversion_rates"):
+    for table in (saved, f"{target}/rate_snapshots"):
         assert tuples(spark.read.parquet(table), "to_date") == [(date(2016, 3, 31),)] * 6
 
 

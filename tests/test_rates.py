@@ -100,7 +100,7 @@ def test_reruns_replace_their_own_snapshots_and_keep_the_others(spark, boundarie
     snapshot.rate_snapshot(spark, boundaries, target, anchor=old)
     snapshot.rate_snapshot(spark, boundaries, target)
     backfill.rate_backfill(spark, boundaries, target, weeks=2, report_date=rerun_day)
-    stored = spark.read.parquet(f"{target}/conversion_rates")
+    stored = spark.read.parquet(f"{target}/rate_snapshots")
     assert tuples(stored.groupBy("to_date", "report_date").count()) == [
         (old, old, 6),
         (date(2016, 8, 25), rerun_day, 6),
