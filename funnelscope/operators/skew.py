@@ -15,19 +15,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.operators.estimates import input_bytes, will_be_broadcast
+
 SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 32_768
 _HOT_SLICES = 4
+_AMPLE_ROW_BYTES = 256
 _SEED = 7
 _SALT = "_salt"
 
 
 def probe(rows: DataFrame) -> DataFrame:
-    """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small part of a task."""
+    """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small part of a task.
+
+    It takes one pass. The size of the input files gives a generous rate, and the draw is then
+    thinned to the size wanted. Only rows that come from no files have to be counted first.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-    return rows.sample(min(1.0, wanted / max(rows.count(), 1)), _SEED)
+    n_bytes = input_bytes(rows)
+    n_rows = rows.count() if n_bytes is None else n_bytes // _AMPLE_ROW_BYTES
+    drawn = rows.sample(min(1.0, wanted / max(n_rows, 1)), _SEED)
+    return drawn.withColumn("_draw", F.rand(_SEED << 32)).orderBy("_draw").limit(wanted).drop("_draw")
 
 
 def salted_join(
@@ -41,7 +51,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    tiers = {} if _will_be_broadcast(lookup) else _hot_values(facts, keys[0])
+    tiers = {} if will_be_broadcast(lookup) else _hot_values(facts, keys[0])
     if not tiers:
         return facts.join(lookup, list(keys), how)
 
@@ -55,11 +65,6 @@ def salted_join(
     return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _hot_values(rows: DataFrame, key: str) -> dict[int, list]:
     """The keys that fill several slices, by the number of salts they need.
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from funnelscope.operators.skew import salted_join
+from funnelscope.operators.estimates import input_bytes, will_be_broadcast
+from funnelscope.operators.skew import probe, salted_join
 from funnelscope.operators.timeline import distinct_edits, value_spans, with_previous
+from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 
 N_ROWS = 30_000
@@ -102,3 +104,19 @@ def test_null_keys_are_spread_too(session):
     assert largest_share(joined) < 0.15
     with pytest.raises(ValueError, match="cannot be"):
         salted_join(facts, lookup, ["key"], "full", spread_by="id")
+
+
+def test_hot_deals_are_found_in_one_pass_over_the_files(session, sample):
+    history, context = Warehouse(session, sample).history, session.sparkContext
+    context.setJobGroup("cuts", "finding the cuts")
+    try:
+        distinct_edits(history)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("cuts")) == 1
+    assert probe(history).count() == 16**3
+
+
+def test_without_statistics_nothing_is_assumed(session):
+    assert input_bytes(object()) is None and not will_be_broadcast(object())
+    assert input_bytes(session.createDataFrame([(1,)], "id int")) is None
