@@ -9,7 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, as_column
-from funnelscope.functions.dates import instant, months_before, report_months_ago
+from funnelscope.functions.dates import (
+    FISCAL_YEAR_END_MONTH,
+    instant,
+    months_before,
+    report_months_ago,
+)
 
 # A snapshot looks back a year. Its last quarter admits no new deals and only lets them convert.
 WINDOW_MONTHS = 12
@@ -47,6 +52,21 @@ class RateWindow:
         last_day = report_months_ago(today, to_months)
         return cls.whole_days(report_months_ago(today, from_months), last_day, last_day)
 
+    @classmethod
+    def fiscal_years(cls, first: int, last: int) -> RateWindow:
+        start, after = (
+            months_before(date(year, 1, 1), 12 - FISCAL_YEAR_END_MONTH) for year in (first, last + 1)
+        )
+        last_day = after - timedelta(days=1)
+        return cls.whole_days(start, last_day, last_day)
+
+    def with_days(
+        self, start: date | None, cohort_end: date | None, last_day: date | None
+    ) -> RateWindow:
+        """This window with any of its three bounds replaced by a whole day."""
+        end = datetime.combine(last_day, time.max) if last_day else self.end
+        return RateWindow(start or self.start, cohort_end or self.cohort_end, end)
+
     def holds(self, edit_ts: ColumnLike) -> Column:
         return as_column(edit_ts).between(instant(self.start), instant(self.end))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from funnelscope.operators.cleaning import clean_values
 from funnelscope.operators.cohorts import MoveTest, cohort_members
 from funnelscope.operators.dwell import with_days_in_stage
-from funnelscope.operators.extract import deals_of_type, tracked_edits, with_owner
+from funnelscope.operators.extract import NEW_BUSINESS, TRACKED_FIELDS, tracked_edits, with_owner
 from funnelscope.operators.moves import as_moves
 from funnelscope.operators.periods import RateWindow
 from funnelscope.operators.timeline import EDIT_ORDER
@@ -18,8 +18,11 @@ from funnelscope.sources.warehouse import Warehouse
 
 def tracked_moves(warehouse: Warehouse, window: RateWindow | None = None) -> DataFrame:
     """The tracked edits of all deals as moves, with staff names scrubbed."""
-    edits = warehouse.history_in(window) if window else warehouse.history
-    return as_moves(tracked_edits(edits), warehouse.funnel, warehouse.noise_values)
+    if window:
+        edits = warehouse.edits_in(window, TRACKED_FIELDS)
+    else:
+        edits = tracked_edits(warehouse.history)
+    return as_moves(edits, warehouse.funnel, warehouse.noise_values)
 
 
 def window_members(warehouse: Warehouse, window: RateWindow, **tests: MoveTest) -> DataFrame:
@@ -29,15 +32,20 @@ def window_members(warehouse: Warehouse, window: RateWindow, **tests: MoveTest)
 
 def reported_deals(warehouse: Warehouse) -> DataFrame:
     """The deals that snapshots are about: new business with a known owner."""
-    return with_owner(deals_of_type(warehouse.deals), warehouse.owners)
+    return with_owner(warehouse.deals_of(NEW_BUSINESS), warehouse.owners)
 
 
-def snapshot_members(warehouse: Warehouse, anchor: date, **tests: MoveTest) -> DataFrame:
-    """The cohorts of one snapshot, with the columns of each member's deal and owner."""
-    members = window_members(warehouse, RateWindow.trailing(anchor), **tests)
+def reported_members(warehouse: Warehouse, window: RateWindow, **tests: MoveTest) -> DataFrame:
+    """The cohorts of reported deals, with the columns of each member's deal and owner."""
+    members = window_members(warehouse, window, **tests)
     return members.join(reported_deals(warehouse), "opportunity_id")
 
 
+def snapshot_members(warehouse: Warehouse, anchor: date, **tests: MoveTest) -> DataFrame:
+    """The cohorts of one snapshot."""
+    return reported_members(warehouse, RateWindow.trailing(anchor), **tests)
+
+
 def timed_history(warehouse: Warehouse, *, with_deals: bool = False) -> DataFrame:
     """The distinct tracked edits with clean values and `days_in_stage`."""
     columns = ["opportunity_id", *EDIT_ORDER, "old_value", "new_value"]

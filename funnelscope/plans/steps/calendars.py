@@ -15,7 +15,7 @@ from funnelscope.operators.cleaning import with_calendar
 from funnelscope.operators.extract import tracked_edits
 from funnelscope.operators.losses import in_fiscal_years, with_fiscal_calendar
 from funnelscope.operators.moves import arrivals
-from funnelscope.operators.periods import GRACE_MONTHS, WINDOW_MONTHS, Anchors
+from funnelscope.operators.periods import GRACE_MONTHS, WINDOW_MONTHS, Anchors, RateWindow
 from funnelscope.operators.tallies import (
     aggregate_onto,
     count_edits_and_deals,
@@ -78,7 +78,8 @@ def filter_fiscal_years(
     spark: SparkSession, source: str, *, fiscal_years: Sequence[int] = FISCAL_YEARS
 ) -> DataFrame:
     """The tracked edits of some fiscal years, with their fiscal quarter."""
-    return in_fiscal_years(tracked_edits(Warehouse(spark, source).history), fiscal_years)
+    span = RateWindow.fiscal_years(min(fiscal_years), max(fiscal_years))
+    return in_fiscal_years(tracked_edits(Warehouse(spark, source).history_in(span)), fiscal_years)
 
 
 def assign_snapshot_windows(

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from funnelscope.funnel import Funnel, Stage
+from funnelscope.operators.extract import deals_of_type, tracked_edits
 from funnelscope.operators.periods import RateWindow
 from funnelscope.session import file_names
 from funnelscope.sources.schemas import SchemaError, conform, ddl
 
-MAX_LITERAL_ROWS = 2_000
-
 
 class Warehouse:
     """Lazy access to the input tables, each checked against its declared schema."""
@@ -37,6 +37,14 @@ class Warehouse:
             rows = rows.where(rows["edit_month"].between(*months))
         return conform(rows, "field_history").where(window.holds("edit_ts"))
 
+    def edits_in(self, window: RateWindow, fields: Sequence[str]) -> DataFrame:
+        """A window's edits of some fields."""
+        return tracked_edits(self.history_in(window), fields)
+
+    def deals_of(self, deal_type: str) -> DataFrame:
+        """The deals of one type, with their id, owner and type at least."""
+        return deals_of_type(self.deals, deal_type)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table's files as they arrive. Those that are already there are checked first."""
         names = file_names(self.spark, self._path(name))
@@ -61,27 +69,22 @@ class Warehouse:
 
     @cached_property
     def funnel(self) -> Funnel:
-        rows = self._settings("funnel_stages")
-        if rows is None:
-            raise ValueError(f"a funnel has at most {MAX_LITERAL_ROWS} stages")
-        return Funnel(tuple(Stage(*row) for row in rows))
+        return Funnel(tuple(Stage(*row) for row in self._settings("funnel_stages")))
 
     @cached_property
-    def noise_values(self) -> list[str] | DataFrame:
-        """Staff names that turn up in place of a stage: a list, or their table if they are many."""
-        rows = self._settings("noise_values")
-        return self.table("noise_values") if rows is None else sorted(row[0] for row in rows)
+    def noise_values(self) -> list[str]:
+        """Staff names that turn up in place of a stage."""
+        return sorted(row[0] for row in self._settings("noise_values"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _settings(self, name: str) -> list[Row] | None:
-        """The rows of a hand-kept table, unless they are too many to become literals in a plan."""
-        table = self.spark.read.schema(ddl(name)).parquet(self._path(name))
-        rows = table.take(MAX_LITERAL_ROWS + 1)
+    def _settings(self, name: str) -> list[Row]:
+        """The rows of a hand-kept table, which does not grow with the data."""
+        rows = self.spark.read.schema(ddl(name)).parquet(self._path(name)).collect()
         if any(value is None for row in rows for value in row):
             raise SchemaError(f"{name} lacks a column or a value; it needs {ddl(name)}")
-        return rows if len(rows) <= MAX_LITERAL_ROWS else None
+        return rows
 
 
 def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:

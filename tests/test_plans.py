@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 
 from funnelscope.catalog import jobs
 from funnelscope.functions.dates import month_of
-from funnelscope.sources.warehouse import MAX_LITERAL_ROWS, Warehouse
+from funnelscope.sources.warehouse import Warehouse
 from funnelscope.sources.xlsx import unpack
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import deliver
@@ -65,14 +65,15 @@ def test_a_log_partitioned_by_month_is_pruned(spark, awkward, tmp_path, capsys):
     members.explain("formatted")
     assert re.search(r"PartitionFilters: .*>= 2015-10-01.*<= 2016-10-17", capsys.readouterr().out)
     assert_same_rows(members, jobs()["cohort_members"](spark, awkward, anchor=date(2016, 10, 17)))
+    jobs()["filter_fiscal_years"](spark, source, fiscal_years=[2015]).explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2014-10-01.*<= 2015-09-30", capsys.readouterr().out)
     assert_as_defined(jobs()["stream_deal_state"](spark, source), awkward, "stream_deal_state")
 
 
-@pytest.mark.parametrize("job", ["rate_snapshot", "clean_history", "dwell_stats"])
-def test_a_noise_list_too_long_for_literals_is_joined(shuffling, awkward, tmp_path, job):
+@pytest.mark.parametrize("job", ["rate_snapshot", "scrub_noise_values", "dwell_stats"])
+def test_a_long_noise_list_is_used_whole(shuffling, awkward, tmp_path, job):
     source = str(shutil.copytree(awkward, tmp_path / "noisy"))
-    deliver(source, "noise_values", [{"noise_value": f"Rep {n}"} for n in range(MAX_LITERAL_ROWS)])
-    assert not isinstance(Warehouse(shuffling, source).noise_values, list)
+    deliver(source, "noise_values", [{"noise_value": f"Rep {n}"} for n in range(2_100)])
     assert_as_defined(jobs()[job](shuffling, source), source, job)
 
 
