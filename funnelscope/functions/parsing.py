@@ -92,11 +92,13 @@ def parse_percent(text: ColumnLike) -> Column:
 def parse_reply(response: ColumnLike) -> Column:
     """A CRM reply as a variant; null unless the text is one whole JSON value.
 
-    Spark stops reading after the first value. Parsing the text as the first of two array
-    elements makes anything that trails it an error.
+    Spark stops reading after the first value. So the text is parsed as the first of two array
+    elements, and the second is its own digest, which no text can supply. An object that repeats a
+    key says two things at once, and counts as unreadable.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), as_column(response), F.lit(',"end"]')))
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
+    seal = F.md5(response)
+    parsed = F.try_parse_json(F.concat(F.lit("["), response, F.lit(',"'), seal, F.lit('"]')))
+    is_whole = F.try_variant_get(parsed, "$[1]", "string") == seal
     return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 

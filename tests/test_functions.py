@@ -117,3 +117,19 @@ def test_month_steps_stop_at_the_end_of_a_shorter_month():
 def test_report_months_have_thirty_days():
     assert dates.report_months_ago(date(2016, 7, 13), 9) == date(2015, 10, 17)
     assert dates.report_months_ago(date(2016, 7, 13), 1) == date(2016, 6, 13)
+
+
+def test_only_one_whole_object_is_a_readable_reply(evaluate):
+    replies = {
+        ' {"success": true} ': "success",
+        '{"success": false}': "failed",
+        '{"success":true},"end"': "unreadable",
+        '{"success":true},"end"]': "unreadable",
+        '{"success":true}{}': "unreadable",
+        '{"success":true': "unreadable",
+        '{"success":false,"success":true}': "unreadable",
+        '{"success":"true"}': "unreadable",
+        None: "unreadable",
+    }
+    outcomes = evaluate(lambda text: parsing.reply_outcome(parsing.parse_reply(text)), replies)
+    assert outcomes == list(replies.values())
