@@ -1,92 +1,93 @@
-"""Linking texts that are at most two edits apart, without comparing all pairs.
+"""Linking texts that are at most two edits apart, exactly, and without forming any pairs.
 
-Both methods below are exact. The first suits names; the second takes over for the rare long
-text, whose patterns would be too many.
+Two such texts first differ at a *fork*, a place where texts with a common beginning part ways,
+and last differ at a fork of the reversed texts. The first edit is tried only by texts that take a
+lesser branch of their fork, which among n texts happens to each at most log2(n) times. The second
+is left open in a pattern, and all texts of a pattern link to one of them. So a text makes
+O(length x log n) rows at worst, however many texts resemble it, and most make far fewer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import named
-from funnelscope.operators.tallies import rank_within
+from funnelscope.functions.columns import named, record
+from funnelscope.operators.skew import salted_join
+from funnelscope.session import materialize
 
-MAX_EDITS = 2
-LONGEST_FOR_PATTERNS = 64
-
-_CHUNK = 6
 # Lower-cased text has no capitals, so a capital can stand for "any one character, or none".
 _WILDCARD = "X"
 
 
-def spelling_links(texts: DataFrame, column: str) -> DataFrame:
-    """Links `a`, `b` that connect lower-cased texts just as all pairs within two edits would."""
-    distinct = texts.select(F.col(column).alias("text")).distinct()
-    length = F.length("text")
-    short = distinct.where(length <= LONGEST_FOR_PATTERNS)
-    long = distinct.where(length > LONGEST_FOR_PATTERNS - MAX_EDITS)
-    return _links_by_pattern(short).unionByName(_links_by_rare_chunk(long))
-
-
-def _links_by_pattern(texts: DataFrame) -> DataFrame:
-    """Two texts are within two edits exactly if one pattern with two wildcards matches both.
+def spelling_links(texts: DataFrame) -> DataFrame:
+    """Links `a`, `b` that connect nodes just as all pairs within two edits would.
 
-    So all texts of a pattern are linked to each other, and a link from each to the least of them
-    is enough. No distance has to be computed. A pattern leaves two characters open, which bounds
-    its texts by the size of the alphabet rather than of the data.
+    `texts` is a stored table of distinct, lower-cased `text`, each with a number, `node`.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    patterns = texts.repartition(partitions).select("text", *named(head=F.lit(""), tail="text"))
-    for _ in range(MAX_EDITS):
-        # An even choice puts the wildcard before a character of the tail, an odd one in its place.
-        choice = F.col("choice")
-        kept = F.shiftright(choice, 1)
-        patterns = patterns.withColumn(
-            "choice", F.explode(F.sequence(F.lit(0), 2 * F.length("tail")))
-        ).withColumns(
-            {
-                "head": F.concat("head", F.left(F.col("tail"), kept), F.lit(_WILDCARD)),
-                "tail": F.substr(F.col("tail"), choice - kept + 1),
-            }
-        )
-    same_pattern = Window.partitionBy("pattern").orderBy("text")
+    patterns = materialize(spelling_patterns(texts))
+    leader = F.min(F.when(F.col("may_lead"), F.col("node")))
+    groups = patterns.groupBy("pattern").agg(*named(leader=leader, n_texts=F.count("*")))
+    shared = groups.where(F.col("leader").isNotNull() & (F.col("n_texts") > 1))
+    linked = salted_join(patterns, shared, ["pattern"], "inner", spread_by="node")
+    return linked.select(*named(a="node", b="leader"))
+
+
+def spelling_patterns(texts: DataFrame) -> DataFrame:
+    """Rows of `node` and hashed `pattern`. One that `may_lead` is within two edits of all its like."""
+    text, variant, gap = F.col("text"), F.col("variant"), F.col("gap")
+
+    def first_edits(turn: Column) -> Column:
+        """Toward another lesser branch, whose text edits here too, or onto the main branch."""
+
+        def edited(put: Column, n_taken: int, may_lead: bool) -> Column:
+            head = F.concat(F.left(text, turn["place"]), put)
+            whole = F.concat(head, F.substr(text, turn["place"] + n_taken + 1))
+            return record(variant=whole, fixed=F.length(head), widest=F.lit(1), leads=F.lit(may_lead))
+
+        open_edits = [edited(F.lit(_WILDCARD), n_taken, True) for n_taken in (0, 1)]
+        onto_main = [edited(turn["main"], n_taken, False) for n_taken in (0, 1)]
+        return F.array(*open_edits, *onto_main, edited(F.lit(""), 1, False))
+
+    unedited = record(variant=text, fixed=F.lit(0), widest=F.lit(2), leads=F.lit(True))
+    variants = F.array_append(F.flatten(F.transform("turns", first_edits)), unedited)
+    n_before = F.length(variant) - F.col("ending") - gap
+    halves = F.left(variant, n_before), F.lit(_WILDCARD), F.right(variant, F.col("ending"))
+    may_lead = F.col("leads") & (gap <= 1)
     return (
-        patterns.select("text", F.concat("head", "tail").alias("pattern"))
-        .select(*named(a="text", b=F.first("text").over(same_pattern)))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+        texts.join(_forks(texts), "node")
+        .select("node", "endings", F.inline(variants))
+        .withColumn("ending", F.explode("endings"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), "widest")))
+        .where(n_before >= F.col("fixed"))
+        .select("node", *named(pattern=F.md5(F.concat(*halves)), may_lead=may_lead))
     )
 
 
-def _links_by_rare_chunk(texts: DataFrame) -> DataFrame:
-    """Two edits spoil at most two of a text's chunks, so any three find all of its neighbours.
-
-    Each text searches with its three rarest chunks, which steers clear of shared boilerplate.
-    """
-    keyed = texts.withColumn("id", F.sha2("text", 256))
-
-    def chunks(shifts: Column) -> DataFrame:
-        """Each text's chunks as they would be cut if it were moved by one of `shifts`."""
-        padded = F.concat(F.lit(_WILDCARD * MAX_EDITS), "text")
-        moved = F.substr(padded, F.col("shift") + MAX_EDITS + 1)
-        cut = F.regexp_extract_all(moved, F.lit(f"(?s).{{{_CHUNK}}}"), 0)
-        shifted = keyed.withColumn("shift", F.explode(shifts))
-        return shifted.select("id", F.posexplode(cut).alias("place", "chunk"))
-
-    offered = chunks(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1))))
-    uses = offered.groupBy("chunk", "place").count()
-    own = chunks(F.lit([0])).join(uses, ["chunk", "place"])
-    rarest = rank_within(own, ["id"], ["count", "place"], top=MAX_EDITS + 1)
-    candidates = (
-        rarest.join(offered.withColumnRenamed("id", "other"), ["place", "chunk"])
-        .where(F.col("id") < F.col("other"))
-        .select("id", "other")
-        .distinct()
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per node, its `turns` off a main branch, and the lengths of the `endings` at which it forks."""
+    read, place, is_reversed = F.col("read"), F.col("place"), F.col("is_reversed")
+    ways = F.array(
+        record(is_reversed=F.lit(False), read="text"),
+        record(is_reversed=F.lit(True), read=F.reverse("text")),
+    )
+    step = named(
+        stem=F.xxhash64(is_reversed, F.left(read, place)), branch=F.substr(read, place + 1, F.lit(1))
     )
+    steps = materialize(
+        texts.select("node", F.inline(ways))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(read))))
+        .select("node", is_reversed, place, *step)
+    )
+    branches = steps.groupBy("stem", "branch").count().groupBy("stem")
+    main = F.max(F.struct("count", "branch"))["branch"]
+    forks = branches.agg(*named(main=main, n_branches=F.count("*"))).where(F.col("n_branches") > 1)
+    is_turn = ~is_reversed & (F.col("branch") != F.col("main"))
     return (
-        candidates.join(keyed.select("id", F.col("text").alias("a")), "id")
-        .join(keyed.select(*named(other="id", b="text")), "other")
-        .where(F.levenshtein("a", "b", MAX_EDITS) >= 0)
-        .select("a", "b")
+        salted_join(steps, forks, ["stem"], "inner", spread_by="node")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.when(is_turn, F.struct(place, "main"))).alias("turns"),
+            F.collect_list(F.when(is_reversed, place)).alias("endings"),
+        )
     )

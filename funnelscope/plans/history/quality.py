@@ -107,12 +107,13 @@ def rep_name_clusters(spark: SparkSession, source: str) -> DataFrame:
         .unionByName(kept_by_hand.select(*named(name="noise_value", on_list=F.lit(True))))
         .groupBy("name")
         .agg(F.bool_or("on_list").alias("on_list"))
-        .withColumn("node", F.lower("name"))
-    )
-    components = connected_components(spelling_links(names.select("node"), "node"))
-    placed = materialize(
-        names.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        .withColumn("text", F.lower("name"))
     )
+    distinct = names.select("text").distinct()
+    texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    linked = texts.join(connected_components(spelling_links(texts)), "node", "left")
+    roots = linked.select("text", F.coalesce("root", "node").alias("root"))
+    placed = materialize(salted_join(names, roots, ["text"], "inner", spread_by="name"))
     clusters = placed.groupBy("root").agg(
         *named(cluster_name=F.min("name"), cluster_size=F.count("*"), listed=F.bool_or("on_list"))
     )

@@ -1,12 +1,13 @@
 """Clusters of spellings, against a comparison of all pairs. The names are made up."""
 
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 
 import pytest
 
 from funnelscope.operators.components import connected_components
-from funnelscope.operators.similarity import LONGEST_FOR_PATTERNS
+from funnelscope.operators.similarity import spelling_patterns
 from funnelscope.plans.history.quality import rep_name_clusters
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import edit, read_rows, write_warehouse
@@ -37,8 +38,7 @@ def clusters_by_brute_force(source):
 def misspelled(tmp_path_factory):
     random = Random(5)
     names = ["a", "XY", "xyzw", "İpek", "ipek", "ΟΔΟΣ", "οδος", "𝒜𝒜 Lee", "aa lee", " ", "", None]
-    where_methods_meet = range(LONGEST_FOR_PATTERNS - 3, LONGEST_FOR_PATTERNS + 4)
-    for length in [4, 5, 8, 20, 40, *where_methods_meet, 72, 90] * 2:
+    for length in [4, 5, 8, 20, 40, *range(61, 68), 72, 90] * 2:
         name = "sales desk " * (length // 22) + "".join(random.choices("abx é", k=length))
         name = name[:length]
         for _ in range(5):
@@ -56,6 +56,26 @@ def test_clusters_equal_those_of_all_pairs(spark, request, warehouse):
     assert_same_rows(rep_name_clusters(spark, source), clusters_by_brute_force(source))
 
 
+def test_texts_meet_in_a_pattern_exactly_if_they_are_within_two_edits(spark):
+    random = Random(7)
+    texts = sorted({"".join(random.choices("aab c", k=random.randint(1, 8))) for _ in range(350)})
+    members, leaders = defaultdict(set), defaultdict(set)
+    nodes = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    for node, pattern, may_lead in tuples(spelling_patterns(nodes)):
+        members[pattern].add(node)
+        leaders[pattern].update([node] * may_lead)
+    met = {(min(a, b), max(a, b)) for p in leaders for a in leaders[p] for b in members[p] if a != b}
+    pairs = combinations(range(len(texts)), 2)
+    assert met == {(a, b) for a, b in pairs if distance(texts[a], texts[b]) <= 2}
+
+
+def test_thousands_of_near_identical_long_names_make_no_pairs(spark):
+    base = "".join(Random(8).choices("abcdefgh ", k=100))
+    texts = [base[:at] + letter + base[at + 1 :] for at in range(100) for letter in "ijklmnopqrstuvwxyz01"]
+    nodes = spark.createDataFrame(list(enumerate([*texts, "z" * 5_000])), "node long, text string")
+    assert spelling_patterns(nodes).count() < 8 * len(base) * len(texts)
+
+
 def test_a_long_chain_and_a_large_star_each_become_one_component(shuffling):
     chain = Random(6).sample(range(120), 120)
     links = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(500, 900))]
