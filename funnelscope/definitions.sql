@@ -197,7 +197,7 @@ clean_export_records AS (
 -- Published records with their cut rate and their counts' ratio as text, and the CRM's replies.
 figures AS (
     SELECT *,
-        if(abs(conversion_rate) < 1e15,
+        if(isfinite(conversion_rate) AND abs(conversion_rate) < 1e15,
             CAST(trunc(TRY_CAST(conversion_rate AS DECIMAL(30, 12)) * 10000) AS DOUBLE) / 10000,
             conversion_rate) AS cut_rate,
         if(denominator = 0, 0,

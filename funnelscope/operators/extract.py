@@ -14,6 +14,8 @@ from funnelscope.operators.skew import salted_join
 # Values of `field_event`, as the CRM writes them.
 STAGE_FIELD = "StageName"
 OWNER_FIELD = "Owner"
+AMOUNT_FIELD = "Amount"
+CLOSE_DATE_FIELD = "CloseDate"
 STAFF_FIELD = "SDR Created By"
 TRACKED_FIELDS = ("StageName", "created", "Created by lead convert", "opportunityCreatedFromLead")
 
@@ -35,14 +37,9 @@ def deals_of_type(deals: DataFrame, deal_type: str = NEW_BUSINESS) -> DataFrame:
     return deals.where(F.col("deal_type") == deal_type)
 
 
-def deals_with_edits(deals: DataFrame, edits: DataFrame) -> DataFrame:
-    """The deals that some edits are about. For a few edits, the deal table is only scanned."""
-    return deals.join(edits.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
-
-
-def with_owner(deals: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add the owner's columns; deals without a known owner drop out."""
-    return salted_join(deals, owners, ["owner_id"], "inner", spread_by="opportunity_id")
+def with_owner(deals: DataFrame, owners: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the owner's columns. By default, deals without a known owner drop out."""
+    return salted_join(deals, owners, ["owner_id"], how, spread_by="opportunity_id")
 
 
 def with_deal(edits: DataFrame, deals: DataFrame, how: str = "inner") -> DataFrame:

@@ -75,8 +75,10 @@ def update_rates_by_id(published: DataFrame, updates: DataFrame) -> DataFrame:
     new = updates.select("record_id", F.struct("conversion_rate").alias("update"))
     is_listed = F.col("update").isNotNull()
     rate = F.when(is_listed, F.col("update.conversion_rate")).otherwise(F.col("conversion_rate"))
-    joined = published.join(new, "record_id", "left")
-    return joined.withColumn("conversion_rate", rate).select(*published.columns)
+    has_id = F.col("record_id").isNotNull()
+    joined = published.where(has_id).join(new, "record_id", "left")
+    updated = joined.withColumn("conversion_rate", rate).select(*published.columns)
+    return updated.union(published.where(~has_id))
 
 
 def with_outcome(attempts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from funnelscope.functions.columns import named
 from funnelscope.functions.dates import instant, month_of
 from funnelscope.operators.moves import arrival, arrivals
 from funnelscope.session import materialize, output_folder, temporary_steps
+from funnelscope.sinks.copies import WorkingCopy
 from funnelscope.sinks.tables import VersionedTable
 from funnelscope.sources.schemas import ddl
 from funnelscope.sources.warehouse import Warehouse
@@ -77,14 +78,14 @@ def incremental_history_load(
 def merge_current_stage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the current stage in a stored copy of the deal table into line with the edit log.
 
-    Deals that the copy lacks are first taken from the warehouse. A former name of the right stage
-    is left alone.
+    The copy first takes over the deals that were added, changed or deleted in the warehouse. A
+    former name of the right stage is left alone.
     """
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
     path = f"{output_folder(spark, target)}/opportunities"
-    store = VersionedTable(spark, path, ddl("opportunities"))
-    deals = store.topped_up(warehouse.deals, "opportunity_id")
+    store = WorkingCopy(spark, path, ddl("opportunities"), "opportunity_id")
+    deals = store.following(warehouse.deals)
     latest = (
         arrivals(warehouse.history, funnel)
         .groupBy("opportunity_id")

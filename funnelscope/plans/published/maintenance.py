@@ -1,7 +1,7 @@
 """Jobs that change the published records.
 
-They work on a stored copy under `target`, which takes in the warehouse's records that it lacks.
-Jobs that are given the same target build on each other.
+They work on a stored copy under `target`, and jobs that are given the same target build on each
+other. Every run first takes over what was added, changed or deleted in the warehouse.
 """
 
 from __future__ import annotations
@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named
 from funnelscope.functions.numbers import truncate_rate
 from funnelscope.operators.published import (
+    RATE_KEY,
     RECORD_COLUMNS,
     as_snapshot_records,
     current_records,
     merge_records,
-    update_rates_by_id,
 )
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.rates.owners import compute_owner_rates
 from funnelscope.session import materialize, output_folder
+from funnelscope.sinks.copies import Mirror, WorkingCopy
 from funnelscope.sinks.crm import update_payloads
 from funnelscope.sinks.files import write_json_lines, write_table
-from funnelscope.sinks.tables import VersionedTable
 from funnelscope.sources.schemas import ddl
 from funnelscope.sources.warehouse import Warehouse
 
 
-def published_store(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, f"{target}/published_rates", ddl("published_rates"))
+def published_store(spark: SparkSession, target: str) -> WorkingCopy:
+    return WorkingCopy(spark, f"{target}/published_rates", ddl("published_rates"), "record_id")
 
 
 def truncate_published_rates(
@@ -51,7 +51,7 @@ def truncate_published_rates(
         *named(old_rate=old_rate, conversion_rate=new_rate, changed=~new_rate.eqNullSafe(old_rate)),
     )
     write_json_lines(update_payloads(cut), f"{target}/outbox/truncated-rates")
-    store.replace(update_rates_by_id(published, cut.where("changed")))
+    store.replace(published.withColumn("conversion_rate", new_rate))
     return cut
 
 
@@ -78,13 +78,34 @@ def dedupe_published_rates(
 ) -> DataFrame:
     """Store the latest record of each rate, and list the ids of the copies that reruns left."""
     target = output_folder(spark, target)
-    published = stored_records(Warehouse(spark, source), published_store(spark, target))
+    live = Warehouse(spark, source).table("published_rates")
+    published = published_store(spark, target).following(live).select(live.columns)
     kept = write_table(current_records(published), f"{target}/current_rates")
-    superseded = published.dropna(subset="record_id").join(kept, "record_id", "left_anti")
+    superseded = published.join(kept, "record_id", "left_anti")
     write_json_lines(superseded.select(F.col("record_id").alias("Id")), f"{target}/outbox/deletes")
     return kept.select(*RECORD_COLUMNS, "n_versions")
 
 
-def stored_records(warehouse: Warehouse, store: VersionedTable) -> DataFrame:
-    """The stored copy, with the warehouse's records that it does not have yet."""
-    return store.topped_up(warehouse.table("published_rates"), "record_id")
+def mirror_published_rates(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Make a stored mirror equal to the published records, and return its log of changes."""
+    records = Warehouse(spark, source).table("published_rates")
+    return mirror_read(records, output_folder(spark, target))
+
+
+def mirror_read(records: DataFrame, target: str, read_no: int | None = None) -> DataFrame:
+    """Apply one full read of the CRM's records to the mirror under `target`; return the whole log."""
+    path = f"{target}/rate_mirror"
+    mirror = Mirror(records.sparkSession, path, ddl("published_rates"), "record_id")
+    mirror.apply(records, read_no)
+    rates = named(old_rate="before.conversion_rate", new_rate="after.conversion_rate")
+    return mirror.changes().select("read_no", "record_id", "action", *rates)
+
+
+def stored_records(warehouse: Warehouse, store: WorkingCopy) -> DataFrame:
+    """The warehouse's records as the copy has edited them, and the copy's that await an id."""
+    live = warehouse.table("published_rates")
+    inserted = store.read().where(F.col("record_id").isNull())
+    waiting = inserted.join(live.select(*RATE_KEY).distinct(), list(RATE_KEY), "left_anti")
+    return store.following(live).unionByName(waiting, allowMissingColumns=True)

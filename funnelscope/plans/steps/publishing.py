@@ -14,7 +14,7 @@ from funnelscope.plans.published.maintenance import published_store, stored_reco
 from funnelscope.plans.rates.snapshot import RATES_TABLE
 from funnelscope.session import output_folder
 from funnelscope.sinks.crm import REP_FIELD, create_payloads
-from funnelscope.sinks.files import replace_snapshots, write_json_lines
+from funnelscope.sinks.files import add_missing_snapshots, write_json_lines
 from funnelscope.sources.warehouse import Warehouse
 
 _COUNTS = ["numerator", "denominator"]
@@ -79,11 +79,14 @@ def export_crm_records(spark: SparkSession, source: str, target: str | None = No
 def import_published_snapshots(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Seed the stored rates table with the all-owner snapshots that are already in the CRM."""
+    """Seed the stored rates table with the all-owner snapshots that are already in the CRM.
+
+    Dates that the table has, such as those of computed snapshots, are left as they are.
+    """
     records = Warehouse(spark, source).table("published_rates")
     overall = published.current_records(records.where(F.col("owner_id").isNull()))
     rows = overall.select(records.columns).drop("record_id", "owner_id")
-    return replace_snapshots(rows, f"{output_folder(spark, target)}/{RATES_TABLE}")
+    return add_missing_snapshots(rows, f"{output_folder(spark, target)}/{RATES_TABLE}")
 
 
 def repair_published_rates(

@@ -29,24 +29,32 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _stored(rows, path)
 
 
-def replace_snapshots(rows: DataFrame, path: str, anchors: Sequence[date] = ()) -> DataFrame:
-    """Replace the `to_date` partitions that `rows` has, keep all others, and return the table.
+def replace_snapshots(
+    rows: DataFrame, path: str, anchors: Sequence[date] = (), by: str = "to_date"
+) -> DataFrame:
+    """Replace the date partitions that `rows` has, keep all others, and return the table.
 
     New files are staged and swapped in only once all of them are written. Those of `anchors` that
     got no row this time are emptied, which Spark would not do by itself.
     """
     spark = rows.sparkSession
-    partitions = {f"to_date={anchor}" for anchor in anchors}.intersection(file_names(spark, path))
+    partitions = {f"{by}={anchor}" for anchor in anchors}.intersection(file_names(spark, path))
     before = {name: file_names(spark, f"{path}/{name}") for name in partitions}
-    writer = rows.write.mode("overwrite").partitionBy("to_date")
+    writer = rows.write.mode("overwrite").partitionBy(by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     for name, files in before.items():
         if file_names(spark, f"{path}/{name}") == files:
-            write_table(rows.drop("to_date").limit(0), f"{path}/{name}")
+            write_table(rows.drop(by).limit(0), f"{path}/{name}")
     _log.info("stored snapshots in %s", path)
     return _stored(rows, path)
 
 
+def add_missing_snapshots(rows: DataFrame, path: str) -> DataFrame:
+    """Store the `to_date` partitions that the table lacks, keep all it has, and return it."""
+    partition = F.concat(F.lit("to_date="), F.col("to_date").cast("string"))
+    return replace_snapshots(rows.where(~partition.isin(file_names(rows.sparkSession, path))), path)
+
+
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Write UTF-8 CSV files with a header, and return what they read back as.
 

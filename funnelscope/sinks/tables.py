@@ -2,6 +2,9 @@
 
 Each change is written to a new folder and then announced by an empty marker file. Readers only
 see announced folders, and nothing is ever overwritten. A table has one writer at a time.
+
+Every eight changes are merged into one folder, every eight of those into one, and so on. After n
+changes a table has O(log n) folders, and no row has been rewritten more than log n times.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -17,17 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelscope.operators.buckets import BUCKET, bucket_of, in_buckets_of, sorted_by_bucket
+from funnelscope.operators.skew import salted_join
 from funnelscope.sinks.markers import Markers
 
-_COMMIT_NAME = re.compile(r"\d{12}-(whole|change)-([\w.-]*)-[0-9a-f]{8}", re.ASCII)
-_CHANGES_BEFORE_REWRITE = 16
+_COMMIT_NAME = re.compile(r"\d{12}-(whole|change|merge)-([\w.-]*)-[0-9a-f]{8}", re.ASCII)
+_MERGED_AT_ONCE = 8
 
 _log = logging.getLogger(__name__)
 
 
 class _Commit(NamedTuple):
     name: str
-    is_whole: bool
+    kind: str
     label: str
 
 
@@ -37,29 +42,35 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     if not folders:
         raise FileNotFoundError(f"no table has been committed under {path}")
     stored = spark.read.option("basePath", path).parquet(*folders)
+    stored = stored.drop("commit", *(name for name in stored.columns if name.startswith("_")))
     keys = Markers(spark, f"{path}/_keys").names()
-    if not keys:
-        return stored.drop("commit")
-    return KeyedTable(spark, path, stored.drop("commit", "_deleted").schema.toDDL(), keys).read()
+    return KeyedTable(spark, path, stored.schema.toDDL(), keys).read() if keys else stored
 
 
 class VersionedTable:
     """A table as of the moment it was opened, plus what was written through this object.
 
     A change carries a label, such as the number of a micro-batch. The labels are the record of
-    finished work: a change whose label is already there is not applied again.
+    finished work: a change whose label is already there is not applied again. With `bucket`, files
+    are sorted by that expression, and a read can ask for some buckets only.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        bucket: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
+        self._bucket = bucket
         self._markers = Markers(spark, f"{path}/_commits")
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._markers.names()))
-        self._commits = [_Commit(match[0], match[1] == "whole", match[2]) for match in matches]
+        self._commits = [_Commit(match[0], *match.groups()) for match in matches]
 
     @property
     def columns(self) -> list[str]:
@@ -71,56 +82,83 @@ class VersionedTable:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
+    def last_label(self) -> str | None:
+        return next((commit.label for commit in reversed(self._commits) if commit.label), None)
+
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that make up the table, or made it up before a labelled change."""
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits))
-        start = max((at for at, commit in enumerate(commits) if commit.is_whole), default=0)
-        return [f"{self._path}/commit={commit.name}" for commit in commits[start:]]
-
-    def read(self, before: str | None = None, *, with_commit: bool = False) -> DataFrame:
-        """The rows in `folders`. `with_commit` adds `commit`, which sorts in order of writing."""
-        schema = StructType(list(self._schema)).add("commit", "string")
-        folders = self.folders(before)
-        reader = self._spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self._path)
-        return reader.parquet(*folders).select(schema.names if with_commit else self.columns)
+        return [folder for folder, _ in self._tiers(before)]
 
-    def topped_up(self, original: DataFrame, key: str) -> DataFrame:
-        """For a copy of another table: its rows, and the original's under keys that it lacks."""
-        if not self.exists():
-            return original
-        stored = self.read()
-        return stored.unionByName(original.join(stored, key, "left_anti"))
+    def read(
+        self, before: str | None = None, *, buckets: Column | None = None, with_commit: bool = False
+    ) -> DataFrame:
+        """The rows in `folders`, or those whose `BUCKET` meets the condition `buckets`.
+
+        `with_commit` adds `commit`, which sorts in order of writing.
+        """
+        rows = self._scan(self.folders(before))
+        if buckets is not None:
+            rows = rows.where(buckets | F.col(BUCKET).isNull())
+        return rows.select(*self.columns, "commit") if with_commit else rows.select(self.columns)
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(
+        self, rows: DataFrame, label: str, thin: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows, and merge folders where due. `thin` may drop rows from those being merged."""
         if not self.has(label):
+            self._merge(thin)
             self._commit(rows, "change", label)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._commit(rows, "whole", "")
+        self._commit(rows, "whole", label)
+
+    def _tiers(self, before: str | None = None) -> list[tuple[str, int]]:
+        """The folders in use, oldest first, each with the number of merges that made it."""
+        tiers = []
+        for commit in takewhile(lambda commit: commit.label != before, self._commits):
+            level = tiers[-1][1] + 1 if commit.kind == "merge" else 0
+            n_replaced = {"whole": len(tiers), "merge": _MERGED_AT_ONCE, "change": 0}[commit.kind]
+            tiers[len(tiers) - n_replaced :] = [(f"{self._path}/commit={commit.name}", level)]
+        return tiers
+
+    def _merge(self, thin: Callable[[DataFrame], DataFrame] | None) -> None:
+        while True:
+            latest = dict(self._tiers()[-_MERGED_AT_ONCE:])
+            if len(latest) < _MERGED_AT_ONCE or len(set(latest.values())) > 1:
+                return
+            rows = self._scan(list(latest))
+            rows = thin(rows) if thin else rows.hint("rebalance", *self._partition_by)
+            self._commit(rows, "merge", "")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(BUCKET, "integer").add("commit", "string")
+        reader = self._spark.read.schema(schema)
+        return (reader.option("basePath", self._path) if folders else reader).parquet(*folders)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         name = f"{len(self._commits):012d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label is made of letters, digits, '.', '_' and '-': {label!r}")
-        writer = rows.select(self.columns).to(self._schema).write.partitionBy(*self._partition_by)
-        writer.parquet(f"{self._path}/commit={name}")
+        rows = rows.select(self.columns).to(self._schema)
+        if self._bucket is not None:
+            rows = sorted_by_bucket(rows, self._bucket)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._path}/commit={name}")
         self._markers.add(name)
-        self._commits.append(_Commit(name, kind == "whole", label))
+        self._commits.append(_Commit(name, kind, label))
         _log.info("committed %s to %s", name, self._path)
 
 
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    Readers take each key's latest row. Every few upserts the table is rewritten whole, which
-    bounds the versions of a key that a reader has to look through.
+    Readers take each key's latest row, and merges drop the earlier ones. Rows are bucketed by the
+    first of the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._versions = VersionedTable(spark, path, f"{schema}, _deleted boolean")
+        stored = f"{schema}, _deleted boolean"
+        self._versions = VersionedTable(spark, path, stored, bucket=bucket_of(keys[0]))
         self._keys = list(keys)
         self._key_markers = Markers(spark, f"{path}/_keys")
 
@@ -133,19 +171,20 @@ class KeyedTable:
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a labelled upsert.
 
-        `matching` has some of the key columns and restricts the rows to its values.
+        `matching` has distinct values of the leading key columns. Only their rows are returned,
+        and only their buckets are read.
         """
-        rows = self._versions.read(before, with_commit=True)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if matching is None or not self._versions.folders(before):
+            rows = self._versions.read(before, with_commit=True)
+        else:
+            buckets = in_buckets_of(matching, self._keys[0])
+            nearby = self._versions.read(before, buckets=buckets, with_commit=True)
+            keys, last_key = matching.columns, self._keys[-1]
+            rows = salted_join(nearby, matching, keys, "left_semi", spread_by=last_key)
         if len(self._versions.folders(before)) > 1:
-            rows = self._first_per_key(rows, F.desc("commit"))
+            rows = self._latest(rows)
         return rows.where(~F.col("_deleted")).select(self._versions.columns[:-1])
 
-    def keys_ever(self, condition: Column, before: str | None = None) -> DataFrame:
-        """The keys with any stored version that meets a condition: a cheap superset, by a scan."""
-        return self._versions.read(before).where(condition).select(self._keys)
-
     def upsert(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> None:
         """Write at most one row per key. The keys in `replacing` that get no row are removed."""
         if not self.exists():
@@ -156,9 +195,10 @@ class KeyedTable:
             removals = replacing.select(*self._keys, F.lit(True).alias("_deleted"))
             both = changes.unionByName(removals, allowMissingColumns=True)
             changes = self._first_per_key(both, F.asc("_deleted"))
-        self._versions.append(changes, label)
-        if len(self._versions.folders()) > _CHANGES_BEFORE_REWRITE:
-            self._versions.replace(self.read().withColumn("_deleted", F.lit(False)))
+        self._versions.append(changes, label, thin=self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return self._first_per_key(rows, F.desc("commit"))
 
     def _first_per_key(self, rows: DataFrame, order: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(order))

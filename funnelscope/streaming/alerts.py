@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import named
+from funnelscope.functions.columns import ColumnLike, named
 from funnelscope.functions.dates import day_of, duration, instant
+from funnelscope.operators.buckets import BUCKET
 from funnelscope.operators.bursts import as_bursts, merge_bursts
 from funnelscope.operators.extract import STAGE_FIELD, edits_of
 from funnelscope.operators.moves import arrival
@@ -26,6 +27,7 @@ _STRETCHES = (
     "opportunity_id string, stretch bigint, first_ts timestamp_ntz, edit_ts timestamp_ntz, "
     "event_seq bigint, ordinal int, next_ts timestamp_ntz"
 )
+_CALENDAR = "opportunity_id string, edit_ts timestamp_ntz"
 _CLOCK = "log string, now timestamp_ntz"
 _BURSTS = "opportunity_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_moves bigint"
 
@@ -46,13 +48,15 @@ def stream_stalled_deal_alerts(
 
     Time is cut into stretches of `patience_days`. Only a deal's last arrival in a stretch can
     fall due and only its first can end a wait, so those two are all that is kept. That leaves
-    even the busiest deal with a few rows a year.
+    even the busiest deal with a few rows a year. Arrivals that are not due yet also go into a
+    calendar, of which a batch reads only the days that the clock passes.
     """
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
     folder = f"{output_folder(spark, target)}/live_stalls/{patience_days}-days"
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, ["opportunity_id", "event_seq"])
     stretches = KeyedTable(spark, f"{folder}/stretches", _STRETCHES, ["opportunity_id", "stretch"])
+    calendar = VersionedTable(spark, f"{folder}/calendar", _CALENDAR, bucket=_day_number("edit_ts"))
     clock = KeyedTable(spark, f"{folder}/clock", _CLOCK, ["log"])
     due_ts, next_ts = F.col("edit_ts") + duration(timedelta(days=patience_days)), F.col("next_ts")
 
@@ -77,7 +81,8 @@ def stream_stalled_deal_alerts(
 
         arrived = edits.where(F.col("arrival").isNotNull()).select("edit_ts", "arrival.*")
         new = _as_stretches(arrived, patience_days)
-        falling_due = stretches.keys_ever((then < due_ts) & (due_ts <= now), label)
+        days = F.col(BUCKET).between(*(_day_number(time) - patience_days for time in (then, now)))
+        falling_due = calendar.read(label, buckets=days).where((then < due_ts) & (due_ts <= now))
         affected = new.select("opportunity_id").union(falling_due.select("opportunity_id"))
         with (
             cached(stretches.read(label, affected.distinct())) as before,
@@ -85,6 +90,7 @@ def stream_stalled_deal_alerts(
         ):
             alerts.upsert(overdue(after, now), label, replacing=overdue(before, then))
             stretches.upsert(after, label)
+            calendar.append(after.where(due_ts > now), label)
         clock.upsert(spark.range(1).select(*named(log=F.lit("field_history"), now=now)), label)
 
     # Every edit moves the clock, but of those that are no arrival only the time is needed.
@@ -133,8 +139,12 @@ def stream_click_through_bursts(
     return table.read().where(F.col("n_moves") >= 2)
 
 
+def _day_number(time: ColumnLike) -> Column:
+    return F.unix_date(day_of(time))
+
+
 def _as_stretches(arrived: DataFrame, days: int) -> DataFrame:
-    stretch = F.floor(F.unix_date(day_of("edit_ts")) / days)
+    stretch = F.floor(_day_number("edit_ts") / days)
     return arrived.withColumns({"stretch": stretch, "first_ts": F.col("edit_ts")})
 
 

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, record, total
-from funnelscope.functions.dates import duration, week_of
+from funnelscope.functions.dates import day_of, duration, week_of
 from funnelscope.functions.parsing import SUCCESS
+from funnelscope.funnel import Funnel
 from funnelscope.operators.backfill import count_changes, counts_by_anchor, merge_runs, touch_runs
+from funnelscope.operators.buckets import Lookup, bucket_of, in_buckets_of
 from funnelscope.operators.cohorts import with_rate
-from funnelscope.operators.extract import deals_of_type, deals_with_edits, tracked_edits, with_owner
+from funnelscope.operators.extract import tracked_edits, with_deal
 from funnelscope.operators.moves import arrivals, as_moves
 from funnelscope.operators.periods import Anchors
 from funnelscope.operators.published import with_outcome
+from funnelscope.operators.skew import salted_join
 from funnelscope.operators.tallies import grid
 from funnelscope.plans.defaults import ANCHOR
+from funnelscope.plans.scopes import reported_deals
 from funnelscope.session import cached, materialize, output_folder
 from funnelscope.sinks.tables import KeyedTable, VersionedTable
 from funnelscope.sources.warehouse import Warehouse
@@ -28,7 +32,7 @@ from funnelscope.streaming.runner import (
     upsert_stream,
 )
 
-_RUNS = "opportunity_id string, ordinal int, expires int, joins int, converts int"
+_MOVES = "opportunity_id string, edit_ts timestamp_ntz, old_ordinal int, new_ordinal int"
 _RATES = "to_date date, stage string, conversion_rate double, numerator bigint, denominator bigint"
 _ENTRIES = "week_start date, stage string, n_entries bigint, n_deals bigint, n_late bigint"
 _LATE_ARRIVALS = (
@@ -55,38 +59,46 @@ def stream_rate_snapshots(
 
     A batch recounts only the deals that it touches: what they counted for before is taken off
     the stored figures, and what they count for now is added. Whether a deal is reported is judged
-    when its edit arrives.
+    when its edit arrives, by the deal table as it was at the start of that run.
+
+    The stored moves and the checkpoint do not depend on the anchor. A run with another anchor
+    counts its figures from those moves, and reads no delivery again.
     """
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor, weeks)
-    funnel = warehouse.funnel
-    folder = f"{output_folder(spark, target)}/live_rates/{weeks}-weeks-to-{anchor}"
-    runs = KeyedTable(spark, f"{folder}/runs", _RUNS, ["opportunity_id", "ordinal", "expires"])
-    rates = KeyedTable(spark, f"{folder}/rates", _RATES, ["to_date", "stage"])
+    funnel, deal = warehouse.funnel, "opportunity_id"
+    folder = f"{output_folder(spark, target)}/live_rates"
+    moves = VersionedTable(spark, f"{folder}/moves", _MOVES, bucket=bucket_of(deal))
+    rates = KeyedTable(spark, f"{folder}/{weeks}-weeks-to-{anchor}", _RATES, ["to_date", "stage"])
+    reported = Lookup(reported_deals(warehouse).select(deal), deal)
     counts = ("numerator", "denominator")
 
+    def by_anchor(changes: DataFrame) -> DataFrame:
+        return counts_by_anchor(changes, anchors, always=grid(spark, ordinal=funnel.rated))
+
+    def recount(label: str) -> None:
+        figures = by_anchor(count_changes(touch_runs(moves.read(), funnel, anchors)))
+        rates.upsert(with_rate(figures, funnel), label)
+
     def apply_batch(edits: DataFrame, label: str) -> None:
-        arrived = touch_runs(as_moves(edits, funnel, warehouse.noise_values), funnel, anchors)
-        own_deals = deals_with_edits(deals_of_type(warehouse.table("opportunities")), edits)
-        ids = materialize(own_deals.select("opportunity_id", "owner_id"))
-        deals = with_owner(ids, warehouse.table("owners"))
-        with (
-            cached(arrived.join(deals, "opportunity_id", "left_semi")) as new,
-            cached(runs.read(label, new.select("opportunity_id", "ordinal"))) as before,
-        ):
-            after = merge_runs(before.unionByName(new))
+        new = materialize(with_deal(edits, reported.matching(edits)).select(moves.columns).distinct())
+        nearby = moves.read(label, buckets=in_buckets_of(new, deal))
+        own = salted_join(nearby, new.select(deal).distinct(), [deal], "left_semi", spread_by="edit_ts")
+        with cached(touch_runs(own, funnel, anchors)) as before:
+            after = merge_runs(before.unionByName(touch_runs(new, funnel, anchors)))
             undone = count_changes(before).withColumns({name: -F.col(name) for name in counts})
-            changes = count_changes(after).unionByName(undone)
-            gains = counts_by_anchor(changes, anchors, always=grid(spark, ordinal=funnel.rated))
+            gains = by_anchor(count_changes(after).unionByName(undone))
             stored = rates.read(label).withColumn("ordinal", funnel.ordinal_of("stage"))
             figures = _add_up(stored, gains, ["to_date", "ordinal"], counts)
-            runs.upsert(after, label)
+            moves.append(new, label)
             rates.upsert(with_rate(figures, funnel), label)
 
+    if moves.exists() and not rates.has(moves.last_label()):
+        recount(moves.last_label())
     arriving = tracked_edits(warehouse.stream("field_history", files_per_batch))
-    edits = arriving.select("opportunity_id", "edit_ts", "old_value", "new_value")
-    run_stream(edits.where(anchors.span.holds("edit_ts")), apply_batch, folder, poll_seconds)
+    edits = _daily_moves(as_moves(arriving, funnel, warehouse.noise_values), funnel)
+    run_stream(edits.select("event_seq", *moves.columns), apply_batch, folder, poll_seconds)
     if not rates.exists():
-        apply_batch(spark.createDataFrame([], edits.schema), "no-edits-yet")
+        recount("no-edits-yet")
     return rates.read()
 
 
@@ -166,6 +178,13 @@ def stream_write_failure_rate(
     return table.read()
 
 
+def _daily_moves(moves: DataFrame, funnel: Funnel) -> DataFrame:
+    """The moves that touch a rated stage. A snapshot asks only if one was at or after midnight."""
+    just_after = day_of("edit_ts").cast("timestamp_ntz") + duration(timedelta.resolution)
+    rated = moves.where(funnel.is_rated("old_ordinal") | funnel.is_rated("new_ordinal"))
+    return rated.withColumn("edit_ts", F.least("edit_ts", just_after))
+
+
 def _add_up(
     stored: DataFrame, gains: DataFrame, keys: list[str], counts: tuple[str, ...]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import days_between
+from funnelscope.operators.buckets import bucket_of, in_buckets_of
 from funnelscope.operators.moves import (
     arrival,
     arrivals,
@@ -84,7 +85,7 @@ def stream_stage_conversions(
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/live_conversions"
     funnel, keys = warehouse.funnel, ["opportunity_id", "stage"]
     pairs = KeyedTable(spark, f"{folder}/pairs", _PAIRS, keys)
-    evidence = VersionedTable(spark, f"{folder}/evidence", _TOUCHES)
+    evidence = VersionedTable(spark, f"{folder}/evidence", _TOUCHES, bucket=bucket_of(keys[0]))
     edit_ts, advances = F.col("edit_ts"), F.col("advances")
     entered_ts, converted_ts = F.col("entered_ts"), F.col("converted_ts")
 
@@ -102,7 +103,8 @@ def stream_stage_conversions(
 
     def apply_batch(touches: DataFrame, label: str) -> None:
         touched = touches.select(keys).distinct()
-        known = salted_join(evidence.read(label), touched, keys, "left_semi", spread_by="event_seq")
+        nearby = evidence.read(label, buckets=in_buckets_of(touches, keys[0]))
+        known = salted_join(nearby, touched, keys, "left_semi", spread_by="event_seq")
         with cached(touches.unionByName(known)) as both, cached(pair_up(both)) as current:
             pairs.upsert(current, label)
             matters_until = F.when(advances, converted_ts).otherwise(entered_ts)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
+from funnelscope.operators.buckets import Lookup
 from funnelscope.operators.cleaning import MISSING_STAGE, clean_history
-from funnelscope.operators.extract import EDIT_COLUMNS, deals_with_edits, tracked_edits, with_deal
+from funnelscope.operators.extract import EDIT_COLUMNS, tracked_edits, with_deal
 from funnelscope.operators.partners import exclude_partner_deals
 from funnelscope.plans.exports.inputs import partner_rows
 from funnelscope.session import output_folder
@@ -33,14 +34,18 @@ def stream_clean_history(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Clean tracked edits as they arrive, drop redeliveries and add the deal's type and owner."""
+    """Clean tracked edits as they arrive, drop redeliveries and add the deal's type and owner.
+
+    The deal table is read once, when the run starts.
+    """
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/live_history"
     table = VersionedTable(spark, f"{folder}/edits", _CLEAN_EDITS)
+    about_deals = warehouse.deals.select("opportunity_id", "deal_type", "owner_id")
+    deals = Lookup(about_deals, "opportunity_id")
 
     def apply_batch(edits: DataFrame, label: str) -> None:
         clean = clean_history(edits, warehouse.funnel, warehouse.noise_values)
-        deals = deals_with_edits(warehouse.table("opportunities"), edits)
-        table.append(with_deal(clean, deals, "left"), label)
+        table.append(with_deal(clean, deals.matching(edits), "left"), label)
 
     arriving = tracked_edits(warehouse.stream("field_history", files_per_batch))
     unseen = first_deliveries(arriving.select(*EDIT_COLUMNS), ["event_seq"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
@@ -54,6 +54,12 @@ def deal(deal_id, **columns) -> dict:
     return {"opportunity_id": deal_id, **usual, **times, **columns}
 
 
+def rate_record(record_id, rate, **columns) -> dict:
+    """A published record: the one owner's latest rate of Qualified, unless `columns` differ."""
+    week = {"to_date": date(2016, 9, 1), "report_date": date(2016, 9, 1), "from_stage": QUALIFIED}
+    return {"record_id": record_id, "owner_id": "u1", "conversion_rate": rate, **week, **columns}
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)

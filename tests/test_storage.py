@@ -9,6 +9,7 @@ import pytest
 from funnelscope import session
 from funnelscope.plans.history import loading
 from funnelscope.plans.published import delivery, maintenance
+from funnelscope.sinks import tables
 from funnelscope.sinks.tables import KeyedTable, VersionedTable, read_stored
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples
@@ -49,6 +50,27 @@ def test_upserts_and_removals_survive_rewrites(spark, target):
     assert len(table.read().inputFiles()) < 10
 
 
+def test_appends_are_merged_in_tiers_and_old_tiers_stay_untouched(spark, target, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGED_AT_ONCE", 3)
+    table = VersionedTable(spark, target, SCHEMA)
+    for step in range(14):
+        table.append(numbers(spark, step, step), f"step-{step}")
+    assert len(table.folders()) == 4 and table.folders()[0] == table.folders("step-10")[0]
+    assert tuples(read_stored(spark, target), "key") == [(step,) for step in range(14)]
+    assert table.read(before="step-9").count() == 9
+
+
+def test_looking_up_one_key_reads_a_small_share_of_the_table(spark, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, target, SCHEMA, ["key"])
+    table.upsert(numbers(session, 1, 1_000_000), "all")
+    found = table.read(matching=numbers(session, 7, 7).select("key"))
+    assert found.collect() == [(7, 0)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_truncation_leaves_other_columns_alone_and_settles(spark, awkward, target):
     with stopped_at_commit(1):
         maintenance.truncate_published_rates(spark, awkward, target)

@@ -1,7 +1,7 @@
 """Batch sizes, arrival order and stops do not change what a stream arrives at."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import datetime
+from datetime import date, datetime
 from operator import itemgetter
 from pathlib import Path
 
@@ -120,6 +120,22 @@ def test_a_stream_starts_before_its_first_delivery(spark, tmp_path, target):
     assert_as_defined(result, source, "stream_rate_snapshots")
 
 
+def test_another_anchor_is_counted_without_reading_a_delivery_again(spark, tmp_path, target):
+    source = write_warehouse(tmp_path / "in", field_history=[edit("a", "2016-06-05", None, BUYING)])
+
+    def latest(anchor):
+        rows = counts.stream_rate_snapshots(spark, source, target, anchor=anchor, weeks=1)
+        return tuples(rows.where(f"stage = '{BUYING}'"), "numerator", "denominator")
+
+    assert latest(date(2016, 9, 1)) == [(0, 0)]
+    # The first delivery is spoilt on purpose, so that a second read of it would fail.
+    next((tmp_path / "in" / "field_history.parquet").iterdir()).write_bytes(b"")
+    deliver(source, "field_history", [])
+    assert latest(date(2016, 9, 8)) == [(0, 1)]
+    deliver(source, "field_history", [edit("a", "2016-09-08", BUYING, WON)])
+    assert latest(date(2016, 9, 15)) == latest(date(2016, 9, 8)) == [(1, 1)]
+
+
 def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, target):
     source = write_warehouse(tmp_path / "in", field_history=[edit("a", "2016-01-01", None, BUYING)])
     with ThreadPoolExecutor(max_workers=1) as pool:
