@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from funnelscope.functions.columns import named
 from funnelscope.functions.numbers import truncate_rate
 from funnelscope.functions.parsing import SUCCESS
 from funnelscope.operators.published import last_attempts, with_outcome
-from funnelscope.session import materialize, output_folder
+from funnelscope.plans.published.maintenance import published_store, stored_records
+from funnelscope.plans.rates.snapshot import RATES_TABLE, rate_snapshot
+from funnelscope.session import file_names, materialize, output_folder
 from funnelscope.sinks import crm
 from funnelscope.sinks.files import write_json_lines
 from funnelscope.sources.warehouse import Warehouse
@@ -47,38 +50,64 @@ def crm_record_delivery(
     target: str | None = None,
     *,
     connect: Callable[[], crm.CrmClient],
+    anchor: date | None = None,
     connections: int = 8,
     max_passes: int = 3,
     pause_seconds: float = 5.0,
 ) -> DataFrame:
     """Send new and corrected rate records to the CRM's service, and log each reply.
 
-    A record is new if the CRM never confirmed a write of it. It needs correcting if its rate is
-    not cut to four decimals or its last update did not succeed. `connect` runs on the executors
-    and returns a logged-in client. A rerun with the same target sends only what is still open.
+    A record that has a CRM id is only ever updated: if its rate is not cut to four decimals, if its
+    last update did not succeed, or if a job has changed it in the stored copy under `target`. New
+    are the rates under `target` that the CRM lacks: stored snapshots, and what `upsert_owner_rates`
+    inserted. With `anchor`, that day's snapshot is computed and stored first.
+
+    `connect` runs on the executors and returns a logged-in client. A rerun with the same target
+    sends only what is still open.
     """
-    warehouse = Warehouse(spark, source)
-    attempts = warehouse.table("write_results")
-    confirmed = with_outcome(attempts).where(F.col("outcome") == SUCCESS).select("record_id")
-    cut = truncate_rate("conversion_rate")
-    records = (
-        warehouse.table("published_rates")
-        .join(confirmed.distinct().withColumn("confirmed", F.lit(True)), "record_id", "left")
-        .join(_unfinished_updates(attempts), "record_id", "left")
-        .withColumns({"is_cut": cut.eqNullSafe(F.col("conversion_rate")), "conversion_rate": cut})
+    warehouse, target = Warehouse(spark, source), output_folder(spark, target)
+    if anchor:
+        rate_snapshot(spark, source, target, anchor=anchor)
+    live, cut = warehouse.table("published_rates"), truncate_rate("conversion_rate")
+    stored = stored_records(warehouse, published_store(spark, target)).select(live.columns)
+    new = stored.where(F.col("record_id").isNull()).union(_unpublished_snapshots(live, target))
+
+    figures = F.struct("report_date", "numerator", "denominator")
+    in_crm = live.select("record_id", *named(crm_rate="conversion_rate", crm_figures=figures))
+    known = (
+        stored.withColumn("conversion_rate", cut)
+        .join(in_crm, "record_id")
+        .join(_unfinished_updates(warehouse.table("write_results")), "record_id", "left")
+    )
+    is_recomputed = figures != F.col("crm_figures")
+    is_due = ~F.col("conversion_rate").eqNullSafe(F.col("crm_rate")) | F.col("outcome").isNotNull()
+    changed = materialize(known.where(is_recomputed | is_due))
+    wanted = crm.requests(
+        new.withColumn("conversion_rate", cut),
+        corrected=changed.where(~is_recomputed),
+        recomputed=changed.where(is_recomputed),
     )
-    new = records.where(F.col("confirmed").isNull())
-    corrected = records.where("confirmed").where(~F.col("is_cut") | F.col("outcome").isNotNull())
     return crm.deliver(
-        materialize(crm.requests(new, corrected)),
+        materialize(wanted),
         connect,
-        crm.delivery_log(spark, f"{output_folder(spark, target)}/delivery_log"),
+        crm.delivery_log(spark, f"{target}/delivery_log"),
         connections=connections,
         max_passes=max_passes,
         pause_seconds=pause_seconds,
     )
 
 
+def _unpublished_snapshots(live: DataFrame, target: str) -> DataFrame:
+    """The stored all-owner rates for which the CRM has no record, in the layout of its records."""
+    spark, path = live.sparkSession, f"{target}/{RATES_TABLE}"
+    if not file_names(spark, path):
+        return live.limit(0)
+    keys = ["to_date", "from_stage"]
+    published = live.where(F.col("owner_id").isNull()).select(keys).distinct()
+    snapshots = spark.read.schema(live.schema).parquet(path)
+    return snapshots.join(published, keys, "left_anti").select(live.columns)
+
+
 def _unfinished_updates(attempts: DataFrame) -> DataFrame:
     updates = attempts.where(F.col("operation") == crm.UPDATE)
     return last_attempts(updates).where(F.col("outcome") != SUCCESS)

@@ -14,7 +14,7 @@ from operator import itemgetter
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from funnelscope.functions.columns import ColumnLike, named
 from funnelscope.functions.numbers import ratio_text
 from funnelscope.functions.parsing import UNREADABLE
-from funnelscope.operators.published import with_outcome
+from funnelscope.operators.published import RATE_KEY, with_outcome
 from funnelscope.session import materialize, temporary_steps
 from funnelscope.sinks.tables import VersionedTable
 
@@ -82,17 +82,30 @@ def update_payloads(records: DataFrame) -> DataFrame:
     return records.select(*fields)
 
 
-def requests(new: DataFrame, corrected: DataFrame) -> DataFrame:
-    """One request per record to create or to update: `record_id`, `operation` and `payload`."""
+def source_key() -> Column:
+    """Our own name for a rate, by which the CRM knows a record that is sent a second time."""
+    return F.to_json(F.array(*(F.col(name).cast("string") for name in RATE_KEY)))
+
+
+def requests(new: DataFrame, corrected: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """One request per record: `record_id`, `operation` and `payload`.
+
+    New records have no id and go by their `source_key`. Of a corrected record the rate is updated,
+    and of a recomputed one all figures.
+    """
 
     def as_requests(payloads: DataFrame, key: str, operation: str) -> DataFrame:
         payload = F.to_json(F.struct(*payloads.columns), {"ignoreNullFields": "false"})
         return payloads.select(*named(record_id=key, operation=F.lit(operation), payload=payload))
 
-    keyed = new.withColumnsRenamed({"record_id": KEY_FIELD, "owner_id": REP_FIELD})
+    keyed = new.withColumns({KEY_FIELD: source_key(), REP_FIELD: F.col("owner_id")})
     creates = create_payloads(keyed, KEY_FIELD, REP_FIELD, rate="conversion_rate")
-    updates = as_requests(update_payloads(corrected), "Id", UPDATE)
-    return as_requests(creates, KEY_FIELD, CREATE).unionByName(updates)
+    by_id = recomputed.withColumnRenamed("record_id", "Id")
+    return (
+        as_requests(creates, KEY_FIELD, CREATE)
+        .union(as_requests(update_payloads(corrected), "Id", UPDATE))
+        .union(as_requests(create_payloads(by_id, "Id", rate="conversion_rate"), "Id", UPDATE))
+    )
 
 
 def delivery_log(spark: SparkSession, path: str) -> VersionedTable:

@@ -7,15 +7,11 @@ from datetime import date, datetime
 import pytest
 
 from funnelscope.plans.published.delivery import crm_record_delivery
+from funnelscope.plans.published.maintenance import upsert_owner_rates
 from funnelscope.sinks import crm
 from tests.support.compare import tuples
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import write_warehouse
-
-
-def published(record_id, rate):
-    week = {"to_date": date(2016, 9, 1), "report_date": date(2016, 9, 1), "from_stage": "Qualified"}
-    return {**week, "record_id": record_id, "owner_id": "u1", "conversion_rate": rate}
+from tests.support.tables import BUYING, QUALIFIED, edit, rate_record, read_rows, write_warehouse
 
 
 @pytest.fixture
@@ -27,7 +23,8 @@ def service(tmp_path):
 
     class Client:
         def upsert(self, key_field, batch):
-            return [self.write(record[key_field], record) for record in batch]
+            ids = (uuid.uuid5(uuid.NAMESPACE_OID, record[key_field]).hex for record in batch)
+            return list(map(self.write, ids, batch))
 
         def update(self, batch):
             return [self.write(record["Id"], record) for record in batch]
@@ -48,13 +45,15 @@ def service(tmp_path):
 
 @pytest.fixture
 def source(tmp_path):
-    rates = {"new": 2 / 3, "locked": 0.5, "refused": 50.0, "done": 0.5, "uncut": 1 / 3}
+    rates = {"unlogged": 0.5, "locked": 2 / 3, "refused": 100 / 3, "done": 0.5, "uncut": 1 / 3}
     rates["unanswered"] = 0.25
+    earlier = [rate_record(key, rate, to_date=date(2016, 7, 7)) for key, rate in rates.items()]
     logged = [(key, "create", True) for key in ("done", "uncut", "unanswered")]
     logged.append(("unanswered", "update", False))
     return write_warehouse(
         tmp_path / "warehouse",
-        published_rates=[published(key, rate) for key, rate in rates.items()],
+        field_history=[edit("a", "2016-01-01", QUALIFIED, BUYING)],
+        published_rates=[*earlier, rate_record("own", 0.5), rate_record("all", 0.5, owner_id=None)],
         write_results=[
             {
                 "attempt_id": number,
@@ -72,36 +71,43 @@ def test_only_open_records_are_sent_and_passing_errors_are_retried(spark, source
     records, calls, client = service
     result = crm_record_delivery(spark, source, target, connect=client, pause_seconds=0)
     assert tuples(result, "record_id", "operation", "outcome", "status_code") == [
-        ("locked", "create", "success", None),
-        ("new", "create", "success", None),
-        ("refused", "create", "failed", "BAD_NUMBER"),
+        ("locked", "update", "success", None),
+        ("refused", "update", "failed", "BAD_NUMBER"),
         ("unanswered", "update", "success", None),
         ("uncut", "update", "success", None),
     ]
     attempts = dict(tuples(result, "record_id", "n_attempts"))
-    assert [attempts[key] for key in ("new", "refused", "locked", "unanswered")] == [1, 1, 2, 2]
+    assert [attempts[key] for key in ("refused", "locked", "unanswered")] == [1, 2, 2]
     assert json.loads((records / "uncut").read_text())["ConversionRate__c"] == 0.3333
-    assert json.loads((records / "new").read_text())["Rep__c"] == "u1"
 
     made = set(calls.iterdir())
     again = crm_record_delivery(spark, source, target, connect=client, pause_seconds=0)
     assert set(calls.iterdir()) == made and tuples(again) == tuples(result)
 
 
-def test_a_stop_before_the_replies_are_logged_creates_nothing_twice(spark, source, service, target):
+def test_the_crm_gains_only_the_rates_that_it_lacks_once_each(spark, source, service, target):
     records, _, client = service
+    preloaded = {records / row["record_id"] for row in read_rows(source, "published_rates")}
+    for record in preloaded:
+        record.write_text("{}")
+    upsert_owner_rates(spark, source, target)
+    options = {"connect": client, "anchor": date(2016, 9, 1), "pause_seconds": 0}
     with stopped_at_commit(1):
-        crm_record_delivery(spark, source, target, connect=client, pause_seconds=0)
-    result = crm_record_delivery(spark, source, target, connect=client, pause_seconds=0)
-    delivered = tuples(result.where("outcome = 'success'"), "record_id")
-    assert delivered == sorted((file.name,) for file in records.iterdir())
-    assert len(delivered) == 4
+        crm_record_delivery(spark, source, target, **options)
+    crm_record_delivery(spark, source, target, **options)
+
+    gained = [json.loads(record.read_text()) for record in set(records.iterdir()) - preloaded]
+    rates = [(record["Rep__c"], record["FromStage__c"]) for record in gained]
+    assert len(rates) == len(set(rates)) == 6
+    assert {("u1", BUYING), (None, BUYING)} < set(rates) and QUALIFIED not in dict(map(reversed, rates))
+    recomputed = json.loads((records / "own").read_text())
+    assert (recomputed["ConversionRate__c"], recomputed["Denominator__c"]) == (1.0, "1")
 
 
 def test_a_stop_forgets_only_the_wave_that_was_under_way(spark, service, tmp_path, monkeypatch):
     monkeypatch.setattr(crm, "RECORDS_PER_WAVE", 10)
     records, calls, client = service
-    rates = [published(f"r{number}", 0.5) for number in range(30)]
+    rates = [rate_record(f"r{number}", 1 / 3) for number in range(30)]
     job = spark, write_warehouse(tmp_path / "in", published_rates=rates), str(tmp_path / "out")
     with stopped_at_commit(2):
         crm_record_delivery(*job, connect=client)
@@ -114,6 +120,7 @@ def test_a_stop_forgets_only_the_wave_that_was_under_way(spark, service, tmp_pat
 def test_a_rate_that_changes_back_is_sent_again(spark, service, tmp_path, target):
     records, _, client = service
     for week, rate in enumerate([0.25, 0.5, 0.25]):
-        source = write_warehouse(tmp_path / f"week-{week}", published_rates=[published("r", rate)])
+        uncut = [rate_record("r", rate + 0.00001)]
+        source = write_warehouse(tmp_path / f"week-{week}", published_rates=uncut)
         crm_record_delivery(spark, source, target, connect=client)
         assert json.loads((records / "r").read_text())["ConversionRate__c"] == rate
