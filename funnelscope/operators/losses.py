@@ -50,6 +50,14 @@ def losses(
     return clean.where(is_loss)
 
 
+def reported_losses(
+    clean: DataFrame, funnel: Funnel, fiscal_years: Sequence[int], narrow: bool
+) -> DataFrame:
+    """The losses of some fiscal years. `narrow` counts only moves from the funnel to a lost stage."""
+    lost = losses(clean, funnel, () if narrow else SETBACKS, from_funnel_only=narrow)
+    return in_fiscal_years(lost, fiscal_years)
+
+
 def events_and_days() -> list[Column]:
     """The two measures of every loss report."""
     return named(n_events=F.count("*"), total_days=F.sum("days_in_stage"))

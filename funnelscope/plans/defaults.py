@@ -16,5 +16,10 @@ AS_OF = date(2016, 10, 1)
 # The day from which range reports count their months back.
 RANGE_REPORT_DAY = date(2016, 7, 13)
 
+# A fiscal year's cohorts, with half a year more to convert.
+RANGE_START = date(2014, 10, 1)
+RANGE_COHORT_END = date(2015, 9, 30)
+RANGE_CONVERSION_END = date(2016, 3, 31)
+
 # Models learn from the edits before this day and are judged on those after it.
 MODEL_CUTOFF = date(2015, 10, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from funnelscope.session import materialize
@@ -28,9 +30,13 @@ def partner_rows(warehouse: Warehouse, path: str | None) -> DataFrame:
     return read_partner_report(warehouse.spark, path) if path else warehouse.table("partner_report")
 
 
-def load_export_lines(lines: DataFrame, target: str) -> DataFrame:
-    """The loadable records of CSV exports. The other lines are set aside under `target`."""
-    parsed = materialize(parse_export_lines(lines))
+def load_export_lines(lines: DataFrame, target: str, only: Sequence[str] = ()) -> DataFrame:
+    """The loadable records of CSV exports. The other lines are set aside under `target`.
+
+    With `only`, no other cells are parsed or stored.
+    """
+    parsed = parse_export_lines(lines)
+    parsed = materialize(parsed.select(*REJECTED_LINE, *only) if only else parsed)
     write_table(rejected(parsed).select(*REJECTED_LINE), f"{target}/rejected_lines")
     return accepted(parsed)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named
 from funnelscope.operators.cleaning import clean_values, drop_staff_edits
 from funnelscope.operators.dwell import with_days_in_stage
-from funnelscope.operators.losses import events_and_days, in_fiscal_years, losses
+from funnelscope.operators.losses import events_and_days, in_fiscal_years, reported_losses
 from funnelscope.operators.periods import RateWindow
 from funnelscope.operators.tallies import number_by_period
 from funnelscope.plans.defaults import FISCAL_YEARS, RANGE_REPORT_DAY
@@ -84,18 +84,21 @@ def loss_analysis_report(
     *,
     csv_folder: str | None = None,
     fiscal_years: Sequence[int] = FISCAL_YEARS,
+    narrow: bool = False,
 ) -> DataFrame:
     """Report where, and after how many days, deals are lost or pushed back.
 
     One sorted CSV report is written per fiscal year and one per quarter; both are returned, with
     a `period` such as `2016` or `2016Q1`. Exports have no edit id, so repeated records all count.
+    `narrow` counts only moves from a funnel stage to a lost one.
     """
     warehouse, target = Warehouse(spark, source), output_folder(spark, target)
-    records = inputs.load_export_lines(inputs.export_lines(warehouse, csv_folder), target)
     order, move = ["edit_ts", "file_name", "line_no"], ["old_value", "new_value"]
+    needed = ["opportunity_id", "edit_ts", "field_event", *move]
+    records = inputs.load_export_lines(inputs.export_lines(warehouse, csv_folder), target, needed)
     edits = drop_staff_edits(records).select("opportunity_id", *order, *move)
     clean = clean_values(with_days_in_stage(edits, order), warehouse.funnel, warehouse.noise_values)
-    lost = in_fiscal_years(losses(clean, warehouse.funnel), fiscal_years)
+    lost = reported_losses(clean, warehouse.funnel, fiscal_years, narrow)
     quarters = lost.groupBy("fiscal_year", "fiscal_period", *move)
     totals = materialize(quarters.agg(*events_and_days()))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
-from funnelscope.functions.dates import days_between
+from funnelscope.functions.dates import day_of, days_between
 from funnelscope.operators import cleaning, extract, moves, partners
 from funnelscope.operators.extract import EDIT_COLUMNS
 from funnelscope.operators.losses import with_fiscal_calendar
@@ -17,7 +17,8 @@ from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.scopes import timed_history
 from funnelscope.session import output_folder
-from funnelscope.sinks.files import write_clean_csv, write_table
+from funnelscope.sinks.files import write_clean_csv, write_csv, write_table
+from funnelscope.sources.schemas import SCHEMAS
 from funnelscope.sources.warehouse import Warehouse
 
 CLEAN_CSV = "clean_history_csv"
@@ -51,13 +52,30 @@ def clean_history(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def export_clean_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the cleaned tracked edits as CSV, in the layout that the range report takes in."""
+    """Write the cleaned tracked edits as CSV, in the layout that the range report takes in.
+
+    Each has its deal's current stage, creation day and owner's name, as far as those are known.
+    """
     warehouse = Warehouse(spark, source)
-    edits = extract.tracked_edits(warehouse.history)
-    clean = cleaning.clean_history(edits, warehouse.funnel, warehouse.noise_values)
+    deals = extract.with_owner(warehouse.deals, warehouse.owners, "left")
+    edits = extract.with_deal(extract.tracked_edits(warehouse.history), deals, "left")
+    clean = _clean_with_deal(edits, warehouse)
     return write_clean_csv(clean, f"{output_folder(spark, target)}/{CLEAN_CSV}")
 
 
+def export_clean_extract(
+    spark: SparkSession, source: str, target: str | None = None, *, anchor: date = ANCHOR
+) -> DataFrame:
+    """Hand over the cleaned extract behind a snapshot as CSV, which the range report can take in."""
+    edits = extract_history(spark, source, anchor=anchor)
+    rows = _clean_with_deal(edits, Warehouse(spark, source)).select(
+        *(name for name in SCHEMAS["clean_csv"] if name not in ("file_name", "row_no")),
+        "start_date",
+        "end_date",
+    )
+    return write_csv(rows, f"{output_folder(spark, target)}/clean_extract_csv")
+
+
 def wide_clean_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every clean event with its time in stage, win probability, fiscal period and country.
 
@@ -134,3 +152,8 @@ def first_event_per_deal(spark: SparkSession, source: str) -> DataFrame:
         .select("opportunity_id", "first.*", "n_events")
         .select("opportunity_id", "event_seq", *EDIT_COLUMNS[2:], "n_events")
     )
+
+
+def _clean_with_deal(edits: DataFrame, warehouse: Warehouse) -> DataFrame:
+    clean = cleaning.clean_history(edits, warehouse.funnel, warehouse.noise_values)
+    return clean.withColumn("created_date", day_of("created_ts"))

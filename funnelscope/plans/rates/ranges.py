@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.operators import cohorts
 from funnelscope.operators.cohorts import RATE_COLUMNS
+from funnelscope.operators.losses import SETBACKS
 from funnelscope.operators.moves import as_moves
 from funnelscope.operators.periods import RateWindow
-from funnelscope.plans.defaults import RANGE_REPORT_DAY
+from funnelscope.operators.tallies import aggregate_onto, grid
+from funnelscope.plans.defaults import (
+    RANGE_COHORT_END,
+    RANGE_CONVERSION_END,
+    RANGE_REPORT_DAY,
+    RANGE_START,
+)
 from funnelscope.plans.history.tables import CLEAN_CSV, export_clean_history
 from funnelscope.plans.scopes import window_members
 from funnelscope.session import output_folder
+from funnelscope.sinks.files import write_csv, write_table
 from funnelscope.sources.csv_files import read_clean_csv
 from funnelscope.sources.warehouse import Warehouse
 
@@ -74,9 +82,9 @@ def stage_conversion_rate(
     spark: SparkSession,
     source: str,
     *,
-    start: date = date(2014, 10, 1),
-    cohort_end: date = date(2015, 9, 30),
-    conversion_end: date = date(2016, 3, 31),
+    start: date = RANGE_START,
+    cohort_end: date = RANGE_COHORT_END,
+    conversion_end: date = RANGE_CONVERSION_END,
 ) -> DataFrame:
     """Stage rates for a chosen start, cohort end and conversion end, all of them whole days.
 
@@ -95,3 +103,52 @@ def stage_conversion_rate(
         members, warehouse.funnel, n_entered=F.count("entered_ts"), n_left=F.count("left_ts")
     )
     return rates.select("stage", "n_entered", "n_left", *RATE_COLUMNS)
+
+
+def cohort_outcomes(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    start: date = RANGE_START,
+    cohort_end: date = RANGE_COHORT_END,
+    conversion_end: date = RANGE_CONVERSION_END,
+) -> DataFrame:
+    """Account for every deal in the cohorts of `stage_conversion_rate`, and report direct wins.
+
+    A deal's outcome is the first of `won`, `advanced`, `lost` and `other` that any of its exits
+    from the stage fits, at the time of the earliest such exit. Without an exit it is `waiting`.
+    """
+    warehouse, target = Warehouse(spark, source), output_folder(spark, target)
+    funnel = warehouse.funnel
+
+    def is_lost(stage: int) -> Column:
+        lost = funnel.is_lost("new_ordinal")
+        for old, new in SETBACKS:
+            lost |= (funnel.name_of("old_ordinal") == old) & (funnel.name_of("new_ordinal") == new)
+        return cohorts.leaves(stage) & lost
+
+    exits = {
+        "won": lambda stage: cohorts.leaves(stage) & cohorts.enters(funnel.won),
+        "advanced": cohorts.advances,
+        "lost": is_lost,
+        "other": cohorts.leaves,
+    }
+    window = RateWindow.whole_days(start, cohort_end, conversion_end)
+    fitting = [F.when(F.col(name).isNotNull(), name) for name in exits]
+    judged = window_members(warehouse, window, **exits).select(
+        funnel.name_of("ordinal").alias("stage"),
+        "opportunity_id",
+        *named(outcome=F.coalesce(*fitting, F.lit("waiting")), outcome_ts=F.coalesce(*exits)),
+    )
+    outcomes = write_table(judged, f"{target}/cohort_outcomes")
+
+    counts = aggregate_onto(
+        grid(spark, ordinal=funnel.rated),
+        outcomes.withColumn("ordinal", funnel.ordinal_of("stage")),
+        numerator=F.count_if(F.col("outcome") == "won"),
+        denominator=F.count("outcome"),
+    )
+    rates = cohorts.with_rate(counts, funnel).orderBy("ordinal").select("stage", *RATE_COLUMNS)
+    write_csv(rates.withColumnRenamed("conversion_rate", "win_rate"), f"{target}/direct_win_rates")
+    return outcomes

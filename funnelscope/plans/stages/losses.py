@@ -1,4 +1,7 @@
-"""Exits and losses by fiscal period, from the edit log."""
+"""Exits and losses by fiscal period, from the edit log.
+
+With `narrow`, a loss report leaves out setbacks, and losses of deals that were in no funnel stage.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from funnelscope.functions.dates import fiscal_period
 from funnelscope.functions.numbers import percentage
 from funnelscope.funnel import CLOSED_DEFERRED, CLOSED_LOST
 from funnelscope.operators.cohorts import enters
-from funnelscope.operators.losses import events_and_days, in_fiscal_years, losses
+from funnelscope.operators.losses import events_and_days, in_fiscal_years, reported_losses
 from funnelscope.plans.defaults import FISCAL_YEARS
 from funnelscope.plans.scopes import timed_history, timed_moves
 from funnelscope.session import materialize, output_folder
@@ -35,24 +38,36 @@ def exits_by_fiscal_quarter(
 
 
 def losses_by_fiscal_year(
-    spark: SparkSession, source: str, *, fiscal_years: Sequence[int] = FISCAL_YEARS
+    spark: SparkSession,
+    source: str,
+    *,
+    fiscal_years: Sequence[int] = FISCAL_YEARS,
+    narrow: bool = False,
 ) -> DataFrame:
     """Count each kind of loss or setback per fiscal year, with the days that led up to them."""
-    return _losses_by("fiscal_year", Warehouse(spark, source), fiscal_years)
+    return _losses_by("fiscal_year", Warehouse(spark, source), fiscal_years, narrow)
 
 
 def losses_by_fiscal_quarter(
-    spark: SparkSession, source: str, *, fiscal_years: Sequence[int] = FISCAL_YEARS
+    spark: SparkSession,
+    source: str,
+    *,
+    fiscal_years: Sequence[int] = FISCAL_YEARS,
+    narrow: bool = False,
 ) -> DataFrame:
     """Count each kind of loss or setback per fiscal quarter, with the days that led up to them."""
-    return _losses_by("fiscal_period", Warehouse(spark, source), fiscal_years)
+    return _losses_by("fiscal_period", Warehouse(spark, source), fiscal_years, narrow)
 
 
 def loss_share(
-    spark: SparkSession, source: str, *, fiscal_years: Sequence[int] = FISCAL_YEARS
+    spark: SparkSession,
+    source: str,
+    *,
+    fiscal_years: Sequence[int] = FISCAL_YEARS,
+    narrow: bool = False,
 ) -> DataFrame:
     """Each quarter's kinds of loss in percent of all losses, of their days, and of the quarter."""
-    kinds = materialize(losses_by_fiscal_quarter(spark, source, fiscal_years=fiscal_years))
+    kinds = materialize(_losses_by("fiscal_period", Warehouse(spark, source), fiscal_years, narrow))
     one_per_quarter = kinds.groupBy("fiscal_period").agg(F.sum("n_events").alias("in_period"))
     shares = named(
         pct_events=percentage("n_events", kinds.agg(F.sum("n_events")).scalar()),
@@ -78,6 +93,6 @@ def loss_rate_by_stage(spark: SparkSession, source: str) -> DataFrame:
     return exits.groupBy(*keys).agg(*measures)
 
 
-def _losses_by(period: str, warehouse: Warehouse, fiscal_years: Sequence[int]) -> DataFrame:
-    lost = in_fiscal_years(losses(timed_history(warehouse), warehouse.funnel), fiscal_years)
+def _losses_by(period: str, warehouse: Warehouse, years: Sequence[int], narrow: bool) -> DataFrame:
+    lost = reported_losses(timed_history(warehouse), warehouse.funnel, years, narrow)
     return lost.groupBy(period, "old_value", "new_value").agg(*events_and_days())

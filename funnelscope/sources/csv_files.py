@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelscope.operators.cleaning import normalize_headers
-from funnelscope.sources.schemas import ddl, require_columns
+from funnelscope.sources.schemas import SCHEMAS, require_columns
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the cell.
 CSV_DIALECT = {
@@ -41,8 +41,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean history. It has days rather than times, so `edit_ts` is each day's midnight."""
-    clean = read_csv(spark, path, ddl("clean_csv"))
+    """Read a clean history or extract, finding columns by name.
+
+    It has days rather than times, so `edit_ts` is each day's midnight.
+    """
+    names = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns
+    require_columns(names, ["opportunity_id", "old_value", "new_value", "modified_date"], path)
+    kinds = (f"`{name}` {SCHEMAS['clean_csv'].get(name, 'string')}" for name in names)
+    clean = read_csv(spark, path, ", ".join(kinds))
     return clean.withColumn("edit_ts", F.col("modified_date").cast("timestamp_ntz"))
 
 
