@@ -58,7 +58,8 @@ def find_occurrences(docs: DataFrame, benchmark: DataFrame, rule: Overlap = VERB
     """Each distinct `doc_id`, `item_id`, `first_word` and `n_words` at which a window occurs."""
     _, occurrences = _search(docs, benchmark, rule)
     spans = named(first_word="start", n_words="length")
-    return occurrences.select("key.doc_id", F.explode("item_ids").alias("item_id"), *spans).distinct()
+    item_id = F.explode("item_ids").alias("item_id")
+    return occurrences.select("key.doc_id", item_id, *spans).distinct()
 
 
 def contamination_report(

@@ -146,12 +146,13 @@ def _windows(nodes: DataFrame, passes: Passes) -> DataFrame:
 
 
 def _compare(nodes: DataFrame, passes: Passes) -> DataFrame:
-    """Send each vector to the tiles that its windows touch: pairs of stretches of a pass's order."""
+    """Send each vector to the tiles that its windows touch: pairs of stretches of an order."""
     own, first, last = (
-        F.expr(f"({place}) div {passes.tile:d}") for place in ("rank", "rank - back", "rank + ahead")
+        F.expr(f"({rank}) div {passes.tile:d}") for rank in ("rank", "rank - back", "rank + ahead")
     )
     so_far = F.slice("windows", F.lit(1), F.col("number") + 1)
-    sent = nodes.select("*", F.inline("windows")).withColumn("to", F.explode(F.sequence(first, last)))
+    per_pass = nodes.select("*", F.inline("windows"))
+    sent = per_pass.withColumn("to", F.explode(F.sequence(first, last)))
     tiles = sent.select(
         *("number", "node", "n_copies", "vector", "rank"),
         *named(width=F.size("vector"), low=F.least(own, "to"), high=F.greatest(own, "to")),
@@ -176,7 +177,8 @@ def _link_tile(tile: pa.Table, passes: Passes) -> pa.Table:
     left, right = lows[left], highs[right]
 
     ranks = _matrix(tile["ranks"]).T
-    for number, (rank, end) in enumerate(zip(ranks, ranks + _matrix(tile["aheads"]).T, strict=True)):
+    ends = ranks + _matrix(tile["aheads"]).T
+    for number, (rank, end) in enumerate(zip(ranks, ends, strict=True)):
         is_in_window = (rank[right] <= end[left]) & (rank[left] <= end[right])
         stays = is_in_window if number == len(ranks) - 1 else ~is_in_window
         left, right = left[stays], right[stays]

@@ -38,7 +38,7 @@ def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
 
 
 class HuffmanCode:
-    """The canonical code of some lengths: codes ascend by length, then by id. High bits go first."""
+    """The canonical code of some lengths: codes ascend by length, then id. High bits go first."""
 
     def __init__(self, lengths: np.ndarray) -> None:
         self.lengths = lengths
@@ -71,7 +71,7 @@ class HuffmanCode:
         return words.astype(">u4").tobytes()[: -(-n_bits // 8)], np.concatenate(checkpoints)
 
     def decode(self, bits: bytes, checkpoints: np.ndarray, block_ids: int) -> np.ndarray:
-        """The ids of the blocks at these bit offsets, a row each. A last, short block ends in noise.
+        """The ids of the blocks at these bit offsets, a row each. A short one ends in noise.
 
         Blocks are independent, so all of them take each step together, with one table lookup.
         """
@@ -88,7 +88,7 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For each string of `_width` bits, the id whose code begins it and, in 5 bits, its length."""
+        """For any `_width` bits, the id whose code begins them and, in 5 bits, its length."""
         table = np.zeros(1 << self._width, np.uint32)
         entries = np.repeat(self._ordered << 5 | self.lengths[self._ordered], self._n_entries)
         table[: len(entries)] = entries

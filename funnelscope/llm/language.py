@@ -49,7 +49,8 @@ class LanguageModel:
             masks = np.bincount(bins, minlength=256 * len(texts)).reshape(-1, 256)
             hits.append(masks @ _BITS_OF_BYTE)
         n_grams = np.maximum(masks.sum(axis=1, keepdims=True), 1)
-        seen, chance = np.hstack(hits)[:, : len(self.languages)] / n_grams, self.false_positive_rates
+        seen = np.hstack(hits)[:, : len(self.languages)] / n_grams
+        chance = self.false_positive_rates
         return np.clip((seen - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import evaluated_once, named, record
 from funnelscope.llm.common.literals import constant
-from funnelscope.llm.common.rows import document_key
+from funnelscope.llm.common.rows import document_key, id_and_text
 from funnelscope.llm.common.words import WORD, words_of
 from funnelscope.llm.license_texts import TEMPLATES, Template
 from funnelscope.session import materialize
@@ -52,7 +52,7 @@ class Scan:
         if not sizes or min(sizes) == 0 or max(sizes) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"a scan needs templates of 1 to {MAX_TEMPLATE_WORDS} words")
         if sum(sizes) > MAX_WORDS_IN_ALL:
-            raise ValueError(f"templates are broadcast and may have {MAX_WORDS_IN_ALL} words in all")
+            raise ValueError(f"templates are broadcast, so {MAX_WORDS_IN_ALL} words is their limit")
 
     @property
     def template_sizes(self) -> list[int]:
@@ -138,7 +138,8 @@ def _marks(docs: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
 
     sizes = sorted({min(n, scan.gram_words) for n in scan.template_sizes})
     grams = (
-        docs.select(evaluated_once(key=document_key(), words=words_of(F.col("text").cast("string"))))
+        id_and_text(docs)
+        .select(evaluated_once(key=document_key(), words=words_of("text")))
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("place", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
         .withColumn("gram", F.when(place >= 0, _gram_hash("words", place, size, scan)))

@@ -6,7 +6,8 @@
 4. A family of several blocks has a *hub*, a text that is sent to each. The nodes that it connects
    need no comparison with each other; all others are compared across blocks too.
 
-No pairs are ever emitted, and a group of near copies costs work in proportion to its size.
+No pairs are ever emitted. Near copies that connect to their hub cost work in proportion to their
+number; each block of the others costs one more look at its family.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, record
@@ -104,7 +105,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(_with_texts(_families(nodes, likeness), texts))
 
-    rooted = with_root(nodes.select("node", "digest", "doc_id", "n_rows"), _links(members, likeness))
+    rooted = with_root(nodes.drop("weight", "bands"), _links(members, likeness))
     rooted = materialize(rooted)
     first = F.min(record(has_no_id=F.col("doc_id").isNull(), doc_id="doc_id", digest="digest"))
     classes = rooted.groupBy("root").agg(*named(keeper=first, class_size=F.sum("n_rows")))

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
-from funnelscope.llm import decontamination, language, licenses, packing, sharding, token_files, warc
+from funnelscope.llm import (
+    decontamination,
+    language,
+    licenses,
+    packing,
+    sharding,
+    token_files,
+    warc,
+)
 from funnelscope.llm.common.rows import id_and_text, read_table
 from funnelscope.llm.common.tokens import Vocabulary, word_vocabulary
 from funnelscope.llm.embedding_dedup import embedding_classes
@@ -42,7 +50,7 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
 def sharded_documents(
     spark: SparkSession, source: str, target: str | None = None, *, n_shards: int = 8
 ) -> DataFrame:
-    """Write the documents to `shards`; say where each lies, and where it would with one shard more."""
+    """Write the documents to `shards`; say where each lies, and would with one shard more."""
     folder, tree = f"{output_folder(spark, target)}/shards", sharding.ShardTree.regular(n_shards)
     grown = tree.with_shard(sharding.ShardTree.regular(n_shards + 1).shards[-1])
     sharding.write_shards(read_table(spark, source, "documents"), folder, tree)
@@ -70,7 +78,8 @@ def tokenized_documents(
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """The license phrases and notices in each document."""
-    return licenses.summarize_licenses(licenses.find_licenses(read_table(spark, source, "documents")))
+    found = licenses.find_licenses(read_table(spark, source, "documents"))
+    return licenses.summarize_licenses(found)
 
 
 def document_duplicates(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A key descends the tree. At each level every child draws an exponential waiting time from the hash
 of the key and its own name, shorter the more it weighs, and the earliest wins. A child's draw does
-not depend on its siblings, so a change moves keys only into or out of subtrees whose weight changes.
+not depend on its siblings, so keys move only into or out of subtrees whose weight changes.
 See Weil et al., "CRUSH: Controlled, Scalable, Decentralized Placement of Replicated Data" (2006).
 """
 
@@ -31,6 +31,8 @@ from funnelscope.llm.common.ranks import (
 from funnelscope.llm.common.rows import whole_row
 from funnelscope.session import file_names
 
+_LEVEL = "array<array<struct<name string, weight double, number int>>>"
+
 
 class Shard(NamedTuple):
     region: str
@@ -83,7 +85,7 @@ class ShardTree:
 
         node = F.lit(0)
         for level in self._levels():
-            children = constant(level, "array<array<struct<name string, weight double, number int>>>")
+            children = constant(level, _LEVEL)
             node = F.array_min(F.transform(children[node], draw))["number"]
         return node
 

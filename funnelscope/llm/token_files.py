@@ -42,6 +42,7 @@ from funnelscope.session import materialize
 _MAGIC = b"HUFTOK01"
 _FILE_HEAD = "<8sII"
 _FRAME_HEAD = "<II"
+_MANIFEST = "file string, offset long, size long, start long, n_ids long"
 
 
 class Layout(NamedTuple):
@@ -87,7 +88,7 @@ class _Frame(NamedTuple):
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, layout: Layout = STANDARD_LAYOUT
 ) -> None:
-    """Tokenize every row's `text` and write the ids, each document's with the end id, to a new folder.
+    """Write the ids of every row's `text`, followed by the end id, to a new folder.
 
     A null or empty text is just the end id. Null ids come first, and rows with one id follow each
     other in an order fixed by their tokens. An empty table gives an empty manifest.
@@ -112,7 +113,7 @@ def write_token_files(
             yield _write_file(data_folder, chain([first], chunks), id_type, lengths, layout)
 
     ordered = in_ranges(tokens, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    frames = ordered.mapInArrow(write, "file string, offset long, size long, start long, n_ids long")
+    frames = ordered.mapInArrow(write, _MANIFEST)
     _with_corpus_start(materialize(frames)).write.parquet(f"{folder}/manifest")
 
 
@@ -201,7 +202,7 @@ def _read_head(file: pa.NativeFile) -> tuple[HuffmanCode, int]:
 def _documents(
     frame: _Frame, code: HuffmanCode, block_ids: int, start: int, wanted: tuple[int, int]
 ) -> pa.RecordBatch:
-    """The documents of a frame that start in the wanted range, decoded from the nearest checkpoint."""
+    """A frame's documents that start in the wanted range, decoded from the nearest checkpoint."""
     bounds = bounds_of(frame.n_tokens)
     first, stop = np.searchsorted(start + bounds[:-1], wanted)
     bounds = bounds[first : stop + 1]

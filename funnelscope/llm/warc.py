@@ -45,7 +45,7 @@ _ENTRIES = pa.schema(
 
 
 class Salvage(NamedTuple):
-    """The sound `records` of some archives, and their `gaps`: `file`, `offset`, `length`, `damage`."""
+    """Sound `records`, and `gaps` with their `file`, `offset`, `length` and `damage`."""
 
     records: DataFrame
     gaps: DataFrame
@@ -124,7 +124,7 @@ def scan_warc(spark: SparkSession, folder: str, *, max_record_bytes: int = 1 <<
 
 
 def quarantine(entries: DataFrame) -> Salvage:
-    """Store the rows of `scan_warc`, so that the files are read once, and part records from gaps."""
+    """Store the rows of `scan_warc`, so that files are read once; part records from gaps."""
     stored, is_gap = materialize(entries), F.col("damage").isNotNull()
     gaps = stored.where(is_gap).select("file", "offset", "length", "damage")
     return Salvage(stored.where(~is_gap).drop("damage"), gaps)
@@ -146,7 +146,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: bytes, owner: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: bytes,
+    owner: int | None,
 ) -> tuple[dict[str, object], bytes]:
     """The headers and the block of a page's record. A revisit has the HTTP headers alone."""
 

@@ -57,7 +57,8 @@ def sha1_base32(data: bytes) -> str:
 def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own. Headers whose value is None are left out."""
     measures = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = (f"{name}: {value}" for name, value in {**headers, **measures}.items() if value is not None)
+    fields = {**headers, **measures}
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([head, BLANK_LINE, block, BLANK_LINE]), level, _GZIP)
 

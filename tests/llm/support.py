@@ -39,7 +39,8 @@ ODD_DOCUMENTS = [
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """The rows in three partitions, with further columns whose names could clash."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    listed = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    listed = pa.Table.from_pylist(records, fields)
     extra = {name: F.lit("extra") for name in CLASHING if name not in fields.names}
     return spark.createDataFrame(listed).coalesce(3).withColumns(extra)
 
@@ -49,7 +50,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def prose(random: Random, n_words: int, letters: str = "aeioulmnrst") -> str:
-    return " ".join("".join(random.choices(letters, k=random.randint(2, 11))) for _ in range(n_words))
+    sizes = (random.randint(2, 11) for _ in range(n_words))
+    return " ".join("".join(random.choices(letters, k=size)) for size in sizes)
 
 
 def words(text: str | None) -> list[str]:

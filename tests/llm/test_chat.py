@@ -100,7 +100,7 @@ def test_an_empty_log_gives_nothing_and_no_python_runs(spark, capsys):
     assert not re.search("Python|Pandas|InArrow", plan_of(chat.format_chats(log), capsys))
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<<a", "<b>", "<c>"), ("<a", "<ab", "<c")])
+@pytest.mark.parametrize("markers", [("<", "<b", "<c"), ("<<a", "<b", "<c"), ("<a", "<ab", "<c")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
         chat.ChatTemplate(*markers)

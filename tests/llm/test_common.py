@@ -37,7 +37,8 @@ TEXTS = st.lists(st.none() | st.text("abAB é\n.\x00𝒜9", max_size=40), min_si
 @given(TEXTS, st.integers(1, 3))
 def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(texts, size):
     hashes, bounds = Words(pa.array(["skipped", *texts], pa.string())[1:]).shingles(size)
-    expected = [[tuple(w[i : i + size]) for i in range(len(w) - size + 1)] for w in map(words, texts)]
+    split = map(words, texts)
+    expected = [[tuple(own[n : n + size]) for n in range(len(own) - size + 1)] for own in split]
     assert np.diff(bounds).tolist() == list(map(len, expected))
     flat = sum(expected, [])
     assert len(set(zip(hashes, flat, strict=True))) == len(set(hashes)) == len(set(flat))
@@ -80,7 +81,8 @@ def test_each_slice_holds_its_keys_and_predicts_its_false_positives(spark):
 def test_components_within_a_tile():
     random = Random(1)
     links = [(random.randrange(300), random.randrange(300)) for _ in range(220)]
-    assert least_connected(300, *np.array(links).T).tolist() == list(map(min, components(300, links)))
+    roots = least_connected(300, *np.array(links).T)
+    assert roots.tolist() == list(map(min, components(300, links)))
 
 
 def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word(spark):

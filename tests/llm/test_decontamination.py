@@ -73,8 +73,11 @@ def test_only_contaminated_rows_are_dropped(large_scale, case):
 
 def test_a_longer_prefix_finds_every_partly_contained_window(spark):
     random, rule = Random(2), Overlap(window_words=9, shingle_words=2, containment=0.75)
-    rows, items = ([(n, " ".join(random.choices("abc", k=2 * n))) for n in range(k)] for k in (40, 9))
-    found = decontamination.find_occurrences(documents(spark, rows), table(spark, items, ITEMS), rule)
+    rows, items = (
+        [(n, " ".join(random.choices("abc", k=2 * n))) for n in range(count)] for count in (40, 9)
+    )
+    benchmark = table(spark, items, ITEMS)
+    found = decontamination.find_occurrences(documents(spark, rows), benchmark, rule)
     expected = [(doc_id, *own) for doc_id, text in rows for own in occurrences(text, items, rule)]
     assert_same_rows(found, expected)
 

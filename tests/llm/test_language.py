@@ -34,7 +34,8 @@ def model(spark):
 def test_held_out_texts_get_their_language(spark, model):
     random = Random(2)
     rows = [(n, speak(n % N_LANGUAGES, random, 8).title()) for n in range(220)]
-    found = tuples(identify_languages(documents(spark, rows), model), "doc_id", "lang_pred", "score")
+    judged = identify_languages(documents(spark, rows), model)
+    found = tuples(judged, "doc_id", "lang_pred", "score")
     assert all(name == f"l{n % N_LANGUAGES}" and 0.5 < score <= 1 for n, name, score in found)
 
 

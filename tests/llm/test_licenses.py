@@ -51,7 +51,7 @@ def test_edited_notices_are_merged_over_diagonals_and_verified(spark):
         "halves swapped": (NOTICE[n // 2 :] + NOTICE[: n // 2], []),
         "torn apart": ([*NOTICE[:10], *["filler"] * 30, *NOTICE[10:]], []),
     }
-    rows = [(k, " ".join(["See", "here:", *own, "end"])) for k, (own, _) in enumerate(variants.values())]
+    rows = list(enumerate(" ".join(["See", "here:", *own, "end"]) for own, _ in variants.values()))
     found = sorted(find_licenses(documents(spark, rows)).collect())
     for row, (name, (_, expected)) in zip(found, variants.items(), strict=True):
         spans = [(span.first_word, span.n_words, span.similarity) for span in row.spans]

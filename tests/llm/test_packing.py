@@ -55,7 +55,7 @@ def test_documents_are_cut_placed_and_assembled(spark):
     rows += [(200, prose(random, 20_000)), (201, "a " * 63), (202, "a " * 64)]
     packed = pack(token_pieces(documents(spark, rows), word_vocabulary(), 64), 64)
     expected = [
-        (doc_id, start // 64, start, len(ids[start : start + 64]), as_bytes(ids[start : start + 64]))
+        (doc_id, start // 64, start, len(piece := ids[start : start + 64]), as_bytes(piece))
         for doc_id, ids in ((doc_id, token_ids(text)) for doc_id, text in rows)
         for start in range(0, len(ids), 64)
     ]

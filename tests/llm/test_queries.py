@@ -51,7 +51,8 @@ def test_contamination_digests(spark, small, texts):
 
 def test_token_checksums_agree_between_files_and_packing(spark, small, texts):
     expected = {doc_id: zlib.crc32(as_bytes(token_ids(text))) for doc_id, text in texts.items()}
-    assert dict(tuples(queries.tokenized_documents(spark, small), "doc_id", "ids_crc32")) == expected
+    read_back = queries.tokenized_documents(spark, small)
+    assert dict(tuples(read_back, "doc_id", "ids_crc32")) == expected
     uncut = queries.packed_documents(spark, small).where("piece = 0 AND length < 4096")
     assert set() < set(tuples(uncut, "doc_id", "ids_crc32")) <= expected.items()
 
@@ -68,7 +69,8 @@ def test_pages_and_shards_are_described_as_read_back(spark, small, texts):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, small, tmp_path):
     given = [(row["doc_id"], row["text"], row["lang"]) for row in read_rows(small, "documents")]
-    longest = max((row for row in given if not contamination(row[1], small)[1]), key=lambda r: len(r[1]))
+    untainted = (row for row in given if not contamination(row[1], small)[1])
+    longest = max(untainted, key=lambda row: len(row[1]))
     quoted = read_rows(small, "benchmark")[0]["text"]
     unwanted = [(5001, "12345", "en"), (5002, f"{longest[1]} more", None), (5003, quoted, None)]
     rows = given + unwanted + given[:3] + [(*row, None) for row in ODD_DOCUMENTS]
@@ -90,5 +92,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, small, tmp_path):
     for name in ("documents", "benchmark"):
-        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = spark.read.parquet(f"{small}/{name}.parquet").limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

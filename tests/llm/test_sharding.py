@@ -27,7 +27,8 @@ def test_shares_follow_the_weights(spark):
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {way: n for way, n in moves(spark, EIGHT, ShardTree.regular(9)).items() if way[0] != way[1]}
+    shares = moves(spark, EIGHT, ShardTree.regular(9))
+    moved = {(old, new): share for (old, new), share in shares.items() if old != new}
     assert moved == pytest.approx({(old, 8): 1 / 72 for old in range(8)}, abs=0.003)
 
 

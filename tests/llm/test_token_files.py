@@ -40,7 +40,8 @@ def test_with_a_tight_limit_no_other_lengths_cost_less(counts):
 
 
 def test_codes_are_canonical():
-    bits, checkpoints = HuffmanCode(np.array([2, 0, 3, 1, 3], "u1")).encode(np.array([3, 0, 2, 4]), 2)
+    code = HuffmanCode(np.array([2, 0, 3, 1, 3], "u1"))
+    bits, checkpoints = code.encode(np.array([3, 0, 2, 4]), 2)
     assert bits == bytes([0b0_10_110_11, 0b1_0000000]) and checkpoints.tolist() == [0, 3]
 
 
@@ -94,5 +95,7 @@ def test_another_tokenizer_round_trips_and_damage_is_noticed(spark, target):
 
 @pytest.mark.parametrize("n_docs", [0, 2])
 def test_no_documents_or_only_empty_ones(spark, target, n_docs):
-    write_token_files(documents(spark, [(n, None) for n in range(n_docs)]), target, word_vocabulary())
-    assert tuples(read_token_files(spark, target)) == [(n, n, 1, as_bytes([1])) for n in range(n_docs)]
+    docs = documents(spark, [(n, None) for n in range(n_docs)])
+    write_token_files(docs, target, word_vocabulary())
+    expected = [(n, n, 1, as_bytes([1])) for n in range(n_docs)]
+    assert tuples(read_token_files(spark, target)) == expected

@@ -70,8 +70,9 @@ def test_a_quoted_record_is_payload_and_a_member_may_hold_many():
 
 def test_pages_read_back_and_equal_payloads_are_stored_once(large_scale, target):
     long = prose(Random(1), 100_000)
-    rows = [(1, "http://a.test/ü x\r\nWARC-Type: forged", "<p>é\r\n\r\nWARC/1.1\r\n"), (2, None, long)]
-    rows += [(3, "", None), (4, "u", ""), (5, "u", "twice"), (5, "u", "twice"), (None, "u", "twice")]
+    rows = [(1, "http://a.test/ü x\r\nWARC-Type: forged", "<p>é\r\n\r\nWARC/1.1\r\n")]
+    rows += [(2, None, long), (3, "", None), (4, "u", "")]
+    rows += [(5, "u", "twice"), (5, "u", "twice"), (None, "u", "twice")]
     rows += [(number, "u", "hot") for number in range(10, 60)]
     files = warc.write_warc(table(large_scale, rows, PAGES), target, file_bytes=4_000)
     records, gaps = warc.quarantine(warc.scan_warc(large_scale, target))
@@ -110,7 +111,8 @@ def test_a_damaged_archive_gives_up_its_other_records(spark, tmp_path):
 def test_small_payloads_can_be_exempt_from_revisits(spark, target):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     warc.write_warc(table(spark, rows, PAGES), target, min_revisit_bytes=3)
-    assert tuples(warc.scan_warc(spark, target).where("record_type = 'revisit'"), "page_id") == [(3,)]
+    revisits = warc.scan_warc(spark, target).where("record_type = 'revisit'")
+    assert tuples(revisits, "page_id") == [(3,)]
 
 
 def test_an_empty_table(spark, target):
