@@ -28,7 +28,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _GRAM_SIZES = (3, 5)
-_MIN_COUNT = 2
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -90,7 +89,7 @@ def learn_languages(
     share = F.col("n") / F.col("total")
     is_typical = share >= min_ratio * F.max(share).over(Window.partitionBy("key"))
     marked = grams.join(F.broadcast(totals), "set").withColumn("is_typical", is_typical)
-    members = marked.where(F.col("is_typical") & (F.col("n") >= _MIN_COUNT)).select("set", "key")
+    members = marked.where("is_typical").select("set", "key")
     filters = SlicedBloom.of(materialize(members), len(counts))
     return LanguageModel(tuple(counts), filters, filters.false_positive_rates())
 

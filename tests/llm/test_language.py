@@ -69,6 +69,11 @@ def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
     assert_same_rows(keep_identified(docs, model), documents(spark, known))
 
 
+def test_a_handful_of_labelled_texts_is_not_rejected_by_its_own_model(spark):
+    docs = table(spark, [("en", "The quick brown fox"), ("de", "Zwölf Boxkämpfer jagen")], LABELLED)
+    assert_same_rows(keep_identified(docs, learn_languages(docs)), docs)
+
+
 def test_nothing_to_learn_from_or_to_judge(spark, model):
     ignorant = learn_languages(table(spark, [(None, "text")], LABELLED))
     found = identify_languages(documents(spark, [(1, "text")]), ignorant)
