@@ -92,7 +92,9 @@ def write_warc(
             yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
 
     marked = rows.join(broadcast_if_few(shared), "digest", "left")
-    return materialize(marked.mapInArrow(write, "file string, n_records long, n_bytes long"))
+    # In a fixed order, a repeated task writes the same files again.
+    ordered = marked.sortWithinPartitions("page_id", "digest", "url")
+    return materialize(ordered.mapInArrow(write, "file string, n_records long, n_bytes long"))
 
 
 def scan_warc(spark: SparkSession, folder: str, *, max_record_bytes: int = 1 << 28) -> DataFrame:
