@@ -1,37 +1,36 @@
 """What could be known about each open deal on a given day.
 
-To learn how open deals end, the log is wound back to several earlier *vantage days*. The deals
-that were open on such a day, described as they stood then, are the examples. The deals that are
-open at the cutoff are described in the same way, and nothing after the cutoff is read.
+Every deal that closed before the cutoff is an example. It is wound back to a few *vantage points*,
+spread evenly over its life, and described as it stood at each. The deals that are open at the
+cutoff are described in the same way, and nothing after the cutoff is read.
+
+Two weights make the examples stand for the deals that are open on any one day. A deal counts in
+proportion to the days for which it was open. And since a slow deal is only seen to close if it is
+old enough, it also stands in for the younger deals that have not had as much time yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, record
-from funnelscope.functions.dates import days_between, instant, months_before
+from funnelscope.functions.dates import days_between, instant
 from funnelscope.funnel import Funnel
-from funnelscope.operators.extract import STAGE_FIELD
+from funnelscope.operators.extract import CLOSE_DATE_FIELD, STAGE_FIELD, with_deal
 from funnelscope.operators.moves import arrival, arrivals
 from funnelscope.operators.skew import salted_join
 from funnelscope.session import materialize
 
-# Examples are followed for a year, so the latest vantage day lies a year before the cutoff.
-HORIZON_MONTHS = 12
-VANTAGE_MONTHS_BACK = range(HORIZON_MONTHS, 36, 3)
-
-CLOSE_DATE_FIELD = "CloseDate"
 LEAD_FIELDS = ("Created by lead convert", "opportunityCreatedFromLead")
 
 _CATEGORIES = ["stage", "deal_type", "account_country"]
 _NUMBERS = ["log_days_in_stage", "log_age", "log_postponements", "from_lead", "owner_log_odds"]
+_VANTAGE_POINTS = 6
 _HASH_SLOTS = 4_096
 _OWNER_PRIOR_DEALS = 20
 
@@ -47,53 +46,56 @@ def feature_stages() -> list[Transformer]:
 def closings(history: DataFrame, funnel: Funnel) -> DataFrame:
     """Each deal's first arrival at a won or lost stage, as `closed_ts` and `won`."""
     closed = arrivals(history, funnel).where(~funnel.is_open("ordinal"))
-    return closed.groupBy("opportunity_id").agg(*_closing(funnel))
+    first = F.min(arrival())
+    closing = named(closed_ts=first["edit_ts"], won=funnel.is_won(first["ordinal"]))
+    return closed.groupBy("opportunity_id").agg(*closing)
 
 
 def examples_and_open_deals(
     history: DataFrame, deals: DataFrame, funnel: Funnel, cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
-    """The examples, with `won` and `days_to_close`, and the deals that are open at the cutoff."""
-    days = [cutoff, *(months_before(cutoff, months) for months in VANTAGE_MONTHS_BACK)]
-    known = history.where(F.col("edit_ts") < instant(cutoff))
-    described = materialize(
+    """The examples, with `won`, `days_to_close` and `weight`; and the deals open at the cutoff."""
+    known, closed_ts = history.where(F.col("edit_ts") < instant(cutoff)), F.col("closed_ts")
+    opened_ts = F.least("created_ts", closed_ts)
+    shares = ((point + 0.5) / _VANTAGE_POINTS for point in range(_VANTAGE_POINTS))
+    in_life = F.array(*(opened_ts + (closed_ts - opened_ts) * share for share in shares))
+    moments = F.when(closed_ts.isNull(), F.array(instant(cutoff))).otherwise(in_life)
+    lives = materialize(
         deals.where(F.col("created_ts") < instant(cutoff))
         .select("opportunity_id", "created_ts", "deal_type", "account_country", "owner_id")
-        .join(_views_by_day(known, funnel, days), "opportunity_id", "left")
+        .join(closings(known, funnel), "opportunity_id", "left")
+        .withColumns({"moments": moments, "life_days": days_between(opened_ts, closed_ts)})
     )
-    day, view, closed_ts = F.col("day"), F.get("views", "place"), F.col("closed_ts")
-    in_stage_since = F.coalesce(view["arrival"]["edit_ts"], "created_ts")
+    viewed = materialize(lives.join(_views(known, lives, funnel), "opportunity_id", "left"))
+
+    moment, view = F.col("moment"), F.get("views", "point")
+    in_stage_since = F.coalesce(view["arrival"]["edit_ts"], opened_ts)
     features = {
         "stage": F.coalesce(funnel.name_of(view["arrival"]["ordinal"]), F.lit("")),
         "deal_type": F.lower(F.trim("deal_type")),
         "account_country": F.lower(F.trim("account_country")),
-        "log_days_in_stage": F.log1p(days_between(in_stage_since, day)),
-        "log_age": F.log1p(days_between("created_ts", day)),
+        "log_days_in_stage": F.log1p(days_between(in_stage_since, moment)),
+        "log_age": F.log1p(days_between(opened_ts, moment)),
         "log_postponements": F.log1p(F.coalesce(view["postponements"], F.lit(0))),
         "from_lead": F.coalesce(view["from_lead"], F.lit(False)),
-        "days_to_close": days_between(day, closed_ts),
+        "days_to_close": days_between(moment, closed_ts),
+        "stage_percent": funnel.probability_of(F.coalesce(view["arrival"]["ordinal"], F.lit(0))),
     }
     states = (
-        _with_owner_odds(described)
-        .select("*", F.posexplode(F.array(*map(instant, days))).alias("place", "day"))
-        .where((F.col("created_ts") < day) & (closed_ts.isNull() | (closed_ts >= day)))
+        _with_owner_odds(viewed)
+        .select("*", F.posexplode("moments").alias("point", "moment"))
         .withColumns(features)
     )
-    examples = states.where(closed_ts < F.add_months(day, HORIZON_MONTHS).cast("timestamp_ntz"))
+    examples = states.join(F.broadcast(_weights(lives, cutoff)), "life_days")
     columns = ["opportunity_id", *_CATEGORIES, *_NUMBERS]
     return (
-        examples.select(*columns, "won", "days_to_close"),
-        states.where(F.col("place") == 0).select(columns),
+        examples.select(*columns, "won", "days_to_close", "weight"),
+        states.where(closed_ts.isNull()).select(*columns, "stage_percent"),
     )
 
 
-def _closing(funnel: Funnel) -> list[Column]:
-    first = F.min(F.when(~funnel.is_open("ordinal"), arrival()))
-    return named(closed_ts=first["edit_ts"], won=funnel.is_won(first["ordinal"]))
-
-
-def _views_by_day(history: DataFrame, funnel: Funnel, days: Sequence[date]) -> DataFrame:
-    """One row per deal: how it closed, and in `views` how it stood on each of the days."""
+def _views(history: DataFrame, lives: DataFrame, funnel: Funnel) -> DataFrame:
+    """One row per deal, whose `views` say how it stood at each of its `moments`."""
     field = F.col("field_event")
     marks = named(
         ordinal=F.when(field == STAGE_FIELD, funnel.ordinal_of("new_value")),
@@ -101,21 +103,37 @@ def _views_by_day(history: DataFrame, funnel: Funnel, days: Sequence[date]) -> D
         from_lead=field.isin(*LEAD_FIELDS),
     )
 
-    def view(day: date) -> Column:
-        before = F.col("edit_ts") < instant(day)
+    def view(point: int) -> Column:
+        before = F.col("edit_ts") < F.get("moments", point)
         return record(
             arrival=F.max(F.when(before & F.col("ordinal").isNotNull(), arrival())),
             postponements=F.count_if(before & F.col("postpones")),
             from_lead=F.bool_or(before & F.col("from_lead")),
         )
 
+    telling = history.where(field.isin(STAGE_FIELD, CLOSE_DATE_FIELD, *LEAD_FIELDS))
+    edits = telling.select("opportunity_id", "event_seq", "edit_ts", *marks)
     return (
-        history.where(field.isin(STAGE_FIELD, CLOSE_DATE_FIELD, *LEAD_FIELDS))
-        .select("opportunity_id", "event_seq", "edit_ts", *marks)
-        .distinct()
+        with_deal(materialize(edits.distinct()), lives.select("opportunity_id", "moments"))
         .groupBy("opportunity_id")
-        .agg(*_closing(funnel), F.array(*map(view, days)).alias("views"))
+        .agg(F.array(*map(view, range(_VANTAGE_POINTS))).alias("views"))
+    )
+
+
+def _weights(lives: DataFrame, cutoff: date) -> DataFrame:
+    """An example's `weight` by its deal's `life_days`: a row per calendar day at most."""
+    spans = F.array(
+        record(life_days="life_days", n_followed=F.lit(0)),
+        record(
+            life_days=days_between(F.least("created_ts", "closed_ts"), F.lit(cutoff)),
+            n_followed=F.lit(1),
+        ),
     )
+    days = lives.select(F.inline(spans)).groupBy("life_days").agg(F.sum("n_followed").alias("n"))
+    longest_first = Window.orderBy(F.desc("life_days"))
+    everything = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share_followed = F.sum("n").over(longest_first) / F.sum("n").over(everything)
+    return days.select("life_days", ((F.col("life_days") + 1) / share_followed).alias("weight"))
 
 
 def _with_owner_odds(deals: DataFrame) -> DataFrame:

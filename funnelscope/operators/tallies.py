@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, named
+from funnelscope.operators.skew import salted_join
 
 
 def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
@@ -71,13 +72,12 @@ def number_by_period(rows: DataFrame, period: str, order: Sequence[ColumnLike])
     )
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], top: int) -> DataFrame:
-    """The `top` rows with the least values of `order`, numbered from 1 in `position`."""
-    entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
-    return (
-        rows.orderBy(*order)
-        .limit(top)
-        .agg(F.sort_array(F.collect_list(entry)).alias("best"))
-        .select(F.posexplode("best.row").alias("place", "row"))
-        .select((F.col("place") + 1).alias("position"), "row.*")
-    )
+def rank_by_score(rows: DataFrame, score: str, spread_by: str) -> DataFrame:
+    """Add `position`, from 1 for the highest score; equal scores share one.
+
+    Only a histogram of the scores is sorted, so they should be rounded. `rows` is read twice.
+    """
+    ahead = F.sum("count").over(Window.orderBy(F.desc(score))) - F.col("count")
+    positions = rows.groupBy(score).count().select(score, (ahead + 1).alias("position"))
+    ranked = salted_join(rows, positions, [score], "inner", spread_by=spread_by)
+    return ranked.select("position", *rows.columns)

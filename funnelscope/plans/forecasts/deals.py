@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from funnelscope.models.deal_features import closings, examples_and_open_deals,
 from funnelscope.models.quality import duration_quality, probability_quality
 from funnelscope.models.surprise import with_surprise
 from funnelscope.operators.dwell import stays
-from funnelscope.operators.tallies import top_rows
+from funnelscope.operators.tallies import rank_by_score
 from funnelscope.plans.defaults import MODEL_CUTOFF
 from funnelscope.session import materialize, output_folder
 from funnelscope.sinks.files import write_json_lines, write_table
@@ -26,6 +27,10 @@ from funnelscope.sources.warehouse import Warehouse
 _RIDGE_PENALTY = 0.001
 _OUTSIDE_FUNNEL = "(other)"
 
+# What the models predict while there is nothing to learn from.
+_FUNNEL_ODDS = "stage_percent / 100"
+_AS_LONG_AGAIN = "round(expm1(log_age))"
+
 
 def win_propensity_model(
     spark: SparkSession, source: str, target: str | None = None, *, cutoff: date = MODEL_CUTOFF
@@ -33,12 +38,13 @@ def win_propensity_model(
     """Learn from past deals how likely each deal that is open at `cutoff` is to close as won.
 
     The model, its predictions and a report of their quality are stored. `won` is how the deal
-    really ended, or null if it has not closed.
+    really ended, or null if it has not closed. While no deal has closed, the prediction is the
+    funnel's probability for the deal's stage.
     """
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/win_propensity"
-    learner = LogisticRegression(regParam=_RIDGE_PENALTY, family="binomial")
+    learner = LogisticRegression(regParam=_RIDGE_PENALTY, family="binomial", weightCol="weight")
     label, chance = F.col("won").cast("double"), F.round(vector_to_array("probability")[1], 4)
-    scored = _fit_and_score(warehouse, cutoff, learner, label, chance, folder)
+    scored = _fit_and_score(warehouse, cutoff, learner, label, chance, _FUNNEL_ODDS, folder)
     columns = named(win_probability="score", won="won")
     rows = write_table(scored.select("opportunity_id", *columns), f"{folder}/predictions")
     write_json_lines(probability_quality(rows, "win_probability", "won"), f"{folder}/quality")
@@ -51,23 +57,27 @@ def days_to_close_model(
     """Learn from past deals how many days each deal that is open at `cutoff` still needs.
 
     The square root of the days is modelled, so that a few very slow deals do not drag every
-    prediction up. The model, its predictions and a report of their quality are stored.
+    prediction up. The model, its predictions and a report of their quality are stored. While no
+    deal has closed, each is expected to need as long again as it has been open.
     """
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/days_to_close"
-    learner = LinearRegression(regParam=_RIDGE_PENALTY, solver="l-bfgs")
+    learner = LinearRegression(regParam=_RIDGE_PENALTY, solver="l-bfgs", weightCol="weight")
     label, days = F.sqrt("days_to_close"), F.round(F.greatest("prediction", F.lit(0.0)) ** 2, 2)
-    scored = _fit_and_score(warehouse, cutoff, learner, label, days, folder)
+    scored = _fit_and_score(warehouse, cutoff, learner, label, days, _AS_LONG_AGAIN, folder)
     columns = named(predicted_days="score", actual_days=days_between(F.lit(cutoff), "closed_ts"))
     rows = write_table(scored.select("opportunity_id", *columns), f"{folder}/predictions")
     write_json_lines(duration_quality(rows, "predicted_days", "actual_days"), f"{folder}/quality")
     return rows
 
 
-def unusual_deal_histories(spark: SparkSession, source: str, *, top: int = 100) -> DataFrame:
+def unusual_deal_histories(
+    spark: SparkSession, source: str, *, top: int | None = None
+) -> DataFrame:
     """Rank the deals whose order or pace of moves is most unusual, each with its oddest move.
 
     A normal move adds about 1 to each of the two surprises. `score` is the excess over that in
-    standard deviations, so a long history is not unusual just for being long.
+    standard deviations, so a long history is not unusual just for being long. Every deal that has
+    a move is returned, unless `top` names the last position wanted.
     """
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
@@ -85,8 +95,9 @@ def unusual_deal_histories(spark: SparkSession, source: str, *, top: int = 100)
         oddest_move=F.concat_ws(" > ", oddest["stage"], oddest["next_stage"]),
         oddest_move_days=oddest["days"],
     )
-    scored = with_surprise(moves).groupBy("opportunity_id").agg(*per_deal)
-    return top_rows(scored, [-F.col("score"), F.col("opportunity_id")], top)
+    scored = materialize(with_surprise(moves).groupBy("opportunity_id").agg(*per_deal))
+    ranked = rank_by_score(scored, "score", spread_by="opportunity_id")
+    return ranked if top is None else ranked.where(F.col("position") <= top)
 
 
 def _fit_and_score(
@@ -95,18 +106,18 @@ def _fit_and_score(
     learner: Estimator,
     label: Column,
     score: Column,
+    prior: str,
     folder: str,
 ) -> DataFrame:
     """Fit and store a model, score the open deals with the stored copy, and add how they closed."""
     history, funnel = warehouse.history, warehouse.funnel
     examples, open_deals = examples_and_open_deals(history, warehouse.deals, funnel, cutoff)
-    if not examples.isEmpty():
-        steps = Pipeline(stages=[*feature_stages(), learner])
-        steps.fit(examples.withColumn("label", label)).write().overwrite().save(f"{folder}/model")
-        model = PipelineModel.load(f"{folder}/model")
-        scored = model.transform(open_deals).withColumn("score", score)
-    elif open_deals.isEmpty():
-        scored = open_deals.withColumn("score", F.lit(None).cast("double"))
+    if examples.isEmpty():
+        fitted = PipelineModel([SQLTransformer(statement=f"SELECT *, {prior} prior FROM __THIS__")])
+        score = F.col("prior")
     else:
-        raise ValueError(f"too little history before {cutoff} to learn from")
+        steps = Pipeline(stages=[*feature_stages(), learner])
+        fitted = steps.fit(examples.withColumn("label", label))
+    fitted.write().overwrite().save(f"{folder}/model")
+    scored = PipelineModel.load(f"{folder}/model").transform(open_deals).withColumn("score", score)
     return scored.join(closings(history, funnel), "opportunity_id", "left")

@@ -9,9 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from funnelscope.models.deal_features import examples_and_open_deals
 from funnelscope.plans.forecasts import deals, owners, walks
 from funnelscope.plans.rates.owners import owner_rate_shrinkage
 from funnelscope.plans.stages.transitions import approx_cohort_sizes, cohort_sizes_between
+from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import ask, assert_same_rows, dicts, tuples
 from tests.support.tables import (
     BUYING,
@@ -171,7 +173,16 @@ def test_cohort_sketches_are_close_and_combine(spark, sample, target):
     assert tuples(ranged) == [(row[0], row[3]) for row in estimates if row[1] == date(2016, 6, 1)]
 
 
-def test_win_propensity_holds_up_and_ignores_the_future(spark, sample, target, tmp_path):
+@pytest.fixture(scope="module")
+def back_then(sample, tmp_path_factory):
+    """The sample without anything that happened from the models' cutoff on."""
+    past = [r for r in read_rows(sample, "field_history") if r["edit_ts"] < datetime(2015, 10, 1)]
+    unfinished = [{**row, "current_stage": None} for row in read_rows(sample, "opportunities")]
+    folder = tmp_path_factory.mktemp("past")
+    return write_warehouse(folder, field_history=past, opportunities=unfinished)
+
+
+def test_win_propensity_holds_up_and_ignores_the_future(spark, sample, target, back_then):
     predictions = deals.win_propensity_model(spark, sample, target)
     still_open = ask(
         sample,
@@ -189,15 +200,15 @@ def test_win_propensity_holds_up_and_ignores_the_future(spark, sample, target, t
     assert area > 0.7 and report["roc_area"] == pytest.approx(area)
     assert abs(report["mean_prediction"] - report["share_won"]) < 0.04
 
-    past = [r for r in read_rows(sample, "field_history") if r["edit_ts"] < datetime(2015, 10, 1)]
-    unfinished = [{**row, "current_stage": None} for row in read_rows(sample, "opportunities")]
-    back_then = write_warehouse(tmp_path / "past", field_history=past, opportunities=unfinished)
     blind = deals.win_propensity_model(spark, back_then)
     assert_same_rows(blind.drop("won"), predictions.drop("won"))
 
 
-def test_days_to_close_beats_the_median(spark, sample, target):
-    rows = pd.DataFrame(dicts(deals.days_to_close_model(spark, sample, target)))
+def test_days_to_close_beats_the_median_and_ignores_the_future(spark, sample, target, back_then):
+    predictions = deals.days_to_close_model(spark, sample, target)
+    blind = deals.days_to_close_model(spark, back_then)
+    assert_same_rows(blind.drop("actual_days"), predictions.drop("actual_days"))
+    rows = pd.DataFrame(dicts(predictions))
     assert (rows.predicted_days >= 0).all()
     closed = rows.dropna()
     correlation = closed.predicted_days.rank().corr(closed.actual_days.rank())
@@ -214,20 +225,33 @@ def test_odd_deals_get_a_prediction(spark, awkward):
     assert rows and all(0 <= row["win_probability"] <= 1 for row in rows)
 
 
-def test_having_no_history_is_an_error_only_if_there_are_deals_to_score(spark, empty, loops):
+def test_priors_stand_in_until_a_deal_has_closed(spark, empty, loops):
     assert deals.days_to_close_model(spark, empty).isEmpty()
-    with pytest.raises(ValueError, match="too little history"):
-        deals.days_to_close_model(spark, loops)
+    assert tuples(deals.days_to_close_model(spark, loops), "predicted_days") == [(273.0,)] * 3
+    assert tuples(deals.win_propensity_model(spark, loops), "win_probability") == [(0.1,)] * 3
 
 
-def test_one_closed_deal_is_enough_to_predict_from(spark, tmp_path):
+def test_one_deal_that_closed_last_week_is_enough_to_predict_from(spark, tmp_path):
     source = write_warehouse(
         tmp_path,
-        field_history=[edit("closed", "2014-10-10", PROSPECT, LOST)],
-        opportunities=[deal("closed", created_ts=datetime(2014, 9, 1)), deal("open")],
+        field_history=[edit("closed", "2015-09-25", PROSPECT, LOST)],
+        opportunities=[deal("closed", created_ts=datetime(2015, 9, 25)), deal("open")],
     )
     assert tuples(deals.win_propensity_model(spark, source)) == [("open", 0.0, None)]
-    assert tuples(deals.days_to_close_model(spark, source)) == [("open", 9.0, None)]
+    assert tuples(deals.days_to_close_model(spark, source)) == [("open", 0.0, None)]
+
+
+def test_every_deal_closed_before_the_cutoff_is_an_example(spark, sample):
+    warehouse = Warehouse(spark, sample)
+    examples, _ = examples_and_open_deals(
+        warehouse.history, warehouse.deals, warehouse.funnel, date(2015, 10, 1)
+    )
+    closed = ask(
+        sample,
+        """SELECT DISTINCT opportunity_id FROM opportunities JOIN arrivals USING (opportunity_id)
+        WHERE status <> 'open' AND greatest(created_ts, edit_ts) < DATE '2015-10-01'""",
+    )
+    assert_same_rows(examples.where("weight > 0").select("opportunity_id").distinct(), closed)
 
 
 def test_segments_are_tight_and_repeatable(spark, sample, empty, target):
@@ -299,7 +323,8 @@ def test_planted_oddities_rank_first(spark, tmp_path):
     rows = [row for number in range(200) for row in history(f"d{number}", usual, usual_pause)]
     rows += history("backwards", usual[::-1] * 2, usual_pause) + history("rushed", usual, lambda: 0)
     source = write_warehouse(tmp_path, field_history=rows)
-    ranked = deals.unusual_deal_histories(spark, source, top=5)
-    places = tuples(ranked, "position", "opportunity_id")
-    assert [place for place, _ in places] == [1, 2, 3, 4, 5]
-    assert {name for _, name in places[:2]} == {"backwards", "rushed"}
+    places = tuples(deals.unusual_deal_histories(spark, source), "position", "score")
+    assert len(places) == 202
+    assert all(place == 1 + sum(other > score for _, other in places) for place, score in places)
+    first = deals.unusual_deal_histories(spark, source, top=2)
+    assert tuples(first, "opportunity_id") == [("backwards",), ("rushed",)]
