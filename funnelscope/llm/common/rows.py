@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import record
 
 BROADCAST_ROWS = "spark.funnelscope.llm.broadcastRows"
+KEY_TYPE = "struct<doc_id long, text_hash long>"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -21,7 +22,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Equal rows share a key."""
-    return record(doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    return record(doc_id=F.col("doc_id").cast("long"), text_hash=text_hash)
 
 
 def whole_row(rows: DataFrame) -> Column:

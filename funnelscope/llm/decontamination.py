@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named, record
 from funnelscope.llm.common.arrays import as_lists, bounds_of, in_chunks
 from funnelscope.llm.common.bloom import SlicedBloom
-from funnelscope.llm.common.rows import broadcast_if_few, document_key, whole_row
+from funnelscope.llm.common.rows import KEY_TYPE, broadcast_if_few, document_key, whole_row
 from funnelscope.llm.common.shipping import Shipped
 from funnelscope.llm.common.words import Words, words_of
 from funnelscope.operators.skew import salted_join
@@ -204,8 +204,7 @@ def _probes(texts: DataFrame, sieve: _Sieve, rule: Overlap) -> DataFrame:
             per_row = as_lists(probes, bounds_of(np.bincount(rows, minlength=len(chunk))))
             yield pa.record_batch({"key": chunk["key"], "n_words": words.counts, "probes": per_row})
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"key {key_type}, n_words long, probes {_PROBES}")
+    return texts.mapInArrow(scan, f"key {KEY_TYPE}, n_words long, probes {_PROBES}")
 
 
 def _verified(candidates: DataFrame, rule: Overlap) -> DataFrame:

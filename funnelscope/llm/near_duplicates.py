@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named, record
 from funnelscope.llm.common.arrays import as_lists, derive, in_chunks
 from funnelscope.llm.common.links import least_connected, with_root
-from funnelscope.llm.common.rows import broadcast_if_few, id_and_text, whole_row
+from funnelscope.llm.common.rows import (
+    KEY_TYPE,
+    broadcast_if_few,
+    document_key,
+    id_and_text,
+    whole_row,
+)
 from funnelscope.llm.darts import signatures
 from funnelscope.llm.shingle_sets import shingle_sets, similarities
 from funnelscope.operators.skew import salted_join
@@ -61,14 +67,14 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> Data
     texts without words are in one class only if they are equal. Other columns are ignored.
     """
     rows, classes = _classify(docs, likeness)
-    joined = salted_join(rows, classes, ["digest"], "left", spread_by="doc_id")
-    class_id = F.coalesce("keeper.doc_id", "doc_id")
+    joined = salted_join(rows, classes, ["digest"], "left", spread_by="key")
+    class_id = F.coalesce("keeper.doc_id", "key.doc_id")
     return joined.select(
-        "doc_id",
+        "key.doc_id",
         *named(
             class_id=class_id,
             class_size=F.coalesce("class_size", F.lit(1)),
-            kept=class_id.eqNullSafe(F.col("doc_id")),
+            kept=class_id.eqNullSafe(F.col("key.doc_id")),
         ),
     )
 
@@ -78,40 +84,48 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> D
 
     Among several such rows, the choice depends on their content alone.
     """
-    _, classes = _classify(docs, likeness)
-    keyed = docs.select(whole_row(docs), F.col("doc_id").cast("long"), _digest())
-    joined = keyed.join(broadcast_if_few(classes.select("digest", "keeper")), "digest", "left")
-    is_keeper = F.col("keeper.digest") == F.col("digest")
-    is_keeper &= F.col("keeper.doc_id").eqNullSafe(F.col("doc_id"))
-    tied = joined.where(is_keeper).groupBy("digest")
-    keepers = tied.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return joined.where(F.col("keeper").isNull()).select("row.*").union(keepers.select("row.*"))
+    rows, classes = _classify(docs, likeness)
+    judged = salted_join(rows, classes, ["digest"], "inner", spread_by="key")
+    is_keeper = F.col("is_keeper")
+    counted = judged.groupBy("key", (F.col("key") == F.col("keeper")).alias("is_keeper")).count()
+    affected = materialize(counted.where(~is_keeper | (F.col("count") > 1)).drop("count"))
+
+    keyed = docs.select(whole_row(docs), document_key().alias("key"))
+    unrivalled = keyed.join(broadcast_if_few(affected), "key", "left_anti")
+    tied = keyed.join(broadcast_if_few(affected.where(is_keeper)), "key", "left_semi")
+    chosen = tied.groupBy("key.doc_id", "key.text_hash").agg(
+        F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    )
+    return unrivalled.select("row.*").union(chosen.select("row.*"))
 
 
 def _digest() -> Column:
     """128 bits that stand for a text."""
-    digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     return F.substring(digest, 1, 16).alias("digest")
 
 
+def _least(key: str) -> Column:
+    """The aggregate for the document key with the least id that is not null."""
+    return F.min(record(has_no_id=F.col(key)["doc_id"].isNull(), key=key))["key"]
+
+
 def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """Every row's `digest`; and the `keeper` and `class_size` of each digest that is not alone."""
-    texts = id_and_text(docs).select("*", _digest())
-    sketches = materialize(_sketches(texts, likeness))
+    texts = id_and_text(docs).select(document_key().alias("key"), "text")
+    sketches = materialize(_sketches(texts.select("*", _digest()), likeness))
     distinct = sketches.groupBy("digest").agg(
-        *named(doc_id=F.min("doc_id"), n_rows=F.count("*")),
+        *named(key=_least("key"), n_rows=F.count("*")),
         *named(weight=F.first("weight"), bands=F.first("bands")),
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(_with_texts(_families(nodes, likeness), texts))
 
-    rooted = with_root(nodes.drop("weight", "bands"), _links(members, likeness))
-    rooted = materialize(rooted)
-    first = F.min(record(has_no_id=F.col("doc_id").isNull(), doc_id="doc_id", digest="digest"))
-    classes = rooted.groupBy("root").agg(*named(keeper=first, class_size=F.sum("n_rows")))
+    rooted = materialize(with_root(nodes.drop("weight", "bands"), _links(members, likeness)))
+    classes = rooted.groupBy("root").agg(*named(keeper=_least("key"), class_size=F.sum("n_rows")))
     shared = classes.where(F.col("class_size") > 1)
     by_digest = salted_join(rooted, shared, ["root"], "inner", spread_by="node")
-    rows = sketches.select("doc_id", "digest")
+    rows = sketches.select("key", "digest")
     return rows, materialize(by_digest.select("digest", "keeper", "class_size"))
 
 
@@ -126,14 +140,15 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
             bands = placed.reshape(-1, likeness.band_width).sum(axis=1).view(np.int64)
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
+                    "key": chunk["key"],
                     "digest": chunk["digest"],
                     "weight": sets.totals().astype(np.int64),
                     "bands": as_lists(bands, np.arange(len(chunk) + 1) * likeness.n_bands),
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, digest binary, weight long, bands array<long>")
+    schema = f"key {KEY_TYPE}, digest binary, weight long, bands array<long>"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _families(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -173,9 +188,8 @@ def _blocks_needed(likeness: Likeness, counted: Column) -> Column:
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch one copy of each member's text."""
-    key = F.struct("doc_id", "digest").alias("key")
-    wanted = materialize(members.select(key, "node", "weight", "family", "hub", "n_blocks"))
-    found = texts.select(key, "text").join(broadcast_if_few(wanted), "key")
+    wanted = materialize(members.select("key", "node", "weight", "family", "hub", "n_blocks"))
+    found = texts.join(broadcast_if_few(wanted), "key")
     return found.drop("key").dropDuplicates(["node"])
 
 
