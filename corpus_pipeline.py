@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.llm import stages
 from funnelscope.llm.common.rows import read_table
-from funnelscope.session import materialize
+from funnelscope.session import build_session, file_names, output_folder, temporary_steps
+from funnelscope.sinks.files import write_table
 
 STAGES = [
     ("language_id", stages.filter_languages),
@@ -16,9 +19,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`, each reading the Parquet of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to a folder's `documents`, and return what the last one wrote.
+
+    Each stage writes Parquet to `corpus/<name>` under the target, and the next reads it from
+    there. With `resume`, a stopped run goes on after the stages that it had finished.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), f"{output_folder(spark, target)}/corpus"
+    for name, stage in STAGES:
+        resume = resume and "_SUCCESS" in file_names(spark, f"{folder}/{name}")
+        if not resume:
+            with temporary_steps(spark):
+                write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="the folder to write to")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source, options.target, resume=options.resume)
+
+
+if __name__ == "__main__":
+    main()

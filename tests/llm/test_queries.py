@@ -90,8 +90,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small, tmp_path):
     assert 5003 in dirty and packed == clean == distinct - dirty
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, small, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_can_resume(spark, small, tmp_path, target):
     for name in ("documents", "benchmark"):
         no_rows = spark.read.parquet(f"{small}/{name}.parquet").limit(0)
         no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    first = corpus_pipeline.run(spark, str(tmp_path), target)
+    resumed = corpus_pipeline.run(spark, str(tmp_path), target, resume=True)
+    assert first.isEmpty() and resumed.inputFiles() == first.inputFiles()
