@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +21,28 @@ from funnelscope.llm.common.arrays import (
     bytes_of,
     hash_spans,
     in_chunks,
+    run_starts,
     spans_of_size,
 )
 from funnelscope.llm.common.shipping import Shipped
 
 _CHUNK_BYTES = 1 << 20
-_CALL_BYTES = 1 << 14
+_CALL_BYTES = 1 << 11
 _CACHE_WORDS = 1 << 20
 _IDS = pa.list_(pa.uint32())
-_PROBE = "It's  one\tshort text,\nwith 12 words or  so."
+_CLOSING_MARKS = '!"#$%&)*,-./:;?'
+_PROBE = "It's  one\tshort\ntext of 12 words " + "".join(f"so{mark}" for mark in _CLOSING_MARKS)
+_IS_LETTER = bytes(chr(byte) in ascii_letters for byte in range(256))
+_IS_CLOSING = bytes(chr(byte) in _CLOSING_MARKS for byte in range(256))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file, and the id that ends every document.
 
-    Set `word_by_word` if the tokenizer drops white space and no token spans any. Each distinct
-    word is then tokenized once rather than at every occurrence, with the same ids.
+    Set `word_by_word` if the tokenizer drops white space, and encodes each word apart from its
+    neighbours and from the punctuation after it. Each distinct word is then tokenized once rather
+    than at every occurrence, with the same ids.
     """
 
     path: str
@@ -58,9 +64,10 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if vocabulary.word_by_word:
-            whole, parts = (_ids(tokenizer, pa.array(x)) for x in ([_PROBE], _PROBE.split()))
+            probe = pa.array([_PROBE])
+            whole, parts = _ids(tokenizer, probe), _ids(tokenizer, _split(probe).flatten())
             if whole.flatten() != parts.flatten():
-                raise ValueError(f"{vocabulary.path} encodes white space; unset word_by_word")
+                raise ValueError(f"white space matters to {vocabulary.path}; unset word_by_word")
         self.vocabulary = vocabulary
         self.n_ids = max(*tokenizer.get_vocab().values(), vocabulary.end_id) + 1
         self._known = Shipped(spark, _KnownWords(tokenizer))
@@ -73,7 +80,7 @@ class Encoder:
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
             texts = chunk["text"].fill_null("")
             if self.vocabulary.word_by_word:
-                words = pc.ascii_split_whitespace(texts)
+                words = _split(texts)
                 lists = known.ids_of(words.flatten())
                 bounds = lists.offsets.to_numpy()[words.offsets.to_numpy()]
             else:
@@ -109,7 +116,7 @@ class _KnownWords:
         is_new = pc.not_equal(guessed, coded.dictionary).to_numpy(zero_copy_only=False)
 
         new_words = coded.dictionary.filter(is_new)
-        new_ids = _ids(self.tokenizer, new_words)
+        new_ids = _word_ids(self.tokenizer, new_words)
         both = pa.concat_arrays([as_lists(*ids.runs()).take(guesses), new_ids])
         places = np.where(is_new, len(is_new) + np.cumsum(is_new) - 1, np.arange(len(is_new)))
         self._learn(slots[is_new], new_words, new_ids)
@@ -148,6 +155,31 @@ class _Shelf:
         self.n_runs += len(bounds) - 1
 
 
+def _split(texts: pa.Array) -> pa.Array:
+    """Each text's words, cut at ASCII white space and between a letter and a closing mark."""
+    data, bounds = bytes_of(texts)
+    raw = data.tobytes()
+    letters = np.frombuffer(raw.translate(_IS_LETTER), bool)
+    marks = np.frombuffer(raw.translate(_IS_CLOSING), bool)
+    cuts = np.flatnonzero(letters[:-1] & marks[1:]) + 1
+    spaced = as_binaries(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. Those of letters alone are encoded as one text, which is cheaper."""
+    is_plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
+    plain, parts = words.filter(is_plain), [_ids(tokenizer, words.filter(~is_plain))]
+    for first, stop in spans_of_size(pc.binary_length(plain).to_numpy(), _CALL_BYTES):
+        joined = tokenizer.encode(" ".join(plain[first:stop].to_pylist()), add_special_tokens=False)
+        starts = run_starts(np.array(joined.word_ids))
+        if len(starts) == stop - first:
+            parts.append(as_lists(np.array(joined.ids, np.uint32), np.append(starts, len(joined))))
+        else:
+            parts.append(_ids(tokenizer, plain[first:stop]))
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
 def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from funnelscope.llm.common import tokens
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.links import least_connected
 from funnelscope.llm.common.ranks import in_ranges, with_rank
-from funnelscope.llm.common.tokens import Encoder, Vocabulary, _KnownWords, word_vocabulary
+from funnelscope.llm.common.tokens import Encoder, Vocabulary, word_vocabulary
 from funnelscope.llm.common.words import Words, words_of
 from funnelscope.llm.shingle_sets import shingle_sets
 from tests.llm.support import (
@@ -31,6 +32,7 @@ from tests.llm.support import (
 from tests.support.compare import tuples
 
 TEXTS = st.lists(st.none() | st.text("abAB é\n.\x00𝒜9", max_size=40), min_size=1, max_size=5)
+TOKEN_TRAPS = st.sampled_from(["<|endoftext|>", "'s", "Word", *"aİΣ .,!-'7\n\xa0\x1c\u0301\u0338"])
 
 
 @settings(deadline=None, database=None)
@@ -102,9 +104,18 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
 
 
 def test_ids_stay_right_when_the_word_cache_overflows():
-    random, known = Random(2), _KnownWords(tokenizer(word_vocabulary().path), capacity=64)
+    random, known = Random(2), tokens._KnownWords(tokenizer(word_vocabulary().path), capacity=64)
     choices = [*prose(random, 300).split(), "", "a", "a\x00", "z" * 2_000]
     for n_words in [0, *[25] * 40, 200]:
         own = random.choices(choices, k=n_words)
         found = known.ids_of(pa.array(own, pa.string())).to_pylist()
         assert found == [token_ids(word)[:-1] for word in own]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(TOKEN_TRAPS | st.text(max_size=3)).map("".join), min_size=1))
+def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
+    split = tokens._split(pa.array(texts, pa.string()))
+    for text, own in zip(texts, split, strict=True):
+        found = tokens._word_ids(tokenizer(word_vocabulary().path), own.values)
+        assert found.flatten().to_pylist() == token_ids(text)[:-1]
