@@ -42,7 +42,7 @@ class Likeness:
 
     Texts are linked if the weighted Jaccard similarity of their shingles reaches `threshold`. Two
     texts are sure to be compared if they share `min_bands` of their `n_bands` bands. By default
-    a pair at 0.8 misses that with a chance of 1 in 10,000, and one at 0.9 of 1 in 20 billion.
+    a pair at 0.8 misses that with a chance of 1 in 10,000, and one at 0.9 of 1 in 19 billion.
     `block_texts` and `block_shingles` size a task's work and change no result.
     """
 
