@@ -10,34 +10,42 @@ from funnelscope.functions.parsing import csv_cells, parse_timestamp, unquote
 from funnelscope.operators.skew import salted_join
 from funnelscope.sources.exports import typed_rows, with_layout
 
+_PART_PATH = r"/export=([^/]+)/first_line=(\d+)/[^/]+\z"
+
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as `file_name`, `line_no`, `line` and the file's `layout`.
+    """The exports in a folder as `file_name`, `line_no`, `line` and the export's `layout`.
 
+    An export is one file, or is delivered in parts, one file in each `export=NAME/first_line=N`.
     A large file is read in blocks, and its lines are numbered block by block, so no task holds a
     whole file. A summary of the blocks supplies the lines before each one, and the header.
     """
-    text = spark.read.text(folder, lineSep="\n")
-    quoted_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     columns = named(
-        file_name=F.url_decode(quoted_name),
+        path="_metadata.file_path",
         start="_metadata.file_block_start",
         length="_metadata.file_block_length",
         read_order=F.monotonically_increasing_id(),
         line=F.regexp_replace("value", r"\r\z", ""),
     )
-    block = ["file_name", "start", "length"]
+    block = ["path", "start", "length"]
     lines = text.select(*columns)
 
-    file_so_far = Window.partitionBy("file_name").orderBy("start")
-    about_file = named(
-        lines_before=F.sum("n_lines").over(file_so_far) - F.col("n_lines"),
-        header=_header_cells(F.first("first_line").over(file_so_far)),
+    export, number = (null_if_empty(F.regexp_extract("path", _PART_PATH, n)) for n in (1, 2))
+    origin = named(
+        file_name=_decoded(F.coalesce(_decoded(export), F.substring_index("path", "/", -1))),
+        part_start=F.coalesce(number.cast("bigint"), F.lit(1)),
     )
+    part_so_far = Window.partitionBy("file_name", "part_start").orderBy("start")
+    export_so_far = Window.partitionBy("file_name").orderBy("part_start", "start")
+    header = F.first(F.when(F.col("part_start") == 1, F.col("first_line"))).over(export_so_far)
+    in_part = F.sum("n_lines").over(part_so_far) - F.col("n_lines")
+    about_file = named(header=_header_cells(header), lines_before=F.col("part_start") - 1 + in_part)
     blocks = (
         lines.groupBy(block)
         .agg(*named(n_lines=F.count("*"), first_line=F.min_by("line", "read_order")))
-        .select(*block, *about_file)
+        .select("*", *origin)
+        .select(*block, "file_name", *about_file)
     )
     before = F.coalesce("lines_before", F.raise_error("an export was split anew while being read"))
     line_no = before + F.row_number().over(Window.partitionBy(block).orderBy("read_order"))
@@ -67,6 +75,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
+def _decoded(escaped: Column) -> Column:
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _header_cells(line: Column) -> Column:
     cells = csv_cells(F.regexp_replace(line, "\\A\N{BYTE ORDER MARK}", ""))
     return F.transform(cells, unquote)
