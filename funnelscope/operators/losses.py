@@ -53,7 +53,7 @@ def losses(
 def reported_losses(
     clean: DataFrame, funnel: Funnel, fiscal_years: Sequence[int], narrow: bool
 ) -> DataFrame:
-    """The losses of some fiscal years. `narrow` counts only moves from the funnel to a lost stage."""
+    """Some fiscal years' losses. `narrow` counts only moves from the funnel to a lost stage."""
     lost = losses(clean, funnel, () if narrow else SETBACKS, from_funnel_only=narrow)
     return in_fiscal_years(lost, fiscal_years)
 

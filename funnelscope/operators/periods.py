@@ -55,7 +55,8 @@ class RateWindow:
     @classmethod
     def fiscal_years(cls, first: int, last: int) -> RateWindow:
         start, after = (
-            months_before(date(year, 1, 1), 12 - FISCAL_YEAR_END_MONTH) for year in (first, last + 1)
+            months_before(date(year, 1, 1), 12 - FISCAL_YEAR_END_MONTH)
+            for year in (first, last + 1)
         )
         last_day = after - timedelta(days=1)
         return cls.whole_days(start, last_day, last_day)

@@ -34,7 +34,7 @@ def spelling_links(texts: DataFrame) -> DataFrame:
 
 
 def spelling_patterns(texts: DataFrame) -> DataFrame:
-    """Rows of `node` and hashed `pattern`. One that `may_lead` is within two edits of all its like."""
+    """Rows of `node` and hashed `pattern`. One that `may_lead` is linked to all of its pattern."""
     text, variant, gap = F.col("text"), F.col("variant"), F.col("gap")
 
     def first_edits(turn: Column) -> Column:
@@ -43,7 +43,8 @@ def spelling_patterns(texts: DataFrame) -> DataFrame:
         def edited(put: Column, n_taken: int, may_lead: bool) -> Column:
             head = F.concat(F.left(text, turn["place"]), put)
             whole = F.concat(head, F.substr(text, turn["place"] + n_taken + 1))
-            return record(variant=whole, fixed=F.length(head), widest=F.lit(1), leads=F.lit(may_lead))
+            reach = {"fixed": F.length(head), "widest": F.lit(1)}
+            return record(variant=whole, **reach, leads=F.lit(may_lead))
 
         open_edits = [edited(F.lit(_WILDCARD), n_taken, True) for n_taken in (0, 1)]
         onto_main = [edited(turn["main"], n_taken, False) for n_taken in (0, 1)]
@@ -65,14 +66,15 @@ def spelling_patterns(texts: DataFrame) -> DataFrame:
 
 
 def _forks(texts: DataFrame) -> DataFrame:
-    """Per node, its `turns` off a main branch, and the lengths of the `endings` at which it forks."""
+    """Per node, its `turns` off a main branch, and the lengths of its `endings` that fork."""
     read, place, is_reversed = F.col("read"), F.col("place"), F.col("is_reversed")
     ways = F.array(
         record(is_reversed=F.lit(False), read="text"),
         record(is_reversed=F.lit(True), read=F.reverse("text")),
     )
     step = named(
-        stem=F.xxhash64(is_reversed, F.left(read, place)), branch=F.substr(read, place + 1, F.lit(1))
+        stem=F.xxhash64(is_reversed, F.left(read, place)),
+        branch=F.substr(read, place + 1, F.lit(1)),
     )
     steps = materialize(
         texts.select("node", F.inline(ways))

@@ -37,7 +37,8 @@ def probe(rows: DataFrame) -> DataFrame:
     n_bytes = input_bytes(rows)
     n_rows = rows.count() if n_bytes is None else n_bytes // _AMPLE_ROW_BYTES
     drawn = rows.sample(min(1.0, wanted / max(n_rows, 1)), _SEED)
-    return drawn.withColumn("_draw", F.rand(_SEED << 32)).orderBy("_draw").limit(wanted).drop("_draw")
+    shuffled = drawn.withColumn("_draw", F.rand(_SEED << 32)).orderBy("_draw")
+    return shuffled.limit(wanted).drop("_draw")
 
 
 def salted_join(

@@ -20,5 +20,6 @@ states AS (
     LEFT JOIN edited USING (as_of, opportunity_id)
     GROUP BY as_of, opportunity_id, current_stage, owner_id
 )
-SELECT as_of, opportunity_id, coalesce(stage, named) AS stage, owned_by AS owner_id, amount, close_date
+SELECT as_of, opportunity_id, coalesce(stage, named) AS stage, owned_by AS owner_id, amount,
+    close_date
 FROM states LEFT JOIN spellings ON spelling = named

@@ -66,7 +66,7 @@ def export_clean_history(spark: SparkSession, source: str, target: str | None =
 def export_clean_extract(
     spark: SparkSession, source: str, target: str | None = None, *, anchor: date = ANCHOR
 ) -> DataFrame:
-    """Hand over the cleaned extract behind a snapshot as CSV, which the range report can take in."""
+    """Hand over the cleaned extract behind a snapshot as CSV that the range report takes in."""
     edits = extract_history(spark, source, anchor=anchor)
     rows = _clean_with_deal(edits, Warehouse(spark, source)).select(
         *(name for name in SCHEMAS["clean_csv"] if name not in ("file_name", "row_no")),

@@ -95,7 +95,7 @@ def mirror_published_rates(
 
 
 def mirror_read(records: DataFrame, target: str, read_no: int | None = None) -> DataFrame:
-    """Apply one full read of the CRM's records to the mirror under `target`; return the whole log."""
+    """Apply one full read of the CRM's records to the mirror under `target`; return its log."""
     path = f"{target}/rate_mirror"
     mirror = Mirror(records.sparkSession, path, ddl("published_rates"), "record_id")
     mirror.apply(records, read_no)

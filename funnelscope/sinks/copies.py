@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import named
 from funnelscope.session import materialize, temporary_steps
 from funnelscope.sinks.tables import VersionedTable
 
@@ -13,7 +12,7 @@ _SOURCE_HASH = "_source_hash"
 
 
 class WorkingCopy:
-    """A copy that jobs may edit. An edit lasts for as long as its row is unchanged in the source."""
+    """A copy that jobs may edit. An edit lasts while its row is unchanged in the source."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
         self._table = VersionedTable(spark, path, f"{schema}, {_SOURCE_HASH} bigint")
@@ -23,7 +22,7 @@ class WorkingCopy:
         return self._table.read().drop(_SOURCE_HASH)
 
     def following(self, source: DataFrame) -> DataFrame:
-        """One row for each row of the source: the stored one, unless the source's is new or changed.
+        """A row for each of the source: the stored one, unless the source's is new or changed.
 
         A further column remembers the source's row. Pass it on to `replace` with the others.
         """
@@ -69,7 +68,7 @@ class Mirror:
         differing = (
             stored.join(read.select(self._key, whole.alias("after")), self._key, "full")
             .where(~before.eqNullSafe(after))
-            .select(*named(read_no=F.lit(number), action=action.otherwise("updated")), before, after)
+            .withColumns({"read_no": F.lit(number), "action": action.otherwise("updated")})
         )
         with temporary_steps(read.sparkSession):
             changes = materialize(differing)

@@ -80,9 +80,11 @@ def stream_rate_snapshots(
         rates.upsert(with_rate(figures, funnel), label)
 
     def apply_batch(edits: DataFrame, label: str) -> None:
-        new = materialize(with_deal(edits, reported.matching(edits)).select(moves.columns).distinct())
+        of_reported = with_deal(edits, reported.matching(edits))
+        new = materialize(of_reported.select(moves.columns).distinct())
         nearby = moves.read(label, buckets=in_buckets_of(new, deal))
-        own = salted_join(nearby, new.select(deal).distinct(), [deal], "left_semi", spread_by="edit_ts")
+        touched = new.select(deal).distinct()
+        own = salted_join(nearby, touched, [deal], "left_semi", spread_by="edit_ts")
         with cached(touch_runs(own, funnel, anchors)) as before:
             after = merge_runs(before.unionByName(touch_runs(new, funnel, anchors)))
             undone = count_changes(before).withColumns({name: -F.col(name) for name in counts})

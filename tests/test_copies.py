@@ -59,7 +59,8 @@ def test_a_second_run_sees_what_was_changed_deleted_and_added(spark, weeks, targ
 def test_the_outbox_carries_the_live_rates(spark, weeks, target):
     for source in weeks:
         jobs()["truncate_published_rates"](spark, source, target)
-    sent = spark.read.json(f"{target}/outbox/truncated-rates", "Id string, ConversionRate__c double")
+    fields = "Id string, ConversionRate__c double"
+    sent = spark.read.json(f"{target}/outbox/truncated-rates", fields)
     assert_same_rows(sent, [("changed", 0.1234), ("new", 0.6666), ("same", math.nan)])
 
 
@@ -71,7 +72,7 @@ def test_records_without_an_id_stay_out_of_the_deduplication(spark, weeks, targe
 
 def test_seeding_leaves_computed_snapshots_alone(spark, tmp_path, target):
     overall = {"owner_id": None, "from_stage": BUYING}
-    records = [rate_record("clashes", 0.9, **overall), rate_record("earlier", 0.8, **overall, **JULY)]
+    records = [rate_record("clash", 0.9, **overall), rate_record("earlier", 0.8, **overall, **JULY)]
     source = write_warehouse(tmp_path / "in", field_history=HISTORY, published_rates=records)
     jobs()["rate_snapshot"](spark, source, target)
     table = jobs()["import_published_snapshots"](spark, source, target)

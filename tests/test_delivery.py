@@ -99,7 +99,8 @@ def test_the_crm_gains_only_the_rates_that_it_lacks_once_each(spark, source, ser
     gained = [json.loads(record.read_text()) for record in set(records.iterdir()) - preloaded]
     rates = [(record["Rep__c"], record["FromStage__c"]) for record in gained]
     assert len(rates) == len(set(rates)) == 6
-    assert {("u1", BUYING), (None, BUYING)} < set(rates) and QUALIFIED not in dict(map(reversed, rates))
+    assert {("u1", BUYING), (None, BUYING)} < set(rates)
+    assert all(stage != QUALIFIED for _, stage in rates)
     recomputed = json.loads((records / "own").read_text())
     assert (recomputed["ConversionRate__c"], recomputed["Denominator__c"]) == (1.0, "1")
 

@@ -64,14 +64,15 @@ def test_texts_meet_in_a_pattern_exactly_if_they_are_within_two_edits(spark):
     for node, pattern, may_lead in tuples(spelling_patterns(nodes)):
         members[pattern].add(node)
         leaders[pattern].update([node] * may_lead)
-    met = {(min(a, b), max(a, b)) for p in leaders for a in leaders[p] for b in members[p] if a != b}
+    met = {(min(a, b), max(a, b)) for p in leaders for a in leaders[p] for b in members[p] - {a}}
     pairs = combinations(range(len(texts)), 2)
     assert met == {(a, b) for a, b in pairs if distance(texts[a], texts[b]) <= 2}
 
 
 def test_thousands_of_near_identical_long_names_make_no_pairs(spark):
     base = "".join(Random(8).choices("abcdefgh ", k=100))
-    texts = [base[:at] + letter + base[at + 1 :] for at in range(100) for letter in "ijklmnopqrstuvwxyz01"]
+    letters = "ijklmnopqrstuvwxyz01"
+    texts = [base[:at] + letter + base[at + 1 :] for at in range(100) for letter in letters]
     nodes = spark.createDataFrame(list(enumerate([*texts, "z" * 5_000])), "node long, text string")
     assert spelling_patterns(nodes).count() < 8 * len(base) * len(texts)
 

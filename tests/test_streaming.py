@@ -22,6 +22,7 @@ from tests.support.tables import (
     WON,
     deliver,
     edit,
+    write_rows,
     write_warehouse,
 )
 
@@ -128,9 +129,8 @@ def test_another_anchor_is_counted_without_reading_a_delivery_again(spark, tmp_p
         return tuples(rows.where(f"stage = '{BUYING}'"), "numerator", "denominator")
 
     assert latest(date(2016, 9, 1)) == [(0, 0)]
-    # The first delivery is spoilt on purpose, so that a second read of it would fail.
-    next((tmp_path / "in" / "field_history.parquet").iterdir()).write_bytes(b"")
-    deliver(source, "field_history", [])
+    # The first delivery is emptied, so that a second read of it would find nothing.
+    write_rows(next((tmp_path / "in" / "field_history.parquet").iterdir()), "field_history", [])
     assert latest(date(2016, 9, 8)) == [(0, 1)]
     deliver(source, "field_history", [edit("a", "2016-09-08", BUYING, WON)])
     assert latest(date(2016, 9, 15)) == latest(date(2016, 9, 8)) == [(1, 1)]

@@ -26,7 +26,8 @@ ONLY_QUALIFIED = f"stage = '{QUALIFIED}'"
 def run(spark, tmp_path_factory):
     def run_job(name, history, deals=None, **options):
         tables = {"field_history": history} | ({"opportunities": deals} if deals else {})
-        return jobs()[name](spark, write_warehouse(tmp_path_factory.mktemp("in"), **tables), **options)
+        source = write_warehouse(tmp_path_factory.mktemp("in"), **tables)
+        return jobs()[name](spark, source, **options)
 
     return run_job
 
@@ -137,11 +138,12 @@ def test_the_best_exit_decides_a_deals_outcome(spark, run, target):
         (QUALIFIED, "won", "won", datetime(2016, 3, 31, 23)),
     ]
     report = tuples(spark.read.csv(f"{target}/direct_win_rates", header=True))
-    assert len(report) == 6 and {(QUALIFIED, "0.25", "1", "4"), (SHORT_LIST, "0.0", "0", "0")} < {*report}
+    assert len(report) == 6
+    assert {(QUALIFIED, "0.25", "1", "4"), (SHORT_LIST, "0.0", "0", "0")} < set(report)
 
 
 def test_direct_wins_and_members_take_free_bounds(run):
-    history = [*qualified("a", "2015-01-01", "2015-03-01 18:00", WON), *qualified("b", "2015-02-01")]
+    history = qualified("a", "2015-01-01", "2015-03-01 18:00", WON) + qualified("b", "2015-02-01")
     days = {"start": date(2015, 1, 1), "cohort_end": date(2015, 1, 31)}
     rates = run("direct_win_rate", history, **days, conversion_end=date(2015, 3, 1))
     assert tuples(rates.where(ONLY_QUALIFIED)) == [(QUALIFIED, 1.0, 1, 1)]
@@ -180,6 +182,6 @@ def test_the_range_report_takes_in_a_clean_extract(run, target):
     for job in ("export_clean_history", "export_clean_extract"):
         about_deal = tuples(run(job, history, target=target), "created_date", "owner_name")
         assert about_deal == [(date(2015, 1, 1), "Owner One")] * 2
-    asked = {"from_months_ago": 9, "to_months_ago": 1, "today": date(2016, 7, 1), "stage": QUALIFIED}
+    asked = dict(from_months_ago=9, to_months_ago=1, today=date(2016, 7, 1), stage=QUALIFIED)
     rates = run("rate_table_from_csv", [], clean_csv=f"{target}/clean_extract_csv", **asked)
     assert tuples(rates, "numerator", "denominator") == [(1, 1)]
