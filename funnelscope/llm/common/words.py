@@ -18,7 +18,8 @@ from funnelscope.llm.common.arrays import GOLDEN, bounds_of, bytes_of, hash_span
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+_SPACE = ord(" ")
+_FOLDED = bytes(n if n > 127 or chr(n).isalnum() else _SPACE for n in range(256)).lower()
 
 
 def words_of(text: ColumnLike) -> Column:
@@ -27,20 +28,25 @@ def words_of(text: ColumnLike) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def fold(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Texts end to end, each after a space and with spaces between its words; and their bounds."""
+    data, bounds = bytes_of(texts)
+    folded = np.insert(data, bounds, _SPACE).tobytes().translate(_FOLDED)
+    return folded + b" " * 8, bounds + np.arange(len(bounds))
+
+
 class Words:
     """The words of some texts, laid end to end.
 
-    `folded` holds the texts with a space before each and in place of every byte between words.
     Word `i` is `folded[starts[i]:ends[i]]`, and text `t` has words `bounds[t]` to `bounds[t + 1]`.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        data, text_bounds = bytes_of(texts)
-        self.folded = np.insert(data, text_bounds, 32).tobytes().translate(_FOLDED) + b" " * 8
-        in_word = np.frombuffer(self.folded, np.uint8) != 32
+        self.folded, text_starts = fold(texts)
+        in_word = np.frombuffer(self.folded, np.uint8) != _SPACE
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.bounds = np.searchsorted(self.starts, text_bounds + np.arange(len(text_bounds)))
+        self.bounds = np.searchsorted(self.starts, text_starts)
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:

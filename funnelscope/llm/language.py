@@ -17,17 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import lookup
-from funnelscope.llm.common.arrays import bytes_at, in_chunks, mix, unroll
+from funnelscope.llm.common.arrays import bytes_at, in_chunks, mix
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.rows import whole_row
 from funnelscope.llm.common.shipping import Shipped
-from funnelscope.llm.common.words import Words
+from funnelscope.llm.common.words import fold
 from funnelscope.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _GRAM_SIZES = (3, 5)
+_BLOCK_BYTES = 1 << 18
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -41,14 +42,15 @@ class LanguageModel:
 
     def coverage(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams that it has."""
-        rows, grams = _grams(texts)
-        hits = []
-        for plane in range(len(self.filters.planes)):
-            bins = rows * 256 + self.filters.masks(grams, plane)
-            masks = np.bincount(bins, minlength=256 * len(texts)).reshape(-1, 256)
-            hits.append(masks @ _BITS_OF_BYTE)
-        n_grams = np.maximum(masks.sum(axis=1, keepdims=True), 1)
-        seen = np.hstack(hits)[:, : len(self.languages)] / n_grams
+        hits = np.zeros((len(texts), len(self.filters.planes), 8))
+        n_grams = np.zeros((len(texts), 1))
+        for rows, grams in _grams(texts):
+            for plane in range(len(self.filters.planes)):
+                bins = rows * 256 + self.filters.masks(grams, plane)
+                masks = np.bincount(bins, minlength=256 * len(texts)).reshape(-1, 256)
+                hits[:, plane] += masks @ _BITS_OF_BYTE
+            n_grams += masks.sum(axis=1, keepdims=True)
+        seen = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(n_grams, 1)
         chance = self.false_positive_rates
         return np.clip((seen - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
 
@@ -124,21 +126,24 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     return F.arrow_udf(verdicts, "lang_pred string, score double")(F.col("text").cast("string"))
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every n-gram of every word, with a space on either side of it."""
-    words = Words(texts)
-    row_of_word, padded = unroll(words.counts)[0], words.ends - words.starts + 2
-    rows, grams = [], []
-    for size in _GRAM_SIZES:
-        word, place = unroll(np.maximum(padded - size + 1, 0))
-        rows.append(row_of_word[word])
-        grams.append(bytes_at(words.folded, words.starts[word] + place - 1, size))
-    return np.concatenate(rows), mix(np.concatenate(grams))
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the hash of every n-gram of every word, with a space on either side of it.
+
+    They come block by block, since a text has more n-grams than bytes.
+    """
+    folded, text_starts = fold(texts)
+    for start in range(0, text_starts[-1], _BLOCK_BYTES):
+        in_word = np.frombuffer(folded[start : start + _BLOCK_BYTES + 8], np.uint8) != ord(" ")
+        for size in _GRAM_SIZES:
+            inner = np.all([in_word[step : step - 8] for step in range(1, size - 1)], axis=0)
+            places = start + np.flatnonzero(inner)
+            rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, text_starts)))
+            yield rows, mix(bytes_at(folded, places, size))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, "text", 1 << 21):
+    for chunk in in_chunks(batches, "text", 1 << 22):
         for number in chunk["set"].unique():
-            _, grams = _grams(chunk["text"].filter(pc.equal(chunk["set"], number)))
-            keys, counts = np.unique(grams.view(np.int64), return_counts=True)
-            yield pa.record_batch({"set": pa.repeat(number, len(keys)), "key": keys, "n": counts})
+            for _, grams in _grams(chunk["text"].filter(pc.equal(chunk["set"], number))):
+                keys, n = np.unique(grams.view(np.int64), return_counts=True)
+                yield pa.record_batch({"set": pa.repeat(number, len(keys)), "key": keys, "n": n})
