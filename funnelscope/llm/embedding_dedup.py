@@ -96,7 +96,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """Each row's `vector`, with a 128-bit `digest` of it if it has a direction."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    digest = record(low=F.xxhash64(vector), high=F.xxhash64(F.size(vector), vector))
+    halves = F.xxhash64(vector), F.xxhash64(F.size(vector), vector)
+    digest = F.concat_ws("-", *map(F.hex, halves))
     usable = F.when(is_finite & F.exists(vector, lambda x: x != 0), digest)
     return vectors.select(F.col("vec_id").cast("long"), *named(vector=vector, digest=usable))
 

@@ -50,6 +50,7 @@ def case():
         quoted = words(items[doc_id % len(items)][1])[random.randrange(3) :]
         parts = prose(random, random.randrange(3)), ", ".join(quoted).upper(), prose(random, doc_id)
         rows.append((doc_id // 2, " ".join(parts * random.randint(1, 2))))
+    rows += [(doc_id, texts[3]) for doc_id in range(1_000, 1_100)]
     return [*rows, *rows[-5:], (None, texts[5])], items
 
 

@@ -24,7 +24,7 @@ def test_crowds_chains_and_copies_lose_no_link(large_scale):
     angles = np.arange(8)[:, None] * 0.35
     chain = np.hstack([np.cos(angles), np.sin(angles), np.zeros((8, 14))])
     others = random.normal(size=(200, 16))
-    vectors = np.vstack([crowd, chain, others, others[[0] * 60], 4 * others[:3]]).astype("f4")
+    vectors = np.vstack([crowd, chain, others, others[[0] * 200], 4 * others[:3]]).astype("f4")
     vectors = random.permutation(vectors)
     rows = table(large_scale, list(enumerate(vectors.tolist())), VECTORS)
     found = embedding_classes(rows, Passes(window=16, tile=64, miss_rate=1e-7))

@@ -73,12 +73,12 @@ def test_pages_read_back_and_equal_payloads_are_stored_once(large_scale, target)
     rows = [(1, "http://a.test/ü x\r\nWARC-Type: forged", "<p>é\r\n\r\nWARC/1.1\r\n")]
     rows += [(2, None, long), (3, "", None), (4, "u", "")]
     rows += [(5, "u", "twice"), (5, "u", "twice"), (None, "u", "twice")]
-    rows += [(number, "u", "hot") for number in range(10, 60)]
+    rows += [(number, "u", "hot") for number in range(10, 110)]
     files = warc.write_warc(table(large_scale, rows, PAGES), target, file_bytes=4_000)
     records, gaps = warc.quarantine(warc.scan_warc(large_scale, target))
     assert gaps.isEmpty() and files.count() > 3
 
-    refers_to = {3: 4, None: 5, **dict.fromkeys(range(10, 59), 59)}
+    refers_to = {3: 4, None: 5, **dict.fromkeys(range(10, 109), 109)}
     expected = []
     for page_id, _, html in rows:
         payload = (html or "").encode()
