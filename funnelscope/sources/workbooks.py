@@ -8,6 +8,7 @@ validation are Spark expressions shared with the CSV exports, and nothing is shu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,23 +86,25 @@ def _time_in(column: str) -> Column:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack files into chunks of sheet rows. Each chunk carries the header, to spare a join."""
-    waiting, n_waiting = [], 0
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
-            for chunk in _chunks_of_file(name.as_py(), content.as_py()):
-                waiting.append(chunk)
-                n_waiting += len(chunk["rows"]) + 1
-                if n_waiting > _ROWS_PER_CHUNK:
-                    yield pa.RecordBatch.from_pylist(waiting, _CHUNK)
-                    waiting, n_waiting = [], 0
-    if waiting:
-        yield pa.RecordBatch.from_pylist(waiting, _CHUNK)
-
-
-def _chunks_of_file(name: str, content: bytes) -> Iterator[dict]:
-    book = unpack(content)
-    header = next((row["cells"] for row in book["rows"] if row["row_no"] == 1), None)
-    body = [row for row in book["rows"] if row["row_no"] > 1]
+            yield from _chunks_of_file(name.as_py(), content.as_py())
+
+
+def _chunks_of_file(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    book = unpack(content, _packed)
+    header, chunks = book.pop("rows")
     about = {**book, "file_name": name, "n_bytes": len(content), "header": header}
-    for start in range(0, max(len(body), 1), _ROWS_PER_CHUNK):
-        yield {**about, "rows": body[start : start + _ROWS_PER_CHUNK]}
+    without_rows = pa.RecordBatch.from_pylist([about], _CHUNK).drop_columns("rows")
+    for rows in chunks:
+        yield without_rows.append_column("rows", pa.ListArray.from_arrays([0, len(rows)], rows))
+
+
+def _packed(rows: Iterator[dict]) -> tuple[list[str] | None, list[pa.Array]]:
+    """A sheet's header, and its other rows in one compact chunk or more."""
+    header, chunks = None, []
+    for some in batched(rows, _ROWS_PER_CHUNK):
+        header = header or next((row["cells"] for row in some if row["row_no"] == 1), None)
+        if body := [row for row in some if row["row_no"] > 1]:
+            chunks.append(pa.array(body, _SHEET_ROW))
+    return header, chunks or [pa.array([], _SHEET_ROW)]

@@ -7,7 +7,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from xml.etree import ElementTree
 
@@ -25,19 +25,22 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
+Gatherer = Callable[[Iterator[dict]], object]
 
-def unpack(content: bytes) -> dict:
-    """`sheet_names` in tab order, `counts_from_1904` and the first sheet's `rows`; or `error`."""
+
+def unpack(content: bytes, gather: Gatherer = list) -> dict:
+    """`sheet_names` in tab order, `counts_from_1904` and the first sheet's `rows`; or `error`.
+
+    `gather` takes the rows in as they are parsed, and returns them in the form to be kept.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return _read_workbook(package)
+            return _read_workbook(package, gather)
     except _DAMAGE as damage:
-        return {"error": f"{type(damage).__name__}: {damage}", "rows": []}
+        return {"error": f"{type(damage).__name__}: {damage}", "rows": gather(iter(()))}
 
 
-def _read_workbook(package: zipfile.ZipFile) -> dict:
-    if damaged := package.testzip():
-        raise zipfile.BadZipFile(f"{damaged} is damaged")
+def _read_workbook(package: zipfile.ZipFile, gather: Gatherer) -> dict:
     book_part = _linked_parts(package, "")["officeDocument"]
     parts = _linked_parts(package, book_part)
     book = ElementTree.fromstring(package.read(book_part))
@@ -46,6 +49,11 @@ def _read_workbook(package: zipfile.ZipFile) -> dict:
         for sheet in book.iterfind("{*}sheets/{*}sheet")
     ]
     sheet_parts = [package.getinfo(parts[sheet["id"]]).filename for sheet in sheets]
+    # Reading a part to its end verifies its checksum. The two large ones are read below.
+    for name in sorted(set(package.namelist()) - {sheet_parts[0], parts.get("sharedStrings")}):
+        with package.open(name) as part:
+            while part.read(1 << 20):
+                pass
     settings = book.find("{*}workbookPr")
     shared = []
     if "sharedStrings" in parts:
@@ -53,7 +61,7 @@ def _read_workbook(package: zipfile.ZipFile) -> dict:
     return {
         "sheet_names": [sheet["name"] for sheet in sheets],
         "counts_from_1904": settings is not None and settings.get("date1904") in ("1", "true"),
-        "rows": list(_rows(package, sheet_parts[0], shared)),
+        "rows": gather(_rows(package, sheet_parts[0], shared)),
     }
 
 
