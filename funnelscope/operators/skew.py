@@ -27,18 +27,9 @@ _SALT = "_salt"
 
 
 def probe(rows: DataFrame) -> DataFrame:
-    """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small part of a task.
-
-    It takes one pass. The size of the input files gives a generous rate, and the draw is then
-    thinned to the size wanted. Only rows that come from no files have to be counted first.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-    n_bytes = input_bytes(rows)
-    n_rows = rows.count() if n_bytes is None else n_bytes // _AMPLE_ROW_BYTES
-    drawn = rows.sample(min(1.0, wanted / max(n_rows, 1)), _SEED)
-    shuffled = drawn.withColumn("_draw", F.rand(_SEED << 32)).orderBy("_draw")
-    return shuffled.limit(wanted).drop("_draw")
+    """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small part of a task."""
+    shuffled = _ample_sample(rows).withColumn("_draw", F.rand(_SEED << 32)).orderBy("_draw")
+    return shuffled.limit(SAMPLES_PER_SLICE * _n_slices(rows)).drop("_draw")
 
 
 def salted_join(
@@ -72,8 +63,28 @@ def _hot_values(rows: DataFrame, key: str) -> dict[int, list]:
     That is their number of slices rounded up to a power of two, so there are few tiers, and all
     keys together have at most twice as many salts as there are slices.
     """
-    sampled = probe(rows.select(key)).groupBy(key).count()
-    tiers = defaultdict(list)
-    for value, count in sampled.where(F.col("count") >= _HOT_SLICES * SAMPLES_PER_SLICE).collect():
-        tiers[2 ** math.ceil(math.log2(count / SAMPLES_PER_SLICE))].append(value)
+    sampled = _ample_sample(rows.select(key)).rollup(key)
+    counted = sampled.agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+    frequent = counted.where(F.col("n") >= _HOT_SLICES * SAMPLES_PER_SLICE)
+    n_slices, tiers = _n_slices(rows), defaultdict(list)
+    largest = frequent.orderBy(F.desc("is_total"), F.desc("n")).take(n_slices // _HOT_SLICES + 1)
+    for value, count, _ in largest[1:]:
+        filled = count / max(largest[0].n / n_slices, SAMPLES_PER_SLICE)
+        if filled >= _HOT_SLICES:
+            tiers[2 ** math.ceil(math.log2(filled))].append(value)
     return tiers
+
+
+def _n_slices(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+
+
+def _ample_sample(rows: DataFrame) -> DataFrame:
+    """Enough rows for all slices, at a rate that the size of the input files gives.
+
+    So a sample takes one pass. Only rows that come from no files have to be counted first.
+    """
+    n_bytes = input_bytes(rows)
+    n_rows = rows.count() if n_bytes is None else n_bytes // _AMPLE_ROW_BYTES
+    return rows.sample(min(1.0, SAMPLES_PER_SLICE * _n_slices(rows) / max(n_rows, 1)), _SEED)
