@@ -21,17 +21,17 @@ from funnelscope.llm.common.arrays import (
     bytes_of,
     hash_spans,
     in_chunks,
-    run_starts,
     spans_of_size,
 )
 from funnelscope.llm.common.shipping import Shipped
 
 _CHUNK_BYTES = 1 << 20
-_CALL_BYTES = 1 << 11
+_CALL_BYTES = 1 << 14
 _CACHE_WORDS = 1 << 20
+_END_OF_LATIN = 0x250
 _IDS = pa.list_(pa.uint32())
 _CLOSING_MARKS = '!"#$%&)*,-./:;?'
-_PROBE = "It's  one\tshort\ntext of 12 words " + "".join(f"so{mark}" for mark in _CLOSING_MARKS)
+_PROBE = "It's  one\tCaFé\ntext of 12 Wörter " + "".join(f"so{mark}" for mark in _CLOSING_MARKS)
 _IS_LETTER = bytes(chr(byte) in ascii_letters for byte in range(256))
 _IS_CLOSING = bytes(chr(byte) in _CLOSING_MARKS for byte in range(256))
 
@@ -40,9 +40,9 @@ _IS_CLOSING = bytes(chr(byte) in _CLOSING_MARKS for byte in range(256))
 class Vocabulary:
     """A tokenizer file, and the id that ends every document.
 
-    Set `word_by_word` if the tokenizer drops white space, and encodes each word apart from its
-    neighbours and from the punctuation after it. Each distinct word is then tokenized once rather
-    than at every occurrence, with the same ids.
+    Set `word_by_word` if the tokenizer drops white space, and takes each run of letters as one
+    piece, apart from its neighbours and from the punctuation after it. Each distinct word is then
+    tokenized once rather than at every occurrence, with the same ids.
     """
 
     path: str
@@ -65,9 +65,9 @@ class Encoder:
         tokenizer.no_padding()
         if vocabulary.word_by_word:
             probe = pa.array([_PROBE])
-            whole, parts = _ids(tokenizer, probe), _ids(tokenizer, _split(probe).flatten())
-            if whole.flatten() != parts.flatten():
-                raise ValueError(f"white space matters to {vocabulary.path}; unset word_by_word")
+            parts = _KnownWords(tokenizer, capacity=1).ids_of(_split(probe).flatten())
+            if parts.flatten() != _ids(tokenizer, probe).flatten():
+                raise ValueError(f"{vocabulary.path} keeps white space or splits words otherwise")
         self.vocabulary = vocabulary
         self.n_ids = max(*tokenizer.get_vocab().values(), vocabulary.end_id) + 1
         self._known = Shipped(spark, _KnownWords(tokenizer))
@@ -116,12 +116,34 @@ class _KnownWords:
         is_new = pc.not_equal(guessed, coded.dictionary).to_numpy(zero_copy_only=False)
 
         new_words = coded.dictionary.filter(is_new)
-        new_ids = _word_ids(self.tokenizer, new_words)
+        new_ids = self._tokenize(new_words)
         both = pa.concat_arrays([as_lists(*ids.runs()).take(guesses), new_ids])
         places = np.where(is_new, len(is_new) + np.cumsum(is_new) - 1, np.arange(len(is_new)))
         self._learn(slots[is_new], new_words, new_ids)
         return both.take(places[coded.indices.to_numpy()])
 
+    @cached_property
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer's first steps make of each Latin letter that they keep whole."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        prepared = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            pieces = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
+            if len(pieces) == 1:
+                prepared[ord(letter)] = pieces[0][0]
+        return prepared
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Words of Latin letters go straight to the tokenizer's model, which is much faster."""
+        all_latin = pc.match_substring_regex(words, f"^[{''.join(map(chr, self._letters))}]+$")
+        is_latin, model = all_latin.to_numpy(zero_copy_only=False), self.tokenizer.model
+        latin = words.filter(is_latin).to_numpy(zero_copy_only=False)
+        tokens = (model.tokenize(word.translate(self._letters)) for word in latin)
+        direct = pa.array([[token.id for token in own] for own in tokens], _IDS)
+        both = pa.concat_arrays([_ids(self.tokenizer, words.filter(~is_latin)), direct])
+        return both.take(np.argsort(np.argsort(is_latin, kind="stable")))
+
     def _learn(self, slots: np.ndarray, words: pa.Array, lists: pa.Array) -> None:
         numbers, spellings, ids = self._memory
         spelt, coded = bytes_of(words), (lists.values.to_numpy(), lists.offsets.to_numpy())
@@ -166,20 +188,6 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced.view(pa.string()))
 
 
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The ids of each word. Those of letters alone are encoded as one text, which is cheaper."""
-    is_plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
-    plain, parts = words.filter(is_plain), [_ids(tokenizer, words.filter(~is_plain))]
-    for first, stop in spans_of_size(pc.binary_length(plain).to_numpy(), _CALL_BYTES):
-        joined = tokenizer.encode(" ".join(plain[first:stop].to_pylist()), add_special_tokens=False)
-        starts = run_starts(np.array(joined.word_ids))
-        if len(starts) == stop - first:
-            parts.append(as_lists(np.array(joined.ids, np.uint32), np.append(starts, len(joined))))
-        else:
-            parts.append(_ids(tokenizer, plain[first:stop]))
-    return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
-
-
 def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

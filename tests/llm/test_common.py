@@ -103,19 +103,31 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     assert subprocess.check_output(command, input=code, cwd=tmp_path).strip() == b"[2]"
 
 
-def test_ids_stay_right_when_the_word_cache_overflows():
-    random, known = Random(2), tokens._KnownWords(tokenizer(word_vocabulary().path), capacity=64)
+@pytest.fixture(scope="module")
+def known_words():
+    return tokens._KnownWords(tokenizer(word_vocabulary().path), capacity=64)
+
+
+def test_ids_stay_right_when_the_word_cache_overflows(known_words):
+    random = Random(2)
     choices = [*prose(random, 300).split(), "", "a", "a\x00", "z" * 2_000]
     for n_words in [0, *[25] * 40, 200]:
         own = random.choices(choices, k=n_words)
-        found = known.ids_of(pa.array(own, pa.string())).to_pylist()
+        found = known_words.ids_of(pa.array(own, pa.string())).to_pylist()
         assert found == [token_ids(word)[:-1] for word in own]
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(TOKEN_TRAPS | st.text(max_size=3)).map("".join), min_size=1))
-def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
+def test_word_by_word_gives_the_ids_of_the_whole_text(known_words, texts):
     split = tokens._split(pa.array(texts, pa.string()))
     for text, own in zip(texts, split, strict=True):
-        found = tokens._word_ids(tokenizer(word_vocabulary().path), own.values)
+        found = known_words.ids_of(own.values)
         assert found.flatten().to_pylist() == token_ids(text)[:-1]
+
+
+def test_every_pair_of_latin_letters_gets_the_tokenizers_own_ids(known_words):
+    letters = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+    pairs = [first + second for first in letters for second in letters]
+    found = known_words.ids_of(pa.array(pairs)).flatten()
+    assert found.to_pylist() == token_ids(" ".join(pairs))[:-1]
