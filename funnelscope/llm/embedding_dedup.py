@@ -8,6 +8,9 @@ have been missed, and their verified pairs are united.
 
 The comparisons are matrix products over tiles of bounded size. A pair counts in the first pass
 that finds it, so tiles return link counts and a spanning forest, never the pairs themselves.
+
+Tiles are first screened with one byte per component and a margin that covers the rounding. Only
+vectors that may have a link in a pass are then shuffled in full, with their places in earlier ones.
 """
 
 from __future__ import annotations
@@ -18,17 +21,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, record
-from funnelscope.llm.common.arrays import as_lists
+from funnelscope.llm.common.arrays import as_binaries, as_lists, bounds_of, bytes_of
 from funnelscope.llm.common.links import least_connected, with_root
 from funnelscope.llm.common.ranks import with_rank
 from funnelscope.operators.skew import salted_join
 from funnelscope.session import materialize
 
 _BITS = 48
+_TILE = ("number", "width", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,8 @@ def embedding_classes(vectors: DataFrame, passes: Passes = CLOSE_VECTORS) -> Dat
         *named(vector=F.first("vector"), n_copies=F.count("*"), least_id=F.min("vec_id"))
     )
     nodes = materialize(copies.withColumn("node", F.monotonically_increasing_id()))
-    found = materialize(_compare(nodes.join(_windows(nodes, passes), "node"), passes))
+    placed = materialize(nodes.join(_windows(nodes, passes), "node").drop("digest", "least_id"))
+    found = materialize(_compare(placed.join(_screen(placed, passes), "node"), passes))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     counted = nodes.drop("vector").join(degrees, "node", "left")
@@ -146,31 +151,76 @@ def _windows(nodes: DataFrame, passes: Passes) -> DataFrame:
     return placed.groupBy("node").agg(F.sort_array(F.collect_list(reach)).alias("windows"))
 
 
-def _compare(nodes: DataFrame, passes: Passes) -> DataFrame:
-    """Send each vector to the tiles that its windows touch: pairs of stretches of an order."""
+def _in_tiles(nodes: DataFrame, windows: Column, passes: Passes) -> DataFrame:
+    """Repeat each node for the tiles that these windows touch: pairs of stretches of an order."""
     own, first, last = (
         F.expr(f"({rank}) div {passes.tile:d}") for rank in ("rank", "rank - back", "rank + ahead")
     )
-    so_far = F.slice("windows", F.lit(1), F.col("number") + 1)
-    per_pass = nodes.select("*", F.inline("windows"))
+    per_pass = nodes.withColumn("width", F.size("vector")).select("*", F.inline(windows))
     sent = per_pass.withColumn("to", F.explode(F.sequence(first, last)))
-    tiles = sent.select(
-        *("number", "node", "n_copies", "vector", "rank"),
-        *named(width=F.size("vector"), low=F.least(own, "to"), high=F.greatest(own, "to")),
+    return sent.withColumns({"low": F.least(own, "to"), "high": F.greatest(own, "to")})
+
+
+def _screen(nodes: DataFrame, passes: Passes) -> DataFrame:
+    """Each `node` that may have a link, with the numbers of the passes that are `promising`."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        codes = bytes_of(tile["code"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1)
+        lows, highs = _sides(tile, passes)
+        is_close = cosine_ceilings(codes[lows], codes[highs]) >= passes.threshold
+        is_close &= lows[:, None] != highs
+        chosen = np.union1d(lows[is_close.any(axis=1)], highs[is_close.any(axis=0)])
+        return tile.select(["node", "number"]).take(chosen)
+
+    coded = nodes.withColumn("code", F.arrow_udf(byte_codes, "binary")("vector"))
+    tiles = _in_tiles(coded, F.col("windows"), passes).select(*_TILE, "node", "rank", "code")
+    passed = tiles.groupBy(*_TILE).applyInArrow(screen, "node long, number int")
+    return passed.groupBy("node").agg(F.collect_set("number").alias("promising"))
+
+
+def byte_codes(vectors: pa.Array) -> pa.Array:
+    """Finite, non-zero vectors as signed bytes, scaled so that the largest component is 127."""
+    widths = vectors.value_lengths().to_numpy()
+    values, bounds = vectors.flatten().to_numpy().astype(np.float64), bounds_of(widths)
+    peaks = np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), widths)
+    return as_binaries(np.rint(values / peaks * 127).astype(np.int8), bounds)
+
+
+def cosine_ceilings(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of rows of `byte_codes`, a value that their vectors' cosine cannot exceed.
+
+    Rounding moves a code c of d components by sqrt(d) / 2 at most, and so moves its direction, and
+    any cosine with it, by sqrt(d) / |c| at most.
+    """
+    left, right = (codes.astype(np.float32) for codes in (left, right))
+    down, across = (1 / np.linalg.norm(codes, axis=1, keepdims=True) for codes in (left, right))
+    return (left * down) @ (right * across).T + math.sqrt(left.shape[1]) * (down + across.T)
+
+
+def _compare(nodes: DataFrame, passes: Passes) -> DataFrame:
+    """Verify the tiles of each node's promising passes with the vectors themselves."""
+    promising = F.transform("promising", lambda number: F.get("windows", number))
+    so_far = F.slice("windows", F.lit(1), F.col("number") + 1)
+    tiles = _in_tiles(nodes, promising, passes).select(
+        *(*_TILE, "node", "n_copies", "vector", "rank"),
         *named(ranks=so_far["rank"], aheads=so_far["ahead"]),
     )
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.sort_by("rank"), passes)
 
-    groups = tiles.groupBy("number", "width", "low", "high")
-    return groups.applyInArrow(link, "node long, partner long, n_links long")
+    return tiles.groupBy(*_TILE).applyInArrow(link, "node long, partner long, n_links long")
+
+
+def _sides(tile: pa.Table, passes: Passes) -> list[np.ndarray]:
+    """The rows of a tile's low stretch and of its high one, which may be the same."""
+    stretches = tile["rank"].to_numpy() // passes.tile
+    return [np.flatnonzero(stretches == tile[side][0].as_py()) for side in ("low", "high")]
 
 
 def _link_tile(tile: pa.Table, passes: Passes) -> pa.Table:
     """The vectors of a tile that gain links in it, with their number and one connected node."""
-    stretches = tile["rank"].to_numpy() // passes.tile
-    lows, highs = (np.flatnonzero(stretches == tile[side][0].as_py()) for side in ("low", "high"))
+    lows, highs = _sides(tile, passes)
     vectors = _scaled(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     cosines = vectors[lows] @ vectors[highs].T / np.outer(norms[lows], norms[highs])

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from funnelscope.llm.embedding_dedup import Passes, embedding_classes
+from funnelscope.llm.embedding_dedup import Passes, byte_codes, cosine_ceilings, embedding_classes
 from tests.llm.support import components, table
 from tests.support.compare import assert_same_rows, tuples
 
@@ -42,6 +44,26 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert n_links.max() == 1 and n_links[:1_000].mean() > 0.99 and not n_links[1_000:].any()
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 64, 1_536])
+def test_screening_never_underrates_a_cosine(width):
+    random = np.random.default_rng(width)
+    # Beside one large component, all the others are rounded away.
+    lopsided = np.hstack([np.ones((50, 1)), random.uniform(0.003, 0.0039, (50, width - 1))])
+    shapes = random.normal(size=(100, width)), random.standard_cauchy((100, width))
+    vectors = np.vstack([*shapes, lopsided, np.ones((1, width))])
+    scaled = vectors * 10.0 ** random.integers(-290, 290, (len(vectors), 1))
+    coded = byte_codes(pa.array([[1.0], *scaled.tolist()])[1:])
+    codes = np.array([np.frombuffer(code, np.int8) for code in coded.to_pylist()])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    margins = cosine_ceilings(codes, codes) - unit @ unit.T
+    assert margins.min() > 0 and margins[:100, :100].max() < 0.1
+
+
+def test_vectors_that_are_all_far_apart_are_all_kept(spark):
+    found = embedding_classes(table(spark, list(enumerate(np.eye(5).tolist())), VECTORS))
+    assert_same_rows(found, [(n, 0, n, True) for n in range(5)])
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
