@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import record
+from funnelscope.operators.skew import salted_join
 
 BROADCAST_ROWS = "spark.funnelscope.llm.broadcastRows"
 KEY_TYPE = "struct<doc_id long, text_hash long>"
@@ -37,5 +38,15 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     That spares the other side, a corpus, its shuffle. Beyond the limit, which the session setting
     `BROADCAST_ROWS` names, the join is left to shuffle and to split skewed partitions.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if _has_few_rows(stored) else stored
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """Left-join such a table on a key that may be hot: by broadcast, or else with salts."""
+    if _has_few_rows(stored):
+        return rows.join(F.broadcast(stored), key, "left")
+    return salted_join(rows, stored, [key], "left", spread_by=spread_by)
+
+
+def _has_few_rows(stored: DataFrame) -> bool:
+    return stored.count() <= int(stored.sparkSession.conf.get(BROADCAST_ROWS, "500000"))

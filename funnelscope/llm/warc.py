@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelscope.functions.columns import named
 from funnelscope.llm.common.arrays import in_chunks
-from funnelscope.llm.common.rows import broadcast_if_few
+from funnelscope.llm.common.rows import look_up
 from funnelscope.llm.common.storage import claim_folder, new_file, open_file, part_name
 from funnelscope.llm.warc_records import BLANK_LINE, Gap, Record, gzip_record, salvage, sha1_base32
 from funnelscope.operators.skew import salted_join
@@ -91,7 +91,7 @@ def write_warc(
                         break
             yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
 
-    marked = rows.join(broadcast_if_few(shared), "digest", "left")
+    marked = look_up(rows, shared, "digest", spread_by="page_id")
     # In a fixed order, a repeated task writes the same files again.
     ordered = marked.sortWithinPartitions("page_id", "digest", "url")
     return materialize(ordered.mapInArrow(write, "file string, n_records long, n_bytes long"))

@@ -118,3 +118,13 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, target):
 def test_an_empty_table(spark, target):
     assert warc.write_warc(table(spark, [], PAGES), target).isEmpty()
     assert warc.resolve_revisits(warc.quarantine(warc.scan_warc(spark, target)).records).isEmpty()
+
+
+def test_a_much_copied_page_is_written_by_all_tasks(large_scale, target):
+    rows = [(n, None, "<p>Not found</p>" if n < 2_000 else f"<p>{n}</p>") for n in range(3_000)]
+    pages = table(large_scale, rows, "page_id long, url string, html string")
+    sizes = [size for (size,) in tuples(warc.write_warc(pages, target), "n_records")]
+    assert sum(sizes) == 3_000 and max(sizes) < 1_200
+    records = warc.resolve_revisits(warc.quarantine(warc.scan_warc(large_scale, target)).records)
+    expected = [(n, 1_999 if n < 1_999 else None) for n in range(3_000)]
+    assert_same_rows(records.select("page_id", "refers_to"), expected)
