@@ -1,14 +1,17 @@
 """The queries and the pipeline on the sample tables."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from funnelscope.llm import queries
 from funnelscope.llm.warc_records import sha1_base32
-from tests.llm.support import ODD_DOCUMENTS, as_bytes, table, token_ids, words
+from tests.llm.support import ODD_DOCUMENTS, as_bytes, components, table, token_ids, words
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.tables import read_rows
 
@@ -49,6 +52,56 @@ def test_contamination_digests(spark, small, texts):
     assert_same_rows(queries.benchmark_contamination(spark, small), expected)
 
 
+def test_embedding_classes_are_those_of_all_pairs(spark, sample, tmp_path):
+    # The sample's vectors are all far apart, so each gets a copy at a cosine of about 0.9.
+    given = np.array([row["embedding"] for row in read_rows(sample, "embeddings")])
+    copies = given + np.random.default_rng(4).normal(0, 0.48 * given.std(), given.shape)
+    vectors = np.vstack([given, copies])
+    rows = table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_linked = unit @ unit.T >= 0.9
+    groups = components(len(unit), np.argwhere(is_linked).tolist())
+    found = tuples(queries.embedding_duplicates(spark, str(tmp_path)))
+    assert 0.2 < np.mean([len(own) > 1 for own in groups]) < 0.8
+    for n, (row, own) in enumerate(zip(found, groups, strict=True)):
+        assert row == (n, is_linked[n].sum() - 1, min(own), n == min(own))
+
+
+def test_duplicate_classes_are_those_of_all_pairs(spark, small, texts):
+    doc_ids, shingles = sorted(texts), []
+    for own in (words(texts[doc_id]) for doc_id in doc_ids):
+        shingles.append(Counter(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))))
+
+    def is_similar(a, b):
+        shared = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
+        return shared >= 0.8 * (a.total() + b.total() - shared)
+
+    pairs = combinations(range(len(doc_ids)), 2)
+    links = [(a, b) for a, b in pairs if is_similar(shingles[a], shingles[b])]
+    expected = [
+        (doc_ids[n], doc_ids[min(own)], len(own), n == min(own))
+        for n, own in enumerate(components(len(doc_ids), links))
+    ]
+    assert links
+    assert_same_rows(queries.document_duplicates(spark, small), expected)
+
+
+def test_license_phrases_are_found_at_every_place(spark, sample):
+    phrases = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
+    expected = []
+    for row in read_rows(sample, "documents"):
+        own, found = words(row["text"]), {}
+        for label, phrase in zip(phrases, map(str.split, phrases.values()), strict=True):
+            found |= {n: label for n in range(len(own)) if own[n : n + len(phrase)] == phrase}
+        ends = min(found, default=None), max(found, default=None)
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((row["doc_id"], len(own), len(found), *ends, labels))
+    assert any(labels for *_, labels in expected)
+    assert_same_rows(queries.document_licenses(spark, sample).drop("labels", "score"), expected)
+
+
 def test_token_checksums_agree_between_files_and_packing(spark, small, texts):
     expected = {doc_id: zlib.crc32(as_bytes(token_ids(text))) for doc_id, text in texts.items()}
     read_back = queries.tokenized_documents(spark, small)
