@@ -43,7 +43,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    tiers = {} if will_be_broadcast(lookup) else _hot_values(facts, keys[0])
+    tiers = {} if will_be_broadcast(lookup) else hot_values(facts, keys[0])
     if not tiers:
         return facts.join(lookup, list(keys), how)
 
@@ -57,7 +57,7 @@ def salted_join(
     return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_values(rows: DataFrame, key: str) -> dict[int, list]:
+def hot_values(rows: DataFrame, key: str) -> dict[int, list]:
     """The keys that fill several slices, by the number of salts they need.
 
     That is their number of slices rounded up to a power of two, so there are few tiers, and all
