@@ -7,8 +7,9 @@ such as the results of parallel tool calls), `seq` orders its events, and `kind`
 - `delta`: `text` is streamed onto its end;
 - `delete`: it is gone, unless a later event of the first three kinds restores it.
 
-A conversation is folded message by message and rendered in parts of a bounded number of turns,
-so that even one with a large share of the log spreads over the cluster.
+The log is shuffled once, by conversation and *part*, a bounded number of its turns. Each part is
+sorted, folded and rendered where it lands, so even a conversation with a large share of the log
+spreads over the cluster. A message that is flooded with events is thinned out before that shuffle.
 """
 
 from __future__ import annotations
@@ -20,8 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, evaluated_once, named, record
+from funnelscope.llm.common.rows import broadcast_if_few
+from funnelscope.operators.skew import hot_values
+from funnelscope.session import materialize
+
+TURNS_PER_PART = 64
 
 _MESSAGE = ("conv_id", "turn", "slot")
+_EVENT = ("seq", "is_delta", "kind", "text")
 _RESETS = ("message", "edit", "regenerate", "delete")
 
 # Strings that common chat models read as structure.
@@ -86,43 +93,79 @@ PLAIN_TEMPLATE = ChatTemplate()
 def events_of_messages(messages: DataFrame) -> DataFrame:
     """A table of finished messages (`conv_id`, `turn`, `role`, `text`) as a log.
 
-    Every row is a message. Rows of one turn, repeated or not, take its slots by role and text.
+    Every row, repeated or not, is a message with a slot of its own. All start at the same `seq`, so
+    those of one turn are rendered by role and text. Nothing is shuffled.
     """
-    in_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    added = named(slot=F.row_number().over(in_turn) - 1, seq=F.lit(0), kind=F.lit("message"))
+    added = named(slot=F.monotonically_increasing_id(), seq=F.lit(0), kind=F.lit("message"))
     return messages.select("conv_id", "turn", *added, "role", "text")
 
 
-def final_messages(events: DataFrame) -> DataFrame:
-    """Fold a log into `conv_id`, `turn`, `slot`, `role` and `text` of each surviving message.
+def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Fold a log into the messages that survive it, partitioned by `conv_id` and `part`.
 
-    Repeated events count once, and those of an unknown or null kind not at all. A null text is
-    empty, and the role is the last that is not null, or else empty. A null `seq` comes first. At
-    equal `seq`, deltas follow the other kinds, and kind, then text, decide the rest. Null is a
-    value like any other in the columns that name a message.
+    A message also has its `turn`, `slot`, `first_seq`, `role` and `text`. Repeated events count
+    once, and those of an unknown or null kind not at all. A null text is empty, and the role is the
+    last that is not null, or else empty. A null `seq` comes first, but is no `first_seq`. At equal
+    `seq`, deltas follow the other kinds, and kind, then text, decide the rest. Null is a value like
+    any other in the columns that name a message.
     """
     kind, text = F.col("kind"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    is_delta = kind == "delta"
     log = events.where(kind.isin("delta", *_RESETS)).select(
-        F.struct(*_MESSAGE).alias("message"),
-        "role",
-        record(seq="seq", is_delta=is_delta, kind=kind, text=text).alias("event"),
+        *_MESSAGE, "role", *named(seq="seq", is_delta=kind == "delta", kind=kind, text=text)
     )
-    dated_role = F.when(F.col("role").isNotNull(), F.struct("event.seq", "role"))
-    states = log.groupBy("message").agg(
-        F.max(F.when(~F.col("event.is_delta"), F.col("event"))).alias("reset"),
-        F.coalesce(F.max(dated_role)["role"], F.lit("")).alias("role"),
+    in_parts = _without_floods(log).withColumn("part", _part(turns_per_part))
+    dealt = in_parts.repartition("conv_id", "part")
+
+    newest_first = Window.partitionBy("part", *_MESSAGE).orderBy(*map(F.desc, _EVENT))
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    is_current = F.count_if(~F.col("is_delta")).over(newer) == 0
+    marked = dealt.withColumn("current", F.when(is_current, F.struct(*_EVENT)))
+    folded = marked.groupBy("part", *_MESSAGE).agg(
+        *named(first_seq=F.min("seq"), role=F.coalesce(_last_role()["role"], F.lit(""))),
+        F.sort_array(F.collect_set("current")).alias("events"),
     )
-    living = states.where(~F.col("reset.kind").eqNullSafe("delete"))
-
-    deltas = log.where("event.is_delta").select(*named(target="message", delta="event"))
-    is_current = F.col("reset").isNull() | (F.col("delta") > F.col("reset"))
-    streamed = living.join(deltas, (F.col("message") == F.col("target")) & is_current, "left")
-    tail = F.array_join(F.sort_array(F.collect_set("delta"))["text"], "")
-    folded = streamed.groupBy("message").agg(
-        *named(role=F.first("role"), text=F.concat_ws("", F.first("reset.text"), tail))
+    living = folded.where(F.col("events")[0]["kind"] != "delete")
+    return living.withColumn("text", F.array_join("events.text", "")).drop("events")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"(turn - pmod(turn, {turns_per_part:d})) div {turns_per_part:d}")
+
+
+def _last_role(*carried: str) -> Column:
+    """The aggregate for the `seq`, `role` and further columns of the last event with a role."""
+    return F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role", *carried)))
+
+
+def _without_floods(log: DataFrame) -> DataFrame:
+    """A log that folds into the same messages, without the dead events of the most eventful ones.
+
+    Such a message keeps its first event, its last reset, its last event with a role, and one copy
+    of each delta that may follow that reset. A sample names the messages; it changes no result.
+    """
+    hashed = F.xxhash64(*_MESSAGE)
+    tiers = hot_values(log.select(hashed.alias("hashed")), "hashed")
+    if not tiers:
+        return log
+    is_flooded = hashed.isin([value for values in tiers.values() for value in values])
+    flood = log.where(is_flooded).withColumn("message", F.struct(*_MESSAGE))
+
+    event = F.struct(*_EVENT, "role")
+    landmarks = named(
+        first=F.min(F.when(F.col("seq").isNotNull(), event)),
+        reset=F.max(F.when(~F.col("is_delta"), event)),
+        with_role=_last_role(*_EVENT[1:]),
     )
-    return folded.select("message.*", "role", "text")
+    states = materialize(flood.groupBy("message").agg(*landmarks))
+    kept = states.select("message.*", "first.*")
+    for name in ("reset", "with_role"):
+        kept = kept.unionByName(states.select("message.*", f"{name}.*"))
+
+    resets = F.broadcast(states.select("message", F.col("reset.seq").alias("reset_seq")))
+    is_dead = (F.col("seq") < F.col("reset_seq")).eqNullSafe(True)
+    deltas = flood.where("is_delta").join(resets, "message").where(~is_dead).select(log.columns)
+    thinned = deltas.distinct().unionByName(kept.where(F.col("kind").isNotNull()))
+    return log.where(~is_flooded).unionByName(thinned)
 
 
 def render(
@@ -130,24 +173,25 @@ def render(
     template: ChatTemplate = PLAIN_TEMPLATE,
     *,
     trained_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int = 64,
 ) -> DataFrame:
     """Render `final_messages` as `conv_id`, `part`, `formatted` and `loss_spans`.
 
     A conversation is its parts joined in order; most have one. Null turns make a null part, which
-    comes first. A span's `start`, from 0, and `length` count code points of its part, and cover
-    the text of one turn in a trained role.
+    comes first. The messages of a turn follow each other by `first_seq`, role and text. A span's
+    `start`, from 0, and `length` count code points of its part, and cover the text of one message
+    in a trained role.
     """
-    opening = F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end)
-    turn = record(
-        turn="turn",
-        slot="slot",
-        head=F.concat(*opening),
-        body=template.escape("text"),
-        is_trained=F.col("role").isin(*trained_roles),
-    )
-    part = F.expr(f"(turn - pmod(turn, {turns_per_part:d})) div {turns_per_part:d}").alias("part")
-    parts = messages.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    def marked(message: Column) -> Column:
+        role = template.escape(message["role"])
+        return record(
+            head=F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)),
+            body=template.escape(message["text"]),
+            is_trained=message["role"].isin(*trained_roles),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "first_seq", "role", "text")))
+    parts = messages.groupBy("conv_id", "part").agg(F.transform(in_order, marked).alias("turns"))
 
     def advance(state: Column, turn: Column) -> Column:
         start, length = state["end"] + F.length(turn["head"]), F.length(turn["body"])
@@ -168,27 +212,50 @@ def format_chats(events: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE) ->
     return render(final_messages(events), template)
 
 
-def audit_chats(parts: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE) -> DataFrame:
+def split_conversations(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The `conv_id` of each conversation whose turns, in a log or table, span several parts."""
+    parts = rows.select("conv_id", _part(turns_per_part)).distinct()
+    return parts.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+
+
+def audit_chats(
+    parts: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE, split: DataFrame | None = None
+) -> DataFrame:
     """Parse rendered parts again, and count and digest each conversation's turns and masked text.
 
-    SHA-256 reads its input in order, so unlike the formatting this needs a conversation's text in
-    one row.
+    A conversation of one part is digested where it lies. SHA-256 reads its input in order, so
+    unlike the formatting, this needs the text of any other in one row. Where the parts are not
+    stored, passing their log's `split_conversations` saves computing them twice.
     """
+    if split is None:
+        split = parts.groupBy("conv_id").count().where(F.col("count") > 1)
     turns = template.parse("formatted")
     lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    masked = template.under_mask("formatted", "loss_spans")
-    read = record(part="part", lines=lines, masked=F.array_join(masked, ""))
-    whole = parts.groupBy("conv_id").agg(
-        *named(parts=F.sort_array(F.collect_list(read)), n_chars=F.sum(F.length("formatted")))
+    masked = F.array_join(template.under_mask("formatted", "loss_spans"), "")
+    n_chars = F.length("formatted").alias("n_chars")
+    read = parts.select("conv_id", "part", n_chars, evaluated_once(lines=lines, masked=masked))
+
+    conversation = F.struct("conv_id")
+    listed = broadcast_if_few(materialize(split.select(conversation.alias("split"))))
+    is_whole, said = F.col("split").isNull(), F.array_join("lines", "")
+    piece = record(part="part", said=said, masked="masked")
+    summed = (
+        read.join(listed, conversation == F.col("split"), "left")
+        .groupBy("conv_id")
+        .agg(
+            *named(n_turns=F.sum(F.size("lines")), loss_chars=F.sum(F.length("masked"))),
+            F.sum("n_chars").alias("formatted_chars"),
+            F.max(F.when(is_whole, _digests(said, F.col("masked")))).alias("digests"),
+            F.sort_array(F.collect_list(F.when(~is_whole, piece))).alias("pieces"),
+        )
     )
-    lines, masked = F.flatten("parts.lines"), F.array_join("parts.masked", "")
-    return whole.select(
-        "conv_id",
-        *named(
-            n_turns=F.size(lines).cast("long"),
-            turns_sha256=F.sha2(F.array_join(lines, ""), 256),
-            loss_chars=F.length(masked).cast("long"),
-            loss_sha256=F.sha2(masked, 256),
-            formatted_chars="n_chars",
-        ),
+    joined = _digests(F.array_join("pieces.said", ""), F.array_join("pieces.masked", ""))
+    digested = summed.withColumn("digests", F.coalesce("digests", joined))
+    return digested.select(
+        *("conv_id", "n_turns", "digests.turns_sha256"),
+        *("loss_chars", "digests.loss_sha256", "formatted_chars"),
     )
+
+
+def _digests(said: Column, masked: Column) -> Column:
+    return record(turns_sha256=F.sha2(said, 256), loss_sha256=F.sha2(masked, 256))

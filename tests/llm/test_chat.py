@@ -26,7 +26,10 @@ def replay(events):
             texts[*key] = None if kind == "delete" else text
         elif texts.setdefault(tuple(key), "") is not None:
             texts[*key] += text
-    return [(*key, roles[key], text) for key, text in texts.items() if text is not None]
+    dated = sorted((e for e in known if e[3] is not None), key=lambda e: -e[3])
+    firsts = {event[:3]: event[3] for event in dated}
+    living = {key: text for key, text in texts.items() if text is not None}
+    return [(*key, firsts.get(key), roles[key], text) for key, text in living.items()]
 
 
 def test_deltas_edits_and_regenerations_fold_into_the_rendered_text(spark):
@@ -56,7 +59,39 @@ def test_a_random_log_with_ties_and_nulls_equals_its_replay(large_scale):
     choices += ["user", "assistant", None], ["a", "b", "cd", "", None]
     events = [tuple(map(random.choice, choices)) for _ in range(400)]
     folded = chat.final_messages(table(large_scale, events + events[:50], EVENTS))
-    assert_same_rows(folded, replay(events))
+    assert_same_rows(folded.drop("part"), replay(events))
+
+
+def test_flooded_messages_are_thinned_out_and_equal_their_replay(large_scale, capsys):
+    random = Random(4)
+    kinds = ["delta"] * 9 + ["edit", "regenerate"]
+    floods = {(1, 0, 0): kinds, (1, 1, 0): ["delta"], (None, None, 0): kinds, (2, 0, 0): kinds}
+    seqs, roles, texts = [None, *range(1, 300)], ["user", "tool", *[None] * 50], ["a", "bc", None]
+    events = [
+        (*message, *map(random.choice, (seqs, own_kinds, roles, texts)))
+        for message, own_kinds in floods.items()
+        for _ in range(600)
+    ]
+    events += [(2, 0, 0, 300, "delete", None, None), (1, 2, 0, 1, "message", "user", "calm")]
+    folded = chat.final_messages(table(large_scale, events, EVENTS))
+    assert "Union" in plan_of(folded, capsys)
+    assert_same_rows(folded.drop("part"), replay(events))
+
+
+def test_the_messages_of_a_turn_stand_in_the_order_in_which_they_began(spark):
+    events = [
+        (1, 0, 7, 1, "message", "tool", "z"),
+        (1, 0, 3, 2, "message", "tool", "a"),
+        (1, 0, 7, 3, "edit", None, "y"),
+    ]
+    (row,) = chat.format_chats(table(spark, events, EVENTS)).collect()
+    assert re.findall(r"message\|>(.)", row.formatted) == ["y", "a"]
+
+
+def test_a_log_is_shuffled_once(large_scale, capsys):
+    rows = [(n % 3, n, "user", "Hi") for n in range(9)]
+    log = chat.events_of_messages(table(large_scale, rows, MESSAGES))
+    assert len(re.findall(r"\) Exchange", plan_of(chat.format_chats(log), capsys))) == 1
 
 
 @pytest.mark.parametrize(
@@ -74,7 +109,8 @@ def test_any_text_reads_back_and_the_mask_covers_only_replies(spark, template):
     rows = [(n % 9, n // 12, random.choice(roles), text()) for n in range(300)]
     rows += [(0, turn, "assistant", text()) for turn in range(-70, 150)] + rows[:9]
     rows += [(None, None, "assistant", None), (1, None, "user", "long " * 100_000)]
-    parts = chat.format_chats(chat.events_of_messages(table(spark, rows, MESSAGES)), template)
+    messages = table(spark, rows, MESSAGES)
+    parts = chat.format_chats(chat.events_of_messages(messages), template)
 
     turns = defaultdict(list)
     for conv_id, _, role, said in tuples(rows):
@@ -85,7 +121,8 @@ def test_any_text_reads_back_and_the_mask_covers_only_replies(spark, template):
         loss = "".join(said for role, said in own if role == "assistant")
         digests = [sha256(whole.encode()).hexdigest() for whole in (lines, loss)]
         expected.append((conv_id, len(own), digests[0], len(loss), digests[1]))
-    assert_same_rows(chat.audit_chats(parts, template).drop("formatted_chars"), expected)
+    for split in (None, chat.split_conversations(messages)):
+        assert_same_rows(chat.audit_chats(parts, template, split).drop("formatted_chars"), expected)
 
     rendered = tuples(parts, "conv_id", "formatted")
     assert sum(conv_id == 0 for conv_id, _ in rendered) == 5
