@@ -3,11 +3,13 @@
 1. Equal texts become one *node*, and each node's signature is cut into bands.
 2. Nodes that share enough bands form a *family* of candidates.
 3. A family's texts meet in blocks of bounded size, where their exact similarities are computed.
-4. A family of several blocks has a *hub*, a text that is sent to each. The nodes that it connects
-   need no comparison with each other; all others are compared across blocks too.
+4. In a family of several blocks, each node first meets its *hub*, the most central node of one of
+   its bands. That connects each crowd of near copies, however many crowds the family has.
+5. After that a node meets another block only if it shares a band with a node there, and the two are
+   not both in one such crowd.
 
-No pairs are ever emitted. Near copies that connect to their hub cost work in proportion to their
-number; each block of the others costs one more look at its family.
+No pairs are ever emitted. Crowds that connect to their hubs cost work in proportion to their size,
+and so do long chains and other families in which each text has few candidates.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from funnelscope.llm.common.rows import (
 )
 from funnelscope.llm.darts import signatures
 from funnelscope.llm.shingle_sets import shingle_sets, similarities
+from funnelscope.operators.components import connected_components
 from funnelscope.operators.skew import salted_join
 from funnelscope.session import materialize
 
@@ -119,9 +122,10 @@ def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
         *named(weight=F.first("weight"), bands=F.first("bands")),
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(_with_texts(_families(nodes, likeness), texts))
+    members = materialize(_families(nodes, likeness))
+    links = _links(members, materialize(_texts_of(members, texts)), likeness)
 
-    rooted = materialize(with_root(nodes.drop("weight", "bands"), _links(members, likeness)))
+    rooted = materialize(with_root(nodes.drop("weight", "bands"), links))
     classes = rooted.groupBy("root").agg(*named(keeper=_least("key"), class_size=F.sum("n_rows")))
     shared = classes.where(F.col("class_size") > 1)
     by_digest = salted_join(rooted, shared, ["root"], "inner", spread_by="node")
@@ -152,10 +156,11 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _families(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that have candidates, each with its `family`, its `hub` and its `n_blocks`.
+    """The nodes that have candidates, each with its `rare` bands, its `family` and its `hub`.
 
     Two nodes with m bands in common still share one after each gives up its m - 1 most crowded
     bands. That keeps documents with only boilerplate in common apart, and loses no candidate.
+    A family `is_split` if it needs several blocks; any other has one hub for all its nodes.
     """
     bands = nodes.where(F.col("weight") > 0).select("node", F.explode("bands").alias("band"))
     crowds = bands.groupBy("band").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
@@ -165,80 +170,99 @@ def _families(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     seekers = shared.groupBy("node").agg(*named(rare=rare, centrality=F.sum("crowd")))
     seekers = materialize(seekers.where(F.size("rare") > 0))
 
-    entries = seekers.select("node", F.explode("rare").alias("band"))
-    leaders = entries.groupBy("band").agg(F.min("node").alias("leader"))
-    led = salted_join(entries, leaders, ["band"], "inner", spread_by="node")
-    described = seekers.drop("rare").join(nodes.drop("bands"), "node")
-    members = with_root(described, led.select(*named(a="node", b="leader")))
+    entries = seekers.select("node", "centrality", F.posexplode("rare").alias("place", "band"))
+    most_central = F.max(F.struct("centrality", "node"))["node"]
+    leaders = entries.groupBy("band").agg(most_central.alias("leader"))
+    led = salted_join(entries, materialize(leaders), ["band"], "inner", spread_by="node")
+    followed = named(leaders=F.collect_set("leader"), hub=F.min_by("leader", "place"))
+    followers = materialize(led.groupBy("node").agg(*followed))
+
+    described = followers.join(seekers, "node").join(nodes.select("node", "key", "weight"), "node")
+    to_leaders = followers.select(*named(a="node", b=F.explode("leaders")))
+    members = with_root(described.drop("leaders", "centrality"), to_leaders)
     members = materialize(members.withColumnRenamed("root", "family"))
-    families = members.groupBy("family").agg(
-        F.count("*").alias("n_nodes"),
-        F.max(F.struct("centrality", "node"))["node"].alias("hub"),
-        _blocks_needed(likeness, F.lit(True)).alias("n_blocks"),
-    )
-    families = families.where(F.col("n_nodes") > 1).drop("n_nodes")
-    return salted_join(members, families, ["family"], "inner", spread_by="node")
+    sizes = named(n_nodes=F.count("*"), is_split=_blocks_needed(likeness) > 1)
+    families = members.groupBy("family").agg(*sizes).where(F.col("n_nodes") > 1).drop("n_nodes")
+    sized = salted_join(members, families, ["family"], "inner", spread_by="node")
+    hub = F.when(F.col("is_split"), F.col("hub")).otherwise(F.col("family"))
+    return sized.withColumn("hub", hub)
+
+
+def _blocks_needed(likeness: Likeness) -> Column:
+    by_texts = F.count("*") / likeness.block_texts
+    return F.ceil(F.greatest(by_texts, F.sum("weight") / likeness.block_shingles))
+
 
+def _block_counts(members: DataFrame, group: str, likeness: Likeness) -> DataFrame:
+    return members.groupBy(group).agg(_blocks_needed(likeness).alias("n_blocks"))
 
-def _blocks_needed(likeness: Likeness, counted: Column) -> Column:
-    by_texts = F.count_if(counted) / likeness.block_texts
-    by_shingles = F.sum(F.when(counted, F.col("weight"))) / likeness.block_shingles
-    return F.ceil(F.greatest(by_texts, by_shingles))
 
+def _in_blocks(members: DataFrame, group: str, likeness: Likeness) -> DataFrame:
+    """Deal the nodes of each group out to as many values of `block` as the group needs."""
+    counts = _block_counts(members, group, likeness)
+    sized = salted_join(members, counts, [group], "inner", spread_by="node")
+    block = F.xxhash64(group, F.pmod(F.xxhash64("node"), F.col("n_blocks")))
+    return materialize(sized.withColumn("block", block).drop("n_blocks"))
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch one copy of each member's text."""
-    wanted = materialize(members.select("key", "node", "weight", "family", "hub", "n_blocks"))
-    found = texts.join(broadcast_if_few(wanted), "key")
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """One copy of the `text` of each member's `node`."""
+    found = texts.join(broadcast_if_few(members.select("key", "node")), "key")
     return found.drop("key").dropDuplicates(["node"])
 
 
-def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links `a`, `b` that connect what the similar pairs within families connect."""
-    node, n_blocks = F.col("node"), F.col("n_blocks")
-    own, every = F.array(F.pmod(F.xxhash64(node), n_blocks)), F.sequence(F.lit(0), n_blocks - 1)
-    tiles = F.explode(F.when(node == F.col("hub"), every).otherwise(own))
-    within = materialize(_link_tiles(members.withColumn("tile", tiles), likeness))
-    split = members.where(n_blocks > 1)
+def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links `a`, `b` that connect what the similar candidates connect."""
+    seated = _in_blocks(members.select("node", "hub", "weight"), "hub", likeness)
+    with_hubs = seated.select(*named(node=F.explode(F.array("node", "hub")), tile="block"))
+    within = _link_tiles(with_hubs.distinct(), texts, likeness)
+    split = members.where("is_split")
     if split.isEmpty():
         return within
-    return within.union(_link_tiles(_tiles_across(split, within, likeness), likeness))
+    roots = connected_components(within)
+    across = _link_tiles(tiles_across(split, roots, likeness), texts, likeness)
+    return roots.select(*named(a="node", b="root")).union(across)
 
 
-def _tiles_across(members: DataFrame, links: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pair each block of strays, which are not yet connected to their hub, with every other block.
+def tiles_across(members: DataFrame, roots: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node` with each `tile`, a pair of blocks, in which it may still gain a link.
 
-    Blocks of strays are numbered first, and the blocks of the hub's nodes after them.
+    `members` have a `family`, a `weight` and `rare` bands, and `roots` are their components so far.
+    A component too large for a block has blocks of its own, which never meet each other. The rest
+    of a family is one loose group, with a negative number, whose blocks may all meet.
     """
-    to_hub = links.select(*named(node="a", hub="b", is_linked=F.lit(True)))
-    is_stray = F.col("is_linked").isNull() & (F.col("node") != F.col("hub"))
-    marked = members.join(to_hub, ["node", "hub"], "left").withColumn("is_stray", is_stray)
-    marked, is_stray = materialize(marked), F.col("is_stray")
-    sizes = marked.groupBy("family").agg(
-        _blocks_needed(likeness, is_stray).alias("n_stray"),
-        _blocks_needed(likeness, ~is_stray).alias("n_linked"),
-    )
-    n_stray, n_linked = F.col("n_stray"), F.col("n_linked")
-    sized = salted_join(marked, sizes.where(n_stray > 0), ["family"], "inner", spread_by="node")
-
-    draw, block, other = F.xxhash64("node"), F.col("block"), F.col("other")
-    own = F.when(is_stray, F.pmod(draw, n_stray)).otherwise(n_stray + F.pmod(draw, n_linked))
-    others = F.sequence(F.lit(0), n_stray + F.when(is_stray, n_linked).otherwise(0) - 1)
-    paired = sized.withColumn("block", own).withColumn("other", F.explode(others))
-    return paired.withColumn("tile", F.greatest(block, other) * n_stray + F.least(block, other))
-
-
-def _link_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link each node of a tile to one node of those it is connected to there: the hub if it can."""
+    rooted = members.select("node", "family", "weight").join(roots, "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    crowds = _block_counts(rooted, "root", likeness).where(F.col("n_blocks") > 1)
+    marked = salted_join(rooted, crowds, ["root"], "left", spread_by="node")
+    group = F.when(F.col("n_blocks").isNull(), -1 - F.col("family")).otherwise(F.col("root"))
+    seated = _in_blocks(marked.select("node", "weight", group.alias("group")), "group", likeness)
+
+    with_bands = seated.join(members.select("node", "rare"), "node")
+    entries = with_bands.select("node", "group", "block", F.explode("rare").alias("band"))
+    entries = materialize(entries)
+    hosts = entries.select("band", *named(host_group="group", host="block"))
+    hosts = materialize(hosts.distinct())
+    # Groups are matched before blocks, so that a crowd is never joined with its own blocks.
+    host_groups = hosts.drop("host").distinct()
+    offered = salted_join(entries, host_groups, ["band"], "inner", spread_by="node")
+    is_open = (F.col("group") < 0) | (F.col("group") != F.col("host_group"))
+    wanted = materialize(offered.where(is_open))
+    sent = salted_join(wanted, hosts, ["band", "host_group"], "inner", spread_by="node")
+    tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
+    return sent.select("node", tile.alias("tile")).distinct()
+
+
+def _link_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Link each `node` of a `tile` to the least node that it is connected to there."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_hub", "descending"), ("node", "ascending")])
-        texts, nodes = tile["text"].combine_chunks(), tile["node"].to_numpy()
-        sets = shingle_sets(texts, likeness.shingle_words, likeness.count_repeats)
+        tile = tile.sort_by("node")
+        own, nodes = tile["text"].combine_chunks(), tile["node"].to_numpy()
+        sets = shingle_sets(own, likeness.shingle_words, likeness.count_repeats)
         pairs = np.nonzero(similarities(sets) >= likeness.threshold)
         roots = nodes[least_connected(len(nodes), *pairs)]
         return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
 
-    is_hub = (F.col("node") == F.col("hub")).alias("is_hub")
-    tiles = members.select("family", "tile", "node", is_hub, "text").groupBy("family", "tile")
-    return tiles.applyInArrow(link, "a long, b long")
+    filled = salted_join(materialize(seats), texts, ["node"], "inner", spread_by="tile")
+    return filled.groupBy("tile").applyInArrow(link, "a long, b long")
