@@ -81,6 +81,13 @@ def in_chunks(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_cost
         for first, stop in spans_of_size(sizes, n_bytes):
             yield batch.slice(first, stop - first)
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep the most that they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
