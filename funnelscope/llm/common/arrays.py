@@ -109,3 +109,14 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One list for each run of values."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def tally(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, each with its number of occurrences or its sum of weights."""
+    if weights is None:
+        ordered = np.sort(values)
+        starts = run_starts(ordered)
+        return ordered[starts], np.diff(starts, append=len(ordered))
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values[order])
+    return values[order[starts]], np.add.reduceat(weights[order], starts)

@@ -15,21 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from funnelscope.llm.common.arrays import (
-    as_binaries,
-    as_lists,
-    bytes_of,
-    hash_spans,
-    in_chunks,
-    spans_of_size,
-)
+from funnelscope.llm.common.arrays import as_binaries, bytes_of, in_chunks, spans_of_size
 from funnelscope.llm.common.shipping import Shipped
+from funnelscope.llm.common.word_cache import ID_LISTS, WordCache
 
 _CHUNK_BYTES = 1 << 20
 _CALL_BYTES = 1 << 14
 _CACHE_WORDS = 1 << 20
 _END_OF_LATIN = 0x250
-_IDS = pa.list_(pa.uint32())
 _CLOSING_MARKS = '!"#$%&)*,-./:;?'
 _PROBE = "It's  one\tCaFé\ntext of 12 Wörter " + "".join(f"so{mark}" for mark in _CLOSING_MARKS)
 _IS_LETTER = bytes(chr(byte) in ascii_letters for byte in range(256))
@@ -66,7 +59,7 @@ class Encoder:
         if vocabulary.word_by_word:
             probe = pa.array([_PROBE])
             parts = _KnownWords(tokenizer, capacity=1).ids_of(_split(probe).flatten())
-            if parts.flatten() != _ids(tokenizer, probe).flatten():
+            if parts.flatten() != plain_ids(tokenizer, probe).flatten():
                 raise ValueError(f"{vocabulary.path} keeps white space or splits words otherwise")
         self.vocabulary = vocabulary
         self.n_ids = max(*tokenizer.get_vocab().values(), vocabulary.end_id) + 1
@@ -84,43 +77,18 @@ class Encoder:
                 lists = known.ids_of(words.flatten())
                 bounds = lists.offsets.to_numpy()[words.offsets.to_numpy()]
             else:
-                lists = _ids(known.tokenizer, texts)
+                lists = plain_ids(known.tokenizer, texts)
                 bounds = lists.offsets.to_numpy()
             ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self.vocabulary.end_id)
             yield chunk, ids, bounds + np.arange(len(bounds))
 
 
-class _KnownWords:
-    """The ids of the words met so far, in memory of a fixed size.
-
-    A word's hash only says where to look; the word found there is compared before it is used.
-    When space runs out, the later half of the words, mostly rare ones, is forgotten.
-    """
+class _KnownWords(WordCache):
+    """The ids that a tokenizer gives to single words."""
 
     def __init__(self, tokenizer: Tokenizer, capacity: int = _CACHE_WORDS) -> None:
+        super().__init__(capacity, ids_per_word=5)
         self.tokenizer = tokenizer
-        self._capacity = capacity
-
-    @cached_property
-    def _memory(self) -> tuple[np.ndarray, _Shelf, _Shelf]:
-        slots = np.zeros(4 * self._capacity, np.int32)
-        return slots, _Shelf(self._capacity, 16, np.uint8), _Shelf(self._capacity, 6, np.uint32)
-
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        numbers, spellings, ids = self._memory
-        coded = words.dictionary_encode()
-        data, bounds = bytes_of(coded.dictionary)
-        slots = hash_spans(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds)) % len(numbers)
-        guesses = np.minimum(numbers[slots], ids.n_runs - 1)
-        guessed = as_binaries(*spellings.runs()).take(guesses)
-        is_new = pc.not_equal(guessed, coded.dictionary).to_numpy(zero_copy_only=False)
-
-        new_words = coded.dictionary.filter(is_new)
-        new_ids = self._tokenize(new_words)
-        both = pa.concat_arrays([as_lists(*ids.runs()).take(guesses), new_ids])
-        places = np.where(is_new, len(is_new) + np.cumsum(is_new) - 1, np.arange(len(is_new)))
-        self._learn(slots[is_new], new_words, new_ids)
-        return both.take(places[coded.indices.to_numpy()])
 
     @cached_property
     def _letters(self) -> dict[int, str]:
@@ -134,48 +102,16 @@ class _KnownWords:
                 prepared[ord(letter)] = pieces[0][0]
         return prepared
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+    def tokenize(self, words: pa.Array) -> pa.Array:
         """Words of Latin letters go straight to the tokenizer's model, which is much faster."""
         all_latin = pc.match_substring_regex(words, f"^[{''.join(map(chr, self._letters))}]+$")
         is_latin, model = all_latin.to_numpy(zero_copy_only=False), self.tokenizer.model
         latin = words.filter(is_latin).to_numpy(zero_copy_only=False)
         tokens = (model.tokenize(word.translate(self._letters)) for word in latin)
-        direct = pa.array([[token.id for token in own] for own in tokens], _IDS)
-        both = pa.concat_arrays([_ids(self.tokenizer, words.filter(~is_latin)), direct])
+        direct = pa.array([[token.id for token in own] for own in tokens], ID_LISTS)
+        both = pa.concat_arrays([plain_ids(self.tokenizer, words.filter(~is_latin)), direct])
         return both.take(np.argsort(np.argsort(is_latin, kind="stable")))
 
-    def _learn(self, slots: np.ndarray, words: pa.Array, lists: pa.Array) -> None:
-        numbers, spellings, ids = self._memory
-        spelt, coded = bytes_of(words), (lists.values.to_numpy(), lists.offsets.to_numpy())
-        if spellings.has_room(*spelt) and ids.has_room(*coded):
-            numbers[slots] = ids.n_runs + np.arange(len(words))
-            spellings.add(*spelt)
-            ids.add(*coded)
-        else:
-            spellings.n_runs = ids.n_runs = -(-ids.n_runs // 2)
-
-
-class _Shelf:
-    """Runs of numbers, end to end in arrays that never move. Run 0 is empty."""
-
-    def __init__(self, max_runs: int, mean_size: int, kind: type) -> None:
-        self._values = np.empty(max_runs * mean_size, kind)
-        self._bounds = np.zeros(max_runs + 1, np.int32)
-        self.n_runs = 1
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        return self._values, self._bounds[: self.n_runs + 1]
-
-    def has_room(self, values: np.ndarray, bounds: np.ndarray) -> bool:
-        spare_values = len(self._values) - self._bounds[self.n_runs]
-        return self.n_runs + len(bounds) <= len(self._bounds) and len(values) <= spare_values
-
-    def add(self, values: np.ndarray, bounds: np.ndarray) -> None:
-        end = self._bounds[self.n_runs]
-        self._values[end : end + len(values)] = values
-        self._bounds[self.n_runs : self.n_runs + len(bounds)] = end + bounds
-        self.n_runs += len(bounds) - 1
-
 
 def _split(texts: pa.Array) -> pa.Array:
     """Each text's words, cut at ASCII white space and between a letter and a closing mark."""
@@ -188,11 +124,12 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced.view(pa.string()))
 
 
-def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+def plain_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Each text's ids as the tokenizer itself gives them, without special tokens."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    parts = [pa.array([], _IDS)]
+    parts = [pa.array([], ID_LISTS)]
     for first, stop in spans_of_size(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
         found = tokenizer.encode_batch_fast(texts[first:stop].to_pylist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in found], _IDS))
+        parts.append(pa.array([encoding.ids for encoding in found], ID_LISTS))
     return pa.concat_arrays(parts)
