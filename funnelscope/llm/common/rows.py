@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import record
+from funnelscope.llm.common import screens
 from funnelscope.operators.skew import salted_join
 
 BROADCAST_ROWS = "spark.funnelscope.llm.broadcastRows"
@@ -38,15 +39,35 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     That spares the other side, a corpus, its shuffle. Beyond the limit, which the session setting
     `BROADCAST_ROWS` names, the join is left to shuffle and to split skewed partitions.
     """
-    return F.broadcast(stored) if _has_few_rows(stored) else stored
+    return F.broadcast(stored) if _are_few(stored, stored.count()) else stored
 
 
-def look_up(rows: DataFrame, stored: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Left-join such a table on a key that may be hot: by broadcast, or else with salts."""
-    if _has_few_rows(stored):
-        return rows.join(F.broadcast(stored), key, "left")
-    return salted_join(rows, stored, [key], "left", spread_by=spread_by)
+def look_up(rows: DataFrame, stored: DataFrame, *keys: str, spread_by: str) -> DataFrame:
+    """Left-join such a table on keys that may be hot: by broadcast, or else with salts."""
+    if _are_few(stored, stored.count()):
+        return rows.join(F.broadcast(stored), list(keys), "left")
+    return salted_join(rows, stored, keys, "left", spread_by=spread_by)
 
 
-def _has_few_rows(stored: DataFrame) -> bool:
-    return stored.count() <= int(stored.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
+def join_decisions(
+    keyed: DataFrame, decisions: DataFrame, how: str, n_values: int | None = None
+) -> DataFrame:
+    """Join documents to stored decisions about some of them by `key`, moving few of their texts.
+
+    Few decisions are broadcast; if their rows hold lists, `n_values` says how long those are in
+    all. For more, a Bloom filter picks out the documents that may be affected, and only those are
+    shuffled. The whole corpus is shuffled only for more decisions than a filter can hold.
+    """
+    n_rows = decisions.count()
+    if _are_few(decisions, max(n_rows, n_values or 0)):
+        return keyed.join(F.broadcast(decisions), "key", how)
+    if n_rows > screens.MAX_KEYS:
+        return keyed.join(decisions, "key", how)
+    suspects, others = screens.screen(keyed, decisions, "key")
+    joined = suspects.join(decisions, "key", how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
+
+
+def _are_few(stored: DataFrame, n_rows: int) -> bool:
+    return n_rows <= int(stored.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
