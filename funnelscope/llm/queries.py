@@ -15,10 +15,15 @@ from funnelscope.llm import (
     token_files,
     warc,
 )
+from funnelscope.llm.common.digests import list_digests
 from funnelscope.llm.common.rows import id_and_text, read_table
 from funnelscope.llm.common.tokens import Vocabulary, word_vocabulary
 from funnelscope.llm.embedding_dedup import embedding_classes
+from funnelscope.llm.line_dedup import drop_repeated_lines
 from funnelscope.llm.near_duplicates import duplicate_classes
+from funnelscope.llm.prefix_trie import prefix_trie
+from funnelscope.llm.token_alignment import Alignment
+from funnelscope.llm.tokenizer_pair import TokenizerPair, byte_and_piece_tokenizers
 from funnelscope.session import output_folder
 
 
@@ -103,3 +108,33 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     model = language.learn_languages(docs.where(fold != 0))
     judged = language.identify_languages(id_and_text(docs), model)
     return judged.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document has and loses as boilerplate, with a digest of the rest."""
+    kept = drop_repeated_lines(id_and_text(read_table(spark, source, "documents")))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def aligned_documents(
+    spark: SparkSession, source: str, *, tokenizers: TokenizerPair | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    docs = read_table(spark, source, "documents")
+    alignment = Alignment(docs, tokenizers or byte_and_piece_tokenizers())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = alignment.groups().withColumn("groups_sha256", digest)
+    return groups.join(alignment.scores(alignment.pair_counts()), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the ids that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.join(list_digests(ends, "node", "conv_id"), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs"),
+        *("n_children", "n_leaves", "saved_tokens", digest),
+    )

@@ -19,7 +19,8 @@ from funnelscope.llm.common.tokens import word_vocabulary
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row key rank digest shard slot score words place size node tile _slice _place _origin _salt "
-    "_group n_words verdict keeper start offset ids message event part vector payload owner"
+    "_group n_words verdict keeper start offset ids message event part vector payload owner "
+    "lines dropped high low layer path"
 ).split()
 
 ODD_DOCUMENTS = [
