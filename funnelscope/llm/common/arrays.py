@@ -79,9 +79,11 @@ def in_chunks(
     row_cost = 256
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_cost
-        for first, stop in spans_of_size(sizes, n_bytes):
+        # Equal shares, so that a batch of just over one chunk leaves no tiny second one.
+        share = sizes.sum() // max(round(sizes.sum() / n_bytes), 1) + 1
+        for first, stop in spans_of_size(sizes, share):
             yield batch.slice(first, stop - first)
-        _release_freed_memory()
+    _release_freed_memory()
 
 
 def _release_freed_memory() -> None:

@@ -1,15 +1,17 @@
-"""Sending a model of bounded size to every executor once."""
+"""What travels to the Python workers: models of bounded size, and rows in small batches."""
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shipped:
     """A broadcast whose classes travel with it, so that executors need no copy of this package.
 
-    A worker unpacks the value once and keeps it, with any changes, for its later tasks.
+    A worker unpacks the value once and keeps it, with any changes, for as long as its tasks use it.
     """
 
     def __init__(self, spark: SparkSession, value: object) -> None:
@@ -19,5 +21,15 @@ class Shipped:
     def value(self):
         parcel = self._parcel.value
         if "value" not in parcel:
-            parcel["value"] = cloudpickle.loads(parcel["packed"])
+            parcel["value"] = cloudpickle.loads(parcel.pop("packed"))
         return parcel["value"]
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 1 MB of rows at a time, unless its owner chose a size.
+
+    Spark's own batches of 10,000 documents take tens of megabytes outside the JVM's heap, in every
+    thread that has ever built one, and the allocator does not give that memory back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "1m")

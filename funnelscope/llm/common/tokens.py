@@ -16,12 +16,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from funnelscope.llm.common.arrays import as_binaries, bytes_of, in_chunks, spans_of_size
-from funnelscope.llm.common.shipping import Shipped
+from funnelscope.llm.common.shipping import Shipped, use_small_batches
 from funnelscope.llm.common.word_cache import ID_LISTS, WordCache
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 _CALL_BYTES = 1 << 14
-_CACHE_WORDS = 1 << 20
+_CACHE_WORDS = 1 << 19
 _END_OF_LATIN = 0x250
 _CLOSING_MARKS = '!"#$%&)*,-./:;?'
 _PROBE = "It's  one\tCaFé\ntext of 12 Wörter " + "".join(f"so{mark}" for mark in _CLOSING_MARKS)
@@ -64,6 +64,7 @@ class Encoder:
         self.vocabulary = vocabulary
         self.n_ids = max(*tokenizer.get_vocab().values(), vocabulary.end_id) + 1
         self._known = Shipped(spark, _KnownWords(tokenizer))
+        use_small_batches(spark)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]

@@ -15,6 +15,7 @@ ID_LISTS = pa.list_(pa.uint32())
 
 _SLOTS_PER_WORD = 4
 _BYTES_PER_WORD = 14
+_BLOCK_WORDS = 1 << 17
 
 
 class WordCache(ABC):
@@ -34,6 +35,10 @@ class WordCache(ABC):
 
     def ids_of(self, words: pa.Array) -> pa.Array:
         """A list of ids for each word. The empty word has none."""
+        starts = range(0, max(len(words), 1), _BLOCK_WORDS)
+        return pa.concat_arrays([self._look_up(words.slice(at, _BLOCK_WORDS)) for at in starts])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         numbers, spellings, ids = self._memory
         coded = words.dictionary_encode()
         data, bounds = bytes_of(coded.dictionary)

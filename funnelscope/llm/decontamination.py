@@ -23,7 +23,7 @@ from funnelscope.functions.columns import named, record
 from funnelscope.llm.common.arrays import as_lists, bounds_of, in_chunks
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.rows import KEY_TYPE, broadcast_if_few, document_key, whole_row
-from funnelscope.llm.common.shipping import Shipped
+from funnelscope.llm.common.shipping import Shipped, use_small_batches
 from funnelscope.llm.common.words import Words, words_of
 from funnelscope.operators.skew import salted_join
 from funnelscope.session import materialize
@@ -104,6 +104,7 @@ def _hits(occurrences: DataFrame) -> DataFrame:
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame]:
     """A row for every document, and a row for every verified occurrence of a window."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string"))
     items = materialize(_shingled_items(benchmark, rule))
     own_size = F.least(F.size("words"), F.lit(rule.shingle_words))

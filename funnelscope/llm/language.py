@@ -20,7 +20,7 @@ from funnelscope.functions.columns import lookup
 from funnelscope.llm.common.arrays import bytes_at, in_chunks, mix
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.rows import whole_row
-from funnelscope.llm.common.shipping import Shipped
+from funnelscope.llm.common.shipping import Shipped, use_small_batches
 from funnelscope.llm.common.words import fold
 from funnelscope.session import materialize
 
@@ -84,6 +84,7 @@ def learn_languages(
     is_drawn = F.pmod(F.xxhash64("text"), lookup(counts, "lang")) < texts_per_language
     number = lookup({name: place for place, name in enumerate(counts)}, "lang")
     sample = rows.dropna().where(is_drawn).select(number.alias("set"), "text").distinct()
+    use_small_batches(labelled.sparkSession)
     partial = sample.mapInArrow(_count_grams, "set int, key long, n long")
     grams = materialize(partial.groupBy("set", "key").agg(F.sum("n").alias("n")))
 
@@ -118,6 +119,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     shipped = Shipped(spark, model)
+    use_small_batches(spark)
 
     def verdicts(texts: pa.Array) -> pa.Array:
         chunks = in_chunks([pa.record_batch({"text": texts})], "text", 1 << 17)

@@ -32,6 +32,7 @@ from funnelscope.llm.common.rows import (
     id_and_text,
     whole_row,
 )
+from funnelscope.llm.common.shipping import use_small_batches
 from funnelscope.llm.darts import signatures
 from funnelscope.llm.shingle_sets import shingle_sets, similarities
 from funnelscope.operators.components import connected_components
@@ -115,6 +116,7 @@ def _least(key: str) -> Column:
 
 def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """Every row's `digest`; and the `keeper` and `class_size` of each digest that is not alone."""
+    use_small_batches(docs.sparkSession)
     texts = id_and_text(docs).select(document_key().alias("key"), "text")
     sketches = materialize(_sketches(texts.select("*", _digest()), likeness))
     distinct = sketches.groupBy("digest").agg(
