@@ -7,6 +7,7 @@ positives explain are taken off, and the language that covers most of the text w
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import lookup
+from funnelscope.functions.columns import lookup, named
 from funnelscope.llm.common.arrays import bytes_at, in_chunks, mix
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.rows import whole_row
@@ -31,6 +32,8 @@ _GRAM_SIZES = (3, 5)
 _BLOCK_BYTES = 1 << 18
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -69,13 +72,16 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows that lack either are ignored, and copies count once.
 
-    Texts are sampled by their hash, at a rate that is expected to give `texts_per_language` at
-    most. A language has an n-gram if it uses it at least `min_ratio` times as often as the
-    language that uses it most, which keeps quoted foreign passages and wrong labels out.
+    Texts are sampled by their hash, at a rate that is expected to give `texts_per_language`
+    distinct ones at most; a language with fewer is learnt from all of them. A language has an
+    n-gram if it uses it at least `min_ratio` times as often as the language that uses it most,
+    which keeps quoted foreign passages and wrong labels out. Other columns are ignored, and
+    without any labelled text the model knows no language.
     """
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    sizes = rows.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    counts = dict(sizes.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
+    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    sizes = named(n_rows=F.count("*"), n_texts=F.approx_count_distinct("text", 0.03))
+    largest = rows.groupBy("lang").agg(*sizes).orderBy(F.desc("n_rows"), "lang")
+    counts = {row.lang: max(row.n_texts, 1) for row in largest.take(MAX_LANGUAGES + 1)}
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are over {MAX_LANGUAGES} different labels")
     if not counts:
@@ -83,7 +89,7 @@ def learn_languages(
 
     is_drawn = F.pmod(F.xxhash64("text"), lookup(counts, "lang")) < texts_per_language
     number = lookup({name: place for place, name in enumerate(counts)}, "lang")
-    sample = rows.dropna().where(is_drawn).select(number.alias("set"), "text").distinct()
+    sample = rows.where(is_drawn).select(number.alias("set"), "text").distinct()
     use_small_batches(labelled.sparkSession)
     partial = sample.mapInArrow(_count_grams, "set int, key long, n long")
     grams = materialize(partial.groupBy("set", "key").agg(F.sum("n").alias("n")))
@@ -101,7 +107,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, or replace them, judging each row by its whole `text` alone.
 
     The score is the share of the text's n-grams that the language has. A text that is null or has
-    no letter is `und` with score 0, as is every text if the model knows no language.
+    no letter is `und` with score 0, as is every text if the model knows no language. A tie goes to
+    the language with the most labelled rows, and then to the first by name. Repeated rows are each
+    judged, other columns stay, and an empty table gives no rows. A text is read in blocks, beside
+    which it takes about four times its size of memory.
     """
     judged = docs.select(whole_row(docs), _verdict(docs.sparkSession, model).alias("verdict"))
     row = F.col("row")
@@ -111,7 +120,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.1) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least the given score."""
+    """The rows, unchanged, whose text is in a known language with at least the given score.
+
+    A model that knows no language has no grounds to reject anything, so then all rows stay.
+    """
+    if not model.languages:
+        _log.warning("no text is labelled with a language, so no document is rejected")
+        return docs
     judged = docs.select(whole_row(docs), _verdict(docs.sparkSession, model).alias("verdict"))
     is_known = F.col("verdict.lang_pred") != UNDETERMINED
     return judged.where(is_known & (F.col("verdict.score") >= min_score)).select("row.*")

@@ -1,5 +1,6 @@
 """Language identification on held-out texts of made-up languages."""
 
+from collections import Counter
 from dataclasses import replace
 from random import Random
 
@@ -9,7 +10,8 @@ import pytest
 
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.language import identify_languages, keep_identified, learn_languages
-from tests.llm.support import ODD_DOCUMENTS, documents, table
+from funnelscope.llm.stages import filter_languages
+from tests.llm.support import ODD_DOCUMENTS, documents, table, words
 from tests.support.compare import assert_same_rows, tuples
 
 LABELLED = "lang string, text string"
@@ -79,3 +81,42 @@ def test_nothing_to_learn_from_or_to_judge(spark, model):
     found = identify_languages(documents(spark, [(1, "text")]), ignorant)
     assert tuples(found, "lang_pred", "score") == [("und", 0.0)]
     assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+def grams(text):
+    spaced = [f" {word} ".encode() for word in words(text)]
+    return [w[n : n + size] for w in spaced for size in (3, 5) for n in range(len(w) - size + 1)]
+
+
+def test_predictions_are_those_of_exact_sets_of_n_grams(spark):
+    random = Random(5)
+    rows = [(f"l{n % 4}", speak(n % 4, random, 10)) for n in range(80)]
+    model = learn_languages(table(spark, rows, LABELLED))
+    counts = [Counter(grams(" ".join(t for own, t in rows if own == name))) for name in model.languages]
+    shares = [Counter({gram: n / own.total() for gram, n in own.items()}) for own in counts]
+    typical = [{g for g in own if own[g] >= 0.3 * max(s[g] for s in shares)} for own in shares]
+
+    texts = [f"{speak(n % 4, random, 20)} {speak(n % 7, random, 9)}" for n in range(100)]
+    exact = np.array([[np.mean([g in own for g in grams(t)]) for own in typical] for t in texts])
+    assert model.coverage(pa.array(texts)) == pytest.approx(exact, abs=0.01)
+    predicted = model.predict(pa.array(texts)).field("lang_pred").to_pylist()
+    assert predicted == [model.languages[best] for best in exact.argmax(axis=1)]
+
+
+def test_a_tie_goes_to_the_language_with_more_rows_and_then_to_the_first(spark):
+    rows = [("a", "tie"), *[("c", "tie"), ("b", "tie")] * 2]
+    model = learn_languages(table(spark, rows, LABELLED))
+    assert model.predict(pa.array(["tie"])).to_pylist() == [{"lang_pred": "b", "score": 1.0}]
+
+
+def test_a_language_made_mostly_of_copies_is_learnt(spark):
+    random = Random(6)
+    copied = [("l1", speak(1, random)) for _ in range(5)] * 4_000
+    docs = table(spark, copied + [("l2", speak(2, random)) for _ in range(200)], LABELLED)
+    assert keep_identified(docs, learn_languages(docs, texts_per_language=20)).count() == 20_200
+
+
+def test_a_corpus_without_labels_is_kept_whole(spark, caplog):
+    docs = table(spark, [(None, "some text"), (None, "404"), ("en", None)], LABELLED)
+    assert_same_rows(filter_languages(spark, docs, "unused"), docs)
+    assert "no document is rejected" in caplog.text
