@@ -44,6 +44,8 @@ def token_pieces(
 
     Returns `doc_id`, `piece`, `start`, `length` and `ids` (little-endian unsigned 32-bit). Every
     row is a document, even with a null or repeated id; a null or empty text is just the end id.
+    Other columns are ignored, and an empty table gives no rows. A text is tokenized in blocks of
+    words, beside which it takes about eight times its size of memory.
     """
     encoder = Encoder(docs.sparkSession, vocabulary)
 
@@ -70,7 +72,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give every row a `sequence_id` and an `offset` in it, gapless from 0, by its `length`.
 
     Other columns are carried along, and any of those two names are replaced. Repeated rows each
-    get a place. A length that is null, below 1 or above `capacity` raises a ValueError.
+    get a place, pieces of one length take their slots in any order, and an empty table gives no
+    rows. A length that is null, below 1 or above `capacity` raises a ValueError.
     """
     if not 1 <= capacity <= MAX_SEQUENCE_LENGTH:
         raise ValueError(f"a sequence holds 1 to {MAX_SEQUENCE_LENGTH} tokens")
@@ -80,16 +83,28 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    planned = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), names=Slots._fields))
+    placed = _with_slots(ranked, plan_slots(histogram, capacity))
     nth = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(F.broadcast(plan), "length").where((nth >= 0) & (nth < F.col("n_pieces")))
     sequence = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
     offset = F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")
     row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
     return placed.select(row.alias("row")).select("row.*")
 
 
+def _with_slots(ranked: DataFrame, plan: list[Slots]) -> DataFrame:
+    """Add the run of slots that holds each piece's rank, by a binary search within its length."""
+    planned = np.array(plan, np.int64).reshape(-1, len(Slots._fields))
+    listed = ranked.sparkSession.createDataFrame(pa.table(list(planned.T), names=Slots._fields))
+    runs = F.sort_array(F.collect_list(F.struct(*Slots._fields[1:]))).alias("runs")
+    rows = ranked.join(F.broadcast(listed.groupBy("length").agg(runs)), "length")
+    rows, found = rows.withColumn("found", F.lit(0)), F.col("found")
+    most_runs = int(np.bincount(planned[:, 0]).max(initial=0))
+    for step in (1 << bit for bit in reversed(range(most_runs.bit_length()))):
+        is_reached = F.get("runs", found + step)["first_rank"] <= F.col("rank")
+        rows = rows.withColumn("found", found + F.when(is_reached, step).otherwise(0))
+    return rows.withColumn("run", F.get("runs", found)).select(*ranked.columns, "run.*")
+
+
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Best-fit-decreasing over counts, with the same fill as placing the pieces one by one.
 
