@@ -14,12 +14,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike
-from funnelscope.llm.common.arrays import GOLDEN, bounds_of, bytes_of, hash_spans, mix, unroll
+from funnelscope.llm.common.arrays import GOLDEN, bounds_of, bytes_of, hash_spans, mix
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _SPACE = ord(" ")
 _FOLDED = bytes(n if n > 127 or chr(n).isalnum() else _SPACE for n in range(256)).lower()
+_BLOCK = 1 << 17
+
+# The Unicode blocks of scripts that are written without spaces: Thai, Lao, Tibetan and Myanmar;
+# Khmer; kana and ideographs with their punctuation; compatibility ideographs; wide and narrow
+# forms; and the two planes of further ideographs.
+UNSPACED = (
+    range(0x0E00, 0x10A0),
+    range(0x1780, 0x1800),
+    range(0x3000, 0xA000),
+    range(0xF900, 0xFB00),
+    range(0xFF00, 0xFFF0),
+    range(0x20000, 0x40000),
+)
+# UTF-8 sorts like code points, so a character's four first bytes place it among these bounds.
+_UNSPACED_BOUNDS = np.frombuffer(
+    b"".join(chr(n).encode().ljust(4, b"\0") for own in UNSPACED for n in (own.start, own.stop)),
+    ">u4",
+)
 
 
 def words_of(text: ColumnLike) -> Column:
@@ -39,19 +57,26 @@ class Words:
     """The words of some texts, laid end to end.
 
     Word `i` is `folded[starts[i]:ends[i]]`, and text `t` has words `bounds[t]` to `bounds[t + 1]`.
+    With `split_unspaced`, each character of a script that is written without spaces is a word.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, *, split_unspaced: bool = False) -> None:
         self.folded, text_starts = fold(texts)
-        in_word = np.frombuffer(self.folded, np.uint8) != _SPACE
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        self.starts, self.ends = edges[::2], edges[1::2]
+        data = np.frombuffer(self.folded, np.uint8)
+        in_word = data != _SPACE
+        is_edge = in_word[1:] != in_word[:-1]
+        if split_unspaced:
+            _mark_unspaced(data, is_edge)
+        self.starts, self.ends = (np.flatnonzero(is_edge & own) for own in (in_word[1:], in_word[:-1]))
+        self.starts += 1
+        self.ends += 1
         self.bounds = np.searchsorted(self.starts, text_starts)
         self.counts = np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every whole word."""
-        return hash_spans(self.folded, self.starts, self.ends - self.starts)
+    def hashes(self, first: int = 0, stop: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every whole word from `first` to `stop`."""
+        starts = self.starts[first:stop]
+        return hash_spans(self.folded, starts, self.ends[first:stop] - starts)
 
     def shingles(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every run of so many words within a text, and each text's bounds in those.
@@ -59,18 +84,30 @@ class Words:
         The size may differ from text to text. A text with fewer words has no shingle.
         """
         sizes = np.broadcast_to(np.maximum(sizes, 1), self.counts.shape)
-        n_shingles = np.maximum(self.counts - sizes + 1, 0)
-        text, place = unroll(n_shingles)
-        first, wanted = self.bounds[text] + place, sizes[text]
-        shingles = np.empty(len(first), np.uint64)
-        rolled = words = self.hashes()
-        for size in range(1, sizes.max(initial=0) + 1):
-            if size in sizes:
-                complete = wanted == size
-                shingles[complete] = rolled[first[complete]]
-            rolled = rolled[:-1] * GOLDEN + words[size:]
-        return mix(shingles), bounds_of(n_shingles)
+        bounds = bounds_of(np.maximum(self.counts - sizes + 1, 0))
+        shingles = np.empty(bounds[-1], np.uint64)
+        for start in range(0, len(shingles), _BLOCK):
+            block = shingles[start : start + _BLOCK]
+            in_block = np.diff(np.clip(bounds, start, start + _BLOCK))
+            first = np.repeat((self.bounds - bounds)[:-1], in_block) + start + np.arange(len(block))
+            wanted = np.repeat(sizes, in_block)
+            rolled = words = self.hashes(first[0], first[-1] + wanted[-1])
+            for size in range(1, wanted.max() + 1):
+                if size in sizes:
+                    complete = wanted == size
+                    block[complete] = mix(rolled[first[complete] - first[0]])
+                rolled = rolled[:-1] * GOLDEN + words[size:]
+        return shingles, bounds
 
     def passage(self, first: int, stop: int) -> bytes:
         """Words `first` to `stop`, with one space or more between them."""
         return self.folded[self.starts[first] : self.ends[stop - 1]]
+
+
+def _mark_unspaced(data: np.ndarray, is_edge: np.ndarray) -> None:
+    """Put an edge before and after each character of the `UNSPACED` blocks."""
+    openings = np.ndarray(len(data) - 3, ">u4", data, strides=1)
+    for start in range(0, len(data), 8 * _BLOCK):
+        wide = start + np.flatnonzero(data[start : start + 8 * _BLOCK] >= 0xE0)
+        places = wide[np.searchsorted(_UNSPACED_BOUNDS, openings[wide], "right") % 2 == 1]
+        is_edge[places - 1] = is_edge[places + 2 + (data[places] >= 0xF0)] = True

@@ -11,6 +11,7 @@ darts and a look at each element, where classic MinHash takes k hashes of each.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from funnelscope.llm.common.arrays import bounds_of, derive, mix, unroll
 # The number of darts in a cell of area 1, by 16 bits of the cell's hash: Poisson with mean 1.
 _CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
 _DARTS_IN_CELL = np.searchsorted(_CUMULATIVE, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype("u1")
+_BLOCK_ELEMENTS = 1 << 17
 
 
 class WeightedSets(NamedTuple):
@@ -30,28 +32,41 @@ class WeightedSets(NamedTuple):
     sizes: np.ndarray
 
     def totals(self) -> np.ndarray:
-        return np.bincount(unroll(self.sizes)[0], self.weights, len(self.sizes))
+        totals, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        totals[filled] = np.add.reduceat(self.weights, bounds_of(self.sizes)[:-1][filled])
+        return totals
 
     def take(self, chosen: np.ndarray) -> WeightedSets:
-        run, place = unroll(self.sizes[chosen])
-        members = bounds_of(self.sizes)[chosen][run] + place
+        """The sets with these ascending numbers."""
+        members = np.repeat(np.isin(np.arange(len(self.sizes)), chosen), self.sizes)
         return WeightedSets(self.elements[members], self.weights[members], self.sizes[chosen])
 
+    def blocks(self) -> Iterator[WeightedSets]:
+        """All sets again and again, each time with the next few of their elements."""
+        bounds = bounds_of(self.sizes)
+        for start in range(0, bounds[-1], _BLOCK_ELEMENTS):
+            own = slice(start, start + _BLOCK_ELEMENTS)
+            sizes = np.diff(np.clip(bounds, own.start, own.stop))
+            yield WeightedSets(self.elements[own], self.weights[own], sizes)
+
 
 def signatures(sets: WeightedSets, n_coordinates: int) -> np.ndarray:
     """A row per set with the hash of the earliest dart in each coordinate; zeros if it is empty."""
     result = np.zeros((len(sets.sizes), n_coordinates), np.uint64)
     unfinished = np.flatnonzero(sets.sizes)
+    part = sets._replace(sizes=sets.sizes[unfinished])
     n_darts = n_coordinates * (math.log(n_coordinates) + 2)
     while len(unfinished):
-        part = sets.take(unfinished)
-        owners, ranks, darts = _throw(part, n_darts / part.totals())
+        rank_limits = n_darts / part.totals()
+        thrown = [_throw(block, rank_limits) for block in part.blocks()]
+        owners, ranks, darts = map(np.concatenate, zip(*thrown, strict=True))
         slots = owners * n_coordinates + ((darts >> 32) * n_coordinates >> 32).view(np.int64)
         earliest = np.full(len(unfinished) * n_coordinates, np.inf)
         np.minimum.at(earliest, slots, ranks)
         wins = np.flatnonzero(ranks == earliest[slots])
         result[unfinished[owners[wins]], slots[wins] % n_coordinates] = darts[wins]
-        unfinished = unfinished[np.isinf(earliest).reshape(-1, n_coordinates).any(axis=1)]
+        with_gaps = np.flatnonzero(np.isinf(earliest).reshape(-1, n_coordinates).any(axis=1))
+        unfinished, part = unfinished[with_gaps], part.take(with_gaps)
         n_darts *= 2
     return result
 

@@ -27,9 +27,9 @@ from funnelscope.llm.common.arrays import as_lists, derive, in_chunks
 from funnelscope.llm.common.links import least_connected, with_root
 from funnelscope.llm.common.rows import (
     KEY_TYPE,
-    broadcast_if_few,
     document_key,
     id_and_text,
+    join_decisions,
     whole_row,
 )
 from funnelscope.llm.common.shipping import use_small_batches
@@ -68,7 +68,9 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> Data
 
     A class is all rows that equal texts and chains of links connect. Its id is its least `doc_id`
     that is not null, and `kept` marks the rows with that id. Null counts as the empty text, and
-    texts without words are in one class only if they are equal. Other columns are ignored.
+    texts without words are in one class only if they are equal. Repeated rows are each a member,
+    other columns are ignored, and an empty table gives no rows. A text is sketched in blocks, in
+    about eight times its size of memory; comparing two texts takes fifteen times their size.
     """
     rows, classes = _classify(docs, likeness)
     joined = salted_join(rows, classes, ["digest"], "left", spread_by="key")
@@ -95,12 +97,14 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> D
     affected = materialize(counted.where(~is_keeper | (F.col("count") > 1)).drop("count"))
 
     keyed = docs.select(whole_row(docs), document_key().alias("key"))
-    unrivalled = keyed.join(broadcast_if_few(affected), "key", "left_anti")
-    tied = keyed.join(broadcast_if_few(affected.where(is_keeper)), "key", "left_semi")
+    unrivalled = join_decisions(keyed, affected, "left_anti").select("row.*")
+    if affected.where(is_keeper).isEmpty():
+        return unrivalled
+    tied = join_decisions(keyed, affected.where(is_keeper), "left_semi")
     chosen = tied.groupBy("key.doc_id", "key.text_hash").agg(
         F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     )
-    return unrivalled.select("row.*").union(chosen.select("row.*"))
+    return unrivalled.union(chosen.select("row.*"))
 
 
 def _digest() -> Column:
@@ -209,7 +213,7 @@ def _in_blocks(members: DataFrame, group: str, likeness: Likeness) -> DataFrame:
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     """One copy of the `text` of each member's `node`."""
-    found = texts.join(broadcast_if_few(members.select("key", "node")), "key")
+    found = join_decisions(texts, members.select("key", "node"), "inner")
     return found.drop("key").dropDuplicates(["node"])
 
 

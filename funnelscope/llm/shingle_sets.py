@@ -16,9 +16,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int, count_repeats: bool) -> We
     """Each text's distinct shingles, weighted by their number of occurrences or else by 1.
 
     A text with fewer words than a shingle is one shingle, and one without words is the empty set.
+    In scripts without spaces, such as Chinese and Thai, each character counts as a word.
     """
-    words = Words(texts)
+    words = Words(texts, split_unspaced=True)
     shingles, bounds = words.shingles(np.minimum(words.counts, shingle_words))
+    del words
     for own in np.split(shingles, bounds[1:-1]):
         own.sort()
     is_first = np.zeros(len(shingles) + 1, bool)

@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from funnelscope.llm.common import tokens
+from funnelscope.llm.common import screens, tokens
 from funnelscope.llm.common.bloom import SlicedBloom
 from funnelscope.llm.common.links import least_connected
 from funnelscope.llm.common.ranks import in_ranges, with_rank
+from funnelscope.llm.common.rows import join_decisions
+from funnelscope.llm.common.shipping import use_small_batches
 from funnelscope.llm.common.tokens import Encoder, Vocabulary, word_vocabulary
 from funnelscope.llm.common.words import Words, words_of
 from funnelscope.llm.shingle_sets import shingle_sets
@@ -29,7 +31,8 @@ from tests.llm.support import (
     tokenizer,
     words,
 )
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.metrics import run_and_measure
 
 TEXTS = st.lists(st.none() | st.text("abAB é\n.\x00𝒜9", max_size=40), min_size=1, max_size=5)
 TOKEN_TRAPS = st.sampled_from(["<|endoftext|>", "'s", "Word", *"aİΣ .,!-'7\n\xa0\x1c\u0301\u0338"])
@@ -68,6 +71,26 @@ def test_ranks_are_gapless_and_a_hot_group_is_split(large_scale):
     assert max(tuples(sizes, "count"))[0] < 1_200
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_rows_that_a_decision_may_concern_are_shuffled(large_scale, monkeypatch, how):
+    rows = large_scale.range(20_000).selectExpr("struct(nullif(id, 0) AS id) AS key", "id AS text")
+    decisions = rows.where("text % 20 = 0").selectExpr("key", "-text AS verdict")
+    joined, expected = join_decisions(rows, decisions, how), rows.join(decisions, "key", how)
+    assert run_and_measure(joined).shuffled_rows < 2_200
+    assert_same_rows(joined.drop("key"), expected.drop("key"))
+    monkeypatch.setattr(screens, "MAX_KEYS", 10)
+    assert_same_rows(join_decisions(rows, decisions, how).drop("key"), expected.drop("key"))
+
+
+def test_a_batch_size_that_the_user_chose_is_kept(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    fresh, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "9m")
+    for session in (fresh, chosen):
+        use_small_batches(session)
+    assert (fresh.conf.get(setting), chosen.conf.get(setting)) == ("1m", "9m")
+
+
 def test_each_slice_holds_its_keys_and_predicts_its_false_positives(spark):
     members = spark.range(20_000).selectExpr("xxhash64(id) AS key", "int(id % 10) AS set")
     filters, listed = SlicedBloom.of(members, 10, max_bytes=1 << 14), members.toArrow()
