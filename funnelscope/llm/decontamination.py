@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named, record
 from funnelscope.llm.common.arrays import as_lists, bounds_of, in_chunks
 from funnelscope.llm.common.bloom import SlicedBloom
-from funnelscope.llm.common.rows import KEY_TYPE, broadcast_if_few, document_key, whole_row
+from funnelscope.llm.common.rows import KEY_TYPE, document_key, join_decisions, whole_row
 from funnelscope.llm.common.shipping import Shipped, use_small_batches
 from funnelscope.llm.common.words import Words, words_of
 from funnelscope.operators.skew import salted_join
@@ -54,12 +55,19 @@ class Overlap:
 VERBATIM = Overlap()
 
 
+class _Search(NamedTuple):
+    """A row per document, per verified occurrence of a window, and per window and item."""
+
+    scanned: DataFrame
+    occurrences: DataFrame
+    sources: DataFrame
+
+
 def find_occurrences(docs: DataFrame, benchmark: DataFrame, rule: Overlap = VERBATIM) -> DataFrame:
     """Each distinct `doc_id`, `item_id`, `first_word` and `n_words` at which a window occurs."""
-    _, occurrences = _search(docs, benchmark, rule)
+    _, occurrences, sources = _search(docs, benchmark, rule)
     spans = named(first_word="start", n_words="length")
-    item_id = F.explode("item_ids").alias("item_id")
-    return occurrences.select("key.doc_id", item_id, *spans).distinct()
+    return occurrences.join(sources, "window_id").select("key.doc_id", "item_id", *spans).distinct()
 
 
 def contamination_report(
@@ -68,11 +76,17 @@ def contamination_report(
     """Per row of `docs`: `doc_id`, `n_words`, `n_hit`, sorted `item_ids` and `contaminated`.
 
     A null or empty text has no words, in a document or an item. Rows that share an id are judged
-    each by its own text. Items that share an id, or lack one, count as one item.
+    each by its own text. Items that share an id, or lack one, count as one item. Other columns are
+    ignored. No documents give no rows, and an empty benchmark contaminates nothing. A text is
+    hashed in blocks, beside which it takes about eight times its size of memory.
     """
-    scanned, occurrences = _search(docs, benchmark, rule)
-    hits = _hits(occurrences).drop("n_words")
-    no_items = F.array().cast(hits.schema["item_ids"].dataType)
+    scanned, occurrences, sources = _search(docs, benchmark, rule)
+    occurrences = materialize(occurrences)
+    quoted = occurrences.select("key", "window_id").distinct().join(sources, "window_id")
+    listed = F.sort_array(F.collect_set(F.struct("item_id"))["item_id"])
+    items = quoted.groupBy("key").agg(listed.alias("item_ids"))
+    no_items = F.array().cast(items.schema["item_ids"].dataType)
+    hits = _hits(occurrences).drop("n_words").join(items, "key")
     report = scanned.select("key", "n_words").join(hits, "key", "left")
     filled = named(n_hit=F.coalesce("n_hit", F.lit(0)), item_ids=F.coalesce("item_ids", no_items))
     report = report.select("key.doc_id", "n_words", *filled)
@@ -81,10 +95,10 @@ def contamination_report(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = VERBATIM) -> DataFrame:
     """The rows of `docs`, unchanged, that `contamination_report` does not call contaminated."""
-    _, occurrences = _search(docs, benchmark, rule)
-    unwanted = materialize(_hits(occurrences).where(_is_contaminated(rule)).select("key"))
+    hits = _hits(_search(docs, benchmark, rule).occurrences)
+    unwanted = materialize(hits.where(_is_contaminated(rule)).select("key"))
     keyed = docs.select(whole_row(docs), document_key().alias("key"))
-    return keyed.join(broadcast_if_few(unwanted), "key", "left_anti").select("row.*")
+    return join_decisions(keyed, unwanted, "left_anti").select("row.*")
 
 
 def _is_contaminated(rule: Overlap) -> Column:
@@ -92,18 +106,14 @@ def _is_contaminated(rule: Overlap) -> Column:
 
 
 def _hits(occurrences: DataFrame) -> DataFrame:
-    """Per document with an occurrence, its words that are hit and the items that hit them."""
-    gathered = occurrences.groupBy("key", "n_words").agg(
-        *named(spans=F.collect_set(F.struct("start", "length")), items=F.collect_set("item_ids"))
-    )
-    covered = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
+    """Per document with an occurrence, the number of its words that are hit."""
+    spans = F.collect_set(F.struct("start", "length"))
+    covered = F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
     n_hit = F.size(F.array_distinct(F.flatten(covered))).cast("long")
-    item_ids = F.sort_array(F.array_distinct(F.flatten("items")))
-    return gathered.select("key", "n_words", *named(n_hit=n_hit, item_ids=item_ids))
+    return occurrences.groupBy("key", "n_words").agg(n_hit.alias("n_hit"))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame]:
-    """A row for every document, and a row for every verified occurrence of a window."""
+def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> _Search:
     use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string"))
     items = materialize(_shingled_items(benchmark, rule))
@@ -111,11 +121,17 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataF
     sizes = [size for (size,) in items.select(own_size).distinct().collect()]
 
     any_shingle = _Sieve(items.select(F.explode("tokens").alias("token")), sizes)
-    prefixes = materialize(_prefixes(items, _corpus_counts(texts, any_shingle), rule))
+    windows = _windows(items, rule)
+    prefixes = materialize(_prefixes(windows, _corpus_counts(texts, any_shingle), rule))
     scanned = materialize(_probes(texts, _Sieve(prefixes, sizes), rule))
     probes = scanned.select("key", "n_words", F.inline("probes"))
     candidates = salted_join(probes, prefixes, ["token"], "inner", spread_by="key")
-    return scanned, _verified(candidates, rule)
+    sources = windows.select(_window_id(), "item_id").distinct()
+    return _Search(scanned, _verified(candidates, rule), sources)
+
+
+def _window_id() -> Column:
+    return F.unhex(F.md5(F.array_join("window", " "))).alias("window_id")
 
 
 class _Sieve:
@@ -163,8 +179,8 @@ def _corpus_counts(texts: DataFrame, sieve: _Sieve) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _prefixes(items: DataFrame, counts: DataFrame, rule: Overlap) -> DataFrame:
-    """Each distinct `window` with its `item_ids`, once for every `token` of its prefix."""
+def _windows(items: DataFrame, rule: Overlap) -> DataFrame:
+    """Each `window` of each item, as words and as shingle `tokens`."""
     length = F.least(F.size("words"), F.lit(rule.window_words))
     n_shingles = rule.window_words - rule.shingle_words + 1
     cuts = F.transform(
@@ -173,17 +189,18 @@ def _prefixes(items: DataFrame, counts: DataFrame, rule: Overlap) -> DataFrame:
             window=F.slice("words", at, length), tokens=F.slice("tokens", at, F.lit(n_shingles))
         ),
     )
-    windows = items.select("item_id", F.inline(cuts))
+    return items.select("item_id", F.inline(cuts))
+
+
+def _prefixes(windows: DataFrame, counts: DataFrame, rule: Overlap) -> DataFrame:
+    """Each distinct `window`, once for every `token` of its prefix."""
     shingles = windows.select("item_id", "window", F.posexplode("tokens").alias("offset", "token"))
     counted = salted_join(shingles, materialize(counts), ["token"], "left", spread_by="item_id")
     rarity = record(n=F.coalesce("n", F.lit(0)), token="token", offset="offset")
-    ordered = counted.groupBy("window").agg(
-        F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids"),
-        F.sort_array(F.collect_set(rarity)).alias("shingles"),
-    )
+    ordered = counted.groupBy("window").agg(F.sort_array(F.collect_set(rarity)).alias("shingles"))
     needed = F.ceil(F.size("shingles") * rule.containment - 1e-9).cast("int")
     prefix = F.slice("shingles", F.lit(1), F.size("shingles") - needed + 1)
-    rows = ordered.select("window", "item_ids", needed.alias("needed"), F.inline(prefix))
+    rows = ordered.select("window", needed.alias("needed"), F.inline(prefix))
     return rows.where(F.col("n") > 0).drop("n")
 
 
@@ -221,4 +238,4 @@ def _verified(candidates: DataFrame, rule: Overlap) -> DataFrame:
     shared = F.filter(places, lambda at: F.slice("span", at, size) == F.slice("window", at, size))
     is_verbatim = F.col("span") == F.col("window")
     is_contained = is_verbatim if rule.containment == 1 else F.size(shared) >= F.col("needed")
-    return spans.where(is_contained).select("key", "n_words", "item_ids", "start", "length")
+    return spans.where(is_contained).select("key", "n_words", _window_id(), "start", "length")
