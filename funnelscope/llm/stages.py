@@ -1,4 +1,9 @@
-"""Steps of the corpus pipeline. Each takes the documents that the step before it kept."""
+"""Steps of the corpus pipeline. Each takes the documents that the step before it kept.
+
+An empty table gives no rows in any step. The three filters return their rows unchanged, with any
+extra columns, whatever their names. Very long texts are worked on whole, at the cost in memory that
+each operator states.
+"""
 
 from __future__ import annotations
 
@@ -14,22 +19,40 @@ from funnelscope.llm.packing import pack, token_pieces
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the documents that are in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are in one of the languages that the corpus is labelled with.
+
+    A text that is null, empty or without letters goes. A row with a null `lang` is judged like any
+    other, repeated rows stay or go together, and a tie between languages rejects nothing. If no
+    text at all has a label, every row stays.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies.
+
+    That is the one with the least id, a null id coming last. Of repeated rows, and of rows that tie
+    for that id, exactly one stays. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the documents that the folder's `benchmark` table does not contaminate."""
+    """Keep the documents that the folder's `benchmark` table does not contaminate.
+
+    Null and empty texts stay. Each row is judged by its own text, so repeated rows stay or go
+    together. A text with exactly one word in twenty in a benchmark passage goes.
+    """
     return drop_contaminated(docs, read_table(spark, source, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The documents' pieces, each with its place in a training sequence and its token ids."""
+    """The documents' pieces, each with its place in a training sequence and its token ids.
+
+    A null or empty text is one piece, the end id, and a long one is cut into full pieces and a rest.
+    Repeated rows are each packed, pieces of equal length take their places in any order, and extra
+    columns are left out. `packing.assemble_sequences` makes a row of each sequence from the result.
+    """
     pieces = token_pieces(docs, word_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"

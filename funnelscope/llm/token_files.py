@@ -50,7 +50,7 @@ class Layout(NamedTuple):
 
     max_code_bits: int = 20
     block_ids: int = 512
-    frame_bytes: int = 1 << 22
+    frame_bytes: int = 1 << 20
 
 
 STANDARD_LAYOUT = Layout()
@@ -91,7 +91,8 @@ def write_token_files(
     """Write the ids of every row's `text`, followed by the end id, to a new folder.
 
     A null or empty text is just the end id. Null ids come first, and rows with one id follow each
-    other in an order fixed by their tokens. An empty table gives an empty manifest.
+    other in an order fixed by their tokens. An empty table gives an empty manifest, and other
+    columns are ignored. A text is tokenized in blocks of words, but its ids are coded together.
     """
     spark = docs.sparkSession
     data_folder = claim_folder(spark, f"{folder}/data")

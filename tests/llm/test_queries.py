@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -126,7 +127,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small, tmp_path):
     longest = max(untainted, key=lambda row: len(row[1]))
     quoted = read_rows(small, "benchmark")[0]["text"]
     unwanted = [(5001, "12345", "en"), (5002, f"{longest[1]} more", None), (5003, quoted, None)]
-    rows = given + unwanted + given[:3] + [(*row, None) for row in ODD_DOCUMENTS]
+    very_long = (5004, " ".join(Random(1).choices(longest[1].split(), k=150_000)), None)
+    rows = given + unwanted + given[:3] + [very_long] + [(*row, None) for row in ODD_DOCUMENTS]
     docs = table(spark, rows, "doc_id long, text string, lang string")
 
     kept = []
@@ -139,8 +141,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small, tmp_path):
     identified, distinct, clean, packed = map(set, kept)
     assert identified >= {row[0] for row in given} | {5002} and not identified & {5001, 9001, 9002}
     assert 5002 not in distinct and 5003 in distinct and kept[1].count(given[0][0]) == 1
-    dirty = {doc_id for doc_id, text, _ in rows if contamination(text, small)[-1]}
+    dirty = {doc_id for doc_id, text, _ in given + unwanted if contamination(text, small)[-1]}
     assert 5003 in dirty and packed == clean == distinct - dirty
+    assert kept[3].count(5004) == -(-len(token_ids(very_long[1])) // 4096)
 
 
 def test_the_pipeline_runs_on_empty_tables_and_can_resume(spark, small, tmp_path, target):

@@ -1,10 +1,13 @@
 """Where the hash tree puts keys, what moves when it changes, and the written shards."""
 
+import json
+import math
 import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from funnelscope.llm.sharding import Shard, ShardTree, read_shards, write_shards
 from tests.llm.support import ODD_DOCUMENTS, documents, plan_of
@@ -20,6 +23,30 @@ def moves(spark, before, after):
     return {(old, new): count / N_KEYS for old, new, count in keys.count().collect()}
 
 
+def descend(tree, key):
+    """Walk down the tree, at each level to the child that draws the shortest wait."""
+    hashed = 42 if key is None else xxh64_intdigest(str(key), 42)
+
+    def wait(path):
+        weight = sum(shard.weight for shard in tree.shards if shard[: len(path)] == path)
+        draw = xxh64_intdigest(hashed.to_bytes(8, "little"), xxh64_intdigest(json.dumps(path), 42))
+        return -math.log(((draw >> 11) + 1) / 2**53) / tree.pinned.get(path, weight)
+
+    path = ()
+    for depth in (1, 2, 3):
+        path = min({shard[:depth] for shard in tree.shards if shard[: depth - 1] == path}, key=wait)
+    return path[-1]
+
+
+def test_every_key_lands_where_a_plain_descent_puts_it(spark):
+    uneven = ShardTree(tuple(s._replace(weight=s.number + 0.5) for s in ShardTree.regular(11).shards))
+    keys = [None, *range(-50, 1_000), 2**63 - 1]
+    docs = documents(spark, [(key, None) for key in keys])
+    for tree in (EIGHT, uneven, uneven.with_shard(Shard("region-0", "rack-1", 40, weight=9))):
+        found = docs.select("doc_id", tree.shard_of("doc_id"))
+        assert_same_rows(found, [(key, descend(tree, key)) for key in keys])
+
+
 def test_shares_follow_the_weights(spark):
     tree = ShardTree(tuple(shard._replace(weight=shard.number + 1) for shard in EIGHT.shards))
     expected = {(number, number): (number + 1) / 36 for number in range(8)}
