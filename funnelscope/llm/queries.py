@@ -42,11 +42,15 @@ def packed_documents(
 
 
 def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the pages to `warc`, and describe each record as read back. Gaps go to `warc_gaps`."""
+    """Write the pages to `warc`, and describe each record as read back.
+
+    If a record does not read back, this raises, and `warc_gaps` says where the damage is.
+    """
     folder = output_folder(spark, target)
-    warc.write_warc(read_table(spark, source, "pages"), f"{folder}/warc")
-    records, gaps = warc.quarantine(warc.scan_warc(spark, f"{folder}/warc").drop("payload"))
+    files = warc.write_warc(read_table(spark, source, "pages"), f"{folder}/warc")
+    records, gaps = warc.quarantine(warc.scan_warc(spark, f"{folder}/warc", inline_bytes=0))
     gaps.write.parquet(f"{folder}/warc_gaps")
+    warc.require_all(files, records)
     return warc.resolve_revisits(records).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from base64 import b32encode
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from funnelscope.functions.columns import named
+from funnelscope.functions.columns import named, total
 from funnelscope.llm.common.arrays import in_chunks
 from funnelscope.llm.common.rows import look_up
 from funnelscope.llm.common.storage import claim_folder, new_file, open_file, part_name
@@ -42,6 +43,15 @@ _ENTRIES = pa.schema(
         "payload": pa.binary(),
     }
 )
+_PARTS = pa.schema(
+    {
+        "file": pa.string(),
+        "offset": pa.int64(),
+        "record_id": pa.string(),
+        "part": pa.int32(),
+        "payload": pa.binary(),
+    }
+)
 
 
 class Salvage(NamedTuple):
@@ -65,7 +75,8 @@ def write_warc(
     Of the pages with one payload of `min_revisit_bytes` or more, that with the largest id is the
     response and the others revisit it. A null id is the least, and rows that tie for the largest
     are all responses. A null html is empty, and a null url is `about:blank`. Characters that a URI
-    cannot hold are percent-encoded. Other columns are ignored.
+    cannot hold are percent-encoded. Other columns are ignored, and an empty table gives no files. A
+    page of any length is one record, and takes about five times its size of memory to write.
     """
     address = claim_folder(pages.sparkSession, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -97,34 +108,34 @@ def write_warc(
     return materialize(ordered.mapInArrow(write, "file string, n_records long, n_bytes long"))
 
 
-def scan_warc(spark: SparkSession, folder: str, *, max_record_bytes: int = 1 << 28) -> DataFrame:
+def scan_warc(spark: SparkSession, folder: str, *, inline_bytes: int = 1 << 25) -> DataFrame:
     """A row for each record and each gap of the `.warc` and `.warc.gz` files under a folder.
 
     A gap has only its `file`, `offset`, `length` and `damage`; a record has no `damage`. The digest
-    is computed from the payload read, except that a revisit has the one it states. A file is
-    streamed by one task, because only a read from its start can tell a record from one that is
-    quoted inside a payload.
+    is computed from the whole payload, except that a revisit has the one it states. A record of any
+    size has its row, but a `payload` of over `inline_bytes` is null there; `scan_payloads` has it.
+    A file is streamed by one task, because only a read from its start can tell a record from one
+    that is quoted inside a payload.
     """
-    listing = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, n_bytes = [], 0
-        for address in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with open_file(address) as file:
-                for found in salvage(file, max_record_bytes):
-                    entries.append(_entry(address, found))
-                    n_bytes += 1_000 + entries[-1].get("payload_bytes", 0)
-                    if n_bytes >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
-                        entries, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
-
-    entries = listing.select("path").mapInArrow(read, from_arrow_schema(_ENTRIES))
+    def describe(found: Record | Gap) -> Iterator[dict[str, object]]:
+        yield _entry(found, inline_bytes)
+
+    entries = _scan(spark, folder, describe, _ENTRIES)
     return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
+def scan_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound record's `payload`, however large, in rows of a few MB, numbered by `part`."""
+
+    def describe(found: Record | Gap) -> Iterator[dict[str, object]]:
+        if isinstance(found, Record):
+            for part, page in enumerate(found.payload.pages()):
+                yield {"record_id": found.headers["warc-record-id"], "part": part, "payload": page}
+
+    return _scan(spark, folder, describe, _PARTS)
+
+
 def quarantine(entries: DataFrame) -> Salvage:
     """Store the rows of `scan_warc`, so that files are read once; part records from gaps."""
     stored, is_gap = materialize(entries), F.col("damage").isNotNull()
@@ -132,6 +143,43 @@ def quarantine(entries: DataFrame) -> Salvage:
     return Salvage(stored.where(~is_gap).drop("damage"), gaps)
 
 
+def require_all(files: DataFrame, records: DataFrame) -> None:
+    """Raise unless as many records were read as `write_warc` reports for its `files`."""
+    n_written, n_read = files.agg(total("n_records")).first()[0], records.count()
+    if n_read != n_written:
+        raise OSError(f"{n_written} records were written, but {n_read} read back")
+
+
+def _scan(
+    spark: SparkSession,
+    folder: str,
+    describe: Callable[[Record | Gap], Iterator[dict[str, object]]],
+    schema: pa.Schema,
+) -> DataFrame:
+    listing = spark.read.format("binaryFile").load(
+        folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
+
+    def rows_of(address: str) -> Iterator[dict[str, object]]:
+        with open_file(address) as file:
+            for found in salvage(file):
+                place = {"file": address, "offset": found.start, "length": found.end - found.start}
+                yield from (place | row for row in describe(found))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        addresses = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        for row in chain.from_iterable(map(rows_of, addresses)):
+            rows.append(row)
+            n_bytes += 1_000 + len(row.get("url") or "") + len(row.get("payload") or b"")
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return listing.select("path").mapInArrow(read, from_arrow_schema(schema))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit its response's `payload_bytes`, and that one's page id as `refers_to`.
 
@@ -177,20 +225,22 @@ def _page_record(
     return headers, http % len(payload) + BLANK_LINE + (b"" if is_revisit else payload)
 
 
-def _entry(address: str, found: Record | Gap) -> dict[str, object]:
-    place = {"file": address, "offset": found.start, "length": found.end - found.start}
+def _entry(found: Record | Gap, inline_bytes: int) -> dict[str, object]:
     if isinstance(found, Gap):
-        return place | {"damage": found.reason}
+        return {"damage": found.reason}
     header, payload = found.headers.get, found.payload
-    stated = header("warc-payload-digest", "").partition(":")[2] or None
-    return place | {
+    if header("warc-type") == "revisit":
+        digest = header("warc-payload-digest", "").partition(":")[2] or None
+    else:
+        digest = b32encode(payload.digest("sha1")).decode()
+    return {
         "record_type": header("warc-type"),
         "record_id": header("warc-record-id"),
         "refers_to_record": header("warc-refers-to"),
         "page_id": header(_PAGE_HEADER.lower()),
         "url": header("warc-target-uri"),
         "date": header("warc-date"),
-        "payload_digest": stated if header("warc-type") == "revisit" else sha1_base32(payload),
-        "payload_bytes": len(payload),
-        "payload": payload,
+        "payload_digest": digest,
+        "payload_bytes": payload.size,
+        "payload": b"".join(payload.pages()) if payload.size <= inline_bytes else None,
     }

@@ -19,23 +19,50 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = len(b"WARC/1.1\r\n")
 _HEADER_LINE = re.compile(r"([!-9;-~]+):([^\x00-\x08\x0A-\x1F]*)")
+_NOT_IN_HEADERS = re.compile(rb"[\x00-\x08\x0B\x0C\x0E-\x1F]|[^\r]\n|\n[!-9;-~]+[^!-~]")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _STEP = 1 << 13
-_MAX_HEAD_BYTES = 1 << 22
+_PAGE_BYTES = 1 << 22
+_DIGEST_KINDS = ("md5", "sha1", "sha256", "sha512")
+
+
+class Span(NamedTuple):
+    """Bytes of a file or of a gzip member, which are read only a page at a time."""
+
+    source: pa.NativeFile | _Member
+    start: int
+    size: int
+
+    def pages(self) -> Iterator[bytes]:
+        for passed in range(0, self.size, _PAGE_BYTES):
+            yield self.source.read_at(min(_PAGE_BYTES, self.size - passed), self.start + passed)
+
+    def digest(self, kind: str) -> bytes:
+        state = hashlib.new(kind)
+        for page in self.pages():
+            state.update(page)
+        return state.digest()
+
+    def after(self, mark: bytes) -> Span:
+        """What follows the first occurrence of a mark; nothing if there is none."""
+        for passed in range(0, self.size, _STEP):
+            data = self.source.read_at(min(_STEP + len(mark), self.size - passed), self.start + passed)
+            if mark in data:
+                skipped = passed + data.index(mark) + len(mark)
+                return Span(self.source, self.start + skipped, self.size - skipped)
+        return self._replace(size=0)
 
 
 class Record(NamedTuple):
-    """A sound record, within these bytes of its file. Header names are in lower case."""
+    """A sound record, within these bytes of its file. Header names are in lower case.
+
+    The `payload` can be read for as long as the file is open.
+    """
 
     start: int
     end: int
     headers: dict[str, str]
-    block: bytes
-
-    @property
-    def payload(self) -> bytes:
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(BLANK_LINE)[2] if is_http else self.block
+    payload: Span
 
 
 class Gap(NamedTuple):
@@ -63,28 +90,77 @@ def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
     return zlib.compress(b"".join([head, BLANK_LINE, block, BLANK_LINE]), level, _GZIP)
 
 
-def salvage(file: pa.NativeFile, max_bytes: int) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
     """The records of a file, plain or in gzip members, and the gaps between them.
 
     After a failed check, the search goes on at the next gzip header or version line from which a
-    record passes all checks. One record or member is in memory at a time; one of over `max_bytes`
-    fails. What a member holds is reported with the member's offsets.
+    record passes all checks. A record may be of any size: beside its headers, only a few pages of
+    it are in memory at a time. What a member holds is reported with the member's offsets.
     """
 
     def member_or_record(start: int) -> list[Record | Gap]:
         if file.read_at(len(_MEMBER_START), start) != _MEMBER_START:
-            return [_record_at(file, start, max_bytes)]
-        content, end = _member_at(file, start, max_bytes)
-        found = list(_walk(content, lambda at: [_record_at(content, at, max_bytes)]))
+            return [_record_at(file, start)]
+        content = _Member(file, start)
+        found = list(_walk(content, lambda at: [_record_at(content, at)]))
         if not any(isinstance(item, Record) for item in found):
             raise _Damage(found[0].reason if found else "empty gzip member")
-        return [item._replace(start=start, end=end) for item in found]
+        return [item._replace(start=start, end=content.end) for item in found]
 
     return _walk(file, member_or_record)
 
 
+class _Member:
+    """What a sound gzip member holds, readable like a file. It ends at `end` in its own file.
+
+    The member is inflated once, to check it. The inflater's state is kept at the start of every
+    page, so that any page can be made again by itself.
+    """
+
+    def __init__(self, file: pa.NativeFile, start: int) -> None:
+        self._file, self._states, self.end = file, [], start
+        inflater = zlib.decompressobj(_GZIP)
+        while not inflater.eof:
+            self._states.append((inflater.copy(), self.end))
+            page, self.end = self._inflate(inflater, self.end)
+        self._size = (len(self._states) - 1) * _PAGE_BYTES + len(page)
+        self._recent = {len(self._states) - 1: page}
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, n_bytes: int, offset: int) -> bytes:
+        parts, stop = [], min(offset + n_bytes, self._size)
+        while offset < stop:
+            number, place = divmod(offset, _PAGE_BYTES)
+            parts.append(self._page(number)[place : place + stop - offset])
+            offset += len(parts[-1])
+        return b"".join(parts)
+
+    def _page(self, number: int) -> bytes:
+        if number not in self._recent:
+            inflater, place = self._states[number]
+            neighbours = {n: page for n, page in self._recent.items() if abs(n - number) == 1}
+            self._recent = neighbours | {number: self._inflate(inflater.copy(), place)[0]}
+        return self._recent[number]
+
+    def _inflate(self, inflater, place: int) -> tuple[bytes, int]:
+        """The next page from an inflater that has read up to a place, and where it has then got."""
+        parts, room = [], _PAGE_BYTES
+        while room and not inflater.eof:
+            if not (packed := self._file.read_at(_STEP, place)):
+                raise _Damage("gzip member is cut off")
+            try:
+                parts.append(inflater.decompress(packed, room))
+            except zlib.error as error:
+                raise _Damage("gzip member is corrupt") from error
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            place, room = place + len(packed) - len(unread), room - len(parts[-1])
+        return b"".join(parts), place
+
+
 def _walk(
-    file: pa.NativeFile, read_at: Callable[[int], list[Record | Gap]]
+    file: pa.NativeFile | _Member, read_at: Callable[[int], list[Record | Gap]]
 ) -> Iterator[Record | Gap]:
     place, size, gap = 0, file.size(), None
     while place < size:
@@ -102,56 +178,39 @@ def _walk(
         yield gap
 
 
-def _next_start(file: pa.NativeFile, place: int) -> int:
+def _next_start(file: pa.NativeFile | _Member, place: int) -> int:
     for offset in range(place, file.size(), _STEP):
         if match := _ANY_START.search(file.read_at(_STEP + _START_BYTES, offset)):
             return offset + match.start()
     return file.size()
 
 
-def _member_at(file: pa.NativeFile, start: int, max_bytes: int) -> tuple[pa.NativeFile, int]:
-    """What a gzip member holds, and where it ends."""
-    inflater, content, place = zlib.decompressobj(_GZIP), bytearray(), start
-    while not inflater.eof:
-        if not (packed := file.read_at(_STEP, place)):
-            raise _Damage("gzip member is cut off")
-        try:
-            content += inflater.decompress(packed)
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        if len(content) > max_bytes:
-            raise _Damage("gzip member is too large")
-        place += len(packed)
-    return pa.BufferReader(content), place - len(inflater.unused_data)
-
-
-def _record_at(file: pa.NativeFile, start: int, max_bytes: int) -> Record:
+def _record_at(file: pa.NativeFile | _Member, start: int) -> Record:
     headers, block_start = _head_at(file, start)
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("content length is no number")
-    length = int(headers["content-length"])
-    end = block_start + length + len(BLANK_LINE)
+    block = Span(file, block_start, int(headers["content-length"]))
+    end = block_start + block.size + len(BLANK_LINE)
     if end > file.size():
         raise _Damage("record is cut off")
-    if length > max_bytes:
-        raise _Damage("record is too large")
-    if file.read_at(len(BLANK_LINE), block_start + length) != BLANK_LINE:
+    if file.read_at(len(BLANK_LINE), block_start + block.size) != BLANK_LINE:
         raise _Damage("record does not end at its content length")
-    record = Record(start, end, headers, file.read_at(length, block_start))
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.after(BLANK_LINE) if is_http else block
     if "warc-block-digest" in headers:
-        _check_digest(headers["warc-block-digest"], record.block)
+        _check_digest(headers["warc-block-digest"], block)
     elif headers["warc-type"] != "revisit":
-        _check_digest(headers.get("warc-payload-digest", ""), record.payload)
-    return record
+        _check_digest(headers.get("warc-payload-digest", ""), payload)
+    return Record(start, end, headers, payload)
 
 
-def _head_at(file: pa.NativeFile, start: int) -> tuple[dict[str, str], int]:
-    """A record's headers, and where its block starts."""
+def _head_at(file: pa.NativeFile | _Member, start: int) -> tuple[dict[str, str], int]:
+    """A record's headers, and where its block starts. They are read for as long as they look sound."""
     data = file.read_at(_STEP, start)
     if not _VERSION_LINE.match(data):
         raise _Damage("no version line")
-    if BLANK_LINE not in data:
-        data = file.read_at(_MAX_HEAD_BYTES, start)
+    while not (BLANK_LINE in data or start + len(data) == file.size() or _NOT_IN_HEADERS.search(data)):
+        data = file.read_at(2 * len(data), start)
     head, blank, _ = data.partition(BLANK_LINE)
     unfolded = re.sub(r"\r\n[ \t]+", " ", head[_START_BYTES:].decode(errors="replace"))
     fields = list(map(_HEADER_LINE.fullmatch, unfolded.split("\r\n")))
@@ -165,11 +224,11 @@ def _head_at(file: pa.NativeFile, start: int) -> tuple[dict[str, str], int]:
     return headers, start + len(head) + len(blank)
 
 
-def _check_digest(labelled: str, data: bytes) -> None:
+def _check_digest(labelled: str, data: Span) -> None:
     """Compare with a digest in base 32 or 16. One of an unknown kind is let pass."""
     kind, _, stated = labelled.lower().partition(":")
-    if kind in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(kind, data).digest()
+    if kind in _DIGEST_KINDS:
+        digest = data.digest(kind)
         forms = base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()
         if stated.rstrip("=") not in forms:
             raise _Damage("digest does not match")

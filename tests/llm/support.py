@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from base64 import b32encode
 from functools import cache
+from hashlib import sha1
 from random import Random
 
 import numpy as np
@@ -74,6 +76,10 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def sha1_base32(data: bytes) -> str:
+    return b32encode(sha1(data).digest()).decode()
+
+
 def components(n_nodes: int, links) -> list[set[int]]:
     """For each node, all nodes that links connect it to."""
     own = [{node} for node in range(n_nodes)]

@@ -11,8 +11,15 @@ import pytest
 
 import corpus_pipeline
 from funnelscope.llm import queries
-from funnelscope.llm.warc_records import sha1_base32
-from tests.llm.support import ODD_DOCUMENTS, as_bytes, components, table, token_ids, words
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    as_bytes,
+    components,
+    sha1_base32,
+    table,
+    token_ids,
+    words,
+)
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.tables import read_rows
 

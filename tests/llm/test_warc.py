@@ -1,6 +1,9 @@
 """Writing archives, and salvaging them. The pages and all damage are made up for these tests."""
 
 import gzip
+import tracemalloc
+import zlib
+from hashlib import sha1
 from pathlib import Path
 from random import Random
 
@@ -9,9 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelscope.llm import warc
-from funnelscope.llm.warc_records import Gap, Record, gzip_record, salvage, sha1_base32
-from tests.llm.support import prose, table
+from funnelscope.llm import queries, warc, warc_records
+from funnelscope.llm.warc_records import Gap, Record, gzip_record, salvage
+from tests.llm.support import prose, sha1_base32, table
 from tests.support.compare import assert_same_rows, tuples
 
 PAGES = "page_id long, url string, html string"
@@ -26,8 +29,8 @@ def plain(number, block=None):
     return gzip.decompress(member(number, block))
 
 
-def outline(data, max_bytes=1 << 20):
-    found = list(salvage(pa.BufferReader(data), max_bytes))
+def outline(data):
+    found = list(salvage(pa.BufferReader(data)))
     return [int(f.headers["warc-record-id"]) if isinstance(f, Record) else f for f in found]
 
 
@@ -50,7 +53,7 @@ def test_a_record_that_is_cut_short_becomes_one_gap(form, victim, n_kept):
         (plain(9, b"four").replace(b"Length: 4", b"Length: 99999"), "record is cut off"),
         (plain(9, b"four").replace(b"Length: 4", b"Length: -4"), "content length is no number"),
         (plain(9).replace(b"WARC-Date", b"Other"), "a required header is missing"),
-        (gzip.compress(bytes(2 << 20)), "gzip member is too large"),
+        (gzip.compress(bytes(9 << 20)), "no version line"),
         (b"noise WARC/1.0\r\n \x1f\x8b\x08" * 1_000, "no version line"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -68,6 +71,58 @@ def test_a_quoted_record_is_payload_and_a_member_may_hold_many():
     assert outline(b"") == []
 
 
+def test_a_record_of_300_mb_is_checked_and_digested_in_bounded_memory():
+    part, n_parts, digest = bytes(range(256)) * 4_096, 300, sha1()
+    for _ in range(n_parts):
+        digest.update(part)
+    head = plain(2, b"").replace(sha1_base32(b"").encode(), digest.hexdigest().encode())
+    head = head[:-4].replace(b"Length: 0", b"Length: %d" % (n_parts * len(part)))
+    packer = zlib.compressobj(1, wbits=31)
+    large = b"".join(map(packer.compress, [head, *[part] * n_parts, b"\r\n\r\n"])) + packer.flush()
+    file = pa.BufferReader(member(1) + large + member(3))
+    tracemalloc.start()
+    try:
+        _, record, last = salvage(file)
+        assert record.payload.digest("sha1") == digest.digest()
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert isinstance(last, Record)
+
+
+@pytest.mark.parametrize("page_bytes", [1, 7, 64])
+def test_the_size_of_a_page_changes_nothing(monkeypatch, page_bytes):
+    data = member(1) + gzip.compress(plain(2) + plain(9)[:-9] + plain(3)) + member(8)[:-3] + plain(4)
+    expected = outline(data)
+    monkeypatch.setattr(warc_records, "_PAGE_BYTES", page_bytes)
+    assert outline(data) == expected and [n for n in expected if isinstance(n, int)] == [1, 2, 3, 4]
+
+
+def test_a_very_long_address_and_a_payload_beyond_a_row_read_back(spark, target):
+    url, html = "http://a.test/" + "x" * (9 << 20), prose(Random(2), 1_000) * 1_500
+    files = warc.write_warc(table(spark, [(1, url, "small"), (2, "u", html)], PAGES), target)
+    records = warc.scan_warc(spark, target, inline_bytes=100)
+    warc.require_all(files, records)
+    assert tuples(records, "page_id", "url", "payload", "payload_bytes", "payload_digest") == [
+        (1, url, b"small", 5, sha1_base32(b"small")),
+        (2, "u", None, len(html), sha1_base32(html.encode())),
+    ]
+    large = records.where("page_id = 2").select("record_id")
+    parts = tuples(warc.scan_payloads(spark, target).join(large, "record_id"), "part", "payload")
+    assert len(parts) == 3 and b"".join(payload for _, payload in parts) == html.encode()
+
+
+def test_a_page_that_does_not_read_back_raises(spark, tmp_path, monkeypatch):
+    table(spark, [(1, "u", "kept"), (2, "u", "lost")], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def faulty(headers, block, level):
+        return gzip_record(headers, block, level)[: -1 if block.endswith(b"lost") else None]
+
+    monkeypatch.setattr(warc, "gzip_record", faulty)
+    with pytest.raises(OSError, match="2 records were written, but 1 read back"):
+        queries.archived_pages(spark, str(tmp_path))
+
+
 def test_pages_read_back_and_equal_payloads_are_stored_once(large_scale, target):
     long = prose(Random(1), 100_000)
     rows = [(1, "http://a.test/ü x\r\nWARC-Type: forged", "<p>é\r\n\r\nWARC/1.1\r\n")]
