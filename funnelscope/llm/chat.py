@@ -9,7 +9,9 @@ such as the results of parallel tool calls), `seq` orders its events, and `kind`
 
 The log is shuffled once, by conversation and *part*, a bounded number of its turns. Each part is
 sorted, folded and rendered where it lands, so even a conversation with a large share of the log
-spreads over the cluster. A message that is flooded with events is thinned out before that shuffle.
+spreads over the cluster. A part that is *crowded* with events takes a longer way: its flooded
+messages are thinned out, each message is folded by itself, and the messages are cut into *pieces*
+by their rank.
 """
 
 from __future__ import annotations
@@ -21,14 +23,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, evaluated_once, named, record
+from funnelscope.llm.common.ranks import with_rank
 from funnelscope.llm.common.rows import broadcast_if_few
 from funnelscope.operators.skew import hot_values
 from funnelscope.session import materialize
 
 TURNS_PER_PART = 64
+CROWD_EVENTS = 4_096
+MESSAGES_PER_PIECE = 256
 
 _MESSAGE = ("conv_id", "turn", "slot")
 _EVENT = ("seq", "is_delta", "kind", "text")
+_SPOKEN = ("turn", "first_seq", "role", "text")
+_PIECE = ("conv_id", "part", "piece")
 _RESETS = ("message", "edit", "regenerate", "delete")
 
 # Strings that common chat models read as structure.
@@ -101,7 +108,7 @@ def events_of_messages(messages: DataFrame) -> DataFrame:
 
 
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log into the messages that survive it, partitioned by `conv_id` and `part`.
+    """Fold a log into the messages that survive it, each with its `conv_id`, `part` and `piece`.
 
     A message also has its `turn`, `slot`, `first_seq`, `role` and `text`. Repeated events count
     once, and those of an unknown or null kind not at all. A null text is empty, and the role is the
@@ -113,13 +120,31 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     log = events.where(kind.isin("delta", *_RESETS)).select(
         *_MESSAGE, "role", *named(seq="seq", is_delta=kind == "delta", kind=kind, text=text)
     )
-    in_parts = _without_floods(log).withColumn("part", _part(turns_per_part))
-    dealt = in_parts.repartition("conv_id", "part")
+    part = _part(turns_per_part)
+    in_parts = log.withColumns({"part": part, "place": record(conv_id="conv_id", part=part)})
+    sizes = in_parts.groupBy("place").count()
+    crowds = materialize(sizes.where(F.col("count") > CROWD_EVENTS).drop("count"))
+    if crowds.isEmpty():
+        return _folded_in_parts(in_parts)
 
+    listed = broadcast_if_few(crowds)
+    crowded = materialize(in_parts.join(listed, "place", "left_semi").select(log.columns))
+    messages = materialize(_folded(_without_floods(crowded).withColumn("part", part)))
+    ranked = with_rank(messages, ["conv_id", "part"], [*_SPOKEN, "slot"])
+    pieces = ranked.withColumn("piece", F.expr(f"rank div {MESSAGES_PER_PIECE:d}")).drop("rank")
+    return _folded_in_parts(in_parts.join(listed, "place", "left_anti")).unionByName(pieces)
+
+
+def _folded_in_parts(log: DataFrame) -> DataFrame:
+    """Messages that stay partitioned by part, so that rendering them needs no further shuffle."""
+    return _folded(log.repartition("conv_id", "part")).withColumn("piece", F.lit(0).cast("long"))
+
+
+def _folded(log: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("part", *_MESSAGE).orderBy(*map(F.desc, _EVENT))
     newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     is_current = F.count_if(~F.col("is_delta")).over(newer) == 0
-    marked = dealt.withColumn("current", F.when(is_current, F.struct(*_EVENT)))
+    marked = log.withColumn("current", F.when(is_current, F.struct(*_EVENT)))
     folded = marked.groupBy("part", *_MESSAGE).agg(
         *named(first_seq=F.min("seq"), role=F.coalesce(_last_role()["role"], F.lit(""))),
         F.sort_array(F.collect_set("current")).alias("events"),
@@ -174,48 +199,45 @@ def render(
     *,
     trained_roles: tuple[str, ...] = ("assistant",),
 ) -> DataFrame:
-    """Render `final_messages` as `conv_id`, `part`, `formatted` and `loss_spans`.
+    """Render `final_messages` as `conv_id`, `part`, `piece`, `formatted` and `loss_spans`.
 
-    A conversation is its parts joined in order; most have one. Null turns make a null part, which
-    comes first. The messages of a turn follow each other by `first_seq`, role and text. A span's
-    `start`, from 0, and `length` count code points of its part, and cover the text of one message
-    in a trained role.
+    A conversation is its rows joined in order of part and piece; most have one. Null turns make a
+    null part, which comes first. The messages of a turn follow each other by `first_seq`, role and
+    text. A span's `start`, from 0, and `length` count code points of its row, and cover the text of
+    one message in a trained role.
     """
-
-    def marked(message: Column) -> Column:
-        role = template.escape(message["role"])
-        return record(
-            head=F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)),
-            body=template.escape(message["text"]),
-            is_trained=message["role"].isin(*trained_roles),
-        )
-
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "first_seq", "role", "text")))
-    parts = messages.groupBy("conv_id", "part").agg(F.transform(in_order, marked).alias("turns"))
-
-    def advance(state: Column, turn: Column) -> Column:
-        start, length = state["end"] + F.length(turn["head"]), F.length(turn["body"])
-        longer = F.array_append(state["spans"], record(start=start, length=length))
-        spans = F.when(turn["is_trained"], longer).otherwise(state["spans"])
-        return record(end=start + length + len(template.turn_end), spans=spans)
-
-    empty = record(end=F.lit(0), spans=F.array().cast("array<struct<start int, length int>>"))
-    texts = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(template.turn_end)))
-    spans = F.aggregate("turns", empty, advance)["spans"]
-    return parts.select(
-        "conv_id", "part", evaluated_once(formatted=F.array_join(texts, ""), loss_spans=spans)
+    head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
+    so_far = Window.partitionBy(*_PIECE).orderBy(*_SPOKEN).rowsBetween(Window.unboundedPreceding, 0)
+    body, closing = template.escape("text"), len(template.turn_end)
+    placed = messages.withColumn("end", F.sum(F.length(head) + F.length(body) + closing).over(so_far))
+
+    length = F.length("body")
+    span = record(start=(F.col("end") - closing - length).cast("int"), length=length)
+    turn = record(
+        end="end",
+        marked=F.concat(head, "body", F.lit(template.turn_end)),
+        span=F.when(F.col("role").isin(*trained_roles), span),
     )
+    in_order = F.sort_array(F.collect_list(turn)).alias("turns")
+    pieces = placed.withColumn("body", body).groupBy(*_PIECE).agg(in_order)
+    formatted, spans = F.array_join("turns.marked", ""), F.array_compact("turns.span")
+    return pieces.select(*_PIECE, evaluated_once(formatted=formatted, loss_spans=spans))
 
 
 def format_chats(events: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE) -> DataFrame:
-    """Replay a log and render what is left of it. An empty log gives no rows."""
+    """Replay a log and render what is left of it; see `final_messages` and `render`.
+
+    Other columns are ignored, and an empty log gives no rows. A message of any length is rendered
+    whole, in about six times its size of memory.
+    """
     return render(final_messages(events), template)
 
 
 def split_conversations(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The `conv_id` of each conversation whose turns, in a log or table, span several parts."""
-    parts = rows.select("conv_id", _part(turns_per_part)).distinct()
-    return parts.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+    """The `conv_id` of each conversation, in a log or table, that may be rendered in several rows."""
+    parts = rows.groupBy("conv_id", _part(turns_per_part)).count()
+    may_split = (F.count("*") > 1) | (F.max("count") > MESSAGES_PER_PIECE)
+    return parts.groupBy("conv_id").agg(may_split.alias("split")).where("split").drop("split")
 
 
 def audit_chats(
@@ -233,12 +255,12 @@ def audit_chats(
     lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     masked = F.array_join(template.under_mask("formatted", "loss_spans"), "")
     n_chars = F.length("formatted").alias("n_chars")
-    read = parts.select("conv_id", "part", n_chars, evaluated_once(lines=lines, masked=masked))
+    read = parts.select(*_PIECE, n_chars, evaluated_once(lines=lines, masked=masked))
 
     conversation = F.struct("conv_id")
     listed = broadcast_if_few(materialize(split.select(conversation.alias("split"))))
     is_whole, said = F.col("split").isNull(), F.array_join("lines", "")
-    piece = record(part="part", said=said, masked="masked")
+    piece = record(part="part", piece="piece", said=said, masked="masked")
     summed = (
         read.join(listed, conversation == F.col("split"), "left")
         .groupBy("conv_id")

@@ -6,6 +6,7 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelscope.llm import chat
 from tests.llm.support import plan_of, table
@@ -59,10 +60,11 @@ def test_a_random_log_with_ties_and_nulls_equals_its_replay(large_scale):
     choices += ["user", "assistant", None], ["a", "b", "cd", "", None]
     events = [tuple(map(random.choice, choices)) for _ in range(400)]
     folded = chat.final_messages(table(large_scale, events + events[:50], EVENTS))
-    assert_same_rows(folded.drop("part"), replay(events))
+    assert_same_rows(folded.drop("part", "piece"), replay(events))
 
 
-def test_flooded_messages_are_thinned_out_and_equal_their_replay(large_scale, capsys):
+def test_flooded_messages_are_thinned_out_and_equal_their_replay(large_scale, capsys, monkeypatch):
+    monkeypatch.setattr(chat, "CROWD_EVENTS", 500)
     random = Random(4)
     kinds = ["delta"] * 9 + ["edit", "regenerate"]
     floods = {(1, 0, 0): kinds, (1, 1, 0): ["delta"], (None, None, 0): kinds, (2, 0, 0): kinds}
@@ -75,7 +77,7 @@ def test_flooded_messages_are_thinned_out_and_equal_their_replay(large_scale, ca
     events += [(2, 0, 0, 300, "delete", None, None), (1, 2, 0, 1, "message", "user", "calm")]
     folded = chat.final_messages(table(large_scale, events, EVENTS))
     assert "Union" in plan_of(folded, capsys)
-    assert_same_rows(folded.drop("part"), replay(events))
+    assert_same_rows(folded.drop("part", "piece"), replay(events))
 
 
 def test_the_messages_of_a_turn_stand_in_the_order_in_which_they_began(spark):
@@ -131,6 +133,22 @@ def test_any_text_reads_back_and_the_mask_covers_only_replies(spark, template):
     assert "</s>" not in everything and "[INST]" not in everything
 
 
+@pytest.mark.parametrize("turn", ["7L", "bigint(NULL)"])
+def test_a_turn_of_very_many_messages_is_rendered_in_pieces_by_several_tasks(large_scale, turn):
+    said = "'assistant' AS role", "string(id % 1000) AS text"
+    messages = large_scale.range(200_001).selectExpr("sign(id) AS conv_id", f"{turn} AS turn", *said)
+    pieces = chat.format_chats(chat.events_of_messages(messages))
+    sizes = tuples(pieces.select(F.spark_partition_id(), F.size("loss_spans")))
+    assert len(dict(sizes)) == 4 and max(size for _, size in sizes) == chat.MESSAGES_PER_PIECE
+
+    loss = "".join(sorted(str(n % 1000) for n in range(200_000)))
+    audited = chat.audit_chats(pieces, split=chat.split_conversations(messages))
+    assert tuples(audited, "n_turns", "loss_sha256") == [
+        (1, sha256(b"0").hexdigest()),
+        (200_000, sha256(loss.encode()).hexdigest()),
+    ]
+
+
 def test_an_empty_log_gives_nothing_and_no_python_runs(spark, capsys):
     assert chat.audit_chats(chat.format_chats(table(spark, [], EVENTS))).isEmpty()
     log = table(spark, [(1, 0, 0, 0, "message", "user", "Hi")], EVENTS)
