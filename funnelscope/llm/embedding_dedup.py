@@ -2,9 +2,10 @@
 
 Each pass gives every vector a string of random-hyperplane bits and sorts the vectors by it, which
 puts similar ones close together. A vector is compared with the window of neighbours that follow
-it. Where more vectors than a window share their leading bits, it is compared with all of those
-too, so a crowd loses no link. Passes are repeated until a pair at the threshold is unlikely to
-have been missed, and their verified pairs are united.
+it. `projection_plan` centres the hyperplanes and picks so many leading bits that about one window
+of unrelated vectors shares them. Where more do, they are a true crowd and are all compared, so that
+it loses no link. Passes are repeated until a pair at the threshold is unlikely to have been missed,
+and their verified pairs are united.
 
 The comparisons are matrix products over tiles of bounded size. A pair counts in the first pass
 that finds it, so tiles return link counts and a spanning forest, never the pairs themselves.
@@ -16,7 +17,6 @@ vectors that may have a link in a pass are then shuffled in full, with their pla
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,40 +28,12 @@ from funnelscope.functions.columns import named, record
 from funnelscope.llm.common.arrays import as_binaries, as_lists, bounds_of, bytes_of
 from funnelscope.llm.common.links import least_connected, with_root
 from funnelscope.llm.common.ranks import with_rank
+from funnelscope.llm.projection_plan import KEY_BITS, Passes, Plan, plan_passes
 from funnelscope.operators.skew import salted_join
 from funnelscope.session import materialize
 
-_BITS = 48
 _TILE = ("number", "width", "low", "high")
 
-
-@dataclass(frozen=True)
-class Passes:
-    """Vectors are linked at a cosine of `threshold`; such a pair is missed with chance `miss_rate`.
-
-    Closer pairs are missed far less often. `tile` sizes a task's work and changes no result.
-    """
-
-    threshold: float = 0.9
-    miss_rate: float = 0.001
-    window: int = 128
-    tile: int = 768
-    seed: int = 1
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
-            raise ValueError("the threshold and the miss rate lie between 0 and 1")
-
-    def leading_bits(self, n_vectors: int) -> int:
-        """So many that one or two windows of evenly spread vectors share them."""
-        return max(n_vectors // self.window, 1).bit_length() - 1
-
-    def needed(self, n_vectors: int) -> int:
-        """The number of passes that keeps the miss rate, whatever the number of vectors."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** self.leading_bits(n_vectors)
-        return 1 if together == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-together))
-
-
 CLOSE_VECTORS = Passes()
 
 
@@ -71,7 +43,8 @@ def embedding_classes(vectors: DataFrame, passes: Passes = CLOSE_VECTORS) -> Dat
     Cosines are taken in double precision. A vector that is null, empty or zero, or has a null or
     non-finite component, links with nothing, and vectors of different lengths do not link. Every
     row is a vector, so repeated rows link with each other. A component's id is its least `vec_id`
-    that is not null, and `kept` marks the rows with that id. Other columns are ignored.
+    that is not null, and `kept` marks the rows with that id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = materialize(_usable(vectors))
     distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest")
@@ -117,24 +90,38 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = _scaled(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _plan(nodes: DataFrame, passes: Passes) -> Plan:
+    """Fit the passes to the most common length of vector, on a sample drawn by hash."""
+    sizes = nodes.groupBy(F.size("vector").alias("width")).count()
+    width, n_vectors = sizes.orderBy(F.desc("count"), "width").first() or (0, 0)
+    if not n_vectors:
+        return Plan(np.zeros(0), 0, 1, passes.seed)
+    drawn = nodes.where(F.size("vector") == width).where(
+        F.pmod(F.xxhash64("digest"), F.lit(n_vectors)) < 2 * passes.sample_size
+    )
+    sample = drawn.orderBy("digest").limit(passes.sample_size).select("vector").toArrow()
+    return plan_passes(_directions(sample["vector"]), n_vectors, passes)
+
+
 def _windows(nodes: DataFrame, passes: Passes) -> DataFrame:
     """Per node and pass: its `rank`, and how far its neighbours reach `back` and `ahead`."""
-    n_vectors = nodes.count()
-    n_passes = passes.needed(n_vectors)
+    plan = _plan(nodes, passes)
 
     def sort_keys(vectors: pa.Array) -> pa.Array:
-        keys, widths = np.zeros((len(vectors), n_passes), np.int64), vectors.value_lengths()
+        keys, widths = np.zeros((len(vectors), plan.n_passes), np.int64), vectors.value_lengths()
         for width in widths.unique().to_pylist():
             chosen = np.flatnonzero(widths.to_numpy() == width)
-            rows, random = _scaled(vectors.take(chosen)), np.random.default_rng(passes.seed)
-            for number in range(n_passes):
-                bits = rows @ random.standard_normal((width, _BITS)) > 0
-                keys[chosen, number] = bits @ (1 << np.arange(_BITS))
-        return as_lists(keys.ravel(), np.arange(len(vectors) + 1) * n_passes)
+            keys[chosen] = plan.sort_keys(_directions(vectors.take(chosen)))
+        return as_lists(keys.ravel(), np.arange(len(vectors) + 1) * plan.n_passes)
 
     keys = F.posexplode(F.arrow_udf(sort_keys, "array<long>")("vector")).alias("pass", "key")
     keyed = nodes.select("node", "least_id", F.size("vector").alias("width"), keys)
-    leading = F.shiftright("key", _BITS - passes.leading_bits(n_vectors))
+    leading = F.shiftright("key", KEY_BITS - plan.leading_bits)
     ranked = with_rank(keyed, ["pass", "width"], ["key", "least_id", "node"]).select(
         "node", "pass", "rank", F.xxhash64("pass", "width", leading).alias("crowd")
     )

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelscope.llm.embedding_dedup import Passes, byte_codes, cosine_ceilings, embedding_classes
+from funnelscope.llm.embedding_dedup import byte_codes, cosine_ceilings, embedding_classes
+from funnelscope.llm.projection_plan import KEY_BITS, Passes, plan_passes
 from tests.llm.support import components, table
 from tests.support.compare import assert_same_rows, tuples
 
@@ -79,5 +80,40 @@ def test_an_empty_table(spark):
     assert embedding_classes(table(spark, [], VECTORS)).isEmpty()
 
 
+def directions(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def with_common_direction(n_vectors, n_partners):
+    """Vectors with a mean cosine of 0.7, and a partner at 0.9001 for each of the first ones."""
+    random = np.random.default_rng(3)
+    spread = directions(random.normal(size=(n_vectors, 128)))
+    vectors = directions(math.sqrt(0.7 / 128) + math.sqrt(0.3) * spread)
+    own, other = vectors[:n_partners], vectors[-n_partners:]
+    aside = directions(other - (own * other).sum(axis=1, keepdims=True) * own)
+    return vectors, 0.9001 * own + math.sqrt(1 - 0.9001**2) * aside
+
+
 def test_more_vectors_get_more_passes_for_the_same_miss_rate():
-    assert 1 == Passes().needed(200) < Passes().needed(10**5) < Passes().needed(10**9) < 250
+    sample = directions(np.random.default_rng(1).normal(size=(512, 768)))
+    few, more, most = (plan_passes(sample, n, Passes()).n_passes for n in (200, 10**5, 10**9))
+    assert 1 == few < more < most < 350
+
+
+def test_a_common_direction_leaves_the_comparisons_a_small_share_of_all_pairs():
+    vectors, partners = with_common_direction(200_000, 2_000)
+    plan = plan_passes(vectors[:512], len(vectors), Passes())
+    shift = KEY_BITS - plan.leading_bits
+    is_met = plan.sort_keys(vectors[:2_000]) >> shift == plan.sort_keys(partners) >> shift
+    assert is_met.any(axis=1).mean() > 0.99
+    crowds = [np.bincount(keys >> shift) for keys in plan._replace(n_passes=5).sort_keys(vectors).T]
+    share = plan.n_passes * np.mean([(sizes**2).sum() for sizes in crowds]) / len(vectors) ** 2
+    assert share < 0.3 and max(map(max, crowds)) < 2_000
+
+
+def test_vectors_with_a_common_direction_lose_no_link(spark):
+    vectors = np.vstack(with_common_direction(2_500, 300)).astype("f4")
+    passes = Passes(window=1, miss_rate=1e-4)
+    assert plan_passes(vectors[:512], len(vectors), passes).n_passes > 1
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    assert_same_rows(embedding_classes(rows, passes), by_all_pairs(vectors))
