@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text to find. A phrase must stand word for word; a notice may have been edited."""
+    """A text to find. A phrase must stand word for word; a notice may have been edited.
+
+    An edit may not touch the words that a notice `needs`, such as its license's name and version.
+    """
 
     label: str
     text: str
     is_phrase: bool = False
+    needs: tuple[str, ...] = ()
 
 
 # Names of licenses, and sentences from the standard notices that their publishers provide.
@@ -28,15 +32,19 @@ TEMPLATES = (
         "apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License.",
+        needs=("Apache", "2.0"),
+    ),
+    Template(
+        "apache-2.0", "Licensed under the Apache License, Version 2.0", needs=("Apache", "2.0")
     ),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Template(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation",
+        needs=("GNU General",),
     ),
-    Template("gpl-2.0", "General Public License version 2"),
-    Template("gpl-3.0", "General Public License version 3"),
+    Template("gpl-2.0", "GNU General Public License version 2", needs=("GNU General", "2")),
+    Template("gpl-3.0", "GNU General Public License version 3", needs=("GNU General", "3")),
     Template("lgpl", "GNU Lesser General Public License"),
     Template("agpl", "GNU Affero General Public License"),
     Template(
@@ -52,7 +60,9 @@ TEMPLATES = (
     Template(
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        needs=("Mozilla", "2.0"),
     ),
+    Template("epl", "Eclipse Public License"),
     Template(
         "unlicense", "This is free and unencumbered software released into the public domain."
     ),
@@ -63,5 +73,11 @@ TEMPLATES = (
     Template("cc-by-sa-4.0", "Commons Attribution-ShareAlike 4.0"),
     Template("cc-by-nc-4.0", "CC BY-NC 4.0"),
     Template("cc-by-nc-4.0", "Commons Attribution-NonCommercial 4.0"),
+    Template("cc-by-nd-4.0", "CC BY-ND 4.0"),
+    Template("cc-by-nd-4.0", "Commons Attribution-NoDerivatives 4.0"),
+    Template("cc-by-nc-sa-4.0", "CC BY-NC-SA 4.0", needs=("NC-SA 4.0",)),
+    Template("cc-by-nc-sa-4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
+    Template("cc-by-nc-nd-4.0", "CC BY-NC-ND 4.0", needs=("NC-ND 4.0",)),
+    Template("cc-by-nc-nd-4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
     Template("all-rights-reserved", "All rights reserved"),
 )

@@ -3,8 +3,9 @@
 Every rolling word k-gram of a document is joined by its hash to the places where templates have
 it. A match votes for a *diagonal*, its place in the document less its place in the template. An
 intact copy puts all votes on one diagonal, and each word put in or left out shifts the rest to the
-next one. So each diagonal that outvotes its neighbours takes them in, and the span that they cover
-is verified by its edit distance in words from the template.
+next one. So each diagonal that outvotes its neighbours takes them in. The span that they cover is
+extended at both ends as far as that brings it closer to the template, and is then verified by its
+edit distance in words.
 
 The corpus is read once and never shuffled: a vote carries the few words that verification needs.
 """
@@ -38,7 +39,7 @@ class Scan:
 
     A notice is found if a span with an intact k-gram has a similarity, 1 less the edited share of
     the template's words, of `min_similarity`. Its diagonals may lie `max_drift` words from the
-    main one, and the words in a gap of over `max_gap` between intact k-grams count as edited.
+    main one, and words that lie over `max_gap` beyond an intact k-gram count as edited.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -67,7 +68,8 @@ def find_licenses(docs: DataFrame, scan: Scan = STANDARD_SCAN) -> DataFrame:
 
     A span has `first_word`, from 0, `n_words`, `label`, `is_phrase` and `similarity`. A null or
     empty text has no words and no spans. Rows with a repeated or null id are each judged by their
-    own text, and other columns are ignored.
+    own text, other columns are ignored, and an empty table gives no rows. Of spans that are equally
+    close to a notice, the shortest is given. A text takes about fifteen times its size of memory.
     """
     templates = _templates(docs.sparkSession, scan)
     marks = materialize(_marks(docs, templates, scan))
@@ -103,15 +105,15 @@ def _templates(spark: SparkSession, scan: Scan) -> DataFrame:
     """Each `template` with its words, and the number of edits that it `allows`."""
     listed = constant(
         [template._asdict() for template in scan.templates],
-        "array<struct<label string, text string, is_phrase boolean>>",
+        "array<struct<label string, text string, is_phrase boolean, needs array<string>>>",
     )
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "given"))
     words = words_of("given.text")
     slack = F.floor(F.size(words) * (1 - scan.min_similarity) + 1e-9).cast("int")
     allows = F.when(F.col("given.is_phrase"), 0).otherwise(slack)
-    return rows.select(
-        "template", "given.label", "given.is_phrase", *named(template_words=words, allows=allows)
-    )
+    needs = F.transform("given.needs", lambda needed: words_of(needed))
+    derived = named(template_words=words, allows=allows, needs=needs)
+    return rows.select("template", "given.label", "given.is_phrase", *derived)
 
 
 def _gram_hash(words: str, place: Column, size: Column, scan: Scan) -> Column:
@@ -129,7 +131,7 @@ def _spelt(words: Column) -> Column:
 
 
 def _marks(docs: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
-    """Every vote with the words from its `place` on, and a row at place -1 for every document."""
+    """Every vote with the words around its `place`, and a row at place -1 for every document."""
     n_words, place, size = F.size("template_words"), F.col("place"), F.col("size")
     sized = templates.withColumn("size", F.least(n_words, F.lit(scan.gram_words)))
     placed = sized.withColumn("place", F.explode(F.sequence(F.lit(0), n_words - size)))
@@ -146,12 +148,16 @@ def _marks(docs: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
     )
     is_wanted = F.col("template").isNotNull() | (place < 0) & (size == sizes[0])
     ahead = F.when(place >= 0, F.slice("words", place + 1, size + scan.max_gap))
+    # Only a vote beyond the template's start can have words of the notice behind it.
+    reach = F.when(F.col("template_place") > 0, F.col("template_place") + F.col("allows"))
+    n_behind = F.least(place, F.coalesce(reach, F.lit(0)), F.lit(scan.max_gap))
+    behind = F.when(place >= 0, F.slice("words", place + 1 - n_behind, n_behind))
     return (
         grams.join(F.broadcast(index), "gram", "left")
         .where(is_wanted)
         .select(
-            *("key", "template", "allows", "place"),
-            *named(n_words=F.size("words").cast("long"), ahead=ahead),
+            *("key", "template", "allows", "place", "template_place"),
+            *named(n_words=F.size("words").cast("long"), behind=behind, ahead=ahead),
             (place - F.col("template_place")).alias("diagonal"),
         )
     )
@@ -160,7 +166,7 @@ def _marks(docs: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
 def _merged_diagonals(votes: DataFrame, scan: Scan) -> DataFrame:
     """The `votes`, in order, of each diagonal that outvotes its neighbours, and of those."""
     diagonals = votes.groupBy("key", "template", "allows", "diagonal").agg(
-        F.collect_set(F.struct("place", "ahead")).alias("votes")
+        F.collect_set(F.struct("place", "template_place", "behind", "ahead")).alias("votes")
     )
     around = Window.partitionBy("key", "template").orderBy("diagonal")
     tally = record(n_votes=F.size("votes"), diagonal="diagonal", votes="votes")
@@ -174,23 +180,43 @@ def _merged_diagonals(votes: DataFrame, scan: Scan) -> DataFrame:
 
 def _verified(candidates: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
     """Piece each span together from its votes, and keep it if it is close to its template."""
-    n_words = F.size("template_words")
+    n_words, first, last = F.size("template_words"), F.col("votes")[0], F.element_at("votes", -1)
+    size = F.least(n_words, F.lit(scan.gram_words))
 
     def up_to_next(vote: Column, number: Column) -> Column:
         distance = F.get("votes", number + 1)["place"] - vote["place"]
-        length = F.coalesce(distance, F.least(n_words, F.lit(scan.gram_words)))
-        return F.rpad(_spelt(vote["ahead"]), length, chr(_FOREIGN_WORD))
-
-    found = F.array_join(F.transform("votes", up_to_next), "")
-    measures = evaluated_once(
-        length=F.length(found), edits=F.levenshtein(found, _spelt(F.col("template_words")))
+        return F.rpad(_spelt(vote["ahead"]), F.coalesce(distance, size), chr(_FOREIGN_WORD))
+
+    # An edit breaks at most as many k-grams as one has words.
+    has_enough = F.size("votes") >= n_words - size + 1 - size * F.col("allows")
+    likely = candidates.join(F.broadcast(templates), "template").where(has_enough)
+    spelt = evaluated_once(
+        wanted=_spelt(F.col("template_words")),
+        before=F.reverse(_spelt(first["behind"])),
+        covered=F.array_join(F.transform("votes", up_to_next), ""),
+        after=F.substr(_spelt(last["ahead"]), size + 1),
+    )
+    ends = evaluated_once(
+        lead=F.reverse(_closest_start("before", F.reverse(F.left("wanted", first["template_place"])))),
+        tail=_closest_start("after", F.substr("wanted", last["template_place"] + size + 1)),
     )
-    measured = candidates.join(F.broadcast(templates), "template").select("*", measures)
+    found = F.concat("lead", "covered", "tail")
+    measures = evaluated_once(found=found, edits=F.levenshtein(found, "wanted"))
+    measured = likely.select("*", spelt).select("*", ends).select("*", measures)
     span = record(
-        first_word=F.col("votes")[0]["place"].cast("long"),
-        n_words=F.col("length").cast("long"),
+        first_word=(first["place"] - F.length("lead")).cast("long"),
+        n_words=F.length("found").cast("long"),
         label="label",
         is_phrase="is_phrase",
         similarity=1 - F.col("edits") / n_words,
     )
-    return measured.where(F.col("edits") <= F.col("allows")).select("key", span.alias("span"))
+    has_needed = F.forall("needs", lambda needed: F.contains("found", _spelt(needed)))
+    is_close = F.col("edits") <= F.col("allows")
+    return measured.where(is_close & has_needed).select("key", span.alias("span"))
+
+
+def _closest_start(context: str, wanted: Column) -> Column:
+    """The shortest of the beginnings of a spelt context that are closest to what is wanted."""
+    lengths = F.sequence(F.lit(0), F.length(context))
+    rated = F.transform(lengths, lambda n: record(edits=F.levenshtein(F.left(context, n), wanted), n=n))
+    return F.left(context, F.array_min(rated)["n"])

@@ -58,6 +58,49 @@ def test_edited_notices_are_merged_over_diagonals_and_verified(spark):
         assert spans == expected and all(span.label == "bsd" for span in row.spans), name
 
 
+def fewest_edits(wanted, text):
+    """The least edit distance in words from a template to any span of a text."""
+    costs = [0] * (len(text) + 1)
+    for number, word in enumerate(wanted, 1):
+        above, costs = costs, [number]
+        for place, other in enumerate(text):
+            costs.append(min(above[place] + (word != other), above[place + 1] + 1, costs[-1] + 1))
+    return min(costs)
+
+
+def test_one_edit_at_any_place_of_any_notice_is_rated_as_by_a_full_search(spark):
+    texts = []
+    for own in (words(template.text) for template in TEMPLATES if not template.is_phrase):
+        for place, word in enumerate(own):
+            for swapped in (["other"], [], ["more", word]):
+                texts.append(["see", "here", *own[:place], *swapped, *own[place + 1 :], "end"])
+    found = find_licenses(documents(spark, list(enumerate(map(" ".join, texts)))))
+    for row, text in zip(sorted(found.collect()), texts, strict=True):
+        expected = set()
+        for label, notice, is_phrase, needs in TEMPLATES:
+            similarity = 1 - fewest_edits(words(notice), text) / len(words(notice))
+            has_needed = not any(fewest_edits(words(needed), text) for needed in needs)
+            if has_needed and similarity >= (1 if is_phrase else 0.82):
+                expected.add((label, similarity))
+        assert {(span.label, span.similarity) for span in row.spans} == expected, text
+
+
+def test_another_name_or_version_gets_no_wrong_label(spark):
+    notice = "This Source Code Form is subject to the terms of the {} Public License, v. {}."
+    labels = {
+        notice.format("Mozilla", "2.0"): "mpl-2.0",
+        notice.format("Mozilla", "1.1"): "",
+        notice.format("Eclipse", "2.0"): "epl",
+        "Licensed under the Apache License, Version 1.0": "apache",
+        "GNU Lesser General Public License version 2.1": "gpl,lgpl",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0",
+        "CC BY-ND 4.0": "cc-by-nd-4.0",
+        "CC BY-NC-ND 3.0": "",
+    }
+    found = summarize_licenses(find_licenses(documents(spark, list(enumerate(labels)))))
+    assert tuples(found, "doc_id", "labels") == list(enumerate(labels.values()))
+
+
 def test_notices_add_labels_to_those_of_the_phrases(spark):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0. All rights reserved."),
