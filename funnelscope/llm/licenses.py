@@ -68,8 +68,9 @@ def find_licenses(docs: DataFrame, scan: Scan = STANDARD_SCAN) -> DataFrame:
 
     A span has `first_word`, from 0, `n_words`, `label`, `is_phrase` and `similarity`. A null or
     empty text has no words and no spans. Rows with a repeated or null id are each judged by their
-    own text, other columns are ignored, and an empty table gives no rows. Of spans that are equally
-    close to a notice, the shortest is given. A text takes about fifteen times its size of memory.
+    own text, other columns are ignored, and an empty table gives no rows. A span ends in the
+    notice's own outer words where that costs no edit, and is otherwise as short as it can be. A
+    text takes about fifteen times its size of memory.
     """
     templates = _templates(docs.sparkSession, scan)
     marks = materialize(_marks(docs, templates, scan))
@@ -216,7 +217,14 @@ def _verified(candidates: DataFrame, templates: DataFrame, scan: Scan) -> DataFr
 
 
 def _closest_start(context: str, wanted: Column) -> Column:
-    """The shortest of the beginnings of a spelt context that are closest to what is wanted."""
-    lengths = F.sequence(F.lit(0), F.length(context))
-    rated = F.transform(lengths, lambda n: record(edits=F.levenshtein(F.left(context, n), wanted), n=n))
-    return F.left(context, F.array_min(rated)["n"])
+    """The beginning of a spelt context that is closest to what is wanted.
+
+    Of several, that is the shortest that ends in the right word, or else the shortest.
+    """
+
+    def rating(length: Column) -> Column:
+        start = F.left(context, length)
+        ends_otherwise = F.right(start, F.lit(1)) != F.right(wanted, F.lit(1))
+        return record(edits=F.levenshtein(start, wanted), ends_otherwise=ends_otherwise, start=start)
+
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.length(context)), rating))["start"]
