@@ -16,14 +16,23 @@ from funnelscope.operators.timeline import EDIT_ORDER, value_spans, with_previou
 
 
 def with_days_in_stage(
-    edits: DataFrame, order: Sequence[str] = EDIT_ORDER, deals: DataFrame | None = None
+    edits: DataFrame,
+    order: Sequence[str] = EDIT_ORDER,
+    deals: DataFrame | None = None,
+    *,
+    earlier: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Drop redeliveries and add the calendar days since the deal's previous edit, 0 for its first.
 
-    Filter by date or by kind of move afterwards: an edit that is gone cannot be the previous one.
+    Filter by kind of move afterwards: an edit that is gone cannot be the previous one. To time only
+    the edits from some day on, pass those before it as `earlier`. They are never sorted: each task
+    folds them to one row per deal, the time of its last.
     """
+    if earlier is not None:
+        earlier = earlier.groupBy("opportunity_id").agg(F.max("edit_ts").alias("edit_ts"))
     days = F.coalesce(days_between("previous_edit_ts", "edit_ts"), F.lit(0))
-    linked = with_previous(edits, order=order, deals=deals)
+    linked = with_previous(edits, order=order, deals=deals, carried_in=earlier, sample=sample)
     return linked.withColumn("days_in_stage", days).drop(*(f"previous_{name}" for name in order))
 
 
@@ -33,28 +42,35 @@ def stays(
     stage_of: Callable[[str], Column],
     *,
     numbered: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """One row per stay of a known deal in a stage, with the deal's columns.
 
     A deal's first stay starts when it was created, or at its first move if that is earlier, and
     every move starts another. `value` and `next_value` hold what `stage_of` makes of the stage's
-    text. `valid_to`, `next_value` and `days` are null on the stay that has not ended.
+    text. `valid_to`, `next_value` and `days` are null on the stay that has not ended. A `sample`
+    of the history saves a pass over it; see `timeline`.
     """
-    moves = edits_of(history, STAGE_FIELD).withColumns(
-        {"old_value": stage_of("old_value"), "new_value": stage_of("new_value")}
-    )
+
+    def moves(log: DataFrame) -> DataFrame:
+        stages = {name: stage_of(name) for name in ("old_value", "new_value")}
+        return edits_of(log, STAGE_FIELD).withColumns(stages)
+
     deals = deals.withColumn("current_stage", stage_of("current_stage"))
+    sampled = None if sample is None else moves(sample)
     return (
-        value_spans(moves, deals, "current_stage", numbered=numbered)
+        value_spans(moves(history), deals, "current_stage", numbered=numbered, sample=sampled)
         .withColumn("valid_from", F.coalesce("valid_from", F.least("created_ts", "valid_to")))
         .withColumn("days", days_between("valid_from", "valid_to"))
     )
 
 
-def open_stays(history: DataFrame, deals: DataFrame, funnel: Funnel) -> DataFrame:
+def open_stays(
+    history: DataFrame, deals: DataFrame, funnel: Funnel, sample: DataFrame | None = None
+) -> DataFrame:
     """The stays in open stages, with `ordinal` and `next_ordinal`."""
     return (
-        stays(history, deals, funnel.ordinal_of)
+        stays(history, deals, funnel.ordinal_of, sample=sample)
         .withColumnsRenamed({"value": "ordinal", "next_value": "next_ordinal"})
         .where(funnel.is_open("ordinal"))
     )

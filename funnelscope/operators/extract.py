@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import is_one_of
 from funnelscope.operators.periods import RateWindow
-from funnelscope.operators.skew import salted_join
+from funnelscope.operators.skew import salted_join, screened_semi_join
 
 # Values of `field_event`, as the CRM writes them.
 STAGE_FIELD = "StageName"
@@ -47,11 +47,22 @@ def with_deal(edits: DataFrame, deals: DataFrame, how: str = "inner") -> DataFra
     return salted_join(edits, deals, ["opportunity_id"], how, spread_by="event_seq")
 
 
+def edits_of_deals(edits: DataFrame, deals: DataFrame) -> DataFrame:
+    """The edits of a small share of the deals. Most others are dropped before any shuffle."""
+    return screened_semi_join(edits, deals, "opportunity_id", spread_by="event_seq")
+
+
 def extract_window(
     edits: DataFrame, deals: DataFrame, owners: DataFrame, window: RateWindow
 ) -> DataFrame:
     """The window's edits of owned deals, each with the window, its deal and its owner's name."""
-    return with_deal(edits.where(window.holds("edit_ts")), with_owner(deals, owners)).select(
+    owned = with_owner(deals, owners)
+    return as_extract(with_deal(edits.where(window.holds("edit_ts")), owned), window)
+
+
+def as_extract(joined: DataFrame, window: RateWindow) -> DataFrame:
+    """The extract's columns, from edits that have those of their deal and its owner."""
+    return joined.select(
         "opportunity_id",
         F.lit(window.start).alias("start_date"),
         F.lit(window.end.date()).alias("end_date"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.operators.estimates import input_bytes, will_be_broadcast
+from funnelscope.session import materialize
 
 SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 16
@@ -46,15 +47,38 @@ def salted_join(
     tiers = {} if will_be_broadcast(lookup) else hot_values(facts, keys[0])
     if not tiers:
         return facts.join(lookup, list(keys), how)
+    salted, copies = _salted(facts, lookup, keys[0], tiers, spread_by)
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
-    key, n_salts = F.col(keys[0]), F.lit(1)
+
+def screened_semi_join(facts: DataFrame, wanted: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """The facts whose key is among those `wanted`, where most facts' keys are not.
+
+    If the keys are too many to broadcast, Spark's runtime Bloom filter drops most unwanted facts
+    before the salted shuffle. Spark builds that filter only from a filtered scan, so the salted keys
+    are stored first. It uses one if the sizes are within the session's
+    `spark.sql.optimizer.runtime.bloomFilter` settings, and the result is the same either way.
+    """
+    keys = materialize(wanted.select(key).distinct())
+    if will_be_broadcast(keys):
+        return facts.join(keys, key, "left_semi")
+    salted, copies = _salted(facts, keys, key, hot_values(facts, key), spread_by)
+    scan = materialize(copies).where(F.col(_SALT) >= 0)
+    return salted.join(scan, [key, _SALT], "left_semi").drop(_SALT)
+
+
+def _salted(
+    facts: DataFrame, lookup: DataFrame, name: str, tiers: dict[int, list], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each fact with one salt, and each lookup row with every salt of its key."""
+    key, n_salts = F.col(name), F.lit(1)
     for size, values in tiers.items():
         in_tier = key.isin(values) | key.isNull() if None in values else key.isin(values)
         n_salts = F.when(in_tier, size).otherwise(n_salts)
     # The partition id also spreads identical copies and, unlike rand(), is the same on a retry.
     salt = F.pmod(F.hash(spread_by).cast("bigint") + F.spark_partition_id(), n_salts)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return facts.withColumn(_SALT, salt), lookup.withColumn(_SALT, every_salt)
 
 
 def hot_values(rows: DataFrame, key: str) -> dict[int, list]:

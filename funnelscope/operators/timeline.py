@@ -7,6 +7,8 @@ slice and the log is shuffled once. Ordinary deals have no cut and form a single
 
 Cuts are quantiles of a sample, so slices stay even when a flood of edits shares one timestamp.
 An edit that is redelivered very often becomes a cut, and its copies go before the shuffle.
+Drawing the sample takes a pass over the edits, unless the caller has a `sample`: a bounded number
+of rows of `edits`, such as stored ones. Which rows those are changes no result.
 """
 
 from __future__ import annotations
@@ -31,13 +33,20 @@ def with_previous(
     columns: Sequence[str] = (),
     order: Sequence[str] = EDIT_ORDER,
     deals: DataFrame | None = None,
+    *,
+    carried_in: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add `previous_<column>` from the deal's preceding edit, for `order` and `columns`.
 
     The `order` columns are never null and identify an edit: rows equal in them are copies, of
     which one is kept. `deals` are left-joined on the way, which saves shuffling the edits again.
+    `carried_in` has at most one row per deal, earlier than all its edits, which serves only as the
+    predecessor of the first.
     """
-    slices = _Slices(edits, order)
+    slices = _Slices(edits, order, sample)
+    if carried_in is not None:
+        slices.carry_in(carried_in)
     previous = {f"previous_{c}": F.lag(c).over(slices.window) for c in (*order, *columns)}
     is_copy = F.lit(True)
     for name in order:
@@ -48,13 +57,21 @@ def with_previous(
     return linked.drop("_slice", "_edge")
 
 
-def distinct_edits(edits: DataFrame, deals: DataFrame | None = None) -> DataFrame:
+def distinct_edits(
+    edits: DataFrame, deals: DataFrame | None = None, *, sample: DataFrame | None = None
+) -> DataFrame:
     """Drop redelivered rows and left-join `deals`, both in one shuffle."""
-    return with_previous(edits, deals=deals).drop(*(f"previous_{name}" for name in EDIT_ORDER))
+    linked = with_previous(edits, deals=deals, sample=sample)
+    return linked.drop(*(f"previous_{name}" for name in EDIT_ORDER))
 
 
 def value_spans(
-    edits: DataFrame, deals: DataFrame, current: str, *, numbered: bool = False
+    edits: DataFrame,
+    deals: DataFrame,
+    current: str,
+    *,
+    numbered: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Turn the edits of one field into the spans of time for which each value held.
 
@@ -63,7 +80,7 @@ def value_spans(
     edit's old value, or the column `current` if the field was never edited. The last has no
     end. `numbered` adds `span_no`, at the price of a second pass over the deals that were cut.
     """
-    slices = _Slices(edits.select(_DEAL, *EDIT_ORDER, "old_value", "new_value"), EDIT_ORDER)
+    slices = _Slices(edits.select(_DEAL, *EDIT_ORDER, "old_value", "new_value"), EDIT_ORDER, sample)
     linked = slices.rows.withColumns(
         {
             "_rank": F.dense_rank().over(slices.window),
@@ -105,12 +122,17 @@ def value_spans(
 class _Slices:
     """Edits with `_slice`, their slice within the deal, and `_edge`, their role in it."""
 
-    def __init__(self, edits: DataFrame, order: Sequence[str]) -> None:
+    def __init__(self, edits: DataFrame, order: Sequence[str], sample: DataFrame | None) -> None:
         self._order = list(order)
-        self._pick_cuts(edits)
+        self._pick_cuts(probe(edits) if sample is None else sample.select(edits.columns))
         self.rows = self._between_cuts(edits).unionByName(self._at_cuts())
         self.window = Window.partitionBy(_SLICE_KEY).orderBy(*order)
 
+    def carry_in(self, rows: DataFrame) -> None:
+        """Let each row open its deal's first slice. The columns that it lacks are null."""
+        opening = rows.withColumns({"_slice": F.lit(0), "_edge": F.lit(_OPENS)})
+        self.rows = self.rows.unionByName(opening, allowMissingColumns=True)
+
     def once_per_slice(self, deals: DataFrame) -> DataFrame:
         """Repeat each deal's rows for each of its slices, to join them with no further shuffle."""
         numbers = F.sequence(F.lit(0), F.coalesce("_n_cuts", F.lit(0)))
@@ -131,24 +153,23 @@ class _Slices:
             .select(_DEAL, "_slice", F.sum("n_edits").over(earlier).alias("_before"))
         )
 
-    def _pick_cuts(self, edits: DataFrame) -> None:
+    def _pick_cuts(self, sample: DataFrame) -> None:
         """Fix the cuts as a local table, so that every task and every retry sees the same ones.
 
         The sample is bounded, and so are the lists built from it and the table to broadcast.
         """
-        others = [name for name in edits.columns if name not in (_DEAL, *self._order)]
+        others = [name for name in sample.columns if name not in (_DEAL, *self._order)]
         sampled = F.sort_array(F.collect_list(F.struct(*self._order, *others)))
         quantiles = F.filter(sampled, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
         cuts = (
-            probe(edits)
-            .groupBy(_DEAL)
+            sample.groupBy(_DEAL)
             .agg(F.array_distinct(quantiles).alias("_cuts"))
             .withColumn("_n_cuts", F.size("_cuts"))
             .where(F.col("_n_cuts") > 0)
         )
         table = cuts.toArrow()
         self._most_cuts = max(table["_n_cuts"].to_pylist(), default=0)
-        self._cuts = edits.sparkSession.createDataFrame(table, cuts.schema)
+        self._cuts = sample.sparkSession.createDataFrame(table, cuts.schema)
 
     def _between_cuts(self, edits: DataFrame) -> DataFrame:
         """Every edit that is not a cut, placed by a binary search among its deal's cuts."""

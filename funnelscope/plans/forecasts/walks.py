@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named, record
 from funnelscope.functions.dates import instant, next_midnight
 from funnelscope.models.chains import expected_rewards, project_forward
-from funnelscope.operators.dwell import open_stays
 from funnelscope.operators.moves import arrival, arrivals, stage_moves
 from funnelscope.operators.periods import Anchors
 from funnelscope.plans.defaults import ANCHOR, BACKFILL_WEEKS
+from funnelscope.plans.scopes import stays_in_open_stages
 from funnelscope.sources.warehouse import Warehouse
 
 
@@ -50,7 +50,7 @@ def expected_days_to_close(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
     steps = (
-        open_stays(warehouse.history, warehouse.deals, funnel)
+        stays_in_open_stages(warehouse)
         .dropna(subset="next_ordinal")
         .groupBy("account_country", "ordinal", "next_ordinal")
         .agg(*named(weight=F.count("*"), reward=F.sum("days")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from funnelscope.operators.cleaning import clean_values
 from funnelscope.operators.cohorts import MoveTest, cohort_members
-from funnelscope.operators.dwell import with_days_in_stage
+from funnelscope.operators.dwell import open_stays, with_days_in_stage
 from funnelscope.operators.extract import NEW_BUSINESS, TRACKED_FIELDS, tracked_edits, with_owner
 from funnelscope.operators.moves import as_moves
 from funnelscope.operators.periods import RateWindow
@@ -46,15 +46,39 @@ def snapshot_members(warehouse: Warehouse, anchor: date, **tests: MoveTest) -> D
     return reported_members(warehouse, RateWindow.trailing(anchor), **tests)
 
 
-def timed_history(warehouse: Warehouse, *, with_deals: bool = False) -> DataFrame:
-    """The distinct tracked edits with clean values and `days_in_stage`."""
-    columns = ["opportunity_id", *EDIT_ORDER, "old_value", "new_value"]
-    edits = tracked_edits(warehouse.history).select(columns)
-    timed = with_days_in_stage(edits, deals=warehouse.deals if with_deals else None)
+def timed_history(
+    warehouse: Warehouse, fiscal_years: Sequence[int] | None = None, *, with_deals: bool = False
+) -> DataFrame:
+    """The distinct tracked edits with clean values and `days_in_stage`.
+
+    Given `fiscal_years`, only the edits from the first of them to the last are sorted. Later ones
+    are not read, and each deal's earlier ones are folded into a single carried-in row.
+    """
+
+    def narrow(log: DataFrame) -> DataFrame:
+        return tracked_edits(log).select("opportunity_id", *EDIT_ORDER, "old_value", "new_value")
+
+    log, earlier, sample = warehouse.history, None, warehouse.history_sample(narrow)
+    if fiscal_years:
+        span = RateWindow.fiscal_years(min(fiscal_years), max(fiscal_years))
+        log, earlier = warehouse.history_in(span), narrow(warehouse.history_before(span.start))
+        sample = None if sample is None else sample.where(span.holds("edit_ts"))
+    deals = warehouse.deals if with_deals else None
+    timed = with_days_in_stage(narrow(log), deals=deals, earlier=earlier, sample=sample)
     return clean_values(timed, warehouse.funnel, warehouse.noise_values)
 
 
 def timed_moves(warehouse: Warehouse) -> DataFrame:
     """`timed_history` with ordinals in place of text, which is less to shuffle."""
-    columns = ["opportunity_id", *EDIT_ORDER, "old_ordinal", "new_ordinal"]
-    return with_days_in_stage(tracked_moves(warehouse).select(columns))
+
+    def narrow(log: DataFrame) -> DataFrame:
+        moves = as_moves(tracked_edits(log), warehouse.funnel, warehouse.noise_values)
+        return moves.select("opportunity_id", *EDIT_ORDER, "old_ordinal", "new_ordinal")
+
+    return with_days_in_stage(narrow(warehouse.history), sample=warehouse.history_sample(narrow))
+
+
+def stays_in_open_stages(warehouse: Warehouse) -> DataFrame:
+    """Every known deal's stays in open stages."""
+    sample = warehouse.history_sample()
+    return open_stays(warehouse.history, warehouse.deals, warehouse.funnel, sample)

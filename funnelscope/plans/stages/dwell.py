@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import days_between, fiscal_year
-from funnelscope.operators.dwell import day_percentiles, day_statistics, open_stays, stays
+from funnelscope.operators.dwell import day_percentiles, day_statistics, stays
 from funnelscope.operators.tallies import grid
 from funnelscope.plans.defaults import AS_OF
-from funnelscope.plans.scopes import timed_moves
+from funnelscope.plans.scopes import stays_in_open_stages, timed_moves
 from funnelscope.session import materialize, output_folder
 from funnelscope.sinks.files import write_table
 from funnelscope.sources.warehouse import Warehouse
@@ -50,7 +50,8 @@ def stage_intervals(spark: SparkSession, source: str, target: str | None = None)
     A deal's stays have no gap or overlap. Values outside the funnel are kept as they are.
     """
     warehouse = Warehouse(spark, source)
-    table = stays(warehouse.history, warehouse.deals, warehouse.funnel.current_name, numbered=True)
+    stage_of, sample = warehouse.funnel.current_name, warehouse.history_sample()
+    table = stays(warehouse.history, warehouse.deals, stage_of, numbered=True, sample=sample)
     rows = table.select(
         "opportunity_id",
         *named(stay_no="span_no", stage="value"),
@@ -72,7 +73,7 @@ def stage_survival_curves(spark: SparkSession, source: str, *, as_of: date = AS_
     stage = Window.partitionBy("ordinal")
     stays_on = 1 - F.col("n_exits") / F.col("n_at_risk")
     return (
-        open_stays(warehouse.history, warehouse.deals, warehouse.funnel)
+        stays_in_open_stages(warehouse)
         .groupBy("ordinal", F.coalesce("days", so_far).alias("days"))
         .agg(*named(n_stays=F.count("*"), n_exits=F.count("valid_to")))
         .withColumn("n_at_risk", F.sum("n_stays").over(stage.orderBy(F.desc("days"))))
@@ -97,7 +98,7 @@ def stalled_deals(
     warehouse = Warehouse(spark, source)
     waited = days_between("valid_from", F.lit(as_of)).alias("days_waiting")
     waiting = F.when(F.col("valid_to").isNull(), F.struct("opportunity_id", "owner_id", waited))
-    all_stays = open_stays(warehouse.history, warehouse.deals, warehouse.funnel)
+    all_stays = stays_in_open_stages(warehouse)
     lengths = materialize(all_stays.select("ordinal", "days", waiting.alias("waiting")))
     limit = (F.col("avg_days") + deviations * F.col("stdev_days")).cast("int")
     one_per_stage = F.broadcast(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, total
 from funnelscope.functions.dates import day_of, fiscal_period, month_of, next_midnight
-from funnelscope.operators.dwell import open_stays
 from funnelscope.operators.periods import Anchors
 from funnelscope.operators.tallies import aggregate_onto, grid
 from funnelscope.plans.defaults import ANCHOR, BACKFILL_WEEKS, FISCAL_YEARS
+from funnelscope.plans.scopes import stays_in_open_stages
 from funnelscope.sources.warehouse import Warehouse
 
 
@@ -32,7 +32,7 @@ def open_deals_by_week(
         last=anchors.number_from(next_midnight("valid_to")) - 1,
     )
     standing = (
-        open_stays(warehouse.history, warehouse.deals, funnel)
+        stays_in_open_stages(warehouse)
         .groupBy("ordinal", *run)
         .agg(*named(n=F.count("*"), start_days=F.sum(F.unix_date(day_of("valid_from")))))
         .where(F.col("first") <= F.col("last"))
@@ -68,7 +68,7 @@ def funnel_waterfall(
         .when(funnel.is_lost("next_ordinal"), "lost")
         .otherwise("other"),
     )
-    runs = open_stays(warehouse.history, warehouse.deals, funnel).groupBy("ordinal", *run).count()
+    runs = stays_in_open_stages(warehouse).groupBy("ordinal", *run).count()
     quarter, began, ended = F.col("fiscal_period"), fiscal_period("began"), fiscal_period("ended")
 
     def left(way_out: str) -> Column:

@@ -34,8 +34,7 @@ def filter_trailing_window(spark: SparkSession, source: str, *, anchor: date = A
 
 def join_opportunities(spark: SparkSession, source: str) -> DataFrame:
     """Every edit with its deal's columns. Edits of deleted deals drop out."""
-    warehouse = Warehouse(spark, source)
-    return extract.with_deal(warehouse.history, warehouse.deals)
+    return Warehouse(spark, source).edits_with_deals()
 
 
 def join_owners(spark: SparkSession, source: str) -> DataFrame:

@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark's own limits allow a runtime Bloom filter only for a few hundred thousand deals.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds jars of its own, and a class loader per session slows code generation down.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -111,6 +116,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = hadoop_path(spark, path)
+    return files.exists(location)
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     files, location = hadoop_path(spark, folder)

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from funnelscope.functions.dates import instant
 from funnelscope.funnel import Funnel, Stage
-from funnelscope.operators.extract import deals_of_type, tracked_edits
+from funnelscope.operators.extract import deals_of_type, tracked_edits, with_deal
 from funnelscope.operators.periods import RateWindow
-from funnelscope.session import file_names
+from funnelscope.session import file_names, materialize, path_exists
+from funnelscope.sinks.tables import read_stored
+from funnelscope.sources.layout import Layout
 from funnelscope.sources.schemas import SchemaError, conform, ddl
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Warehouse:
     """Lazy access to the input tables, each checked against its declared schema."""
@@ -23,19 +34,42 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return conform(self.spark.read.parquet(self._path(name)), name)
+        is_log = name == "field_history"
+        return conform(self._log if is_log else self.spark.read.parquet(self._path(name)), name)
 
     def history_in(self, window: RateWindow) -> DataFrame:
-        """The edits in a window. Of a log that is partitioned by `edit_month`, no more is read.
-
-        Spark does not skip Parquet row groups by a time without zone, so on a large log only
-        partitions spare a job the other years.
+        """The edits in a window. Of a log that is organized or partitioned, little more is read."""
+        return _in_window(self._log, window)
+
+    def history_before(self, day: date) -> DataFrame:
+        """The edits before a day, read as sparingly as `history_in`."""
+        nearby = _near(self._log, None, day - timedelta(days=1))
+        return nearby.where(F.col("edit_ts") < instant(day))
+
+    def history_sample(self, prepare: Step = _unchanged) -> DataFrame | None:
+        """The log's stored sample after a row-by-row step, or None if the log has none."""
+        return prepare(self.layout.sample()) if self.layout else None
+
+    def edits_with_deals(
+        self,
+        window: RateWindow | None = None,
+        edits: Step = _unchanged,
+        deals: Step = _unchanged,
+        how: str = "inner",
+    ) -> DataFrame:
+        """Join the log, or a window of it, to the deals, each side after a step that picks from it.
+
+        In an organized warehouse, ordinary deals meet their edits bucket by bucket, unshuffled.
+        All other edits take a salted join.
         """
-        rows = self.spark.read.parquet(self._path("field_history"))
-        if ("edit_month", "date") in rows.dtypes:
-            months = window.start.replace(day=1), window.end.date()
-            rows = rows.where(rows["edit_month"].between(*months))
-        return conform(rows, "field_history").where(window.holds("edit_ts"))
+        if not self.layout:
+            return with_deal(edits(_in_window(self._log, window)), deals(self.deals), how)
+        lookup = deals(self.layout.deals(self.deals))
+        ordinary = edits(_in_window(self.layout.ordinary_edits.read(), window))
+        loose = edits(_in_window(self.layout.loose_edits(), window))
+        needed = lookup.join(loose.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
+        in_buckets = ordinary.join(lookup, "opportunity_id", how)
+        return in_buckets.unionByName(with_deal(loose, materialize(needed), how))
 
     def edits_in(self, window: RateWindow, fields: Sequence[str]) -> DataFrame:
         """A window's edits of some fields."""
@@ -55,6 +89,10 @@ class Warehouse:
         reader = arriving_files(self.spark, ddl(name), files_per_batch)
         return reader.parquet(pattern, recursiveFileLookup=True)
 
+    @cached_property
+    def layout(self) -> Layout | None:
+        return Layout.of(self.spark, self.folder)
+
     @cached_property
     def history(self) -> DataFrame:
         return self.table("field_history")
@@ -76,6 +114,16 @@ class Warehouse:
         """Staff names that turn up in place of a stage."""
         return sorted(row[0] for row in self._settings("noise_values"))
 
+    @cached_property
+    def _log(self) -> DataFrame:
+        """The log as it is stored: organized, as a versioned table, or as plain files."""
+        path = self._path("field_history")
+        if self.layout:
+            return self.layout.all_edits()
+        if path_exists(self.spark, f"{path}/_commits"):
+            return read_stored(self.spark, path)
+        return self.spark.read.parquet(path)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -87,6 +135,24 @@ class Warehouse:
         return rows
 
 
+def _in_window(log: DataFrame, window: RateWindow | None) -> DataFrame:
+    if window is None:
+        return conform(log, "field_history")
+    return _near(log, window.start, window.end.date()).where(window.holds("edit_ts"))
+
+
+def _near(log: DataFrame, first: date | None, last: date) -> DataFrame:
+    """The log less the partitions and row groups that cannot hold an edit of these days.
+
+    Spark does not skip row groups by a time without zone, so this needs one of two date columns.
+    """
+    for name, start in (("edit_month", first and first.replace(day=1)), ("edit_date", first)):
+        if (name, "date") in log.dtypes:
+            is_near = log[name].between(start, last) if first else log[name] <= last
+            log = log.where(is_near | log[name].isNull())
+    return conform(log, "field_history")
+
+
 def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A stream reader that also takes in copied files, which keep their old modification time."""
     reader = spark.readStream.schema(schema)

@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
