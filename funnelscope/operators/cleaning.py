@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import is_one_of
+from funnelscope.functions.columns import is_one_of, named, total
 from funnelscope.functions.dates import day_of
 from funnelscope.functions.parsing import HEADER_FILLERS
 from funnelscope.funnel import Funnel
@@ -85,15 +86,36 @@ def with_transition(edits: DataFrame) -> DataFrame:
     return edits.withColumn("transition", F.struct(*_VALUES))
 
 
-def clean_values(edits: DataFrame, funnel: Funnel, noise: Sequence[str]) -> DataFrame:
-    """Scrub staff names, call missing values `Created` and use today's stage names."""
-    return rename_former_stages(fill_missing_stage(scrub_noise(edits, noise)), funnel)
+def clean_values(
+    edits: DataFrame, funnel: Funnel, noise: Sequence[str], metrics: Observation | None = None
+) -> DataFrame:
+    """Scrub staff names, call missing values `Created` and use today's stage names.
 
-
-def clean_history(edits: DataFrame, funnel: Funnel, noise: Sequence[str]) -> DataFrame:
+    The first action on the result leaves in `metrics` its `n_edits`, and how many values each step
+    changed: `n_scrubbed`, `n_filled` and `n_renamed`. That takes no further pass.
+    """
+    steps = {
+        "n_scrubbed": lambda rows: scrub_noise(rows, noise),
+        "n_filled": fill_missing_stage,
+        "n_renamed": lambda rows: rename_former_stages(rows, funnel),
+    }
+    if metrics is None:
+        return reduce(lambda rows, step: step(rows), steps.values(), edits)
+
+    before = {f"_{name}": F.col(name) for name in _VALUES}
+    n_changed = sum((~F.col(name).eqNullSafe(F.col(f"_{name}"))).cast("int") for name in _VALUES)
+    for name, step in steps.items():
+        edits = step(edits.withColumns(before)).withColumn(f"_{name}", n_changed)
+    totals = named(n_edits=F.count("*"), **{name: total(f"_{name}") for name in steps})
+    return edits.observe(metrics, *totals).drop(*before, *(f"_{name}" for name in steps))
+
+
+def clean_history(
+    edits: DataFrame, funnel: Funnel, noise: Sequence[str], metrics: Observation | None = None
+) -> DataFrame:
     """The whole cleaner. It drops no row and keeps any further columns."""
     return (
-        clean_values(edits, funnel, noise)
+        clean_values(edits, funnel, noise, metrics)
         .transform(classify_events)
         .transform(with_calendar)
         .transform(with_transition)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
@@ -17,25 +19,46 @@ from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.scopes import timed_history
 from funnelscope.session import output_folder
-from funnelscope.sinks.files import write_clean_csv, write_csv, write_table
+from funnelscope.sinks.files import write_clean_csv, write_csv, write_json_lines, write_table
 from funnelscope.sources.schemas import SCHEMAS
 from funnelscope.sources.warehouse import Warehouse
 
 CLEAN_CSV = "clean_history_csv"
 
+_log = logging.getLogger(__name__)
+
 
 def extract_history(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The extract behind a snapshot: a year of tracked edits with their deal and owner, as is."""
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
-    edits = extract.tracked_edits(warehouse.history_in(window))
-    deals = extract.deals_of_type(warehouse.deals)
-    return extract.extract_window(edits, deals, warehouse.owners, window)
+
+    def reported(deals: DataFrame) -> DataFrame:
+        return extract.with_owner(extract.deals_of_type(deals), warehouse.owners)
+
+    joined = warehouse.edits_with_deals(window, extract.tracked_edits, reported)
+    return extract.as_extract(joined, window)
 
 
 def clean_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Clean the whole edit log and store it as a table. No row is dropped."""
-    warehouse = Warehouse(spark, source)
-    clean = cleaning.clean_history(warehouse.history, warehouse.funnel, warehouse.noise_values)
+    """Clean the whole edit log and store it as a table, with its `cleaning_report`.
+
+    No row is dropped.
+    """
+    return _store_clean_history(Warehouse(spark, source), output_folder(spark, target))[0]
+
+
+def cleaning_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run `clean_history`, and return how many values it scrubbed, filled in and renamed.
+
+    The counts are taken while the table is written. A jump in them from one run to the next shows
+    that the CRM's data, or the noise list, has changed.
+    """
+    return _store_clean_history(Warehouse(spark, source), output_folder(spark, target))[1]
+
+
+def _store_clean_history(warehouse: Warehouse, target: str) -> tuple[DataFrame, DataFrame]:
+    metrics, noise = Observation(), warehouse.noise_values
+    clean = cleaning.clean_history(warehouse.history, warehouse.funnel, noise, metrics)
     rows = clean.select(
         "event_seq",
         "opportunity_id",
@@ -48,7 +71,11 @@ def clean_history(spark: SparkSession, source: str, target: str | None = None) -
         "edit_year",
         "edit_month",
     )
-    return write_table(rows, f"{output_folder(spark, target)}/clean_history")
+    table = write_table(rows, f"{target}/clean_history")
+    _log.info("cleaned the log: %s", metrics.get)
+    counts = {name: F.lit(count).cast("bigint") for name, count in metrics.get.items()}
+    report = warehouse.spark.range(1, numPartitions=1).select(*named(**counts))
+    return table, write_json_lines(report, f"{target}/cleaning_report")
 
 
 def export_clean_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -57,8 +84,11 @@ def export_clean_history(spark: SparkSession, source: str, target: str | None =
     Each has its deal's current stage, creation day and owner's name, as far as those are known.
     """
     warehouse = Warehouse(spark, source)
-    deals = extract.with_owner(warehouse.deals, warehouse.owners, "left")
-    edits = extract.with_deal(extract.tracked_edits(warehouse.history), deals, "left")
+    edits = warehouse.edits_with_deals(
+        edits=extract.tracked_edits,
+        deals=lambda deals: extract.with_owner(deals, warehouse.owners, "left"),
+        how="left",
+    )
     clean = _clean_with_deal(edits, warehouse)
     return write_clean_csv(clean, f"{output_folder(spark, target)}/{CLEAN_CSV}")
 
@@ -85,10 +115,10 @@ def wide_clean_history(spark: SparkSession, source: str, target: str | None = No
     return write_table(rows, f"{output_folder(spark, target)}/wide_clean_history", ["fiscal_year"])
 
 
-def compute_wide_history(warehouse: Warehouse) -> DataFrame:
-    """The rows of `wide_clean_history`, without storing them. Unknown deals stay in."""
+def compute_wide_history(warehouse: Warehouse, years: Sequence[int] | None = None) -> DataFrame:
+    """The rows of `wide_clean_history`, or those that span some fiscal years. Unknown deals stay."""
     funnel = warehouse.funnel
-    return with_fiscal_calendar(timed_history(warehouse, with_deals=True)).select(
+    return with_fiscal_calendar(timed_history(warehouse, years, with_deals=True)).select(
         "event_seq",
         "opportunity_id",
         "edit_ts",
@@ -122,7 +152,8 @@ def expand_skipped_stages(
     warehouse = Warehouse(spark, source)
     countries = warehouse.deals.select("opportunity_id", "account_country")
     edits = extract.tracked_edits(warehouse.history).select(*EDIT_COLUMNS)
-    distinct = distinct_edits(edits, countries)
+    sample = warehouse.history_sample(extract.tracked_edits)
+    distinct = distinct_edits(edits, countries, sample=sample)
     clean = cleaning.clean_history(distinct, warehouse.funnel, warehouse.noise_values)
     filled = moves.expand_skipped_stages(
         clean, warehouse.funnel, keep_skips=keep_skips, leave_null=[] if dated else ["edit_ts"]
@@ -143,10 +174,11 @@ def expand_skipped_stages(
 
 def first_event_per_deal(spark: SparkSession, source: str) -> DataFrame:
     """Each deal's first tracked edit and its number of them, to see how deals enter the log."""
-    edits = extract.tracked_edits(Warehouse(spark, source).history)
+    warehouse = Warehouse(spark, source)
+    edits = extract.tracked_edits(warehouse.history).select(*EDIT_COLUMNS)
     first = F.min(F.struct(*EDIT_ORDER, "field_event", "old_value", "new_value"))
     return (
-        distinct_edits(edits.select(*EDIT_COLUMNS))
+        distinct_edits(edits, sample=warehouse.history_sample(extract.tracked_edits))
         .groupBy("opportunity_id")
         .agg(*named(first=first, n_events=F.count("*")))
         .select("opportunity_id", "first.*", "n_events")
