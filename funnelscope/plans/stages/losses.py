@@ -31,7 +31,7 @@ def exits_by_fiscal_quarter(
     fiscal_years: Sequence[int] = FISCAL_YEARS,
 ) -> DataFrame:
     """Write as CSV how many edits leave each stage per fiscal quarter, and the days spent there."""
-    edits = in_fiscal_years(timed_history(Warehouse(spark, source)), fiscal_years)
+    edits = in_fiscal_years(timed_history(Warehouse(spark, source), fiscal_years), fiscal_years)
     keys = ["fiscal_period", "old_value"]
     report = edits.groupBy(keys).agg(*events_and_days())
     return write_csv(report, f"{output_folder(spark, target)}/exits_by_quarter", order_by=keys)
@@ -94,5 +94,5 @@ def loss_rate_by_stage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _losses_by(period: str, warehouse: Warehouse, years: Sequence[int], narrow: bool) -> DataFrame:
-    lost = reported_losses(timed_history(warehouse), warehouse.funnel, years, narrow)
+    lost = reported_losses(timed_history(warehouse, years), warehouse.funnel, years, narrow)
     return lost.groupBy(period, "old_value", "new_value").agg(*events_and_days())

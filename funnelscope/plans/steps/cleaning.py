@@ -70,7 +70,7 @@ def column_completeness(
     spark: SparkSession, source: str, *, fiscal_years: Sequence[int] = FISCAL_YEARS
 ) -> DataFrame:
     """How many rows of the wide history have each column, per fiscal quarter and stage left."""
-    wide = compute_wide_history(Warehouse(spark, source))
+    wide = compute_wide_history(Warehouse(spark, source), fiscal_years)
     keys = ["fiscal_period", "old_value"]
     filled = [F.count(name).alias(f"n_{name}") for name in wide.columns if name not in keys]
     return wide.where(F.col("fiscal_year").isin(list(fiscal_years))).groupBy(keys).agg(*filled)

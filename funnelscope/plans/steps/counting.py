@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named
 from funnelscope.funnel import Funnel
 from funnelscope.operators.cohorts import stage_rates
-from funnelscope.operators.extract import tracked_edits, with_deal
+from funnelscope.operators.extract import edits_of_deals, tracked_edits
 from funnelscope.operators.losses import losses
 from funnelscope.operators.moves import stage_touches, stages_gained
 from funnelscope.operators.periods import RateWindow
@@ -40,8 +40,7 @@ def unfiltered_cohorts(spark: SparkSession, source: str, *, anchor: date = ANCHO
 def cohort_histories(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The tracked edits, of any date, of the deals that are in some cohort of a snapshot."""
     warehouse = Warehouse(spark, source)
-    deals = snapshot_members(warehouse, anchor).select("opportunity_id")
-    return with_deal(tracked_edits(warehouse.history), deals, "left_semi")
+    return edits_of_deals(tracked_edits(warehouse.history), snapshot_members(warehouse, anchor))
 
 
 def cohort_size(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:

@@ -13,8 +13,9 @@ from funnelscope.catalog import jobs
 from funnelscope.functions.dates import month_of
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.sources.xlsx import unpack
-from tests.support.compare import assert_as_defined, assert_same_rows
-from tests.support.tables import deliver
+from tests.support.compare import ask, assert_as_defined, assert_same_rows
+from tests.support.metrics import run_and_measure
+from tests.support.tables import deliver, read_rows
 
 
 @pytest.fixture
@@ -70,6 +71,57 @@ def test_a_log_partitioned_by_month_is_pruned(spark, awkward, tmp_path, capsys):
     assert_as_defined(jobs()["stream_deal_state"](spark, source), awkward, "stream_deal_state")
 
 
+@pytest.fixture(scope="module")
+def unreadable_after_2015(spark, sample, tmp_path_factory):
+    """The sample by month. Any read of the months after fiscal 2015 meets made-up garbage."""
+    source = tmp_path_factory.mktemp("by-month") / "warehouse"
+    for table in ("opportunities", "funnel_stages", "noise_values"):
+        deliver(str(source), table, read_rows(sample, table))
+    by_month = Warehouse(spark, sample).history.withColumn("edit_month", month_of("edit_ts"))
+    by_month.write.partitionBy("edit_month").parquet(f"{source}/field_history.parquet")
+    for path in source.glob("field_history.parquet/*/*.parquet"):
+        if path.parent.name >= "edit_month=2015-10":
+            path.write_bytes(b"no Parquet file")
+    return str(source)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "losses_by_fiscal_year",
+        "losses_by_fiscal_quarter",
+        "exits_by_fiscal_quarter",
+        "loss_share",
+        "column_completeness",
+    ],
+)
+def test_a_fiscal_report_reads_no_later_partition(spark, sample, unreadable_after_2015, job):
+    pruned = jobs()[job](spark, unreadable_after_2015, fiscal_years=[2015])
+    assert_same_rows(pruned, jobs()[job](spark, sample, fiscal_years=[2015]))
+
+
+def test_earlier_years_are_shuffled_as_one_row_per_deal(spark, sample):
+    counts = "count(DISTINCT opportunity_id) AS n_deals, count(*) AS n_edits"
+    (earlier,) = ask(sample, f"SELECT {counts} FROM clean_tracked WHERE fiscal_year < 2016")
+    (reported,) = ask(sample, f"SELECT {counts} FROM clean_tracked WHERE fiscal_year = 2016")
+    work = run_and_measure(jobs()["losses_by_fiscal_year"](spark, sample, fiscal_years=[2016]))
+    assert work.shuffled_with("max:") == earlier["n_deals"] < earlier["n_edits"] / 3
+    assert work.shuffled_with("_slice") < earlier["n_deals"] + 1.05 * reported["n_edits"]
+
+
+def test_a_bloom_filter_keeps_the_edits_of_non_members_out_of_the_shuffle(spark, sample, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    histories = jobs()["cohort_histories"](session, sample)
+    histories.explain()
+    screened = r"Exchange hashpartitioning\(opportunity_id#\d+, _salt.*\n.*Filter.*might_contain"
+    assert re.search(screened, capsys.readouterr().out)
+    n_kept, n_tracked = histories.count(), jobs()["filter_tracked_fields"](session, sample).count()
+    assert n_kept <= run_and_measure(histories).shuffled_with("edit_ts") < 1.01 * n_kept < n_tracked / 2
+    assert_as_defined(histories, sample, "cohort_histories")
+
+
 @pytest.mark.parametrize("job", ["rate_snapshot", "scrub_noise_values", "dwell_stats"])
 def test_a_long_noise_list_is_used_whole(shuffling, awkward, tmp_path, job):
     source = str(shutil.copytree(awkward, tmp_path / "noisy"))
