@@ -70,8 +70,8 @@ def merge_runs(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def count_changes(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """By how much each run changes its stage's `numerator` and `denominator` at an `anchor`.
+def disjoint_runs(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Runs that put their deal in a cohort from `joins` until `expires`, never two at a time.
 
     At any anchor a deal's runs that have not expired are the ones in force. The run that expires
     first speaks for them all, from the expiry of the run before it, so no deal counts twice.
@@ -82,16 +82,18 @@ def count_changes(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def starts(column: str) -> Column:
         return F.least(F.greatest(F.min(column).over(later_first), takes_over), "expires")
 
+    spoken_for = runs.withColumns({"joins": starts("joins"), "converts": starts("converts")})
+    return spoken_for.where(F.col("joins") < F.col("expires"))
+
+
+def count_changes(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """By how much each run changes its stage's `numerator` and `denominator` at an `anchor`."""
     changes = F.array(
         record(anchor="joins", numerator=F.lit(0), denominator=F.lit(1)),
         record(anchor=F.greatest("joins", "converts"), numerator=F.lit(1), denominator=F.lit(0)),
         record(anchor="expires", numerator=F.lit(-1), denominator=F.lit(-1)),
     )
-    return (
-        runs.withColumns({"joins": starts("joins"), "converts": starts("converts")})
-        .where(F.col("joins") < F.col("expires"))
-        .select(*by, "ordinal", F.inline(changes))
-    )
+    return disjoint_runs(runs, by).select(*by, "ordinal", F.inline(changes))
 
 
 def counts_by_anchor(
