@@ -111,3 +111,13 @@ def reply_outcome(reply: ColumnLike) -> Column:
 
 def first_error_code(reply: ColumnLike) -> Column:
     return F.try_variant_get(reply, "$.errors[0].statusCode", "string")
+
+
+def parse_iso_date(text: ColumnLike) -> Column:
+    """A real date written exactly as `yyyy-MM-dd`; null for any other text."""
+    return F.regexp_extract(text, r"\A\d{4}-\d\d-\d\d\z", 0).try_cast("date")
+
+
+def parse_amount(text: ColumnLike) -> Column:
+    """Up to 15 digits and any decimals, with no sign, separator or space; null for other text."""
+    return F.regexp_extract(text, r"\A\d{1,15}(\.\d+)?\z", 0).try_cast("double")

@@ -5,18 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
-from funnelscope.functions.dates import months_before, next_midnight
-from funnelscope.operators.extract import (
-    AMOUNT_FIELD,
-    CLOSE_DATE_FIELD,
-    OWNER_FIELD,
-    STAGE_FIELD,
-    tracked_edits,
-)
+from funnelscope.functions.dates import months_before
+from funnelscope.operators.states import deals_on, state_on
 from funnelscope.plans.defaults import AS_OF
 from funnelscope.session import output_folder
 from funnelscope.sinks.files import replace_snapshots
@@ -35,44 +29,11 @@ def deal_table_as_of(
     """Rebuild each deal's stage, owner, amount and expected close date at the start of some days.
 
     A field has the new value of its last edit up to then, or else the old value of its first. The
-    rows are stored by `as_of`; a rerun replaces its own dates and keeps the others. Edits are first
-    folded per deal, field and date, so even a flooded deal shuffles only a few rows.
+    rows are stored by `as_of`; a rerun replaces its own dates and keeps the others.
     """
-    warehouse, days = Warehouse(spark, source), F.lit(sorted(set(dates)))
-    fields = STAGE_FIELD, OWNER_FIELD, AMOUNT_FIELD, CLOSE_DATE_FIELD
-    in_force_from = F.array_min(F.filter(days, lambda day: day >= next_midnight("edit_ts")))
-    folded = (
-        tracked_edits(warehouse.history, fields)
-        .groupBy("opportunity_id", "field_event", in_force_from.alias("since"))
-        .agg(
-            F.min(F.struct("edit_ts", "event_seq", "old_value")).alias("first"),
-            F.max(F.struct("edit_ts", "event_seq", "new_value")).alias("last"),
-        )
-        .groupBy("opportunity_id")
-        .agg(F.collect_list(F.struct("field_event", "since", "first", "last")).alias("periods"))
-    )
-
-    def value(field: str, unedited: Column | None = None) -> Column:
-        own = F.filter("periods", lambda period: period["field_event"] == field)
-        past = F.filter(own, lambda period: period["since"] <= F.col("as_of"))
-        return (
-            F.when(F.size(past) > 0, F.array_max(past["last"])["new_value"])
-            .when(F.size(own) > 0, F.array_min(own["first"])["old_value"])
-            .otherwise(unedited)
-        )
-
-    values = named(
-        stage=value(STAGE_FIELD, F.col("current_stage")),
-        owner_id=value(OWNER_FIELD, F.col("owner_id")),
-        amount=value(AMOUNT_FIELD),
-        close_date=value(CLOSE_DATE_FIELD),
-    )
-    rows = (
-        warehouse.deals.join(folded, "opportunity_id", "left")
-        .withColumn("as_of", F.explode(days))
-        .where(F.col("as_of") >= next_midnight("created_ts"))
-        .select("as_of", "opportunity_id", *values)
-        .withColumn("stage", warehouse.funnel.current_name("stage"))
-    )
+    warehouse = Warehouse(spark, source)
+    values = named(**state_on(F.col("as_of"), warehouse.funnel))
+    deals = deals_on(warehouse.history, warehouse.deals, dates)
+    rows = deals.select("as_of", "opportunity_id", *values)
     table = replace_snapshots(rows, f"{output_folder(spark, target)}/deals_as_of", dates, "as_of")
     return table.where(F.col("as_of").isin(list(dates)))
