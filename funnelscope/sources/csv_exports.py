@@ -8,49 +8,62 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import evaluated_once, named, null_if_empty
 from funnelscope.functions.parsing import csv_cells, parse_timestamp, unquote
 from funnelscope.operators.skew import salted_join
+from funnelscope.session import materialize
 from funnelscope.sources.exports import typed_rows, with_layout
 
+# A block takes about 300 bytes to broadcast, and by default holds up to 128 MB of lines.
+BROADCAST_BLOCKS = 1_000_000
+
+_BLOCK = ["path", "start", "length"]
 _PART_PATH = r"/export=([^/]+)/first_line=(\d+)/[^/]+\z"
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, folder: str, *, broadcast_blocks: int = BROADCAST_BLOCKS
+) -> DataFrame:
     """The exports in a folder as `file_name`, `line_no`, `line` and the export's `layout`.
 
     An export is one file, or is delivered in parts, one file in each `export=NAME/first_line=N`.
-    A large file is read in blocks, and its lines are numbered block by block, so no task holds a
-    whole file. A summary of the blocks supplies the lines before each one, and the header.
+    A large file is read in blocks, and lines are numbered where they lie, from the row id of their
+    block's first line. A first pass stores that id for each block, with the lines before it and the
+    header. No line is shuffled, unless there are more than `broadcast_blocks` blocks.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     columns = named(
         path="_metadata.file_path",
         start="_metadata.file_block_start",
         length="_metadata.file_block_length",
-        read_order=F.monotonically_increasing_id(),
+        row_id=F.monotonically_increasing_id(),
         line=F.regexp_replace("value", r"\r\z", ""),
     )
-    block = ["path", "start", "length"]
     lines = text.select(*columns)
+    blocks = materialize(_blocks(lines))
+    if blocks.count() <= broadcast_blocks:
+        blocks = F.broadcast(blocks)
+
+    # Row ids repeat from one pass to the next as long as Spark cuts the files in the same way.
+    place = F.col("row_id") - F.col("first_id") + 1
+    line_no = F.when(place.between(1, F.col("n_lines")), F.col("lines_before") + place)
+    checked = line_no.otherwise(F.raise_error("an export was split anew while being read"))
+    placed = lines.join(blocks, _BLOCK, "left")
+    return placed.select("file_name", checked.alias("line_no"), "line", "layout")
+
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's export, `first_id`, `n_lines`, `lines_before` it, and the export's `layout`."""
     export, number = (null_if_empty(F.regexp_extract("path", _PART_PATH, n)) for n in (1, 2))
     origin = named(
         file_name=_decoded(F.coalesce(_decoded(export), F.substring_index("path", "/", -1))),
         part_start=F.coalesce(number.cast("bigint"), F.lit(1)),
     )
-    part_so_far = Window.partitionBy("file_name", "part_start").orderBy("start")
+    sizes = named(n_lines=F.count("*"), first_id=F.min("row_id"), first=F.min_by("line", "row_id"))
     export_so_far = Window.partitionBy("file_name").orderBy("part_start", "start")
-    header = F.first(F.when(F.col("part_start") == 1, F.col("first_line"))).over(export_so_far)
+    part_so_far = Window.partitionBy("file_name", "part_start").orderBy("start")
+    header = F.first(F.when(F.col("part_start") == 1, F.col("first"))).over(export_so_far)
     in_part = F.sum("n_lines").over(part_so_far) - F.col("n_lines")
     about_file = named(header=_header_cells(header), lines_before=F.col("part_start") - 1 + in_part)
-    blocks = (
-        lines.groupBy(block)
-        .agg(*named(n_lines=F.count("*"), first_line=F.min_by("line", "read_order")))
-        .select("*", *origin)
-        .select(*block, "file_name", *about_file)
-    )
-    before = F.coalesce("lines_before", F.raise_error("an export was split anew while being read"))
-    line_no = before + F.row_number().over(Window.partitionBy(block).orderBy("read_order"))
-    placed = lines.join(with_layout(blocks), block, "left")
-    return placed.select("file_name", line_no.alias("line_no"), "line", "layout")
+    blocks = lines.groupBy(_BLOCK).agg(*sizes).select("*", *origin)
+    return with_layout(blocks.select(*_BLOCK, "file_name", "first_id", "n_lines", *about_file))
 
 
 def headers(lines: DataFrame) -> DataFrame:

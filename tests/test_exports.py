@@ -16,6 +16,7 @@ from funnelscope.sources.schemas import SchemaError
 from funnelscope.streaming.ingest import stream_workbook_ingest
 from tests.support.compare import ask, assert_as_defined, assert_same_rows, dicts, tuples
 from tests.support.stops import stopped_at_commit
+from tests.support.metrics import run_and_measure
 from tests.support.tables import BUYING, LOST, QUALIFIED, edit, read_rows, write_warehouse
 from tests.support.workbooks import HEADER, read_naively, workbook, workbook_parts, zipped
 
@@ -71,6 +72,22 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, awkward, csv_folde
     assert_same_rows(lines, [row for row in archived if row["line_no"] > 1])
 
 
+def test_lines_are_numbered_without_a_shuffle_unless_blocks_are_too_many(shuffling, csv_folder):
+    in_place = read_export_lines(shuffling, csv_folder).drop("layout")
+    assert run_and_measure(in_place).shuffles == []
+    joined = read_export_lines(shuffling, csv_folder, broadcast_blocks=0).drop("layout")
+    assert run_and_measure(joined).shuffled_with("line:") == in_place.count()
+    assert_same_rows(joined, in_place)
+
+
+def test_lines_are_not_misnumbered_when_files_are_cut_otherwise_on_the_second_pass(spark, csv_folder):
+    session = spark.newSession()
+    lines = read_export_lines(session, csv_folder)
+    session.conf.set("spark.sql.files.maxPartitionNum", "1")
+    with pytest.raises(Exception, match="split anew"):
+        lines.collect()
+
+
 @pytest.mark.parametrize(
     "job", [loading.scan_history_csv, audits.export_rejects, audits.normalize_headers]
 )
