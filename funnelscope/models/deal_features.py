@@ -52,9 +52,17 @@ def closings(history: DataFrame, funnel: Funnel) -> DataFrame:
 
 
 def examples_and_open_deals(
-    history: DataFrame, deals: DataFrame, funnel: Funnel, cutoff: date
+    history: DataFrame,
+    deals: DataFrame,
+    funnel: Funnel,
+    cutoff: date,
+    closed: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The examples, with `won`, `days_to_close` and `weight`; and the deals open at the cutoff."""
+    """The examples, with `won`, `days_to_close` and `weight`; and the deals open at the cutoff.
+
+    A caller that has the history's `closings` can pass them as `closed`, which saves a scan.
+    """
+    closed = closings(history, funnel) if closed is None else closed
     known, closed_ts = history.where(F.col("edit_ts") < instant(cutoff)), F.col("closed_ts")
     opened_ts = F.least("created_ts", closed_ts)
     shares = ((point + 0.5) / _VANTAGE_POINTS for point in range(_VANTAGE_POINTS))
@@ -63,7 +71,7 @@ def examples_and_open_deals(
     lives = materialize(
         deals.where(F.col("created_ts") < instant(cutoff))
         .select("opportunity_id", "created_ts", "deal_type", "account_country", "owner_id")
-        .join(closings(known, funnel), "opportunity_id", "left")
+        .join(closed.where(closed_ts < instant(cutoff)), "opportunity_id", "left")
         .withColumns({"moments": moments, "life_days": days_between(opened_ts, closed_ts)})
     )
     viewed = materialize(lives.join(_views(known, lives, funnel), "opportunity_id", "left"))

@@ -111,7 +111,9 @@ def _fit_and_score(
 ) -> DataFrame:
     """Fit and store a model, score the open deals with the stored copy, and add how they closed."""
     history, funnel = warehouse.history, warehouse.funnel
-    examples, open_deals = examples_and_open_deals(history, warehouse.deals, funnel, cutoff)
+    closed = materialize(closings(history, funnel))
+    examples, open_deals = examples_and_open_deals(history, warehouse.deals, funnel, cutoff, closed)
+    examples = materialize(examples)
     if examples.isEmpty():
         fitted = PipelineModel([SQLTransformer(statement=f"SELECT *, {prior} prior FROM __THIS__")])
         score = F.col("prior")
@@ -120,4 +122,4 @@ def _fit_and_score(
         fitted = steps.fit(examples.withColumn("label", label))
     fitted.write().overwrite().save(f"{folder}/model")
     scored = PipelineModel.load(f"{folder}/model").transform(open_deals).withColumn("score", score)
-    return scored.join(closings(history, funnel), "opportunity_id", "left")
+    return scored.join(closed, "opportunity_id", "left")

@@ -104,8 +104,13 @@ def mirror_read(records: DataFrame, target: str, read_no: int | None = None) ->
 
 
 def stored_records(warehouse: Warehouse, store: WorkingCopy) -> DataFrame:
-    """The warehouse's records as the copy has edited them, and the copy's that await an id."""
+    """The warehouse's records as the copy has edited them, and the copy's that await an id.
+
+    The joins behind them are run once, however often the result is used.
+    """
     live = warehouse.table("published_rates")
+    if not store.exists():
+        return store.following(live)
     inserted = store.read().where(F.col("record_id").isNull())
     waiting = inserted.join(live.select(*RATE_KEY).distinct(), list(RATE_KEY), "left_anti")
-    return store.following(live).unionByName(waiting, allowMissingColumns=True)
+    return materialize(store.following(live).unionByName(waiting, allowMissingColumns=True))

@@ -18,6 +18,9 @@ class WorkingCopy:
         self._table = VersionedTable(spark, path, f"{schema}, {_SOURCE_HASH} bigint")
         self._key = key
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read().drop(_SOURCE_HASH)
 
