@@ -17,6 +17,9 @@ from funnelscope.catalog import Job, jobs, overview
 from funnelscope.session import build_session, temporary_steps
 from funnelscope.sources.database import Database
 
+# A scheduled run that names no date is about its own day, not about a job's fixed default.
+_DAY_OF_THE_RUN = ("anchor", "today")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
@@ -80,6 +83,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.default is parameter.empty:
             presence = {"required": True}
+        elif parameter.name in _DAY_OF_THE_RUN and parameter.default is not None:
+            presence = {"default": date.today(), "help": "default: today"}
         else:
             presence = {"default": parameter.default, "help": f"default: {parameter.default}"}
         flag = "--" + parameter.name.replace("_", "-")

@@ -1,7 +1,7 @@
 """The reporting dates that jobs use when their caller names none.
 
-They are fixed rather than read from the clock, so that a run can be repeated. A scheduled run
-passes its own.
+They are fixed rather than read from the clock, so that a run can be repeated. On the command
+line, the anchor and the day of a range report default to the day of the run instead.
 """
 
 from datetime import date

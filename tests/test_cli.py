@@ -37,6 +37,12 @@ def test_options_are_parsed_by_their_types(parse, tmp_path):
     assert parse("database_rate_snapshot", "w", *both).crm_database.connections == 2
 
 
+def test_a_run_that_names_no_day_is_about_its_own(parse):
+    before = date.today()
+    days = parse("rate_snapshot", "w").anchor, parse("rate_table_for_range", "w").today
+    assert all(before <= day <= date.today() for day in days)
+
+
 @pytest.mark.parametrize(
     "words",
     [
