@@ -209,7 +209,8 @@ def render(
     head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
     so_far = Window.partitionBy(*_PIECE).orderBy(*_SPOKEN).rowsBetween(Window.unboundedPreceding, 0)
     body, closing = template.escape("text"), len(template.turn_end)
-    placed = messages.withColumn("end", F.sum(F.length(head) + F.length(body) + closing).over(so_far))
+    n_chars = F.length(head) + F.length(body) + closing
+    placed = messages.withColumn("end", F.sum(n_chars).over(so_far))
 
     length = F.length("body")
     span = record(start=(F.col("end") - closing - length).cast("int"), length=length)
@@ -228,13 +229,13 @@ def format_chats(events: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE) ->
     """Replay a log and render what is left of it; see `final_messages` and `render`.
 
     Other columns are ignored, and an empty log gives no rows. A message of any length is rendered
-    whole, in about six times its size of memory.
+    whole, by one task that holds a few copies of it.
     """
     return render(final_messages(events), template)
 
 
 def split_conversations(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The `conv_id` of each conversation, in a log or table, that may be rendered in several rows."""
+    """The `conv_id` of each conversation, in a log or table, that may take several rows."""
     parts = rows.groupBy("conv_id", _part(turns_per_part)).count()
     may_split = (F.count("*") > 1) | (F.max("count") > MESSAGES_PER_PIECE)
     return parts.groupBy("conv_id").agg(may_split.alias("split")).where("split").drop("split")

@@ -43,6 +43,13 @@ def unroll(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds_of(sizes)[runs]
 
 
+def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum, below 2^31, of each run of whole numbers, given bounds that cover them all."""
+    sums, is_filled = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0
+    sums[is_filled] = np.add.reduceat(values, bounds[:-1][is_filled], dtype=np.int32)
+    return sums
+
+
 def bytes_at(padded: bytes, places: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     """Up to eight bytes from each place, as one integer. The data ends in eight spare bytes."""
     overlapping = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)

@@ -67,9 +67,8 @@ class Words:
         is_edge = in_word[1:] != in_word[:-1]
         if split_unspaced:
             _mark_unspaced(data, is_edge)
-        self.starts, self.ends = (np.flatnonzero(is_edge & own) for own in (in_word[1:], in_word[:-1]))
-        self.starts += 1
-        self.ends += 1
+        self.starts = np.flatnonzero(is_edge & in_word[1:]) + 1
+        self.ends = np.flatnonzero(is_edge & in_word[:-1]) + 1
         self.bounds = np.searchsorted(self.starts, text_starts)
         self.counts = np.diff(self.bounds)
 

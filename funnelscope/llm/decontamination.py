@@ -78,7 +78,7 @@ def contamination_report(
     A null or empty text has no words, in a document or an item. Rows that share an id are judged
     each by its own text. Items that share an id, or lack one, count as one item. Other columns are
     ignored. No documents give no rows, and an empty benchmark contaminates nothing. A text is
-    hashed in blocks, beside which it takes about eight times its size of memory.
+    hashed in blocks, beside which it takes about seven times its size of memory.
     """
     scanned, occurrences, sources = _search(docs, benchmark, rule)
     occurrences = materialize(occurrences)

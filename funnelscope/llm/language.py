@@ -79,7 +79,7 @@ def learn_languages(
     without any labelled text the model knows no language.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = named(n_rows=F.count("*"), n_texts=F.approx_count_distinct("text", 0.03))
+    sizes = named(n_rows=F.count("*"), n_texts=F.approx_count_distinct(F.xxhash64("text")))
     largest = rows.groupBy("lang").agg(*sizes).orderBy(F.desc("n_rows"), "lang")
     counts = {row.lang: max(row.n_texts, 1) for row in largest.take(MAX_LANGUAGES + 1)}
     if len(counts) > MAX_LANGUAGES:
@@ -110,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no letter is `und` with score 0, as is every text if the model knows no language. A tie goes to
     the language with the most labelled rows, and then to the first by name. Repeated rows are each
     judged, other columns stay, and an empty table gives no rows. A text is read in blocks, beside
-    which it takes about four times its size of memory.
+    which it takes about three times its size of memory.
     """
     judged = docs.select(whole_row(docs), _verdict(docs.sparkSession, model).alias("verdict"))
     row = F.col("row")

@@ -70,7 +70,7 @@ def find_licenses(docs: DataFrame, scan: Scan = STANDARD_SCAN) -> DataFrame:
     empty text has no words and no spans. Rows with a repeated or null id are each judged by their
     own text, other columns are ignored, and an empty table gives no rows. A span ends in the
     notice's own outer words where that costs no edit, and is otherwise as short as it can be. A
-    text takes about fifteen times its size of memory.
+    text of any length is one task's work, which holds all its words at once.
     """
     templates = _templates(docs.sparkSession, scan)
     marks = materialize(_marks(docs, templates, scan))
@@ -197,8 +197,10 @@ def _verified(candidates: DataFrame, templates: DataFrame, scan: Scan) -> DataFr
         covered=F.array_join(F.transform("votes", up_to_next), ""),
         after=F.substr(_spelt(last["ahead"]), size + 1),
     )
+    # The words before a span are matched backwards.
+    opening = F.reverse(F.left("wanted", first["template_place"]))
     ends = evaluated_once(
-        lead=F.reverse(_closest_start("before", F.reverse(F.left("wanted", first["template_place"])))),
+        lead=F.reverse(_closest_start("before", opening)),
         tail=_closest_start("after", F.substr("wanted", last["template_place"] + size + 1)),
     )
     found = F.concat("lead", "covered", "tail")
@@ -224,7 +226,7 @@ def _closest_start(context: str, wanted: Column) -> Column:
 
     def rating(length: Column) -> Column:
         start = F.left(context, length)
-        ends_otherwise = F.right(start, F.lit(1)) != F.right(wanted, F.lit(1))
-        return record(edits=F.levenshtein(start, wanted), ends_otherwise=ends_otherwise, start=start)
+        ends_wrong = F.right(start, F.lit(1)) != F.right(wanted, F.lit(1))
+        return record(edits=F.levenshtein(start, wanted), ends_wrong=ends_wrong, start=start)
 
     return F.array_min(F.transform(F.sequence(F.lit(0), F.length(context)), rating))["start"]

@@ -57,8 +57,8 @@ def drop_repeated_lines(docs: DataFrame, rule: Repetition = BOILERPLATE) -> Data
     Lines end at a line feed, and those that stay are unchanged. A null or empty text is one empty
     line and stays as it is; a text that loses all its lines becomes empty. Rows that share an id
     count as one document, and so do all without one, whose id is the least. Other columns are
-    carried along, but for those with the two new names. An empty table gives no rows. A text is
-    worked on whole, in about six times its size of memory and in linear time.
+    carried along, but for those with the two new names. An empty table gives no rows. A text of
+    any length takes linear time, in one task that holds a few copies of it.
     """
     dropped = materialize(_dropped_positions(docs, rule))
     n_values = dropped.agg(F.sum(F.size("dropped"))).first()[0]

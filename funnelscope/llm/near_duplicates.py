@@ -70,7 +70,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> Data
     that is not null, and `kept` marks the rows with that id. Null counts as the empty text, and
     texts without words are in one class only if they are equal. Repeated rows are each a member,
     other columns are ignored, and an empty table gives no rows. A text is sketched in blocks, in
-    about eight times its size of memory; comparing two texts takes fifteen times their size.
+    about seven times its size of memory; comparing two texts takes fifteen times their size.
     """
     rows, classes = _classify(docs, likeness)
     joined = salted_join(rows, classes, ["digest"], "left", spread_by="key")

@@ -111,7 +111,8 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, layer_turns: int)
         .withColumn("segment", F.struct("conv_id", "layer"))
     )
     is_last = F.size("steps") < layer_turns
-    earlier = Window.partitionBy("conv_id").orderBy("layer").rowsBetween(Window.unboundedPreceding, -1)
+    downward = Window.partitionBy("conv_id").orderBy("layer")
+    earlier = downward.rowsBetween(Window.unboundedPreceding, -1)
     tops = (F.bit_xor(half).over(earlier).alias(f"top_{half}") for half in ("high", "low"))
     stacked = materialize(segments.where((F.col("layer") > 0) | ~is_last).select("segment", *tops))
 
@@ -128,7 +129,7 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, layer_turns: int)
 
 
 def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each turn with its `rank` and the halves of its step; then a row that `is_end` for each id."""
+    """Each turn with its `rank` and its step's halves; last for each id, a row that `is_end`."""
     conv_id = F.col("conv_id").cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
@@ -207,7 +208,7 @@ def skeleton_of(splitters: list[tuple[bytes, int]]) -> dict[tuple[int, bytes], i
 
 
 def _node_names(paths: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every step of some paths: the name of the node that it leads to, its row and its level."""
+    """For every step of some paths: the name of the node it leads to, its row and its level."""
     data, bounds = bytes_of(paths)
     steps = data.view(np.uint64).reshape(-1, 2)
     rows, levels = unroll(np.diff(bounds) // _STEP_BYTES)
@@ -254,7 +255,8 @@ def _sweep(shard: pa.Table, skeleton: Mapping[tuple[int, bytes], int]) -> pa.Tab
             np.add.at(values, parent[start:stop], values[start:stop].copy())
 
     by_id = pc.sort_indices(shard["conv_id"]).to_numpy()
-    least = shard["conv_id"].take(by_id[np.minimum.reduceat(np.argsort(by_id)[rows[order]], starts)])
+    id_ranks = np.argsort(by_id)[rows[order]]
+    least = shard["conv_id"].take(by_id[np.minimum.reduceat(id_ranks, starts)])
     own_names = as_binaries(names[first].ravel(), 2 * np.arange(len(first) + 1))
     above = pa.array(parent, mask=is_top)
     place = {"node": own_names, "parent": own_names.take(above)}

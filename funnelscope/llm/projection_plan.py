@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -42,19 +41,25 @@ class Passes:
             raise ValueError("the threshold and the miss rate lie between 0 and 1")
 
 
-class Plan(NamedTuple):
-    """Hyperplanes pass through `centre`. Vectors that share `leading_bits` in a pass are compared."""
+@dataclass(frozen=True)
+class Plan:
+    """Hyperplanes go through `centre`, and a pass compares vectors that share `leading_bits`."""
 
     centre: np.ndarray
     leading_bits: int
     n_passes: int
     seed: int
+    _planes: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False)
 
     def sort_keys(self, directions: np.ndarray) -> np.ndarray:
         """The bits of each unit vector in each pass. Those of another length are not centred."""
-        width, random = directions.shape[1], np.random.default_rng(self.seed)
+        width = directions.shape[1]
+        if width not in self._planes:
+            random, shape = np.random.default_rng(self.seed), (self.n_passes, width, KEY_BITS)
+            self._planes.clear()
+            self._planes[width] = random.standard_normal(shape, np.float32)
         rows = directions - self.centre if width == len(self.centre) else directions
-        sides = (rows @ random.standard_normal((width, KEY_BITS)) > 0 for _ in range(self.n_passes))
+        sides = (rows.astype(np.float32) @ planes > 0 for planes in self._planes[width])
         return np.stack([bits @ (1 << np.arange(KEY_BITS)) for bits in sides], axis=1)
 
 

@@ -26,6 +26,28 @@ from funnelscope.llm.token_alignment import Alignment
 from funnelscope.llm.tokenizer_pair import TokenizerPair, byte_and_piece_tokenizers
 from funnelscope.session import output_folder
 
+# The result of `documents_without_repeated_lines`, for DuckDB over a view `documents`.
+WITHOUT_REPEATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(own) AS line, generate_subscripts(own, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS own FROM documents)
+),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+repeated AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keeper) AS n_dropped,
+    sha256(coalesce(
+        string_agg(line, chr(10) ORDER BY place) FILTER (coalesce(doc_id = keeper, true)), ''
+    )) AS kept_sha256
+FROM keyed LEFT JOIN repeated USING (key) GROUP BY doc_id
+"""
+
 
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each vector's number of links at a cosine of 0.9, its component, and whether it is kept."""

@@ -49,9 +49,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The documents' pieces, each with its place in a training sequence and its token ids.
 
-    A null or empty text is one piece, the end id, and a long one is cut into full pieces and a rest.
-    Repeated rows are each packed, pieces of equal length take their places in any order, and extra
-    columns are left out. `packing.assemble_sequences` makes a row of each sequence from the result.
+    A null or empty text is one piece, the end id, and a long one is cut into full pieces and a
+    rest. Repeated rows are each packed, pieces of equal length take their places in any order, and
+    extra columns are left out. `packing.assemble_sequences` makes a row of each sequence.
     """
     pieces = token_pieces(docs, word_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces).select(

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,11 @@ from funnelscope.llm.common.arrays import (
     bounds_of,
     bytes_of,
     in_chunks,
+    run_sums,
     tally,
 )
 from funnelscope.llm.common.rows import id_and_text
-from funnelscope.llm.common.shipping import Shipped
+from funnelscope.llm.common.shipping import Shipped, use_small_batches
 from funnelscope.llm.tokenizer_pair import PairEncoder, TokenizerPair, TokenTables, interleave
 from funnelscope.session import materialize
 
@@ -37,6 +39,8 @@ _BLOCK_BYTES = 1 << 20
 _PENDING_LINKS = 1 << 21
 _MAX_ADDERS = 64
 _PAIR = ("a_id", "b_id")
+# What follows an id in a group's text: within a side, after A's side, after B's, and at the end.
+_MARKS = (",", "|", ";", "")
 
 
 class Alignment:
@@ -53,6 +57,7 @@ class Alignment:
         encoder = PairEncoder(tokenizers)
         self._tables = Shipped(docs.sparkSession, encoder.tables)
         shipped = Shipped(docs.sparkSession, encoder)
+        use_small_batches(docs.sparkSession)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, "text", _BLOCK_BYTES // 2):
@@ -120,16 +125,17 @@ class Alignment:
                 columns = shipped.value.score(_Tokens(chunk, tables.value))
                 yield pa.record_batch({"row": chunk["row"], **columns})
 
-        rare = "array<struct<a_id long, b_id long, n_links long, highest long>>"
-        scored = self._stored.mapInArrow(score, f"row long, n_best long, count_sum long, rare {rare}")
+        rare = "rare array<struct<a_id long, b_id long, n_links long, highest long>>"
+        scored = self._stored.mapInArrow(score, f"row long, n_best long, count_sum long, {rare}")
         if known.is_complete:
             return scored.drop("rare")
         scored = materialize(scored)
-        is_best = F.col("n_documents") == F.col("highest")
-        rest = named(n_best=F.when(is_best, F.col("n_links")), count_sum=F.expr("n_links * n_documents"))
+        n_links, count = F.col("n_links"), F.col("n_documents")
+        rest = named(n_best=F.when(count == F.col("highest"), n_links), count_sum=n_links * count)
         looked_up = scored.select("row", F.inline("rare")).join(counts, list(_PAIR))
         parts = scored.drop("rare").unionByName(looked_up.select("row", *rest))
-        return parts.groupBy("row").agg(*named(n_best=total("n_best"), count_sum=total("count_sum")))
+        sums = named(n_best=total("n_best"), count_sum=total("count_sum"))
+        return parts.groupBy("row").agg(*sums)
 
 
 def best_counterparts(counts: DataFrame) -> DataFrame:
@@ -138,10 +144,6 @@ def best_counterparts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("a_id").agg(best).select("a_id", "best.b_id", "best.n_documents")
 
 
-# What follows an id in a group's text: within a side, after A's side, after B's, and at the end.
-_MARKS = (",", "|", ";", "")
-
-
 class _Links(NamedTuple):
     """The distinct links of a chunk's rows, each with the number of times that its row has it."""
 
@@ -168,37 +170,40 @@ class _Tokens:
         row_ends, n_b = self._ends[0][self._bounds[0]], len(self.tables.b_sizes)
         regular, irregular = [], []
         for start, firsts, marks in self._blocks():
-            # Every token's end is the end of exactly one link, with the token that it ends in.
+            # A link ends wherever a token does. It joins the two tokens that hold that byte.
             places = np.flatnonzero(marks[0] | marks[1])
             a, b = (
                 ids[first + bounds_of(ends[places])[:-1]].astype(np.int64)
                 for ids, first, ends in zip(self._ids, firsts, marks, strict=True)
             )
-            n_links = np.diff(np.searchsorted(places, row_ends - start))
-            rows, is_identity = np.repeat(np.arange(self.n_rows), n_links), self.tables.identity[a] == b
+            per_row = np.diff(np.searchsorted(places, row_ends - start))
+            rows = np.repeat(np.arange(self.n_rows), per_row)
+            is_identity = self.tables.identity[a] == b
             regular.append(tally((a * self.n_rows + rows)[is_identity]))
             irregular.append(tally(((a * n_b + b) * self.n_rows + rows)[~is_identity]))
         return self._merged(regular), self._merged(irregular)
 
     def describe(self, labels: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """Each row's sizes and its groups as text, given every id followed by each of the marks."""
-        closers = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
+        closes = [np.zeros(len(ids), bool) for ids in self._ids]
         for _, firsts, marks in self._blocks():
-            for side in (0, 1):
-                closers[side].append(firsts[side] + np.flatnonzero(marks[1 - side][marks[side]]))
-        closers = [np.concatenate(own) for own in closers]
+            for own, first, ends, others in zip(closes, firsts, marks, marks[::-1], strict=True):
+                own[first : first + np.count_nonzero(ends)] = others[ends]
         codes = [ids.astype(np.int32) * len(_MARKS) for ids in self._ids]
-        codes[0][closers[0]] += _MARKS.index("|")
-        codes[1][closers[1]] += _MARKS.index(";")
+        codes[0][closes[0]] += _MARKS.index("|")
+        codes[1][closes[1]] += _MARKS.index(";")
         n_a, n_b = map(np.diff, self._bounds)
         codes[1][self._bounds[1][1:][n_b > 0] - 1] += _MARKS.index("") - _MARKS.index(";")
 
-        sizes = np.stack([np.diff(own, prepend=-1) for own in closers], axis=1)
-        data, bounds = bytes_of(labels.take(interleave(*codes, sizes)))
-        groups = as_binaries(data, bounds[sum(self._bounds)]).view(pa.string())
-        n_groups = np.diff(np.searchsorted(closers[0], self._bounds[0]))
+        sizes = (np.diff(np.flatnonzero(own).astype(np.int32), prepend=-1) for own in closes)
+        codes = interleave(*codes, np.stack(list(sizes), axis=1, dtype=np.int32))
+        starts = range(0, max(len(codes), 1), _BLOCK_BYTES)
+        text = np.concatenate([bytes_of(labels.take(codes[n:][:_BLOCK_BYTES]))[0] for n in starts])
+        widths = pc.binary_length(labels).to_numpy().astype(np.uint8)
+        n_bytes = run_sums(widths[codes], sum(self._bounds))
+        n_groups = run_sums(closes[0], self._bounds[0])
         counts = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups}
-        return counts | {"groups": groups}
+        return counts | {"groups": as_binaries(text, bounds_of(n_bytes)).view(pa.string())}
 
     def _blocks(self) -> Iterator[tuple[int, list[int], np.ndarray]]:
         """Per block of bytes: its start, each side's first token, and the bytes that end tokens."""
@@ -224,8 +229,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return in_chunks(batches, "a_ids", _BLOCK_BYTES // 8)
 
 
-def _count_links(batches: Iterator[pa.RecordBatch], tables: TokenTables) -> Iterator[pa.RecordBatch]:
-    """A task's counts of documents: rows of irregular `pairs` with `n`, and one vector `n` alone."""
+def _count_links(
+    batches: Iterator[pa.RecordBatch], tables: TokenTables
+) -> Iterator[pa.RecordBatch]:
+    """A task's counts of documents: rows of irregular `pairs` with `n`, then a vector `n` alone."""
 
     def as_row(pairs: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
         lists = (pa.array([values], pa.list_(pa.int64())) for values in (pairs, n))
@@ -281,7 +288,8 @@ class _KnownCounts(NamedTuple):
         n_fitting = sum(size <= max_pairs for size in accumulate(size for _, size in octaves))
         least = 1 << octaves[n_fitting][0] if n_fitting < len(octaves) else 0
         pair = F.col("a_id") * len(tables.b_sizes) + F.col("b_id")
-        frequent = irregular.where(n >= least).select(pair.alias("pair"), n).toArrow().sort_by("pair")
+        fitting = irregular.where(n >= least).select(pair.alias("pair"), n)
+        frequent = fitting.toArrow().sort_by("pair")
         # A last entry beyond every pair gives each search a place to end.
         pairs = np.append(frequent["pair"].to_numpy(), np.iinfo(np.int64).max)
         return cls(*vectors, pairs, np.append(frequent["n_documents"].to_numpy(), 0), least == 0)

@@ -17,7 +17,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from funnelscope.llm.common.arrays import as_binaries, as_lists, bounds_of, bytes_of, spans_of_size
+from funnelscope.llm.common.arrays import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    bytes_of,
+    run_sums,
+    spans_of_size,
+)
 from funnelscope.llm.common.tokens import plain_ids
 from funnelscope.llm.common.word_cache import ID_LISTS, WordCache
 
@@ -94,7 +101,7 @@ class PairEncoder(WordCache):
         words, word_bounds = _words(texts)
         blocks = zip(*self._sides(words), strict=True)
         a_ids, a_counts, b_ids, b_counts, misspelt = map(np.concatenate, blocks)
-        is_sound = np.diff(bounds_of(misspelt)[word_bounds]) == 0
+        is_sound = run_sums(misspelt, word_bounds) == 0
         return [
             pc.if_else(is_sound, as_binaries(ids, bounds_of(counts)[word_bounds]), b"")
             for ids, counts in ((a_ids, a_counts), (b_ids, b_counts))
@@ -120,7 +127,7 @@ class PairEncoder(WordCache):
             lists = self.ids_of(words[first:stop])
             ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
             is_a = ids < self._first_b
-            a_counts = np.diff(bounds_of(is_a)[bounds]).astype(np.int32)
+            a_counts = run_sums(is_a, bounds).astype(np.int32)
             a_ids, b_ids = ids[is_a].astype(id_type), (ids[~is_a] - self._first_b).astype(id_type)
             is_misspelt = ids[bounds[:-1]] == self._misspelt
             yield a_ids, a_counts, b_ids, np.diff(bounds) - a_counts, is_misspelt

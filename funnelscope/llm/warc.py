@@ -76,7 +76,7 @@ def write_warc(
     response and the others revisit it. A null id is the least, and rows that tie for the largest
     are all responses. A null html is empty, and a null url is `about:blank`. Characters that a URI
     cannot hold are percent-encoded. Other columns are ignored, and an empty table gives no files. A
-    page of any length is one record, and takes about five times its size of memory to write.
+    page of any length is one record, and its task holds a few copies of it while writing.
     """
     address = claim_folder(pages.sparkSession, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -46,8 +46,8 @@ class Span(NamedTuple):
     def after(self, mark: bytes) -> Span:
         """What follows the first occurrence of a mark; nothing if there is none."""
         for passed in range(0, self.size, _STEP):
-            data = self.source.read_at(min(_STEP + len(mark), self.size - passed), self.start + passed)
-            if mark in data:
+            n_bytes = min(_STEP + len(mark), self.size - passed)
+            if mark in (data := self.source.read_at(n_bytes, self.start + passed)):
                 skipped = passed + data.index(mark) + len(mark)
                 return Span(self.source, self.start + skipped, self.size - skipped)
         return self._replace(size=0)
@@ -205,11 +205,12 @@ def _record_at(file: pa.NativeFile | _Member, start: int) -> Record:
 
 
 def _head_at(file: pa.NativeFile | _Member, start: int) -> tuple[dict[str, str], int]:
-    """A record's headers, and where its block starts. They are read for as long as they look sound."""
+    """A record's headers, and where its block starts. They are read on while they look sound."""
     data = file.read_at(_STEP, start)
     if not _VERSION_LINE.match(data):
         raise _Damage("no version line")
-    while not (BLANK_LINE in data or start + len(data) == file.size() or _NOT_IN_HEADERS.search(data)):
+    n_left = file.size() - start
+    while BLANK_LINE not in data and len(data) < n_left and not _NOT_IN_HEADERS.search(data):
         data = file.read_at(2 * len(data), start)
     head, blank, _ = data.partition(BLANK_LINE)
     unfolded = re.sub(r"\r\n[ \t]+", " ", head[_START_BYTES:].decode(errors="replace"))

@@ -135,8 +135,8 @@ def test_any_text_reads_back_and_the_mask_covers_only_replies(spark, template):
 
 @pytest.mark.parametrize("turn", ["7L", "bigint(NULL)"])
 def test_a_turn_of_very_many_messages_is_rendered_in_pieces_by_several_tasks(large_scale, turn):
-    said = "'assistant' AS role", "string(id % 1000) AS text"
-    messages = large_scale.range(200_001).selectExpr("sign(id) AS conv_id", f"{turn} AS turn", *said)
+    said = f"{turn} AS turn", "'assistant' AS role", "string(id % 1000) AS text"
+    messages = large_scale.range(200_001).selectExpr("least(id, 1) AS conv_id", *said)
     pieces = chat.format_chats(chat.events_of_messages(messages))
     sizes = tuples(pieces.select(F.spark_partition_id(), F.size("loss_spans")))
     assert len(dict(sizes)) == 4 and max(size for _, size in sizes) == chat.MESSAGES_PER_PIECE

@@ -1,6 +1,7 @@
 """Sorted projection passes against a comparison of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,8 @@ def test_a_common_direction_leaves_the_comparisons_a_small_share_of_all_pairs():
     shift = KEY_BITS - plan.leading_bits
     is_met = plan.sort_keys(vectors[:2_000]) >> shift == plan.sort_keys(partners) >> shift
     assert is_met.any(axis=1).mean() > 0.99
-    crowds = [np.bincount(keys >> shift) for keys in plan._replace(n_passes=5).sort_keys(vectors).T]
+    some_passes = replace(plan, n_passes=5).sort_keys(vectors).T
+    crowds = [np.bincount(keys >> shift) for keys in some_passes]
     share = plan.n_passes * np.mean([(sizes**2).sum() for sizes in crowds]) / len(vectors) ** 2
     assert share < 0.3 and max(map(max, crowds)) < 2_000
 

@@ -92,7 +92,8 @@ def test_predictions_are_those_of_exact_sets_of_n_grams(spark):
     random = Random(5)
     rows = [(f"l{n % 4}", speak(n % 4, random, 10)) for n in range(80)]
     model = learn_languages(table(spark, rows, LABELLED))
-    counts = [Counter(grams(" ".join(t for own, t in rows if own == name))) for name in model.languages]
+    said = (" ".join(text for own, text in rows if own == name) for name in model.languages)
+    counts = [Counter(grams(text)) for text in said]
     shares = [Counter({gram: n / own.total() for gram, n in own.items()}) for own in counts]
     typical = [{g for g in own if own[g] >= 0.3 * max(s[g] for s in shares)} for own in shares]
 

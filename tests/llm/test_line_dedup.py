@@ -5,10 +5,11 @@ from collections import defaultdict
 from hashlib import sha256
 from random import Random
 
+import duckdb
 import pytest
 
 from funnelscope.llm.line_dedup import Repetition, drop_repeated_lines
-from funnelscope.llm.queries import documents_without_repeated_lines
+from funnelscope.llm.queries import WITHOUT_REPEATED_LINES_SQL, documents_without_repeated_lines
 from tests.llm.support import ODD_DOCUMENTS, documents, plan_of, prose
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import read_rows
@@ -60,7 +61,8 @@ def test_a_footer_stays_only_in_the_last_of_three_documents(spark):
 def test_random_and_odd_documents_equal_the_plain_version(large_scale, rule):
     random = Random(1)
     lines = [prose(random, random.randrange(7)) for _ in range(150)]
-    lines += ["É" * 20, "é" * 20, "𝒜" * 19, "𝒜" * 20, "\xa0" + "x" * 19, "\x1c" + "x" * 19, "x" * 19]
+    lines += ["É" * 20, "é" * 20, "𝒜" * 19, "𝒜" * 20]
+    lines += [start + "x" * 19 for start in ("", "\xa0", "\x1c")]
 
     def dressed(line):
         ends = random.choices(["", "", " ", "\t\r", "\v\f"], k=2)
@@ -100,4 +102,8 @@ def test_the_sample_documents(spark, sample):
         for doc_id, text, *counts in without_repeats(rows)
     ]
     assert any(n_dropped for _, _, n_dropped, _ in expected)
-    assert_same_rows(documents_without_repeated_lines(spark, sample), expected)
+    found = tuples(documents_without_repeated_lines(spark, sample))
+    assert_same_rows(found, expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
+        assert_same_rows(found, database.sql(WITHOUT_REPEATED_LINES_SQL).fetchall())

@@ -85,7 +85,8 @@ def test_any_sharding_gives_the_plain_trie(large_scale, sharding):
         for turn in range(random.randrange(10))
     ]
     rows += [(n, turn, "user", "copied") for n in range(300, 400) for turn in range(6)]
-    rows += [*rows[:30], (7, None, "user", "first"), (7, 0, "user", "tied"), (8, 9, "", "long " * 99_999)]
+    rows += [*rows[:30], (7, None, "user", "first"), (7, 0, "user", "tied")]
+    rows += [(8, 9, "", "long " * 99_999)]
     rows += [(None, turn, "user", "alone") for turn in range(20, 27)]
     silent = table(large_scale, [(-9,), (-9,), (7,)], "conv_id long")
     nodes, ends = prefix_trie(table(large_scale, rows, TURNS), silent, sharding)
@@ -94,7 +95,7 @@ def test_any_sharding_gives_the_plain_trie(large_scale, sharding):
     assert_same_rows(nodes.select(*FIGURES), [row[:-1] for row in plain_trie(conversations)])
     depths = ends.join(nodes.select("node", "depth"), "node").select("conv_id", "depth")
     assert dict(tuples(depths)) == {conv_id: len(own) for conv_id, own in conversations.items()}
-    places = {node: (parent, depth) for node, parent, depth in tuples(nodes, "node", "parent", "depth")}
+    places = {node: place for node, *place in tuples(nodes, "node", "parent", "depth")}
     assert all(places[parent][1] == depth - 1 for parent, depth in places.values() if depth)
 
 

@@ -39,7 +39,8 @@ def descend(tree, key):
 
 
 def test_every_key_lands_where_a_plain_descent_puts_it(spark):
-    uneven = ShardTree(tuple(s._replace(weight=s.number + 0.5) for s in ShardTree.regular(11).shards))
+    eleven = ShardTree.regular(11).shards
+    uneven = ShardTree(tuple(shard._replace(weight=shard.number + 0.5) for shard in eleven))
     keys = [None, *range(-50, 1_000), 2**63 - 1]
     docs = documents(spark, [(key, None) for key in keys])
     for tree in (EIGHT, uneven, uneven.with_shard(Shard("region-0", "rack-1", 40, weight=9))):

@@ -19,11 +19,11 @@ from funnelscope.llm.common.tokens import word_vocabulary
 from funnelscope.llm.queries import aligned_documents
 from funnelscope.llm.token_alignment import Alignment, best_counterparts
 from funnelscope.llm.tokenizer_pair import PairEncoder, TokenizerPair, byte_and_piece_tokenizers
-from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, prose, table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import read_rows
 
-SPACES = " \n\t\r\x1c\x85\xa0  　"
+SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
 TRAPS = st.sampled_from(["<|endoftext|>", "<s>", "<0x41>", "'s", "word", "  ", *SPACES, *"aé7.▁漢𝒜"])
 FIGURES = "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
 
@@ -41,7 +41,8 @@ def tokens(text):
     a, b = tokenizers()
     pieces = b.encode(text or "", out_type=str)
     spelt = [
-        bytes([int(p[3:5], 16)]) if b.is_byte(b[p]) else p.replace("▁", " ").encode() for p in pieces
+        bytes([int(piece[3:5], 16)]) if b.is_byte(b[piece]) else piece.replace("▁", " ").encode()
+        for piece in pieces
     ]
     if not text or b"".join(spelt) != f" {text}".encode():
         return [], []
@@ -57,16 +58,17 @@ def aligned(text):
     ends = [list(accumulate(size for _, size in side)) for side in sides]
     cuts = set(ends[0]) & set(ends[1])
     halves = [
-        "".join(f"{n}{' ' if end in cuts else ','}" for (n, _), end in zip(*own, strict=True)).split()
+        "".join(f"{n}{' ' if end in cuts else ','}" for (n, _), end in zip(*own, strict=True))
         for own in zip(sides, ends, strict=True)
     ]
-    groups = ";".join(map("|".join, zip(*halves, strict=True)))
+    groups = ";".join(map("|".join, zip(*map(str.split, halves), strict=True)))
     return (*map(len, sides), len(cuts), len(links)), links, groups
 
 
 def plain_alignment(rows):
     every = [aligned(text) for _, text in rows]
-    counts, highest = Counter(pair for _, links, _ in every for pair in set(links)), defaultdict(int)
+    counts = Counter(pair for _, links, _ in every for pair in set(links))
+    highest = defaultdict(int)
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
     result = []
@@ -117,7 +119,7 @@ def test_groups_counts_and_scores_equal_the_plain_version(large_scale, monkeypat
 
 
 def test_the_best_counterpart_is_the_most_frequent_and_then_the_least(spark):
-    counts = spark.createDataFrame([(1, 9, 5), (1, 8, 5), (1, 2, 4)], "a_id int, b_id int, n_documents int")
+    counts = table(spark, [(1, 9, 5), (1, 8, 5), (1, 2, 4)], "a_id int, b_id int, n_documents int")
     assert tuples(best_counterparts(counts)) == [(1, 8, 5)]
 
 

@@ -92,7 +92,8 @@ def test_a_record_of_300_mb_is_checked_and_digested_in_bounded_memory():
 
 @pytest.mark.parametrize("page_bytes", [1, 7, 64])
 def test_the_size_of_a_page_changes_nothing(monkeypatch, page_bytes):
-    data = member(1) + gzip.compress(plain(2) + plain(9)[:-9] + plain(3)) + member(8)[:-3] + plain(4)
+    several = gzip.compress(plain(2) + plain(9)[:-9] + plain(3))
+    data = member(1) + several + member(8)[:-3] + plain(4)
     expected = outline(data)
     monkeypatch.setattr(warc_records, "_PAGE_BYTES", page_bytes)
     assert outline(data) == expected and [n for n in expected if isinstance(n, int)] == [1, 2, 3, 4]
@@ -113,7 +114,8 @@ def test_a_very_long_address_and_a_payload_beyond_a_row_read_back(spark, target)
 
 
 def test_a_page_that_does_not_read_back_raises(spark, tmp_path, monkeypatch):
-    table(spark, [(1, "u", "kept"), (2, "u", "lost")], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = table(spark, [(1, "u", "kept"), (2, "u", "lost")], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
 
     def faulty(headers, block, level):
         return gzip_record(headers, block, level)[: -1 if block.endswith(b"lost") else None]
