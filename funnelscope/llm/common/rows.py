@@ -42,11 +42,13 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _are_few(stored, stored.count()) else stored
 
 
-def look_up(rows: DataFrame, stored: DataFrame, *keys: str, spread_by: str) -> DataFrame:
-    """Left-join such a table on keys that may be hot: by broadcast, or else with salts."""
+def look_up(
+    rows: DataFrame, stored: DataFrame, *keys: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join such a table on keys that may be hot: by broadcast, or else with salts."""
     if _are_few(stored, stored.count()):
-        return rows.join(F.broadcast(stored), list(keys), "left")
-    return salted_join(rows, stored, keys, "left", spread_by=spread_by)
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, spread_by=spread_by)
 
 
 def join_decisions(

@@ -30,6 +30,7 @@ from funnelscope.llm.common.rows import (
     document_key,
     id_and_text,
     join_decisions,
+    look_up,
     whole_row,
 )
 from funnelscope.llm.common.shipping import use_small_batches
@@ -73,7 +74,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> Data
     about seven times its size of memory; comparing two texts takes fifteen times their size.
     """
     rows, classes = _classify(docs, likeness)
-    joined = salted_join(rows, classes, ["digest"], "left", spread_by="key")
+    joined = look_up(rows, classes, "digest", spread_by="key")
     class_id = F.coalesce("keeper.doc_id", "key.doc_id")
     return joined.select(
         "key.doc_id",
@@ -91,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> D
     Among several such rows, the choice depends on their content alone.
     """
     rows, classes = _classify(docs, likeness)
-    judged = salted_join(rows, classes, ["digest"], "inner", spread_by="key")
+    judged = look_up(rows, classes, "digest", spread_by="key", how="inner")
     is_keeper = F.col("is_keeper")
     counted = judged.groupBy("key", (F.col("key") == F.col("keeper")).alias("is_keeper")).count()
     affected = materialize(counted.where(~is_keeper | (F.col("count") > 1)).drop("count"))
@@ -170,22 +171,22 @@ def _families(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """
     bands = nodes.where(F.col("weight") > 0).select("node", F.explode("bands").alias("band"))
     crowds = bands.groupBy("band").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = salted_join(bands, materialize(crowds), ["band"], "inner", spread_by="node")
+    shared = look_up(bands, materialize(crowds), "band", spread_by="node", how="inner")
     by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "band")), asc=False)["band"]
     rare = F.slice(by_crowd, likeness.min_bands, likeness.n_bands)
     seekers = shared.groupBy("node").agg(*named(rare=rare, centrality=F.sum("crowd")))
-    seekers = materialize(seekers.where(F.size("rare") > 0))
+    places = F.posexplode("rare").alias("place", "band")
+    entries = materialize(seekers.select("node", "centrality", places))
 
-    entries = seekers.select("node", "centrality", F.posexplode("rare").alias("place", "band"))
     most_central = F.max(F.struct("centrality", "node"))["node"]
     leaders = entries.groupBy("band").agg(most_central.alias("leader"))
-    led = salted_join(entries, materialize(leaders), ["band"], "inner", spread_by="node")
+    led = look_up(entries, materialize(leaders), "band", spread_by="node", how="inner")
     followed = named(leaders=F.collect_set("leader"), hub=F.min_by("leader", "place"))
-    followers = materialize(led.groupBy("node").agg(*followed))
+    followers = led.groupBy("node").agg(*followed, F.collect_list("band").alias("rare"))
+    described = materialize(followers.join(nodes.select("node", "key", "weight"), "node"))
 
-    described = followers.join(seekers, "node").join(nodes.select("node", "key", "weight"), "node")
-    to_leaders = followers.select(*named(a="node", b=F.explode("leaders")))
-    members = with_root(described.drop("leaders", "centrality"), to_leaders)
+    to_leaders = described.select(*named(a="node", b=F.explode("leaders")))
+    members = with_root(described.drop("leaders"), to_leaders)
     members = materialize(members.withColumnRenamed("root", "family"))
     sizes = named(n_nodes=F.count("*"), is_split=_blocks_needed(likeness) > 1)
     families = members.groupBy("family").agg(*sizes).where(F.col("n_nodes") > 1).drop("n_nodes")
@@ -219,14 +220,13 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links `a`, `b` that connect what the similar candidates connect."""
-    seated = _in_blocks(members.select("node", "hub", "weight"), "hub", likeness)
-    with_hubs = seated.select(*named(node=F.explode(F.array("node", "hub")), tile="block"))
-    within = _link_tiles(with_hubs.distinct(), texts, likeness)
     split = members.where("is_split")
     if split.isEmpty():
-        return within
-    roots = connected_components(within)
-    across = _link_tiles(tiles_across(split, roots, likeness), texts, likeness)
+        return _link_tiles(members.select("node", F.col("family").alias("tile")), texts, likeness)
+    seated = _in_blocks(members.select("node", "hub", "weight"), "hub", likeness)
+    with_hubs = seated.select(*named(node=F.explode(F.array("node", "hub")), tile="block"))
+    roots = connected_components(_link_tiles(materialize(with_hubs.distinct()), texts, likeness))
+    across = _link_tiles(materialize(tiles_across(split, roots, likeness)), texts, likeness)
     return roots.select(*named(a="node", b="root")).union(across)
 
 
@@ -260,7 +260,7 @@ def tiles_across(members: DataFrame, roots: DataFrame, likeness: Likeness) -> Da
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link each `node` of a `tile` to the least node that it is connected to there."""
+    """Link each `node` of a stored `tile` to the least node that it is connected to there."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -270,5 +270,5 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         roots = nodes[least_connected(len(nodes), *pairs)]
         return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
 
-    filled = salted_join(materialize(seats), texts, ["node"], "inner", spread_by="tile")
+    filled = salted_join(seats, texts, ["node"], "inner", spread_by="tile")
     return filled.groupBy("tile").applyInArrow(link, "a long, b long")

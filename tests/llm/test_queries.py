@@ -160,3 +160,12 @@ def test_the_pipeline_runs_on_empty_tables_and_can_resume(spark, small, tmp_path
     first = corpus_pipeline.run(spark, str(tmp_path), target)
     resumed = corpus_pipeline.run(spark, str(tmp_path), target, resume=True)
     assert first.isEmpty() and resumed.inputFiles() == first.inputFiles()
+
+
+def test_the_command_line_can_assemble_the_sequences(spark, small, texts, target, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([small, target, "--assemble"])
+    sequences = dicts(spark.read.parquet(f"{target}/corpus/sequences"))
+    kept = tuples(spark.read.parquet(f"{target}/corpus/decontamination"), "doc_id")
+    lengths = [len(row["ids"]) // 4 for row in sequences]
+    assert max(lengths) <= 4096 and sum(lengths) == sum(len(token_ids(texts[n])) for (n,) in kept)
