@@ -1,13 +1,15 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to token pieces, each with its place in a packed training sequence."""
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.llm import stages
 from funnelscope.llm.common.rows import read_table
+from funnelscope.llm.packing import assemble_sequences
 from funnelscope.session import build_session, file_names, output_folder, temporary_steps
 from funnelscope.sinks.files import write_table
 
@@ -37,13 +39,17 @@ def run(
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="the folder to write to")
     parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
-    options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.source, options.target, resume=options.resume)
+    parser.add_argument("--assemble", action="store_true", help="also write a row per sequence")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    pieces = run(spark, options.source, options.target, resume=options.resume)
+    if options.assemble:
+        write_table(assemble_sequences(pieces), f"{options.target}/corpus/sequences")
 
 
 if __name__ == "__main__":
