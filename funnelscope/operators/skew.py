@@ -30,7 +30,12 @@ _SALT = "_salt"
 def probe(rows: DataFrame) -> DataFrame:
     """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small part of a task."""
     shuffled = _ample_sample(rows).withColumn("_draw", F.rand(_SEED << 32)).orderBy("_draw")
-    return shuffled.limit(SAMPLES_PER_SLICE * _n_slices(rows)).drop("_draw")
+    return shuffled.limit(probe_size(rows)).drop("_draw")
+
+
+def probe_size(rows: DataFrame) -> int:
+    """The most rows that a sample has in their session."""
+    return SAMPLES_PER_SLICE * _n_slices(rows)
 
 
 def salted_join(
@@ -51,12 +56,14 @@ def salted_join(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def screened_semi_join(facts: DataFrame, wanted: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+def screened_semi_join(
+    facts: DataFrame, wanted: DataFrame, key: str, *, spread_by: str
+) -> DataFrame:
     """The facts whose key is among those `wanted`, where most facts' keys are not.
 
     If the keys are too many to broadcast, Spark's runtime Bloom filter drops most unwanted facts
-    before the salted shuffle. Spark builds that filter only from a filtered scan, so the salted keys
-    are stored first. It uses one if the sizes are within the session's
+    before the salted shuffle. Spark builds that filter only from a filtered scan, so the salted
+    keys are stored first. It uses one if the sizes are within the session's
     `spark.sql.optimizer.runtime.bloomFilter` settings, and the result is the same either way.
     """
     keys = materialize(wanted.select(key).distinct())
@@ -111,4 +118,4 @@ def _ample_sample(rows: DataFrame) -> DataFrame:
     """
     n_bytes = input_bytes(rows)
     n_rows = rows.count() if n_bytes is None else n_bytes // _AMPLE_ROW_BYTES
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE * _n_slices(rows) / max(n_rows, 1)), _SEED)
+    return rows.sample(min(1.0, probe_size(rows) / max(n_rows, 1)), _SEED)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import month_of
 from funnelscope.session import file_names, output_folder, path_exists
-from funnelscope.sinks.layout import buckets_for, write_layout
+from funnelscope.sinks.layout import add_delivery, buckets_for, write_layout
 from funnelscope.sources.layout import Layout
 from funnelscope.sources.schemas import SCHEMAS
 from funnelscope.sources.warehouse import Warehouse
@@ -33,6 +33,20 @@ def organize_warehouse(
     if n_buckets is None:
         n_buckets = buckets_for(warehouse.history.count(), spark.sparkContext.defaultParallelism)
     write_layout(Layout(spark, target, n_buckets), warehouse.history, warehouse.deals)
+    return _per_month(Warehouse(spark, target).history)
 
-    months = Warehouse(spark, target).history.groupBy(month_of("edit_ts").alias("edit_month"))
+
+def deliver_edits(spark: SparkSession, source: str, *, edits: str) -> DataFrame:
+    """Add a Parquet table of new edits to an organized warehouse; return their counts per month.
+
+    They are sorted and sampled like the rest of the log, but stay outside its buckets until the
+    warehouse is organized again. Edits that are added twice are redeliveries like any other.
+    """
+    if (layout := Warehouse(spark, source).layout) is None:
+        raise ValueError(f"{source} is not organized; put the files into its field_history.parquet")
+    return _per_month(add_delivery(layout, spark.read.parquet(edits)))
+
+
+def _per_month(edits: DataFrame) -> DataFrame:
+    months = edits.groupBy(month_of("edit_ts").alias("edit_month"))
     return months.agg(*named(n_rows=F.count("*"), n_deals=F.count_distinct("opportunity_id")))

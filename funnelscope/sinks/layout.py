@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.dates import day_of
-from funnelscope.operators.skew import SAMPLES_PER_SLICE, hot_values, probe
+from funnelscope.operators.skew import SAMPLES_PER_SLICE, hot_values, probe, probe_size
 from funnelscope.sinks.markers import Markers
 from funnelscope.sources.layout import BUCKET_COUNT, FILE_IDENTITY, FLOODED, SAMPLE, Layout
 from funnelscope.sources.schemas import conform
@@ -34,18 +34,20 @@ def write_layout(layout: Layout, history: DataFrame, deals: DataFrame) -> None:
     flooded = [deal for tier in hot_values(history, "opportunity_id").values() for deal in tier]
     dated, is_flooded = _dated(history), F.col("opportunity_id").isin(flooded)
 
-    spread = dated.where(is_flooded).orderBy("edit_date", "event_seq", F.spark_partition_id())
+    spread = _by_day(dated.where(is_flooded))
     spread.write.options(**options).parquet(f"{layout.log_folder}/{FLOODED}")
     layout.ordinary_edits.write(dated.where(~is_flooded), **options)
     layout.deal_table.write(deals)
-    _busy_sample(layout).write.parquet(f"{layout.log_folder}/{SAMPLE}")
+    _store_sample(layout, layout.edits())
     Markers(layout.spark, f"{layout.log_folder}/{BUCKET_COUNT}").add(str(layout.n_buckets))
 
 
-def add_delivery(layout: Layout, edits: DataFrame) -> None:
-    """Add edits as a part of their own. Adding them twice is a redelivery like any other."""
-    part = f"{layout.log_folder}/part=delivery-{uuid.uuid4().hex}"
-    _dated(conform(edits, "field_history")).orderBy("edit_date", "event_seq").write.parquet(part)
+def add_delivery(layout: Layout, edits: DataFrame) -> DataFrame:
+    """Add edits as a part of their own, with a sample, and return them as stored."""
+    part, dated = f"part=delivery-{uuid.uuid4().hex}", _dated(conform(edits, "field_history"))
+    _by_day(dated).write.parquet(f"{layout.log_folder}/{part}")
+    _store_sample(layout, layout.edits(part))
+    return layout.edits(part)
 
 
 def _dated(edits: DataFrame) -> DataFrame:
@@ -53,8 +55,15 @@ def _dated(edits: DataFrame) -> DataFrame:
     return edits.withColumn("edit_date", day_of("edit_ts"))
 
 
-def _busy_sample(layout: Layout) -> DataFrame:
-    """A bounded sample of the stored log, less the deals that are too rare in it to be cut."""
-    sample = probe(layout.all_edits().select("*", *FILE_IDENTITY))
+def _by_day(dated: DataFrame) -> DataFrame:
+    """Ranges that share out even a single day's flood, or the copies of a single edit."""
+    return dated.orderBy("edit_date", "event_seq", F.spark_partition_id())
+
+
+def _store_sample(layout: Layout, stored: DataFrame) -> None:
+    """Store a bounded sample of some parts, less the deals that are too rare in it to be cut."""
+    rate = min(1.0, probe_size(stored) / max(stored.count(), 1))
+    sample = probe(stored.select("*", *FILE_IDENTITY)).withColumn("priority", F.rand() * rate)
     counted = sample.withColumn("n", F.count("*").over(Window.partitionBy("opportunity_id")))
-    return counted.where(F.col("n") >= SAMPLES_PER_SLICE).drop("n")
+    busy = counted.where(F.col("n") >= SAMPLES_PER_SLICE).drop("n")
+    busy.write.parquet(f"{layout.log_folder}/{SAMPLE}/{uuid.uuid4().hex}")

@@ -6,7 +6,7 @@ Its edit log is a folder of parts, each in order of a date column, `edit_date`:
 - `part=flooded` has the deals that would swamp a bucket, spread over many files;
 - any other part is a later delivery.
 
-Beside them lies a sample of the busy deals' edits, which spares ordered jobs their sampling pass.
+Each load also stores a sample of its busy deals, which spares ordered jobs their sampling pass.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from funnelscope.operators.skew import probe_size
 from funnelscope.session import file_names, hadoop_path, path_exists
 from funnelscope.sources.schemas import conform, ddl
 
@@ -31,7 +31,7 @@ _BUCKET_FILE = re.compile(r"_\d{5,}\.c\d+[^/]*\Z")
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A folder of Parquet files in buckets by deal, which the session's catalog knows as a table."""
+    """A folder of Parquet files in buckets by deal, known to the session's catalog as a table."""
 
     spark: SparkSession
     path: str
@@ -80,7 +80,7 @@ class Layout:
         if not path_exists(spark, f"{log}/{FLOODED}"):
             return None
         if not (counts := file_names(spark, f"{log}/{BUCKET_COUNT}")):
-            raise FileNotFoundError(f"{folder} was not organized to the end; its log may lack edits")
+            raise FileNotFoundError(f"{folder} was not organized to the end, and may lack edits")
         return cls(spark, folder, int(counts[-1]))
 
     @property
@@ -94,17 +94,18 @@ class Layout:
 
     @property
     def deal_table(self) -> BucketedTable:
-        path = f"{self.folder}/opportunities.parquet"
-        return BucketedTable(self.spark, path, ddl("opportunities"), self.n_buckets, "opportunity_id")
+        path, schema = f"{self.folder}/opportunities.parquet", ddl("opportunities")
+        return BucketedTable(self.spark, path, schema, self.n_buckets, "opportunity_id")
 
-    def all_edits(self) -> DataFrame:
-        return self.spark.read.schema(_DATED_LOG).parquet(self.log_folder, recursiveFileLookup=True)
+    def edits(self, *parts: str) -> DataFrame:
+        """The edits of some parts, by default of all. `edit_date` is null where a file has none."""
+        paths = [f"{self.log_folder}/{part}" for part in parts] or [self.log_folder]
+        return self.spark.read.schema(_DATED_LOG).parquet(*paths, recursiveFileLookup=True)
 
     def loose_edits(self) -> DataFrame:
         """The edits outside the buckets: those of flooded deals, and later deliveries."""
         names = file_names(self.spark, self.log_folder)
-        parts = [f"{self.log_folder}/{n}" for n in names if n != ORDINARY and n[0] not in "_."]
-        return self.spark.read.schema(_DATED_LOG).parquet(*parts, recursiveFileLookup=True)
+        return self.edits(*(name for name in names if name != ORDINARY and name[0] not in "_."))
 
     def deals(self, plain: DataFrame) -> DataFrame:
         """The deals in their buckets, unless the table has since been replaced by `plain` files."""
@@ -114,9 +115,11 @@ class Layout:
     def sample(self) -> DataFrame:
         """The stored sample of busy deals' edits, less any whose file has gone or changed.
 
-        So every row is in the log, however old the sample is. An old one only spreads work less well.
+        So every row is in the log, however stale the sample is. The loads' samples merge into one
+        of bounded size, as a row's `priority` is a random draw scaled by its load's sampling rate.
         """
-        listing = self.spark.read.format("binaryFile").load(self.log_folder, recursiveFileLookup=True)
-        files = listing.select(*FILE_IDENTITY)
-        stored = self.spark.read.parquet(f"{self.log_folder}/{SAMPLE}")
-        return conform(stored.join(files, files.columns, "left_semi"), "field_history")
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        stored = reader.parquet(f"{self.log_folder}/{SAMPLE}")
+        files = reader.format("binaryFile").load(self.log_folder).select(*FILE_IDENTITY)
+        present = stored.join(files, files.columns, "left_semi")
+        return conform(present.orderBy("priority").limit(probe_size(present)), "field_history")

@@ -67,7 +67,8 @@ class Warehouse:
         lookup = deals(self.layout.deals(self.deals))
         ordinary = edits(_in_window(self.layout.ordinary_edits.read(), window))
         loose = edits(_in_window(self.layout.loose_edits(), window))
-        needed = lookup.join(loose.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
+        loose_ids = loose.select("opportunity_id").distinct()
+        needed = lookup.join(loose_ids, "opportunity_id", "left_semi")
         in_buckets = ordinary.join(lookup, "opportunity_id", how)
         return in_buckets.unionByName(with_deal(loose, materialize(needed), how))
 
@@ -119,7 +120,7 @@ class Warehouse:
         """The log as it is stored: organized, as a versioned table, or as plain files."""
         path = self._path("field_history")
         if self.layout:
-            return self.layout.all_edits()
+            return self.layout.edits()
         if path_exists(self.spark, f"{path}/_commits"):
             return read_stored(self.spark, path)
         return self.spark.read.parquet(path)

@@ -3,15 +3,15 @@
 import re
 import shutil
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.catalog import jobs
 from funnelscope.operators import timeline
-from funnelscope.plans.history.organizing import organize_warehouse
-from funnelscope.sinks.layout import add_delivery, buckets_for
+from funnelscope.operators.skew import probe_size
+from funnelscope.plans.history.organizing import deliver_edits, organize_warehouse
+from funnelscope.sinks.layout import buckets_for
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples
 from tests.support.metrics import run_and_measure
@@ -23,6 +23,7 @@ from tests.support.tables import (
     deliver,
     edit,
     read_rows,
+    write_rows,
     write_warehouse,
 )
 
@@ -32,6 +33,11 @@ def organize(spark, source, folder):
     return str(folder)
 
 
+def add(spark, folder, edits, tmp_path):
+    write_rows(tmp_path / "new.parquet", "field_history", edits)
+    return deliver_edits(spark, folder, edits=str(tmp_path / "new.parquet"))
+
+
 def flood(deal_id, year, n_edits):
     days = (datetime(year, 1 + n % 12, 1 + n % 28) for n in range(n_edits))
     return [edit(deal_id, day, PROSPECT, QUALIFIED) for day in days]
@@ -109,7 +115,7 @@ def test_later_deliveries_and_a_new_deal_table_are_used(shuffling, flooded, floo
     shutil.copytree(flooded, folder, ignore=shutil.ignore_patterns("opportunities.parquet"))
     added, dropped_in = flood("new flood", 2016, 900) + flooded_log[::9], flood("d7", 2016, 30)
     deals = [deal(name, deal_type="Renewal") for name in ("hot", "new flood", "d7", "d8")]
-    add_delivery(Warehouse(shuffling, folder).layout, frame(shuffling, tmp_path / "added", added))
+    add(shuffling, folder, added, tmp_path)
     deliver(folder, "field_history", dropped_in)
     deliver(folder, "opportunities", deals)
     log = flooded_log + added + dropped_in
@@ -118,11 +124,15 @@ def test_later_deliveries_and_a_new_deal_table_are_used(shuffling, flooded, floo
         assert_as_defined(jobs()[job](shuffling, folder), plain, job)
 
 
-def frame(spark, folder, edits):
-    return Warehouse(spark, write_warehouse(folder, field_history=edits)).history
+def test_a_delivered_flood_joins_a_sample_that_stays_bounded(spark, flooded, tmp_path):
+    folder = str(shutil.copytree(flooded, tmp_path / "grown"))
+    assert add(spark, folder, flood("new", 2016, 9_000), tmp_path).count() == 12
+    sample = Warehouse(spark, folder).history_sample()
+    counts = dict(tuples(sample.groupBy("opportunity_id").count()))
+    assert sum(counts.values()) == probe_size(sample) and 6 < counts["new"] / counts["hot"] < 13
 
 
-def test_sampled_edits_that_have_left_the_log_do_not_come_back(spark, flooded, flooded_log, tmp_path):
+def test_sampled_edits_that_left_the_log_do_not_come_back(spark, flooded, flooded_log, tmp_path):
     def flooded_files(folder, names):
         return names if folder.endswith("part=flooded") else []
 
@@ -145,7 +155,9 @@ def test_a_used_target_and_a_half_written_one_are_refused(spark, awkward, target
     with pytest.raises(FileNotFoundError, match="not organized to the end"):
         jobs()["rate_snapshot"](spark, target)
     with pytest.raises(FileExistsError):
-        organize(spark, awkward, Path(target))
+        organize(spark, awkward, target)
+    with pytest.raises(ValueError, match="is not organized"):
+        deliver_edits(spark, awkward, edits=f"{awkward}/field_history.parquet")
 
 
 def test_buckets_grow_with_the_log():
