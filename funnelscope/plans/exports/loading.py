@@ -6,7 +6,7 @@ warehouse's archive of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
@@ -16,7 +16,7 @@ from funnelscope.operators.partners import exclude_partner_deals
 from funnelscope.plans.exports import inputs
 from funnelscope.plans.history.tables import CLEAN_CSV
 from funnelscope.session import output_folder
-from funnelscope.sinks.files import write_clean_csv, write_table
+from funnelscope.sinks.files import write_clean_csv, write_counts, write_table
 from funnelscope.sources.csv_exports import parse_export_lines
 from funnelscope.sources.exports import RECORD_COLUMNS, accepted
 from funnelscope.sources.warehouse import Warehouse
@@ -65,13 +65,19 @@ def clean_workbook_exports(
     workbook_folder: str | None = None,
     partner_report: str | None = None,
 ) -> DataFrame:
-    """Turn history workbooks into a clean history in CSV, without partner deals."""
+    """Turn history workbooks into a clean history in CSV, without partner deals.
+
+    `workbook_cleaning_report` says how many values were scrubbed, filled in and renamed.
+    """
     warehouse, target = Warehouse(spark, source), output_folder(spark, target)
     records = inputs.load_workbooks(inputs.workbook_files(warehouse, workbook_folder), target)
     report = inputs.partner_rows(warehouse, partner_report)
     direct = exclude_partner_deals(records, report, edit_id="row_no")
-    clean = clean_history(direct, warehouse.funnel, warehouse.noise_values)
-    return write_clean_csv(clean, f"{target}/{CLEAN_CSV}")
+    metrics = Observation()
+    clean = clean_history(direct, warehouse.funnel, warehouse.noise_values, metrics)
+    written = write_clean_csv(clean, f"{target}/{CLEAN_CSV}")
+    write_counts(spark, metrics.get, f"{target}/workbook_cleaning_report")
+    return written
 
 
 def consolidate_exports(

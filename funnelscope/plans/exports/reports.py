@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
+from funnelscope.functions.dates import instant
 from funnelscope.operators.cleaning import clean_values, drop_staff_edits
 from funnelscope.operators.dwell import with_days_in_stage
 from funnelscope.operators.losses import events_and_days, in_fiscal_years, reported_losses
@@ -97,7 +98,10 @@ def loss_analysis_report(
     needed = ["opportunity_id", "edit_ts", "field_event", *move]
     records = inputs.load_export_lines(inputs.export_lines(warehouse, csv_folder), target, needed)
     edits = drop_staff_edits(records).select("opportunity_id", *order, *move)
-    clean = clean_values(with_days_in_stage(edits, order), warehouse.funnel, warehouse.noise_values)
+    span = RateWindow.fiscal_years(min(fiscal_years), max(fiscal_years))
+    earlier = edits.where(F.col("edit_ts") < instant(span.start))
+    timed = with_days_in_stage(edits.where(span.holds("edit_ts")), order, earlier=earlier)
+    clean = clean_values(timed, warehouse.funnel, warehouse.noise_values)
     lost = reported_losses(clean, warehouse.funnel, fiscal_years, narrow)
     quarters = lost.groupBy("fiscal_year", "fiscal_period", *move)
     totals = materialize(quarters.agg(*events_and_days()))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,14 +18,12 @@ from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
 from funnelscope.plans.defaults import ANCHOR
 from funnelscope.plans.scopes import timed_history
 from funnelscope.session import output_folder
-from funnelscope.sinks.files import write_clean_csv, write_csv, write_json_lines, write_table
+from funnelscope.sinks.files import write_clean_csv, write_csv, write_counts, write_table
 from funnelscope.sources.schemas import SCHEMAS
 from funnelscope.sources.warehouse import Warehouse
 
 CLEAN_CSV = "clean_history_csv"
 
-_log = logging.getLogger(__name__)
-
 
 def extract_history(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The extract behind a snapshot: a year of tracked edits with their deal and owner, as is."""
@@ -72,10 +69,7 @@ def _store_clean_history(warehouse: Warehouse, target: str) -> tuple[DataFrame,
         "edit_month",
     )
     table = write_table(rows, f"{target}/clean_history")
-    _log.info("cleaned the log: %s", metrics.get)
-    counts = {name: F.lit(count).cast("bigint") for name, count in metrics.get.items()}
-    report = warehouse.spark.range(1, numPartitions=1).select(*named(**counts))
-    return table, write_json_lines(report, f"{target}/cleaning_report")
+    return table, write_counts(warehouse.spark, metrics.get, f"{target}/cleaning_report")
 
 
 def export_clean_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -116,7 +110,7 @@ def wide_clean_history(spark: SparkSession, source: str, target: str | None = No
 
 
 def compute_wide_history(warehouse: Warehouse, years: Sequence[int] | None = None) -> DataFrame:
-    """The rows of `wide_clean_history`, or those that span some fiscal years. Unknown deals stay."""
+    """The rows of `wide_clean_history`, or those from the first to the last of some years."""
     funnel = warehouse.funnel
     return with_fiscal_calendar(timed_history(warehouse, years, with_deals=True)).select(
         "event_seq",

@@ -6,10 +6,10 @@ Writing again replaces the earlier output, so a job that was stopped is simply r
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.session import file_names
@@ -81,5 +81,12 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).option("mode", "FAILFAST").json(path)
 
 
+def write_counts(spark: SparkSession, counts: Mapping[str, int], path: str) -> DataFrame:
+    """Log a job's own counts and write them as one JSON object; return it as read back."""
+    _log.info("counted %s", counts)
+    columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    return write_json_lines(spark.range(1, numPartitions=1).select(*columns), path)
+
+
 def _stored(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)

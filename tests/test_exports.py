@@ -80,7 +80,7 @@ def test_lines_are_numbered_without_a_shuffle_unless_blocks_are_too_many(shuffli
     assert_same_rows(joined, in_place)
 
 
-def test_lines_are_not_misnumbered_when_files_are_cut_otherwise_on_the_second_pass(spark, csv_folder):
+def test_files_that_are_cut_otherwise_on_the_second_pass_are_not_misnumbered(spark, csv_folder):
     session = spark.newSession()
     lines = read_export_lines(session, csv_folder)
     session.conf.set("spark.sql.files.maxPartitionNum", "1")
@@ -301,3 +301,11 @@ class TestSampleWorkbooks:
             files.setdefault((deal_id, time.date(), *values), []).append(name)
         expected = [(*key, len(names), len(set(names)), min(names)) for key, names in files.items()]
         assert_same_rows(loading.consolidate_exports(spark, sample), expected)
+
+
+@pytest.mark.parametrize("warehouse", ["sample", "empty"])
+def test_the_workbook_cleaner_reports_on_the_rows_that_it_writes(spark, request, target, warehouse):
+    clean = loading.clean_workbook_exports(spark, request.getfixturevalue(warehouse), target)
+    report = spark.read.json(f"{target}/workbook_cleaning_report").first()
+    values = [value for row in tuples(clean, "old_value", "new_value") for value in row]
+    assert (report.n_edits, report.n_filled) == (len(values) / 2, values.count("Created"))
