@@ -52,14 +52,6 @@ def edits_of_deals(edits: DataFrame, deals: DataFrame) -> DataFrame:
     return screened_semi_join(edits, deals, "opportunity_id", spread_by="event_seq")
 
 
-def extract_window(
-    edits: DataFrame, deals: DataFrame, owners: DataFrame, window: RateWindow
-) -> DataFrame:
-    """The window's edits of owned deals, each with the window, its deal and its owner's name."""
-    owned = with_owner(deals, owners)
-    return as_extract(with_deal(edits.where(window.holds("edit_ts")), owned), window)
-
-
 def as_extract(joined: DataFrame, window: RateWindow) -> DataFrame:
     """The extract's columns, from edits that have those of their deal and its owner."""
     return joined.select(

@@ -22,7 +22,7 @@ from funnelscope.operators.extract import (
 def deals_on(history: DataFrame, deals: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each deal once for each date, `as_of`, by whose start it existed, ready for `state_on`.
 
-    Edits are first folded per deal, field and date, so even a flooded deal shuffles only a few rows.
+    Edits are first folded per deal, field and date, so even a flooded deal shuffles few rows.
     """
     days = F.lit(sorted(set(dates)))
     in_force_from = F.array_min(F.filter(days, lambda day: day >= next_midnight("edit_ts")))

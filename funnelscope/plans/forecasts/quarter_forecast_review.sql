@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT CAST(DATE '2013-10-01' + 3 * n * INTERVAL 1 MONTH AS DATE) AS as_of FROM range(13) AS q(n)
+    SELECT CAST(DATE '2013-10-01' + 3 * n * INTERVAL 1 MONTH AS DATE) AS as_of
+    FROM range(13) AS q(n)
 ),
 field_values AS (
     SELECT as_of, opportunity_id, field_event, if(min(edit_ts) <= as_of,
@@ -25,7 +26,8 @@ texts AS (
 states AS (
     SELECT as_of, opportunity_id, rep, spellings.status, probability,
         if(amount SIMILAR TO '[0-9]{1,15}(\.[0-9]+)?', TRY_CAST(amount AS DOUBLE), NULL) AS amount,
-        if(close_date SIMILAR TO '\d{4}-\d\d-\d\d', TRY_CAST(close_date AS DATE), NULL) AS close_date
+        if(close_date SIMILAR TO '\d{4}-\d\d-\d\d', TRY_CAST(close_date AS DATE), NULL)
+            AS close_date
     FROM texts LEFT JOIN spellings USING (spelling) LEFT JOIN funnel_stages USING (stage)
 )
 SELECT year(after.as_of) || 'Q' || quarter(after.as_of) AS fiscal_period, before.rep AS owner_id,
@@ -39,6 +41,8 @@ SELECT year(after.as_of) || 'Q' || quarter(after.as_of) AS fiscal_period, before
         AS n_slipped,
     coalesce(sum(before.amount) FILTER (after.status = 'won'), 0) AS won_amount
 FROM states AS before JOIN states AS after
-    ON after.opportunity_id = before.opportunity_id AND after.as_of = before.as_of + INTERVAL 3 MONTH
-WHERE before.status = 'open' AND before.close_date >= before.as_of AND before.close_date < after.as_of
+    ON after.opportunity_id = before.opportunity_id
+    AND after.as_of = before.as_of + INTERVAL 3 MONTH
+WHERE before.status = 'open'
+    AND before.close_date >= before.as_of AND before.close_date < after.as_of
 GROUP BY ALL

@@ -34,4 +34,6 @@ def archive_old_history(
 def archived_log(
     spark: SparkSession, target: str, archive: str | None = None, live: str | None = None
 ) -> ArchivedLog:
-    return ArchivedLog(spark, archive or f"{target}/archived_history", live or f"{target}/live_history")
+    """The two stores of `archive_old_history`, to read them or to hand them edits directly."""
+    archive, live = archive or f"{target}/archived_history", live or f"{target}/live_history"
+    return ArchivedLog(spark, archive, live)

@@ -17,6 +17,7 @@ from funnelscope.sources.warehouse import Warehouse
 
 
 def id_set_store(spark: SparkSession, target: str) -> RateIdSets:
+    """What these jobs store under a target. Its `members` are the sets as deal ids."""
     return RateIdSets(spark, f"{target}/rate_id_sets")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,8 +47,8 @@ def join_owners(spark: SparkSession, source: str) -> DataFrame:
 def unfiltered_extract(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The window's edits in the extract's layout, before fields and deal types are chosen."""
     warehouse, window = Warehouse(spark, source), RateWindow.trailing(anchor)
-    edits = warehouse.history_in(window)
-    return extract.extract_window(edits, warehouse.deals, warehouse.owners, window)
+    owned = partial(extract.with_owner, owners=warehouse.owners)
+    return extract.as_extract(warehouse.edits_with_deals(window, deals=owned), window)
 
 
 def logged_deal_ids(spark: SparkSession, source: str) -> DataFrame:

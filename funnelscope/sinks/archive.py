@@ -40,9 +40,9 @@ class ArchivedLog:
         if not self.archive.read().where(F.col("fiscal_year") >= first_fiscal_year).isEmpty():
             raise ValueError(f"edits of fiscal {first_fiscal_year} or later are already archived")
         is_old = fiscal_year("edit_ts") < first_fiscal_year
-        offered = conform(self.live.read(), "field_history").union(conform(new_edits, "field_history"))
+        offered = self.live.read().drop("n_archived").union(conform(new_edits, "field_history"))
         with temporary_steps(new_edits.sparkSession):
-            edits = materialize(offered.distinct().withColumn("n_archived", F.lit(0).cast("bigint")))
+            edits = materialize(offered.distinct()).withColumn("n_archived", F.lit(0))
             self._archive(edits.where(is_old))
             rows = edits.where(~is_old).unionByName(materialize(self._carried_in()))
             self._require_all(offered, rows)
@@ -69,7 +69,7 @@ class ArchivedLog:
         held = self.archive.read().select("event_seq").union(live_rows.select("event_seq"))
         n_lost = offered.select("event_seq").distinct().join(held, "event_seq", "left_anti").count()
         if n_lost:
-            raise RuntimeError(f"{n_lost} edits would be in neither store; the live log is unchanged")
+            raise RuntimeError(f"{n_lost} edits would be in neither store; the live log is kept")
 
     def _differs(self, rows: DataFrame) -> bool:
         both = rows.unionByName(self.live.read()).groupBy("event_seq", "n_archived").count()

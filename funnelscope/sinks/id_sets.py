@@ -34,27 +34,19 @@ class RateIdSets:
     def replace(self, runs: DataFrame, funnel: Funnel, anchors: Anchors) -> None:
         """Store the anchors' snapshots from their `disjoint_runs`, and keep all other dates.
 
-        Runs are shuffled to their bucket before they are repeated for their anchors, so the
-        shuffle does not grow with the number of those. An empty cohort has a row without bitmaps.
+        An empty cohort has one row, without bitmaps.
         """
         with temporary_steps(self._spark):
-            runs = materialize(runs.select("opportunity_id", "ordinal", "joins", "converts", "expires"))
+            runs = materialize(runs)
             self._number_new_deals(runs)
-            both = named(
-                cohort=bitmaps.bitmap_of("number"),
-                converted=bitmaps.bitmap_of("number", where=F.col("anchor") >= F.col("converts")),
+            sets = materialize(_as_bitmaps(runs.join(self._numbers.read(), "opportunity_id")))
+            counts = aggregate_onto(
+                grid(self._spark, anchor=range(anchors.count), ordinal=funnel.rated),
+                sets,
+                numerator=bitmaps.set_size("converted"),
+                denominator=bitmaps.set_size("cohort"),
             )
-            sets = materialize(
-                runs.join(self._numbers.read(), "opportunity_id")
-                .select("*", bitmaps.bucket_of("number"))
-                .repartition("ordinal", "bucket")
-                .withColumn("anchor", F.explode(F.sequence("joins", F.col("expires") - 1)))
-                .groupBy("ordinal", "bucket", "anchor")
-                .agg(*both)
-            )
-            every_rate = grid(self._spark, anchor=range(anchors.count), ordinal=funnel.rated)
-            sizes = {"numerator": bitmaps.set_size("converted"), "denominator": bitmaps.set_size("cohort")}
-            rates = with_rate(aggregate_onto(every_rate, sets, **sizes), funnel)
+            rates = with_rate(counts, funnel)
             rows = (
                 sets.join(F.broadcast(rates), ["anchor", "ordinal"])
                 .unionByName(rates.where(F.col("denominator") == 0), allowMissingColumns=True)
@@ -90,7 +82,9 @@ class RateIdSets:
         )
         pairs = ("cohort", "was_in"), ("converted", "was_converted")
         moved = bitmaps.differences(now.join(before, keys, "full"), pairs)
-        states = named(previous_state=_state("was_in", "was_converted"), state=_state("cohort", "converted"))
+        states = named(
+            previous_state=_state("was_in", "was_converted"), state=_state("cohort", "converted")
+        )
         return moved.join(self._numbers.read(), "number").select(*_RATE, "opportunity_id", *states)
 
     def _sets(self) -> DataFrame:
@@ -106,5 +100,21 @@ class RateIdSets:
             self._numbers.append(numbered, f"from-{first}")
 
 
+def _as_bitmaps(runs: DataFrame) -> DataFrame:
+    """Runs go to their bucket before they are repeated for their anchors, so few rows move."""
+    both = named(
+        cohort=bitmaps.bitmap_of("number"),
+        converted=bitmaps.bitmap_of("number", where=F.col("anchor") >= F.col("converts")),
+    )
+    return (
+        runs.select("*", bitmaps.bucket_of("number"))
+        .repartition("ordinal", "bucket")
+        .withColumn("anchor", F.explode(F.sequence("joins", F.col("expires") - 1)))
+        .groupBy("ordinal", "bucket", "anchor")
+        .agg(*both)
+    )
+
+
 def _state(in_cohort: str, converted: str) -> Column:
-    return F.when(F.col(converted), "converted").when(F.col(in_cohort), "unconverted").otherwise("out")
+    of_member = F.when(F.col(converted), "converted").otherwise("unconverted")
+    return F.when(F.col(in_cohort), of_member).otherwise("out")

@@ -112,13 +112,14 @@ def test_earlier_years_are_shuffled_as_one_row_per_deal(spark, sample):
 def test_a_bloom_filter_keeps_the_edits_of_non_members_out_of_the_shuffle(spark, sample, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
     histories = jobs()["cohort_histories"](session, sample)
     histories.explain()
     screened = r"Exchange hashpartitioning\(opportunity_id#\d+, _salt.*\n.*Filter.*might_contain"
     assert re.search(screened, capsys.readouterr().out)
     n_kept, n_tracked = histories.count(), jobs()["filter_tracked_fields"](session, sample).count()
-    assert n_kept <= run_and_measure(histories).shuffled_with("edit_ts") < 1.01 * n_kept < n_tracked / 2
+    n_shuffled = run_and_measure(histories).shuffled_with("edit_ts")
+    assert n_kept <= n_shuffled < 1.01 * n_kept < n_tracked / 2
     assert_as_defined(histories, sample, "cohort_histories")
 
 

@@ -28,14 +28,17 @@ FIRST = [
     edit("a", "2013-01-01", "2", "3", field=None),
     edit("a", "2013-10-01", BUYING, LOST),
 ]
-LATE = [edit("a", "2013-09-30 23:59:59", QUALIFIED, BUYING), edit("A", "2014-10-01", None, PROSPECT)]
+LATE = [
+    edit("a", "2013-09-30 23:59:59", QUALIFIED, BUYING),
+    edit("A", "2014-10-01", None, PROSPECT),
+]
 LIVE = "opportunity_id", "field_event", "new_value", "n_archived"
 
 
 @pytest.fixture
 def deliveries(tmp_path):
     edits = {"first": FIRST * 2, "late": LATE + FIRST[1:3], "all": FIRST + LATE}
-    return {name: write_warehouse(tmp_path / name, field_history=own) for name, own in edits.items()}
+    return {name: write_warehouse(tmp_path / name, field_history=edits[name]) for name in edits}
 
 
 def files_in(folder):

@@ -123,7 +123,8 @@ def test_open_deals_are_counted_at_midnight(run):
         edit("b", "2016-08-18 00:00:01", PROSPECT, QUALIFIED),
     ]
     unedited = deal("c", current_stage="Qualification", created_ts=datetime(2016, 8, 24))
-    weeks = run("open_deals_by_week", field_history=history, opportunities=[*map(deal, "ab"), unedited])
+    deals = [deal("a"), deal("b"), unedited]
+    weeks = run("open_deals_by_week", field_history=history, opportunities=deals)
     assert_same_rows(
         weeks.where(f"{ONLY_QUALIFIED} AND as_of >= '2016-08-11'").drop("stage"),
         [
@@ -207,7 +208,7 @@ def test_a_loss_counts_the_days_since_an_edit_of_an_earlier_year(run):
         edit("d", "2016-10-01", DEFERRED, LOST),
     ]
     losses = run("losses_by_fiscal_year", {"fiscal_years": [2016, 2014]}, field_history=history * 2)
-    assert tuples(losses, "fiscal_year", "n_events", "total_days") == [(2014, 1, 366), (2016, 1, 366)]
+    assert tuples(losses) == [(2014, QUALIFIED, DEFERRED, 1, 366), (2016, LOST, DEFERRED, 1, 366)]
 
 
 def test_the_cleaner_counts_what_it_changes_while_it_writes(spark, tmp_path, target):
