@@ -57,7 +57,7 @@ class Scan:
 
     @property
     def template_sizes(self) -> list[int]:
-        return [len(re.findall(WORD, template.text)) for template in self.templates]
+        return [len(re.findall(WORD, template.text.lower())) for template in self.templates]
 
 
 STANDARD_SCAN = Scan()

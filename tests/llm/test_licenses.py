@@ -116,7 +116,7 @@ def test_notices_add_labels_to_those_of_the_phrases(spark):
 
 
 def test_own_templates_and_an_empty_table(spark):
-    scan = Scan([Template("one", "Copyleft", True), Template("echo", "la la la la", True)])
+    scan = Scan([Template("one", "COPYLEFT", True), Template("echo", "la la la la", True)])
     (row,) = find_licenses(documents(spark, [(1, "la la la la la COPYLEFT")]), scan).collect()
     assert [(s.first_word, s.label) for s in row.spans] == [(0, "echo"), (1, "echo"), (5, "one")]
     assert summarize_licenses(find_licenses(documents(spark, []))).isEmpty()
