@@ -42,14 +42,18 @@ def with_owner(deals: DataFrame, owners: DataFrame, how: str = "inner") -> DataF
     return salted_join(deals, owners, ["owner_id"], how, spread_by="opportunity_id")
 
 
-def with_deal(edits: DataFrame, deals: DataFrame, how: str = "inner") -> DataFrame:
+def with_deal(
+    edits: DataFrame, deals: DataFrame, how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
     """Join every edit to its deal's row, splitting the deals that flood the log."""
-    return salted_join(edits, deals, ["opportunity_id"], how, spread_by="event_seq")
+    return salted_join(edits, deals, ["opportunity_id"], how, spread_by="event_seq", sample=sample)
 
 
-def edits_of_deals(edits: DataFrame, deals: DataFrame) -> DataFrame:
+def edits_of_deals(
+    edits: DataFrame, deals: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
     """The edits of a small share of the deals. Most others are dropped before any shuffle."""
-    return screened_semi_join(edits, deals, "opportunity_id", spread_by="event_seq")
+    return screened_semi_join(edits, deals, "opportunity_id", spread_by="event_seq", sample=sample)
 
 
 def as_extract(joined: DataFrame, window: RateWindow) -> DataFrame:

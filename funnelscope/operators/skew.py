@@ -39,17 +39,24 @@ def probe_size(rows: DataFrame) -> int:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a lookup with few rows per key, splitting the facts of hot keys.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise hot
     values are looked for in the first of `keys`, and only their lookup rows are copied.
-    `spread_by` names a column of the facts that varies within a key.
+    `spread_by` names a column of the facts that varies within a key. A stored `sample` of the facts
+    saves the pass that draws one.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    tiers = {} if will_be_broadcast(lookup) else hot_values(facts, keys[0])
+    tiers = {} if will_be_broadcast(lookup) else hot_values(facts, keys[0], sample)
     if not tiers:
         return facts.join(lookup, list(keys), how)
     salted, copies = _salted(facts, lookup, keys[0], tiers, spread_by)
@@ -57,7 +64,12 @@ def salted_join(
 
 
 def screened_semi_join(
-    facts: DataFrame, wanted: DataFrame, key: str, *, spread_by: str
+    facts: DataFrame,
+    wanted: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The facts whose key is among those `wanted`, where most facts' keys are not.
 
@@ -69,7 +81,7 @@ def screened_semi_join(
     keys = materialize(wanted.select(key).distinct())
     if will_be_broadcast(keys):
         return facts.join(keys, key, "left_semi")
-    salted, copies = _salted(facts, keys, key, hot_values(facts, key), spread_by)
+    salted, copies = _salted(facts, keys, key, hot_values(facts, key, sample), spread_by)
     scan = materialize(copies).where(F.col(_SALT) >= 0)
     return salted.join(scan, [key, _SALT], "left_semi").drop(_SALT)
 
@@ -88,13 +100,13 @@ def _salted(
     return facts.withColumn(_SALT, salt), lookup.withColumn(_SALT, every_salt)
 
 
-def hot_values(rows: DataFrame, key: str) -> dict[int, list]:
+def hot_values(rows: DataFrame, key: str, sample: DataFrame | None = None) -> dict[int, list]:
     """The keys that fill several slices, by the number of salts they need.
 
     That is their number of slices rounded up to a power of two, so there are few tiers, and all
     keys together have at most twice as many salts as there are slices.
     """
-    sampled = _ample_sample(rows.select(key)).rollup(key)
+    sampled = (_ample_sample(rows.select(key)) if sample is None else sample).rollup(key)
     counted = sampled.agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
     frequent = counted.where(F.col("n") >= _HOT_SLICES * SAMPLES_PER_SLICE)
     n_slices, tiers = _n_slices(rows), defaultdict(list)

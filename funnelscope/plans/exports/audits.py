@@ -86,8 +86,9 @@ def reconcile_exports(
     records = accepted(parse_export_lines(inputs.export_lines(warehouse, csv_folder)))
     exported = materialize(edits_of(records, STAGE_FIELD).select(*edit))
     coverage = exported.groupBy("opportunity_id").agg(F.max("edit_date").alias("covered_until"))
+    moves = edits_of(warehouse.history, STAGE_FIELD)
     logged = (
-        with_deal(edits_of(warehouse.history, STAGE_FIELD), coverage)
+        with_deal(moves, coverage, sample=warehouse.history_sample())
         .where(day_of("edit_ts") <= F.col("covered_until"))
         .select(*edit)
     )

@@ -82,7 +82,9 @@ def unusual_deal_histories(
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
     names = named(stage=funnel.name_of("value"), next_stage=funnel.name_of("next_value"))
-    ended = stays(warehouse.history, warehouse.deals, funnel.ordinal_of).dropna(subset="valid_to")
+    history, sample = warehouse.history, warehouse.history_sample()
+    all_stays = stays(history, warehouse.deals, funnel.ordinal_of, sample=sample)
+    ended = all_stays.dropna(subset="valid_to")
     moves = materialize(ended.select("opportunity_id", *names, "days").fillna(_OUTSIDE_FUNNEL))
 
     surprise, n_terms = F.col("order_surprise") + F.col("pace_surprise"), 2 * F.count("*")

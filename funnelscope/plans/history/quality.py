@@ -40,11 +40,13 @@ def history_quality_audit(
         "n_no_owner": is_known & F.col("has_owner").isNull(),
         "n_before_creation": edit_ts < F.col("created_ts"),
     }
-    edits = warehouse.history.select("opportunity_id", *EDIT_ORDER, *named(**own_faults))
+    columns = ["opportunity_id", *EDIT_ORDER, *named(**own_faults)]
+    edits = warehouse.history.select(columns)
+    sample = warehouse.history_sample(lambda log: log.select(columns))
     month = month_of(edit_ts).alias("edit_month")
     counts = {fault: F.count_if(fault) for fault in (*own_faults, *deal_faults)}
     findings = (
-        distinct_edits(edits, deals)
+        distinct_edits(edits, deals, sample=sample)
         .withColumns(deal_faults)
         .groupBy(month)
         .agg(*named(n_events=F.count("*"), **counts))
@@ -55,15 +57,19 @@ def history_quality_audit(
 def history_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
     """Find moves that do not start where the deal's previous one ended: lost or doubled edits."""
     warehouse = Warehouse(spark, source)
-    edits = rename_former_stages(edits_of(warehouse.history, STAGE_FIELD), warehouse.funnel)
-    moves = edits.select("opportunity_id", *EDIT_ORDER, "old_value", "new_value")
+
+    def moves(log: DataFrame) -> DataFrame:
+        edits = rename_former_stages(edits_of(log, STAGE_FIELD), warehouse.funnel)
+        return edits.select("opportunity_id", *EDIT_ORDER, "old_value", "new_value")
+
+    sample = warehouse.history_sample(moves)
     findings = named(
         previous_seq="previous_event_seq",
         expected_value="previous_new_value",
         found_value="old_value",
     )
     return (
-        with_previous(moves, ["new_value"])
+        with_previous(moves(warehouse.history), ["new_value"], sample=sample)
         .select("event_seq", "opportunity_id", "edit_ts", *findings)
         .where(F.col("previous_seq").isNotNull())
         .where(~F.col("found_value").eqNullSafe(F.col("expected_value")))

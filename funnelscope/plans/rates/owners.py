@@ -55,7 +55,8 @@ def rate_by_owner_at_the_time(
     """Credit each stage's rate to the rep who owned the deal when it reached the stage."""
     warehouse = Warehouse(spark, source)
     handovers = edits_of(warehouse.history, OWNER_FIELD)
-    tenures = value_spans(handovers, snapshot_members(warehouse, anchor), "owner_id")
+    sample = warehouse.history_sample(lambda log: edits_of(log, OWNER_FIELD))
+    tenures = value_spans(handovers, snapshot_members(warehouse, anchor), "owner_id", sample=sample)
     reached, start, end = F.col("first_touch_ts"), F.col("valid_from"), F.col("valid_to")
     in_tenure = (start.isNull() | (start <= reached)) & (end.isNull() | (reached < end))
     credited = tenures.where(in_tenure).withColumn("owner_id", F.col("value"))

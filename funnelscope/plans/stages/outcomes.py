@@ -137,7 +137,7 @@ def reopened_deals(spark: SparkSession, source: str) -> DataFrame:
         avg_days_to_reopen=F.avg(days_between("loss.edit_ts", "reopened_ts")),
     )
     return (
-        with_deal(arrived, first_losses)
+        with_deal(arrived, first_losses, sample=warehouse.history_sample())
         .where(arrival() >= F.col("loss"))
         .groupBy("opportunity_id", "loss")
         .agg(*afterwards)

@@ -40,7 +40,8 @@ def unfiltered_cohorts(spark: SparkSession, source: str, *, anchor: date = ANCHO
 def cohort_histories(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:
     """The tracked edits, of any date, of the deals that are in some cohort of a snapshot."""
     warehouse = Warehouse(spark, source)
-    return edits_of_deals(tracked_edits(warehouse.history), snapshot_members(warehouse, anchor))
+    members, sample = snapshot_members(warehouse, anchor), warehouse.history_sample(tracked_edits)
+    return edits_of_deals(tracked_edits(warehouse.history), members, sample)
 
 
 def cohort_size(spark: SparkSession, source: str, *, anchor: date = ANCHOR) -> DataFrame:

@@ -39,7 +39,8 @@ def write_layout(layout: Layout, history: DataFrame, deals: DataFrame) -> None:
     layout.ordinary_edits.write(dated.where(~is_flooded), **options)
     layout.deal_table.write(deals)
     _store_sample(layout, layout.edits())
-    Markers(layout.spark, f"{layout.log_folder}/{BUCKET_COUNT}").add(str(layout.n_buckets))
+    for table in (layout.deal_table.path, layout.log_folder):
+        Markers(layout.spark, f"{table}/{BUCKET_COUNT}").add(str(layout.n_buckets))
 
 
 def add_delivery(layout: Layout, edits: DataFrame) -> DataFrame:

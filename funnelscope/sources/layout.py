@@ -108,9 +108,10 @@ class Layout:
         return self.edits(*(name for name in names if name != ORDINARY and name[0] not in "_."))
 
     def deals(self, plain: DataFrame) -> DataFrame:
-        """The deals in their buckets, unless the table has since been replaced by `plain` files."""
+        """The deals in their buckets, or as `plain` files if the table has been changed since."""
+        counts = file_names(self.spark, f"{self.deal_table.path}/{BUCKET_COUNT}")
         is_bucketed = all(map(_BUCKET_FILE.search, plain.inputFiles()))
-        return self.deal_table.read() if is_bucketed else plain
+        return self.deal_table.read() if is_bucketed and counts == [str(self.n_buckets)] else plain
 
     def sample(self) -> DataFrame:
         """The stored sample of busy deals' edits, less any whose file has gone or changed.

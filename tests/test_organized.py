@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.catalog import jobs
-from funnelscope.operators import timeline
+from funnelscope.operators import skew, timeline
+from funnelscope.operators.estimates import input_bytes
 from funnelscope.operators.skew import probe_size
 from funnelscope.plans.history.organizing import deliver_edits, organize_warehouse
 from funnelscope.sinks.layout import buckets_for
@@ -67,19 +68,47 @@ def flooded(spark, flooded_log, tmp_path_factory):
         "join_opportunities",
         "extract_history",
         "export_clean_history",
+        "rate_snapshot",
+        "stream_deal_state",
+    ],
+)
+def test_results_are_those_of_the_source(shuffling, sample, organized, job):
+    assert_as_defined(jobs()[job](shuffling, organized), sample, job)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
         "days_in_stage",
         "stage_intervals",
         "stalled_deals",
         "expand_skipped_stages",
+        "first_event_per_deal",
         "column_completeness",
-        "rate_snapshot",
-        "stream_deal_state",
+        "history_quality_audit",
+        "history_chain_breaks",
+        "rate_by_owner_at_the_time",
+        "cohort_histories",
+        "reopened_deals",
     ],
 )
-def test_results_are_those_of_the_source(shuffling, sample, organized, job):
+def test_the_stored_sample_stands_in_for_a_pass(shuffling, sample, organized, monkeypatch, job):
+    def size_of_another_table(rows):
+        assert not any("field_history" in path for path in rows.inputFiles())
+        return input_bytes(rows)
+
+    monkeypatch.setattr(skew, "input_bytes", size_of_another_table)
     assert_as_defined(jobs()[job](shuffling, organized), sample, job)
 
 
+def test_deals_in_another_number_of_buckets_are_not_trusted(shuffling, flooded, tmp_path):
+    folder, other = tmp_path / "mixed", tmp_path / "other"
+    organize_warehouse(shuffling, flooded, str(other), n_buckets=3)
+    shutil.copytree(flooded, folder, ignore=shutil.ignore_patterns("opportunities.parquet"))
+    shutil.copytree(other / "opportunities.parquet", folder / "opportunities.parquet")
+    assert jobs()["join_opportunities"](shuffling, str(folder)).count() == 3_000
+
+
 def test_a_snapshot_reads_about_a_year_of_rows(spark, sample, organized):
     anchor, window = date(2014, 9, 1), jobs()["filter_trailing_window"]
     n_wanted = window(spark, sample, anchor=anchor).count()
