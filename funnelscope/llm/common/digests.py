@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.common.ranks import with_rank
+from funnelscope.llm.common.ranks import PLACE, as_slices, in_ranges
+from funnelscope.session import materialize
 
 _BLOCK_VALUES = 4_096
 
@@ -22,10 +23,11 @@ def list_digests(rows: DataFrame, key: str, value: str) -> DataFrame:
     Sorting and joining are spread over the cluster, in blocks. The hash itself must read a list in
     order, so a key's blocks stream through one task, which holds only a batch of them at a time.
     """
-    ranked = with_rank(rows.select(key, value).dropna(subset=value), [key], [value])
+    known = rows.select(key, value).dropna(subset=value)
+    numbered = materialize(as_slices(in_ranges(known, key, value), key, value))
     listed = F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), ",")
-    block = F.expr(f"rank div {_BLOCK_VALUES:d}").alias("block")
-    blocks = ranked.groupBy(key, block).agg(listed.cast("binary").alias("listed"))
+    block = F.expr(f"{PLACE} div {_BLOCK_VALUES:d}").alias("block")
+    blocks = numbered.groupBy(key, block).agg(listed.cast("binary").alias("listed"))
 
     def finish(own: bytes, parts: Iterator[tuple[bytes, bytes]]) -> dict[str, object]:
         state = sha256(next(parts)[1])

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import ColumnLike, named
+from funnelscope.functions.columns import named, record
 from funnelscope.llm.common.arrays import as_binaries, bytes_of, run_starts, unroll
 from funnelscope.llm.common.ranks import with_rank
 from funnelscope.llm.common.rows import broadcast_if_few, look_up
@@ -84,7 +84,11 @@ def prefix_trie(
     the root, with no turns. Without any conversation there is not even a root. A text of any
     length is hashed where it lies and never shuffled.
     """
-    paths = materialize(_paths(turns, conversations, sharding.layer_turns))
+    layered = _in_layers(materialize(_hashed(turns)), sharding.layer_turns)
+    if conversations is not None:
+        ids = conversations.select(F.col("conv_id").cast("long"), F.lit(0).alias("layer"))
+        layered = layered.unionByName(ids, allowMissingColumns=True)
+    paths = _paths(materialize(_segments(layered)), sharding.layer_turns)
     deep = paths.where(F.col("layer") > 0)
     if not deep.isEmpty():
         below = materialize(_handed_up(deep, _layer_nodes(deep, sharding)))
@@ -99,17 +103,53 @@ def prefix_trie(
     return Trie(nodes.select("node", "parent", depth.alias("depth"), *described), ends)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, layer_turns: int) -> DataFrame:
-    """Per conversation and `layer`: the `path`, each step's `n_bytes`, and any `end` node."""
-    step = F.struct("rank", "n_bytes", _hexadecimal("high", "low").alias("name"))
-    in_order = F.sort_array(F.collect_list(F.when(~F.col("is_end"), step)))
-    sums = (F.coalesce(F.bit_xor(half), F.lit(0)).alias(half) for half in ("high", "low"))
-    segments = materialize(
-        _steps(turns, conversations)
-        .groupBy("conv_id", F.expr(f"rank div {layer_turns:d}").alias("layer"))
-        .agg(in_order.alias("steps"), *sums)
-        .withColumn("segment", F.struct("conv_id", "layer"))
-    )
+def _hashed(turns: DataFrame) -> DataFrame:
+    """Each turn as a `digest` of its role and text, with the text's `n_bytes`."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
+    said = named(digest=F.substring(digest, 1, _STEP_BYTES), n_bytes=F.octet_length(text))
+    return turns.select(F.col("conv_id").cast("long"), "turn", *said)
+
+
+def _in_layers(hashed: DataFrame, layer_turns: int) -> DataFrame:
+    """Add each turn's `layer`. Only the turns of long conversations have to be ranked for that.
+
+    Each of those also gets a row without a turn, so that its last layer is never a full one.
+    """
+    lengths = hashed.groupBy("conv_id").agg(F.count("*").alias("n_turns"))
+    long = materialize(lengths.where(F.col("n_turns") >= layer_turns))
+    if long.isEmpty():
+        return hashed.withColumn("layer", F.lit(0).cast("long"))
+    key = F.xxhash64("conv_id").alias("key")
+    listed = long.groupBy(key).agg(F.max("n_turns").alias("n_turns"))
+    marked = look_up(hashed.select("*", key), listed, "key", spread_by="turn")
+    is_short = F.col("n_turns").isNull()
+    ranked = with_rank(marked.where(~is_short), ["conv_id"], ["turn", "digest"])
+    rows = ranked.unionByName(marked.where(is_short).withColumn("rank", F.lit(0)))
+    ends = long.withColumnRenamed("n_turns", "rank")
+    layer = F.expr(f"rank div {layer_turns:d}").alias("layer")
+    return rows.unionByName(ends, allowMissingColumns=True).select(*hashed.columns, layer)
+
+
+def _segments(layered: DataFrame) -> DataFrame:
+    """Per conversation and `layer`: its `steps` in order, and the halves of their exclusive or."""
+
+    def step(turn: Column, place: Column) -> Column:
+        high = F.xxhash64("layer", place, turn["digest"])
+        low = F.xxhash64(turn["digest"], place, "layer")
+        return record(high=high, low=low, n_bytes=turn["n_bytes"])
+
+    def combined(half: str) -> Column:
+        return F.aggregate(f"steps.{half}", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+    said = F.when(F.col("digest").isNotNull(), F.struct("turn", "digest", "n_bytes"))
+    steps = F.transform(F.sort_array(F.collect_list(said)), step).alias("steps")
+    added = named(high=combined("high"), low=combined("low"), segment=F.struct("conv_id", "layer"))
+    return layered.groupBy("conv_id", "layer").agg(steps).select("*", *added)
+
+
+def _paths(segments: DataFrame, layer_turns: int) -> DataFrame:
+    """Each stored segment's `path` from its top node, each step's `n_bytes`, and any `end` node."""
     is_last = F.size("steps") < layer_turns
     downward = Window.partitionBy("conv_id").orderBy("layer")
     earlier = downward.rowsBetween(Window.unboundedPreceding, -1)
@@ -117,9 +157,10 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, layer_turns: int)
     stacked = materialize(segments.where((F.col("layer") > 0) | ~is_last).select("segment", *tops))
 
     high, low = (F.coalesce(f"top_{half}", F.lit(0)) for half in ("high", "low"))
+    steps = F.transform("steps", lambda step: _hexadecimal(step["high"], step["low"]))
     bottom = _hexadecimal(high.bitwiseXOR(F.col("high")), low.bitwiseXOR(F.col("low")))
     columns = named(
-        path=F.unhex(F.concat(_hexadecimal(high, low), F.array_join("steps.name", ""))),
+        path=F.unhex(F.concat(_hexadecimal(high, low), F.array_join(steps, ""))),
         n_bytes=F.array_prepend("steps.n_bytes", 0),
         end=F.when(is_last, F.unhex(bottom)),
         **dict.fromkeys(_SUBTREE, F.lit(0).cast("long")),
@@ -128,24 +169,7 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, layer_turns: int)
     return joined.select("segment", "conv_id", "layer", *columns)
 
 
-def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each turn with its `rank` and its step's halves; last for each id, a row that `is_end`."""
-    conv_id = F.col("conv_id").cast("long")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    said = named(digest=F.substring(digest, 1, _STEP_BYTES), n_bytes=F.octet_length(text))
-    hashed = materialize(turns.select(conv_id, "turn", *said, F.lit(False).alias("is_end")))
-    ids = hashed.select("conv_id")
-    if conversations is not None:
-        ids = ids.union(conversations.select(conv_id))
-    ends = ids.distinct().withColumn("is_end", F.lit(True))
-    rows = hashed.unionByName(ends, allowMissingColumns=True)
-    halves = {"high": F.xxhash64("rank", "digest"), "low": F.xxhash64("digest", "rank")}
-    ranked = with_rank(rows, ["conv_id"], ["is_end", "turn", "digest"])
-    return ranked.withColumns({name: F.when(~F.col("is_end"), own) for name, own in halves.items()})
-
-
-def _hexadecimal(high: ColumnLike, low: ColumnLike) -> Column:
+def _hexadecimal(high: Column, low: Column) -> Column:
     return F.concat(*(F.lpad(F.hex(half), _STEP_BYTES, "0") for half in (high, low)))
 
 
