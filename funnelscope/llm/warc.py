@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from funnelscope.functions.columns import named, total
 from funnelscope.llm.common.arrays import in_chunks
 from funnelscope.llm.common.rows import look_up
+from funnelscope.llm.common.shipping import use_small_batches
 from funnelscope.llm.common.storage import claim_folder, new_file, open_file, part_name
 from funnelscope.llm.warc_records import BLANK_LINE, Gap, Record, gzip_record, salvage, sha1_base32
 from funnelscope.operators.skew import salted_join
@@ -79,6 +80,7 @@ def write_warc(
     page of any length is one record, and its task holds a few copies of it while writing.
     """
     address = claim_folder(pages.sparkSession, folder)
+    use_small_batches(pages.sparkSession)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(

@@ -6,7 +6,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -73,6 +74,10 @@ class Gap(NamedTuple):
     reason: str
 
 
+# What was read at some place, and where it ends.
+_Found = tuple[Iterable[Record | Gap], int]
+
+
 class _Damage(Exception):
     """A check has failed."""
 
@@ -98,14 +103,17 @@ def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
     it are in memory at a time. What a member holds is reported with the member's offsets.
     """
 
-    def member_or_record(start: int) -> list[Record | Gap]:
+    def member_or_record(file: pa.NativeFile, start: int) -> _Found:
         if file.read_at(len(_MEMBER_START), start) != _MEMBER_START:
-            return [_record_at(file, start)]
+            return _plain_record(file, start)
         content = _Member(file, start)
-        found = list(_walk(content, lambda at: [_record_at(content, at)]))
-        if not any(isinstance(item, Record) for item in found):
-            raise _Damage(found[0].reason if found else "empty gzip member")
-        return [item._replace(start=start, end=content.end) for item in found]
+        inside = _walk(content, _plain_record)
+        # Only a record ends a gap, so a member that has any has one among its first two entries.
+        first = list(islice(inside, 2))
+        if not any(isinstance(item, Record) for item in first):
+            raise _Damage(first[0].reason if first else "empty gzip member")
+        placed = (item._replace(start=start, end=content.end) for item in chain(first, inside))
+        return placed, content.end
 
     return _walk(file, member_or_record)
 
@@ -159,13 +167,11 @@ class _Member:
         return b"".join(parts), place
 
 
-def _walk(
-    file: pa.NativeFile | _Member, read_at: Callable[[int], list[Record | Gap]]
-) -> Iterator[Record | Gap]:
+def _walk(file: pa.NativeFile | _Member, read_at: Callable[..., _Found]) -> Iterator[Record | Gap]:
     place, size, gap = 0, file.size(), None
     while place < size:
         try:
-            found = read_at(place)
+            found, end = read_at(file, place)
         except _Damage as damage:
             gap = gap or Gap(place, size, str(damage))
             place = _next_start(file, place + 1)
@@ -173,7 +179,7 @@ def _walk(
         if gap:
             yield gap._replace(end=place)
         yield from found
-        place, gap = found[-1].end, None
+        place, gap = end, None
     if gap:
         yield gap
 
@@ -185,6 +191,11 @@ def _next_start(file: pa.NativeFile | _Member, place: int) -> int:
     return file.size()
 
 
+def _plain_record(file: pa.NativeFile | _Member, start: int) -> _Found:
+    record = _record_at(file, start)
+    return [record], record.end
+
+
 def _record_at(file: pa.NativeFile | _Member, start: int) -> Record:
     headers, block_start = _head_at(file, start)
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
