@@ -14,33 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named, total
-from funnelscope.llm.common.arrays import (
-    as_binaries,
-    as_lists,
-    bounds_of,
-    bytes_of,
-    in_chunks,
-    run_sums,
-    tally,
-)
+from funnelscope.llm.common.arrays import as_lists, bounds_of, in_chunks, tally
 from funnelscope.llm.common.rows import id_and_text
 from funnelscope.llm.common.shipping import Shipped, use_small_batches
-from funnelscope.llm.tokenizer_pair import PairEncoder, TokenizerPair, TokenTables, interleave
+from funnelscope.llm.token_links import Tokens, group_labels, token_chunks
+from funnelscope.llm.tokenizer_pair import PairEncoder, TokenizerPair, TokenTables
 from funnelscope.session import materialize
 
 BROADCAST_PAIRS = 1_000_000
 
-_BLOCK_BYTES = 1 << 20
 _PENDING_LINKS = 1 << 21
 _MAX_ADDERS = 64
 _PAIR = ("a_id", "b_id")
-# What follows an id in a group's text: within a side, after A's side, after B's, and at the end.
-_MARKS = (",", "|", ";", "")
 
 
 class Alignment:
@@ -60,7 +49,7 @@ class Alignment:
         use_small_batches(docs.sparkSession)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, "text", _BLOCK_BYTES // 2):
+            for chunk in in_chunks(batches, "text"):
                 a_ids, b_ids = shipped.value.encode(chunk["text"])
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "a_ids": a_ids, "b_ids": b_ids})
 
@@ -76,10 +65,9 @@ class Alignment:
         tables = self._tables
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            n_ids = max(len(tables.value.a_sizes), len(tables.value.b_sizes))
-            labels = pa.array(f"{n}{mark}" for n in range(n_ids) for mark in _MARKS)
-            for chunk in _chunks(batches):
-                columns = _Tokens(chunk, tables.value).describe(labels)
+            labels = group_labels(tables.value)
+            for chunk in token_chunks(batches):
+                columns = Tokens(chunk, tables.value).describe(labels)
                 yield pa.record_batch({"row": chunk["row"], "doc_id": chunk["doc_id"], **columns})
 
         sizes = "n_a long, n_b long, n_groups long, n_links long"
@@ -121,8 +109,8 @@ class Alignment:
         shipped, tables = Shipped(counts.sparkSession, known), self._tables
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches):
-                columns = shipped.value.score(_Tokens(chunk, tables.value))
+            for chunk in token_chunks(batches):
+                columns = shipped.value.score(Tokens(chunk, tables.value))
                 yield pa.record_batch({"row": chunk["row"], **columns})
 
         rare = "rare array<struct<a_id long, b_id long, n_links long, highest long>>"
@@ -144,91 +132,6 @@ def best_counterparts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("a_id").agg(best).select("a_id", "best.b_id", "best.n_documents")
 
 
-class _Links(NamedTuple):
-    """The distinct links of a chunk's rows, each with the number of times that its row has it."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-    n_links: np.ndarray
-
-
-class _Tokens:
-    """Both sides' tokens of a chunk of stored rows, laid end to end."""
-
-    def __init__(self, chunk: pa.RecordBatch, tables: TokenTables) -> None:
-        self.tables, self.n_rows = tables, len(chunk)
-        self._ids, self._bounds, self._ends = [], [], []
-        for name, sizes in (("a_ids", tables.a_sizes), ("b_ids", tables.b_sizes)):
-            data, bounds = bytes_of(chunk[name])
-            ids = data.view(tables.id_type)
-            self._ids.append(ids)
-            self._bounds.append(bounds // ids.itemsize)
-            self._ends.append(bounds_of(sizes[ids]))
-
-    def links(self) -> tuple[_Links, _Links]:
-        """The identity links, keyed by A id, and the others, keyed by A id x B's size + B id."""
-        row_ends, n_b = self._ends[0][self._bounds[0]], len(self.tables.b_sizes)
-        regular, irregular = [], []
-        for start, firsts, marks in self._blocks():
-            # A link ends wherever a token does. It joins the two tokens that hold that byte.
-            places = np.flatnonzero(marks[0] | marks[1])
-            a, b = (
-                ids[first + bounds_of(ends[places])[:-1]].astype(np.int64)
-                for ids, first, ends in zip(self._ids, firsts, marks, strict=True)
-            )
-            per_row = np.diff(np.searchsorted(places, row_ends - start))
-            rows = np.repeat(np.arange(self.n_rows), per_row)
-            is_identity = self.tables.identity[a] == b
-            regular.append(tally((a * self.n_rows + rows)[is_identity]))
-            irregular.append(tally(((a * n_b + b) * self.n_rows + rows)[~is_identity]))
-        return self._merged(regular), self._merged(irregular)
-
-    def describe(self, labels: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Each row's sizes and its groups as text, given every id followed by each of the marks."""
-        closes = [np.zeros(len(ids), bool) for ids in self._ids]
-        for _, firsts, marks in self._blocks():
-            for own, first, ends, others in zip(closes, firsts, marks, marks[::-1], strict=True):
-                own[first : first + np.count_nonzero(ends)] = others[ends]
-        codes = [ids.astype(np.int32) * len(_MARKS) for ids in self._ids]
-        codes[0][closes[0]] += _MARKS.index("|")
-        codes[1][closes[1]] += _MARKS.index(";")
-        n_a, n_b = map(np.diff, self._bounds)
-        codes[1][self._bounds[1][1:][n_b > 0] - 1] += _MARKS.index("") - _MARKS.index(";")
-
-        sizes = (np.diff(np.flatnonzero(own).astype(np.int32), prepend=-1) for own in closes)
-        codes = interleave(*codes, np.stack(list(sizes), axis=1, dtype=np.int32))
-        starts = range(0, max(len(codes), 1), _BLOCK_BYTES)
-        text = np.concatenate([bytes_of(labels.take(codes[n:][:_BLOCK_BYTES]))[0] for n in starts])
-        widths = pc.binary_length(labels).to_numpy().astype(np.uint8)
-        n_bytes = run_sums(widths[codes], sum(self._bounds))
-        n_groups = run_sums(closes[0], self._bounds[0])
-        counts = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups}
-        return counts | {"groups": as_binaries(text, bounds_of(n_bytes)).view(pa.string())}
-
-    def _blocks(self) -> Iterator[tuple[int, list[int], np.ndarray]]:
-        """Per block of bytes: its start, each side's first token, and the bytes that end tokens."""
-        n_bytes = self._ends[0][-1]
-        for start in range(0, n_bytes, _BLOCK_BYTES):
-            firsts, marks = [], np.zeros((2, min(_BLOCK_BYTES, n_bytes - start)), bool)
-            for side, ends in enumerate(self._ends):
-                first, stop = np.searchsorted(ends, [start, start + _BLOCK_BYTES], "right")
-                marks[side][ends[first:stop] - (start + 1)] = True
-                firsts.append(first - 1)
-            yield start, firsts, marks
-
-    def _merged(self, tallies: list[tuple[np.ndarray, np.ndarray]]) -> _Links:
-        if len(tallies) == 1:
-            keys, n_links = tallies[0]
-        else:
-            none = np.zeros(0, np.int64)
-            keys, n_links = tally(*map(np.concatenate, zip((none, none), *tallies, strict=True)))
-        return _Links(*np.divmod(keys, self.n_rows), n_links)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return in_chunks(batches, "a_ids", _BLOCK_BYTES // 8)
-
-
 def _count_links(
     batches: Iterator[pa.RecordBatch], tables: TokenTables
 ) -> Iterator[pa.RecordBatch]:
@@ -239,8 +142,8 @@ def _count_links(
         return pa.record_batch(list(lists), names=["pairs", "n"])
 
     vector, pending = np.zeros(len(tables.identity), np.int64), []
-    for chunk in _chunks(batches):
-        regular, irregular = _Tokens(chunk, tables).links()
+    for chunk in token_chunks(batches):
+        regular, irregular = Tokens(chunk, tables).links()
         np.add.at(vector, regular.keys, 1)
         if sum(map(len, pending)) >= _PENDING_LINKS:
             yield as_row(*tally(np.concatenate(pending)))
@@ -294,7 +197,7 @@ class _KnownCounts(NamedTuple):
         pairs = np.append(frequent["pair"].to_numpy(), np.iinfo(np.int64).max)
         return cls(*vectors, pairs, np.append(frequent["n_documents"].to_numpy(), 0), least == 0)
 
-    def score(self, tokens: _Tokens) -> dict[str, np.ndarray | pa.Array]:
+    def score(self, tokens: Tokens) -> dict[str, np.ndarray | pa.Array]:
         """Each row's `n_best` and `count_sum` over the known links, and its `rare` other ones."""
         regular, irregular = tokens.links()
         a_ids, b_ids = np.divmod(irregular.keys, len(tokens.tables.b_sizes))

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from funnelscope.llm import token_alignment, tokenizer_pair
+from funnelscope.llm import token_alignment, token_links, tokenizer_pair
 from funnelscope.llm.common.tokens import word_vocabulary
 from funnelscope.llm.queries import aligned_documents
 from funnelscope.llm.token_alignment import Alignment, best_counterparts
@@ -100,7 +100,7 @@ def test_the_identity_map_names_the_piece_of_the_same_bytes(encoder):
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700])
 def test_groups_counts_and_scores_equal_the_plain_version(large_scale, monkeypatch, block_bytes):
-    for module in (token_alignment, tokenizer_pair):
+    for module in (token_links, tokenizer_pair):
         monkeypatch.setattr(module, "_BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(token_alignment, "_PENDING_LINKS", block_bytes)
     random = Random(1)
