@@ -24,7 +24,6 @@ from funnelscope.operators.skew import SAMPLES_PER_SLICE, probe
 EDIT_ORDER = ("edit_ts", "event_seq")
 
 _DEAL = "opportunity_id"
-_SLICE_KEY = [_DEAL, "_slice"]
 _OPENS, _INSIDE, _CLOSES = -1, 0, 1
 
 
@@ -53,7 +52,7 @@ def with_previous(
         is_copy &= F.col(name).eqNullSafe(F.col(f"previous_{name}"))
     linked = slices.rows.withColumns(previous).where(~is_copy & (F.col("_edge") != _OPENS))
     if deals is not None:
-        linked = linked.join(slices.once_per_slice(deals), _SLICE_KEY, "left")
+        linked = linked.join(slices.once_per_slice(deals), slices.key, "left")
     return linked.drop("_slice", "_edge")
 
 
@@ -109,7 +108,7 @@ def value_spans(
     both = F.array(F.when(is_first, before_edit), F.when(F.col("_edge") != _CLOSES, after_edit))
     spans = (
         slices.once_per_slice(deals)
-        .join(linked, _SLICE_KEY, "left")
+        .join(linked, slices.key, "left")
         .select(*deals.columns, "_slice", F.inline(both))
         .where(F.col("_place").isNotNull())
     )
@@ -120,13 +119,21 @@ def value_spans(
 
 
 class _Slices:
-    """Edits with `_slice`, their slice within the deal, and `_edge`, their role in it."""
+    """Edits with `_slice`, their slice within the deal, and `_edge`, their role in it.
+
+    Where no deal is cut, a slice's `key` is its deal alone, so edits in buckets by deal stay there.
+    """
 
     def __init__(self, edits: DataFrame, order: Sequence[str], sample: DataFrame | None) -> None:
         self._order = list(order)
         self._pick_cuts(probe(edits) if sample is None else sample.select(edits.columns))
-        self.rows = self._between_cuts(edits).unionByName(self._at_cuts())
-        self.window = Window.partitionBy(_SLICE_KEY).orderBy(*order)
+        if self._most_cuts:
+            self.key = [_DEAL, "_slice"]
+            self.rows = self._between_cuts(edits).unionByName(self._at_cuts())
+        else:
+            self.key = [_DEAL]
+            self.rows = edits.withColumns({"_slice": F.lit(0), "_edge": F.lit(_INSIDE)})
+        self.window = Window.partitionBy(self.key).orderBy(*order)
 
     def carry_in(self, rows: DataFrame) -> None:
         """Let each row open its deal's first slice. The columns that it lacks are null."""
@@ -135,6 +142,8 @@ class _Slices:
 
     def once_per_slice(self, deals: DataFrame) -> DataFrame:
         """Repeat each deal's rows for each of its slices, to join them with no further shuffle."""
+        if not self._most_cuts:
+            return deals
         numbers = F.sequence(F.lit(0), F.coalesce("_n_cuts", F.lit(0)))
         counts = F.broadcast(self._cuts.select(_DEAL, "_n_cuts"))
         counted = deals.join(counts, _DEAL, "left")

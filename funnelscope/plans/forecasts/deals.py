@@ -17,9 +17,9 @@ from funnelscope.functions.dates import days_between
 from funnelscope.models.deal_features import closings, examples_and_open_deals, feature_stages
 from funnelscope.models.quality import duration_quality, probability_quality
 from funnelscope.models.surprise import with_surprise
-from funnelscope.operators.dwell import stays
 from funnelscope.operators.tallies import rank_by_score
 from funnelscope.plans.defaults import MODEL_CUTOFF
+from funnelscope.plans.scopes import stays_of_deals
 from funnelscope.session import materialize, output_folder
 from funnelscope.sinks.files import write_json_lines, write_table
 from funnelscope.sources.warehouse import Warehouse
@@ -82,9 +82,7 @@ def unusual_deal_histories(
     warehouse = Warehouse(spark, source)
     funnel = warehouse.funnel
     names = named(stage=funnel.name_of("value"), next_stage=funnel.name_of("next_value"))
-    history, sample = warehouse.history, warehouse.history_sample()
-    all_stays = stays(history, warehouse.deals, funnel.ordinal_of, sample=sample)
-    ended = all_stays.dropna(subset="valid_to")
+    ended = stays_of_deals(warehouse, funnel.ordinal_of).dropna(subset="valid_to")
     moves = materialize(ended.select("opportunity_id", *names, "days").fillna(_OUTSIDE_FUNNEL))
 
     surprise, n_terms = F.col("order_surprise") + F.col("pace_surprise"), 2 * F.count("*")

@@ -11,8 +11,9 @@ from funnelscope.functions.columns import evaluated_once, named, total
 from funnelscope.functions.dates import fiscal_period, months_before
 from funnelscope.functions.parsing import parse_amount, parse_iso_date
 from funnelscope.operators.periods import RateWindow
-from funnelscope.operators.states import deals_on, state_on
+from funnelscope.operators.states import state_on
 from funnelscope.plans.defaults import FISCAL_YEARS
+from funnelscope.plans.scopes import deals_as_of
 from funnelscope.sources.warehouse import Warehouse
 
 
@@ -45,7 +46,7 @@ def quarter_forecast_review(
         last_close_date=after["close_date"],
     )
     due = (
-        deals_on(warehouse.history, warehouse.deals, days)
+        deals_as_of(warehouse, days)
         .where(start.isin(starts))
         .select("*", outlook)
         .where(funnel.is_open("ordinal") & (due_date >= start) & (due_date < end))

@@ -20,9 +20,9 @@ def organize_warehouse(
     """Copy the warehouse to a new folder, with its log sorted by day and bucketed by deal.
 
     Any job gives the same result on the copy. One that looks at a window of time skips the row
-    groups outside it, edits meet their deals without a shuffle, and jobs that order a deal's edits
-    take the busy deals from stored statistics. Returns the stored log's rows and deals per month,
-    to hold against the source.
+    groups outside it, a deal's edits are joined, grouped and ordered without a shuffle, and the
+    busy deals come from stored statistics. Returns the stored log's rows and deals per month, to
+    hold against the source.
     """
     warehouse, target = Warehouse(spark, source), output_folder(spark, target)
     if file_names(spark, target):
@@ -39,8 +39,8 @@ def organize_warehouse(
 def deliver_edits(spark: SparkSession, source: str, *, edits: str) -> DataFrame:
     """Add a Parquet table of new edits to an organized warehouse; return their counts per month.
 
-    They are sorted and sampled like the rest of the log, but stay outside its buckets until the
-    warehouse is organized again. Edits that are added twice are redeliveries like any other.
+    They are sorted and sampled like the rest of the log, but jobs shuffle them into its buckets
+    until the warehouse is organized again. Edits added twice are redeliveries like any other.
     """
     if (layout := Warehouse(spark, source).layout) is None:
         raise ValueError(f"{source} is not organized; put the files into its field_history.parquet")

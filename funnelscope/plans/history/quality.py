@@ -16,9 +16,10 @@ from funnelscope.operators.extract import STAFF_FIELD, STAGE_FIELD, edits_of
 from funnelscope.operators.similarity import spelling_links
 from funnelscope.operators.skew import salted_join
 from funnelscope.operators.tallies import count_edits_and_deals
-from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits, with_previous
+from funnelscope.operators.timeline import EDIT_ORDER, with_previous
+from funnelscope.plans.scopes import distinct_history
 from funnelscope.session import materialize
-from funnelscope.sources.warehouse import Warehouse
+from funnelscope.sources.warehouse import Warehouse, deal_by_deal
 
 _BUCKETS_PER_MONTH = 4_096
 
@@ -29,7 +30,10 @@ def history_quality_audit(
     """Monthly health report: repeats, late rows, and the rows that the extract silently drops."""
     warehouse = Warehouse(spark, source)
     owners = warehouse.owners.select("owner_id", F.lit(True).alias("has_owner"))
-    deals = salted_join(warehouse.deals, owners, ["owner_id"], "left", spread_by="opportunity_id")
+
+    def with_has_owner(deals: DataFrame) -> DataFrame:
+        return salted_join(deals, owners, ["owner_id"], "left", spread_by="opportunity_id")
+
     edit_ts, is_known = F.col("edit_ts"), F.col("created_ts").isNotNull()
     own_faults = {
         "n_no_field": F.col("field_event").isNull(),
@@ -41,17 +45,16 @@ def history_quality_audit(
         "n_before_creation": edit_ts < F.col("created_ts"),
     }
     columns = ["opportunity_id", *EDIT_ORDER, *named(**own_faults)]
-    edits = warehouse.history.select(columns)
-    sample = warehouse.history_sample(lambda log: log.select(columns))
     month = month_of(edit_ts).alias("edit_month")
     counts = {fault: F.count_if(fault) for fault in (*own_faults, *deal_faults)}
     findings = (
-        distinct_edits(edits, deals, sample=sample)
+        distinct_history(warehouse, lambda log: log.select(columns), with_has_owner)
         .withColumns(deal_faults)
         .groupBy(month)
         .agg(*named(n_events=F.count("*"), **counts))
     )
-    return edits.groupBy(month).agg(F.count("*").alias("n_rows")).join(findings, "edit_month")
+    delivered = warehouse.history.groupBy(month).agg(F.count("*").alias("n_rows"))
+    return delivered.join(findings, "edit_month")
 
 
 def history_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
@@ -62,14 +65,18 @@ def history_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
         edits = rename_former_stages(edits_of(log, STAGE_FIELD), warehouse.funnel)
         return edits.select("opportunity_id", *EDIT_ORDER, "old_value", "new_value")
 
-    sample = warehouse.history_sample(moves)
+    @deal_by_deal
+    def linked_moves(share: Warehouse) -> DataFrame:
+        sample = share.history_sample(moves)
+        return with_previous(moves(share.history), ["new_value"], sample=sample)
+
     findings = named(
         previous_seq="previous_event_seq",
         expected_value="previous_new_value",
         found_value="old_value",
     )
     return (
-        with_previous(moves(warehouse.history), ["new_value"], sample=sample)
+        linked_moves(warehouse)
         .select("event_seq", "opportunity_id", "edit_ts", *findings)
         .where(F.col("previous_seq").isNotNull())
         .where(~F.col("found_value").eqNullSafe(F.col("expected_value")))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import months_before
-from funnelscope.operators.states import deals_on, state_on
+from funnelscope.operators.states import state_on
 from funnelscope.plans.defaults import AS_OF
+from funnelscope.plans.scopes import deals_as_of
 from funnelscope.session import output_folder
 from funnelscope.sinks.files import replace_snapshots
 from funnelscope.sources.warehouse import Warehouse
@@ -33,7 +34,6 @@ def deal_table_as_of(
     """
     warehouse = Warehouse(spark, source)
     values = named(**state_on(F.col("as_of"), warehouse.funnel))
-    deals = deals_on(warehouse.history, warehouse.deals, dates)
-    rows = deals.select("as_of", "opportunity_id", *values)
+    rows = deals_as_of(warehouse, dates).select("as_of", "opportunity_id", *values)
     table = replace_snapshots(rows, f"{output_folder(spark, target)}/deals_as_of", dates, "as_of")
     return table.where(F.col("as_of").isin(list(dates)))

@@ -14,9 +14,9 @@ from funnelscope.operators import cleaning, extract, moves, partners
 from funnelscope.operators.extract import EDIT_COLUMNS
 from funnelscope.operators.losses import with_fiscal_calendar
 from funnelscope.operators.periods import RateWindow
-from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
+from funnelscope.operators.timeline import EDIT_ORDER
 from funnelscope.plans.defaults import ANCHOR
-from funnelscope.plans.scopes import timed_history
+from funnelscope.plans.scopes import distinct_history, timed_history
 from funnelscope.session import output_folder
 from funnelscope.sinks.files import write_clean_csv, write_csv, write_counts, write_table
 from funnelscope.sources.schemas import SCHEMAS
@@ -144,10 +144,9 @@ def expand_skipped_stages(
     Without `dated` they have none, and no date filter matches them.
     """
     warehouse = Warehouse(spark, source)
-    countries = warehouse.deals.select("opportunity_id", "account_country")
-    edits = extract.tracked_edits(warehouse.history).select(*EDIT_COLUMNS)
-    sample = warehouse.history_sample(extract.tracked_edits)
-    distinct = distinct_edits(edits, countries, sample=sample)
+    distinct = distinct_history(
+        warehouse, _tracked, lambda deals: deals.select("opportunity_id", "account_country")
+    )
     clean = cleaning.clean_history(distinct, warehouse.funnel, warehouse.noise_values)
     filled = moves.expand_skipped_stages(
         clean, warehouse.funnel, keep_skips=keep_skips, leave_null=[] if dated else ["edit_ts"]
@@ -168,11 +167,9 @@ def expand_skipped_stages(
 
 def first_event_per_deal(spark: SparkSession, source: str) -> DataFrame:
     """Each deal's first tracked edit and its number of them, to see how deals enter the log."""
-    warehouse = Warehouse(spark, source)
-    edits = extract.tracked_edits(warehouse.history).select(*EDIT_COLUMNS)
     first = F.min(F.struct(*EDIT_ORDER, "field_event", "old_value", "new_value"))
     return (
-        distinct_edits(edits, sample=warehouse.history_sample(extract.tracked_edits))
+        distinct_history(Warehouse(spark, source), _tracked)
         .groupBy("opportunity_id")
         .agg(*named(first=first, n_events=F.count("*")))
         .select("opportunity_id", "first.*", "n_events")
@@ -180,6 +177,10 @@ def first_event_per_deal(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _tracked(log: DataFrame) -> DataFrame:
+    return extract.tracked_edits(log).select(*EDIT_COLUMNS)
+
+
 def _clean_with_deal(edits: DataFrame, warehouse: Warehouse) -> DataFrame:
     clean = cleaning.clean_history(edits, warehouse.funnel, warehouse.noise_values)
     return clean.withColumn("created_date", day_of("created_ts"))

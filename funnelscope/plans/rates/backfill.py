@@ -17,10 +17,10 @@ from funnelscope.operators.tallies import grid
 from funnelscope.plans.defaults import ANCHOR, AS_OF, BACKFILL_WEEKS
 from funnelscope.plans.rates.owners import OWNER_RATES_TABLE
 from funnelscope.plans.rates.snapshot import RATES_TABLE
-from funnelscope.plans.scopes import reported_deals, tracked_moves
+from funnelscope.plans.scopes import reported_deals, reported_runs, tracked_moves
 from funnelscope.session import output_folder
 from funnelscope.sinks.files import replace_snapshots
-from funnelscope.sources.warehouse import Warehouse
+from funnelscope.sources.warehouse import Warehouse, deal_by_deal
 
 
 def compute_backfill(warehouse: Warehouse, anchors: Anchors) -> DataFrame:
@@ -111,6 +111,6 @@ def late_event_restatement(
     )
 
 
+@deal_by_deal
 def _changes(warehouse: Warehouse, anchors: Anchors, by: Sequence[str] = ()) -> DataFrame:
-    runs = touch_runs(tracked_moves(warehouse, anchors.span), warehouse.funnel, anchors)
-    return count_changes(runs.join(reported_deals(warehouse), "opportunity_id"), by)
+    return count_changes(reported_runs(warehouse, anchors), by)

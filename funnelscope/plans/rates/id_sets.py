@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators.backfill import disjoint_runs, touch_runs
+from funnelscope.operators.backfill import disjoint_runs
 from funnelscope.operators.periods import Anchors
 from funnelscope.plans.defaults import ANCHOR, BACKFILL_WEEKS
-from funnelscope.plans.scopes import reported_deals, tracked_moves
+from funnelscope.plans.scopes import reported_runs
 from funnelscope.session import output_folder
 from funnelscope.sinks.id_sets import RateIdSets
-from funnelscope.sources.warehouse import Warehouse
+from funnelscope.sources.warehouse import Warehouse, deal_by_deal
 
 
 def id_set_store(spark: SparkSession, target: str) -> RateIdSets:
@@ -34,10 +34,8 @@ def store_rate_id_sets(
     A rerun replaces its own dates and keeps the others. Returns the rates of this run.
     """
     warehouse, anchors = Warehouse(spark, source), Anchors(anchor or date.today(), weeks)
-    runs = touch_runs(tracked_moves(warehouse, anchors.span), warehouse.funnel, anchors)
-    reported = runs.join(reported_deals(warehouse), "opportunity_id", "left_semi")
     store = id_set_store(spark, output_folder(spark, target))
-    store.replace(disjoint_runs(reported), warehouse.funnel, anchors)
+    store.replace(_member_runs(warehouse, anchors), warehouse.funnel, anchors)
     return store.rates().where(anchors.include("to_date"))
 
 
@@ -68,3 +66,9 @@ def cohort_id_sets(
     rates = store_rate_id_sets(spark, source, target, anchor=anchor, weeks=1)
     members = id_set_store(spark, target).members().where(F.col("to_date") == anchor)
     return members.join(F.broadcast(rates), ["to_date", "stage"]).drop("to_date")
+
+
+@deal_by_deal
+def _member_runs(warehouse: Warehouse, anchors: Anchors) -> DataFrame:
+    runs = disjoint_runs(reported_runs(warehouse, anchors))
+    return runs.select("opportunity_id", "ordinal", "joins", "converts", "expires")

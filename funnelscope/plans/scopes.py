@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from funnelscope.operators.backfill import touch_runs
 from funnelscope.operators.cleaning import clean_values
 from funnelscope.operators.cohorts import MoveTest, cohort_members
-from funnelscope.operators.dwell import open_stays, with_days_in_stage
+from funnelscope.operators.dwell import open_stays, stays, with_days_in_stage
 from funnelscope.operators.extract import NEW_BUSINESS, TRACKED_FIELDS, tracked_edits, with_owner
 from funnelscope.operators.moves import as_moves
-from funnelscope.operators.periods import RateWindow
-from funnelscope.operators.timeline import EDIT_ORDER
-from funnelscope.sources.warehouse import Warehouse
+from funnelscope.operators.periods import Anchors, RateWindow
+from funnelscope.operators.states import deals_on
+from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
+from funnelscope.sources.warehouse import Step, Warehouse, deal_by_deal
 
 
 def tracked_moves(warehouse: Warehouse, window: RateWindow | None = None) -> DataFrame:
@@ -25,6 +28,7 @@ def tracked_moves(warehouse: Warehouse, window: RateWindow | None = None) -> Dat
     return as_moves(edits, warehouse.funnel, warehouse.noise_values)
 
 
+@deal_by_deal
 def window_members(warehouse: Warehouse, window: RateWindow, **tests: MoveTest) -> DataFrame:
     """The cohorts of a window, among deals of any type and owner."""
     return cohort_members(tracked_moves(warehouse, window), warehouse.funnel, window, **tests)
@@ -35,6 +39,7 @@ def reported_deals(warehouse: Warehouse) -> DataFrame:
     return with_owner(warehouse.deals_of(NEW_BUSINESS), warehouse.owners)
 
 
+@deal_by_deal
 def reported_members(warehouse: Warehouse, window: RateWindow, **tests: MoveTest) -> DataFrame:
     """The cohorts of reported deals, with the columns of each member's deal and owner."""
     members = window_members(warehouse, window, **tests)
@@ -46,6 +51,20 @@ def snapshot_members(warehouse: Warehouse, anchor: date, **tests: MoveTest) -> D
     return reported_members(warehouse, RateWindow.trailing(anchor), **tests)
 
 
+def reported_runs(warehouse: Warehouse, anchors: Anchors) -> DataFrame:
+    """The `touch_runs` of the reported deals, with the columns of each one's deal and owner."""
+    runs = touch_runs(tracked_moves(warehouse, anchors.span), warehouse.funnel, anchors)
+    return runs.join(reported_deals(warehouse), "opportunity_id")
+
+
+@deal_by_deal
+def distinct_history(warehouse: Warehouse, edits: Step, deals: Step | None = None) -> DataFrame:
+    """What a row-by-row step leaves of each distinct edit, and what another leaves of its deal."""
+    lookup = deals(warehouse.deals) if deals else None
+    return distinct_edits(edits(warehouse.history), lookup, sample=warehouse.history_sample(edits))
+
+
+@deal_by_deal
 def timed_history(
     warehouse: Warehouse, fiscal_years: Sequence[int] | None = None, *, with_deals: bool = False
 ) -> DataFrame:
@@ -68,6 +87,7 @@ def timed_history(
     return clean_values(timed, warehouse.funnel, warehouse.noise_values)
 
 
+@deal_by_deal
 def timed_moves(warehouse: Warehouse) -> DataFrame:
     """`timed_history` with ordinals in place of text, which is less to shuffle."""
 
@@ -78,7 +98,23 @@ def timed_moves(warehouse: Warehouse) -> DataFrame:
     return with_days_in_stage(narrow(warehouse.history), sample=warehouse.history_sample(narrow))
 
 
+@deal_by_deal
+def stays_of_deals(
+    warehouse: Warehouse, stage_of: Callable[[str], Column], *, numbered: bool = False
+) -> DataFrame:
+    """Every known deal's `stays`, in any stage."""
+    sample = warehouse.history_sample()
+    return stays(warehouse.history, warehouse.deals, stage_of, numbered=numbered, sample=sample)
+
+
+@deal_by_deal
 def stays_in_open_stages(warehouse: Warehouse) -> DataFrame:
     """Every known deal's stays in open stages."""
     sample = warehouse.history_sample()
     return open_stays(warehouse.history, warehouse.deals, warehouse.funnel, sample)
+
+
+@deal_by_deal
+def deals_as_of(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+    """Every known deal on each of some days, ready for `state_on`."""
+    return deals_on(warehouse.history, warehouse.deals, dates)

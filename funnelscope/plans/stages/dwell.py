@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import days_between, fiscal_year
-from funnelscope.operators.dwell import day_percentiles, day_statistics, stays
+from funnelscope.operators.dwell import day_percentiles, day_statistics
 from funnelscope.operators.tallies import grid
 from funnelscope.plans.defaults import AS_OF
-from funnelscope.plans.scopes import stays_in_open_stages, timed_moves
+from funnelscope.plans.scopes import stays_in_open_stages, stays_of_deals, timed_moves
 from funnelscope.session import materialize, output_folder
 from funnelscope.sinks.files import write_table
 from funnelscope.sources.warehouse import Warehouse
@@ -50,9 +50,7 @@ def stage_intervals(spark: SparkSession, source: str, target: str | None = None)
     A deal's stays have no gap or overlap. Values outside the funnel are kept as they are.
     """
     warehouse = Warehouse(spark, source)
-    stage_of, sample = warehouse.funnel.current_name, warehouse.history_sample()
-    table = stays(warehouse.history, warehouse.deals, stage_of, numbered=True, sample=sample)
-    rows = table.select(
+    rows = stays_of_deals(warehouse, warehouse.funnel.current_name, numbered=True).select(
         "opportunity_id",
         *named(stay_no="span_no", stage="value"),
         "valid_from",

@@ -5,13 +5,22 @@ from __future__ import annotations
 import math
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.dates import day_of
-from funnelscope.operators.skew import SAMPLES_PER_SLICE, hot_values, probe, probe_size
+from funnelscope.operators.skew import SAMPLES_PER_SLICE, probe, probe_size
 from funnelscope.sinks.markers import Markers
-from funnelscope.sources.layout import BUCKET_COUNT, FILE_IDENTITY, FLOODED, SAMPLE, Layout
+from funnelscope.sources.layout import (
+    BUCKET_COUNT,
+    FILE_IDENTITY,
+    FLOODED,
+    FLOODED_DEALS,
+    SAMPLE,
+    Layout,
+    flooding_deals,
+)
 from funnelscope.sources.schemas import conform
 
 EDITS_PER_BUCKET = 20_000_000
@@ -31,13 +40,15 @@ def write_layout(layout: Layout, history: DataFrame, deals: DataFrame) -> None:
     """Write both tables and the sample. Every row is kept, redelivered ones too."""
     group_rows = history.count() // (layout.n_buckets * _ROW_GROUPS_PER_FILE)
     options = {"parquet.block.row.count.limit": max(group_rows, _MIN_GROUP_ROWS)}
-    flooded = [deal for tier in hot_values(history, "opportunity_id").values() for deal in tier]
+    flooded = flooding_deals(history)
     dated, is_flooded = _dated(history), F.col("opportunity_id").isin(flooded)
 
     spread = _by_day(dated.where(is_flooded))
     spread.write.options(**options).parquet(f"{layout.log_folder}/{FLOODED}")
     layout.ordinary_edits.write(dated.where(~is_flooded), **options)
     layout.deal_table.write(deals)
+    listed = pa.table({"opportunity_id": pa.array(flooded, pa.string())})
+    layout.spark.createDataFrame(listed).write.parquet(f"{layout.log_folder}/{FLOODED_DEALS}")
     _store_sample(layout, layout.edits())
     for table in (layout.deal_table.path, layout.log_folder):
         Markers(layout.spark, f"{table}/{BUCKET_COUNT}").add(str(layout.n_buckets))

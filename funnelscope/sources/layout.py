@@ -7,6 +7,8 @@ Its edit log is a folder of parts, each in order of a date column, `edit_date`:
 - any other part is a later delivery.
 
 Each load also stores a sample of its busy deals, which spares ordered jobs their sampling pass.
+Work that treats each deal by itself is done on two *shares* of the deals, and that of the ordinary
+ones needs no shuffle for it.
 """
 
 from __future__ import annotations
@@ -14,21 +16,37 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.operators.skew import probe_size
+from funnelscope.functions.columns import is_one_of
+from funnelscope.operators.skew import hot_values, probe_size
 from funnelscope.session import file_names, hadoop_path, path_exists
 from funnelscope.sources.schemas import conform, ddl
 
 ORDINARY, FLOODED = "part=ordinary", "part=flooded"
-BUCKET_COUNT, SAMPLE = "_layout/buckets", "_layout/sample"
+BUCKET_COUNT, FLOODED_DEALS, SAMPLE = "_layout/buckets", "_layout/flooded", "_layout/sample"
 FILE_IDENTITY = ("_metadata.file_name", "_metadata.file_size")
 
 _DATED_LOG = f"{ddl('field_history')}, edit_date date"
 _BUCKET_FILE = re.compile(r"_\d{5,}\.c\d+[^/]*\Z")
 
 
+class Share(NamedTuple):
+    """Some deals with all of their edits, and the sampled ones among those."""
+
+    deals: DataFrame
+    edits: DataFrame
+    sample: DataFrame
+
+
+def flooding_deals(edits: DataFrame, sample: DataFrame | None = None) -> list[str]:
+    """The deals with too many edits for one task. The size of a sample bounds their number."""
+    tiers = hot_values(edits, "opportunity_id", sample)
+    return sorted(deal for tier in tiers.values() for deal in tier)
+
+
 @dataclass(frozen=True)
 class BucketedTable:
     """A folder of Parquet files in buckets by deal, known to the session's catalog as a table."""
@@ -102,10 +120,30 @@ class Layout:
         paths = [f"{self.log_folder}/{part}" for part in parts] or [self.log_folder]
         return self.spark.read.schema(_DATED_LOG).parquet(*paths, recursiveFileLookup=True)
 
-    def loose_edits(self) -> DataFrame:
-        """The edits outside the buckets: those of flooded deals, and later deliveries."""
-        names = file_names(self.spark, self.log_folder)
-        return self.edits(*(name for name in names if name != ORDINARY and name[0] not in "_."))
+    def shares(self, plain_deals: DataFrame) -> list[Share]:
+        """The ordinary deals, partitioned by bucket, and then the flooded ones if there are any.
+
+        Later deliveries go to their deal's share, so they alone are shuffled into the buckets. A
+        deal that they have flooded leaves its bucket, with its earlier edits.
+        """
+        deals, sample = self.deals(plain_deals), self.sample()
+        ordinary, flooded = self.ordinary_edits.read(), self.edits(FLOODED)
+        listed = self.spark.read.parquet(f"{self.log_folder}/{FLOODED_DEALS}").collect()
+        ids = [row.opportunity_id for row in listed]
+        names = set(file_names(self.spark, self.log_folder)) - {ORDINARY, FLOODED}
+        if deliveries := sorted(name for name in names if name[0] not in "_."):
+            delivered = self.edits(*deliveries)
+            leavers = sorted(set(flooding_deals(delivered, sample)) - set(ids))
+            ids += leavers
+            leaves, stays = _with_and_without(ordinary, leavers)
+            floods, trickles = _with_and_without(delivered, ids)
+            flooded = flooded.union(leaves).union(floods)
+            ordinary = stays.union(trickles.repartition(self.n_buckets, "opportunity_id"))
+
+        busy, others = _with_and_without(deals, ids)
+        in_buckets = Share(others, ordinary, sample.limit(0))
+        spread = Share(busy, flooded, _with_and_without(sample, ids)[0])
+        return [in_buckets, spread] if ids else [in_buckets]
 
     def deals(self, plain: DataFrame) -> DataFrame:
         """The deals in their buckets, or as `plain` files if the table has been changed since."""
@@ -124,3 +162,8 @@ class Layout:
         files = reader.format("binaryFile").load(self.log_folder).select(*FILE_IDENTITY)
         present = stored.join(files, files.columns, "left_semi")
         return conform(present.orderBy("priority").limit(probe_size(present)), "field_history")
+
+
+def _with_and_without(rows: DataFrame, ids: list[str]) -> tuple[DataFrame, DataFrame]:
+    is_listed = is_one_of("opportunity_id", ids)
+    return rows.where(is_listed), rows.where(~is_listed)

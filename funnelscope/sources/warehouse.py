@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce, wraps
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,34 @@ from funnelscope.functions.dates import instant
 from funnelscope.funnel import Funnel, Stage
 from funnelscope.operators.extract import deals_of_type, tracked_edits, with_deal
 from funnelscope.operators.periods import RateWindow
-from funnelscope.session import file_names, materialize, path_exists
+from funnelscope.session import file_names, path_exists
 from funnelscope.sinks.tables import read_stored
-from funnelscope.sources.layout import Layout
+from funnelscope.sources.layout import Layout, Share
 from funnelscope.sources.schemas import SchemaError, conform, ddl
 
 Step = Callable[[DataFrame], DataFrame]
+View = Callable[..., DataFrame]
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def deal_by_deal(view: View) -> View:
+    """Mark a function of a warehouse whose rows each depend on a single deal and its edits.
+
+    It is then applied to each of the warehouse's `shares`. In an organized warehouse, its joins,
+    groups and windows by deal thus run inside the buckets, and only flooded deals are split.
+    """
+
+    @wraps(view)
+    def over_shares(warehouse: Warehouse, *arguments: object, **options: object) -> DataFrame:
+        parts = (view(share, *arguments, **options) for share in warehouse.shares)
+        return reduce(DataFrame.unionByName, parts)
+
+    return over_shares
+
+
 class Warehouse:
     """Lazy access to the input tables, each checked against its declared schema."""
 
@@ -50,6 +66,7 @@ class Warehouse:
         """The log's stored sample after a row-by-row step, or None if the log has none."""
         return prepare(self.layout.sample()) if self.layout else None
 
+    @deal_by_deal
     def edits_with_deals(
         self,
         window: RateWindow | None = None,
@@ -62,15 +79,8 @@ class Warehouse:
         In an organized warehouse, ordinary deals meet their edits bucket by bucket, unshuffled.
         All other edits take a salted join.
         """
-        if not self.layout:
-            return with_deal(edits(_in_window(self._log, window)), deals(self.deals), how)
-        lookup = deals(self.layout.deals(self.deals))
-        ordinary = edits(_in_window(self.layout.ordinary_edits.read(), window))
-        loose = edits(_in_window(self.layout.loose_edits(), window))
-        loose_ids = loose.select("opportunity_id").distinct()
-        needed = lookup.join(loose_ids, "opportunity_id", "left_semi")
-        in_buckets = ordinary.join(lookup, "opportunity_id", how)
-        return in_buckets.unionByName(with_deal(loose, materialize(needed), how))
+        chosen = edits(_in_window(self._log, window))
+        return with_deal(chosen, deals(self.deals), how, self.history_sample())
 
     def edits_in(self, window: RateWindow, fields: Sequence[str]) -> DataFrame:
         """A window's edits of some fields."""
@@ -94,6 +104,13 @@ class Warehouse:
     def layout(self) -> Layout | None:
         return Layout.of(self.spark, self.folder)
 
+    @cached_property
+    def shares(self) -> list[Warehouse]:
+        """Warehouses among which the deals are shared out whole. A plain one is its only share."""
+        if not self.layout:
+            return [self]
+        return [_SomeDeals(self, share) for share in self.layout.shares(self.deals)]
+
     @cached_property
     def history(self) -> DataFrame:
         return self.table("field_history")
@@ -136,6 +153,26 @@ class Warehouse:
         return rows
 
 
+class _SomeDeals(Warehouse):
+    """A warehouse as if it had no deals or edits but those of one share."""
+
+    def __init__(self, whole: Warehouse, share: Share) -> None:
+        super().__init__(whole.spark, whole.folder)
+        self._whole, self.layout = whole, None
+        self.deals, self._log, self._sample = share
+
+    def history_sample(self, prepare: Step = _unchanged) -> DataFrame:
+        return prepare(self._sample)
+
+    @property
+    def funnel(self) -> Funnel:
+        return self._whole.funnel
+
+    @property
+    def noise_values(self) -> list[str]:
+        return self._whole.noise_values
+
+
 def _in_window(log: DataFrame, window: RateWindow | None) -> DataFrame:
     if window is None:
         return conform(log, "field_history")

@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -61,6 +62,31 @@ def flooded(spark, flooded_log, tmp_path_factory):
     return organize(spark, source, tmp_path_factory.mktemp("flooded"))
 
 
+@pytest.fixture(scope="module")
+def calm(spark, sample, tmp_path_factory):
+    """The sample without the deals that flood it."""
+    log = read_rows(sample, "field_history")
+    n_edits = Counter(row["opportunity_id"] for row in log)
+    kept = [row for row in log if n_edits[row["opportunity_id"]] < 50]
+    tables = {name: read_rows(sample, name) for name in ("opportunities", "owners")}
+    source = write_warehouse(tmp_path_factory.mktemp("plain"), field_history=kept, **tables)
+    return organize(spark, source, tmp_path_factory.mktemp("calm"))
+
+
+@pytest.fixture(scope="module")
+def delivered_late(spark, awkward, tmp_path_factory):
+    """The edge cases, organized from every other row. The rest come later, with a new flood."""
+    folder, log = tmp_path_factory.mktemp("late"), read_rows(awkward, "field_history")
+    tables = {name: read_rows(awkward, name) for name in ("opportunities", "owners")}
+    n_edits = Counter(row["opportunity_id"] for row in log[::2])
+    known = sorted(n_edits.keys() & {row["opportunity_id"] for row in tables["opportunities"]})
+    later = log[1::2] + log[::7] + flood(min(known, key=n_edits.get), 2016, 1_000)
+    first = write_warehouse(folder / "first", field_history=log[::2], **tables)
+    whole = write_warehouse(folder / "whole", field_history=log[::2] + later, **tables)
+    add(spark, organize(spark, first, folder / "organized"), later, folder)
+    return whole, str(folder / "organized")
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -101,6 +127,68 @@ def test_the_stored_sample_stands_in_for_a_pass(shuffling, sample, organized, mo
     assert_as_defined(jobs()[job](shuffling, organized), sample, job)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "cohort_members",
+        "rate_backfill_daily",
+        "cohort_id_sets",
+        "losses_by_fiscal_quarter",
+        "column_completeness",
+        "stage_intervals",
+        "history_chain_breaks",
+        "expand_skipped_stages",
+        "quarter_forecast_review",
+        "extract_history",
+    ],
+)
+def test_deliveries_meet_the_earlier_edits_of_their_deals(shuffling, delivered_late, job):
+    whole, folder = delivered_late
+    assert_as_defined(jobs()[job](shuffling, folder), whole, job)
+
+
+def test_the_shares_hold_every_edit_and_deal_once(spark, delivered_late):
+    whole, folder = delivered_late
+    ordinary, flooded = Warehouse(spark, folder).shares
+    assert_same_rows(ordinary.history.union(flooded.history), read_rows(whole, "field_history"))
+    assert_same_rows(ordinary.deals.union(flooded.deals), read_rows(whole, "opportunities"))
+    assert ordinary.history.join(flooded.history, "opportunity_id", "left_semi").isEmpty()
+    assert max(tuples(ordinary.history.groupBy("opportunity_id").count(), "count"))[0] < 1_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "losses_by_fiscal_year",
+        "column_completeness",
+        "days_in_stage",
+        "first_event_per_deal",
+        "stage_survival_curves",
+        "unfiltered_cohorts",
+        "quarter_forecast_review",
+    ],
+)
+def test_no_ordinary_deal_leaves_its_bucket(shuffling, calm, job):
+    work = run_and_measure(jobs()[job](shuffling, calm))
+    assert work.log_rows > 1_000 and work.shuffled_with("opportunity_id") == 0
+
+
+@pytest.mark.parametrize("job", ["cohort_members", "rate_backfill_daily"])
+def test_rates_shuffle_deals_to_meet_their_owners_but_no_edits(shuffling, calm, job):
+    work = run_and_measure(jobs()[job](shuffling, calm))
+    by_deal = " ".join(columns for columns, _ in work.shuffles if "opportunity_id" in columns)
+    assert work.log_rows > 1_000
+    assert set(re.findall(r"(\w+):", by_deal)) == {"opportunity_id", "owner_id", "_salt"}
+
+
+def test_only_a_delivery_is_shuffled_into_the_buckets(shuffling, calm, tmp_path):
+    folder = str(shutil.copytree(calm, tmp_path / "grown"))
+    ids = [row["opportunity_id"] for row in read_rows(calm, "opportunities")[:30]]
+    add(shuffling, folder, [row for own in ids for row in flood(own, 2016, 2)], tmp_path)
+    for job in ("days_in_stage", "join_opportunities", "column_completeness"):
+        assert run_and_measure(jobs()[job](shuffling, folder)).shuffled_with("opportunity_id") == 60
+
+
 def test_deals_in_another_number_of_buckets_are_not_trusted(shuffling, flooded, tmp_path):
     folder, other = tmp_path / "mixed", tmp_path / "other"
     organize_warehouse(shuffling, flooded, str(other), n_buckets=3)
