@@ -14,6 +14,7 @@ from funnelscope.operators.skew import SAMPLES_PER_SLICE, probe, probe_size
 from funnelscope.sinks.markers import Markers
 from funnelscope.sources.layout import (
     BUCKET_COUNT,
+    DELIVERY,
     FILE_IDENTITY,
     FLOODED,
     FLOODED_DEALS,
@@ -56,7 +57,7 @@ def write_layout(layout: Layout, history: DataFrame, deals: DataFrame) -> None:
 
 def add_delivery(layout: Layout, edits: DataFrame) -> DataFrame:
     """Add edits as a part of their own, with a sample, and return them as stored."""
-    part, dated = f"part=delivery-{uuid.uuid4().hex}", _dated(conform(edits, "field_history"))
+    part, dated = f"{DELIVERY}-{uuid.uuid4().hex}", _dated(conform(edits, "field_history"))
     _by_day(dated).write.parquet(f"{layout.log_folder}/{part}")
     _store_sample(layout, layout.edits(part))
     return layout.edits(part)

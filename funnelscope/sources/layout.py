@@ -21,11 +21,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.functions.columns import is_one_of
-from funnelscope.operators.skew import hot_values, probe_size
+from funnelscope.operators.skew import hot_values, probe, probe_size
 from funnelscope.session import file_names, hadoop_path, path_exists
 from funnelscope.sources.schemas import conform, ddl
 
-ORDINARY, FLOODED = "part=ordinary", "part=flooded"
+ORDINARY, FLOODED, DELIVERY = "part=ordinary", "part=flooded", "part=delivery"
 BUCKET_COUNT, FLOODED_DEALS, SAMPLE = "_layout/buckets", "_layout/flooded", "_layout/sample"
 FILE_IDENTITY = ("_metadata.file_name", "_metadata.file_size")
 
@@ -130,8 +130,7 @@ class Layout:
         ordinary, flooded = self.ordinary_edits.read(), self.edits(FLOODED)
         listed = self.spark.read.parquet(f"{self.log_folder}/{FLOODED_DEALS}").collect()
         ids = [row.opportunity_id for row in listed]
-        names = set(file_names(self.spark, self.log_folder)) - {ORDINARY, FLOODED}
-        if deliveries := sorted(name for name in names if name[0] not in "_."):
+        if deliveries := self._deliveries():
             delivered = self.edits(*deliveries)
             leavers = sorted(set(flooding_deals(delivered, sample)) - set(ids))
             ids += leavers
@@ -156,12 +155,20 @@ class Layout:
 
         So every row is in the log, however stale the sample is. The loads' samples merge into one
         of bounded size, as a row's `priority` is a random draw scaled by its load's sampling rate.
+        Files that were simply put into the folder have none, so they alone are sampled now.
         """
         reader = self.spark.read.option("recursiveFileLookup", True)
         stored = reader.parquet(f"{self.log_folder}/{SAMPLE}")
         files = reader.format("binaryFile").load(self.log_folder).select(*FILE_IDENTITY)
         present = stored.join(files, files.columns, "left_semi")
-        return conform(present.orderBy("priority").limit(probe_size(present)), "field_history")
+        merged = conform(present.orderBy("priority").limit(probe_size(present)), "field_history")
+        if unsampled := [name for name in self._deliveries() if not name.startswith(DELIVERY)]:
+            return merged.union(probe(conform(self.edits(*unsampled), "field_history")))
+        return merged
+
+    def _deliveries(self) -> list[str]:
+        names = file_names(self.spark, self.log_folder)
+        return [name for name in names if name not in (ORDINARY, FLOODED) and name[0] not in "_."]
 
 
 def _with_and_without(rows: DataFrame, ids: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -249,6 +249,15 @@ def test_a_delivered_flood_joins_a_sample_that_stays_bounded(spark, flooded, tmp
     assert sum(counts.values()) == probe_size(sample) and 6 < counts["new"] / counts["hot"] < 13
 
 
+def test_a_flood_that_comes_without_a_sample_is_split_too(spark, flooded, tmp_path):
+    session, folder = spark.newSession(), str(shutil.copytree(flooded, tmp_path / "grown"))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    deliver(folder, "field_history", flood("d7", 2016, 2_000))
+    timed = jobs()["days_in_stage"](session, folder).withColumn("task", F.spark_partition_id())
+    per_task = tuples(timed.where("opportunity_id = 'd7'").groupBy("task").count(), "count")
+    assert sum(n for (n,) in per_task) == 2_005 and max(per_task)[0] < 600
+
+
 def test_sampled_edits_that_left_the_log_do_not_come_back(spark, flooded, flooded_log, tmp_path):
     def flooded_files(folder, names):
         return names if folder.endswith("part=flooded") else []
