@@ -12,6 +12,7 @@ from funnelscope.functions.dates import days_between
 from funnelscope.functions.numbers import whole_quotient
 from funnelscope.funnel import Funnel
 from funnelscope.operators.extract import STAGE_FIELD, edits_of
+from funnelscope.operators.periods import FiscalYears
 from funnelscope.operators.timeline import EDIT_ORDER, value_spans, with_previous
 
 
@@ -20,22 +21,29 @@ def with_days_in_stage(
     order: Sequence[str] = EDIT_ORDER,
     deals: DataFrame | None = None,
     *,
-    earlier: DataFrame | None = None,
+    carried_in: DataFrame | None = None,
     sample: DataFrame | None = None,
 ) -> DataFrame:
     """Drop redeliveries and add the calendar days since the deal's previous edit, 0 for its first.
 
     Filter by kind of move afterwards: an edit that is gone cannot be the previous one. To time only
-    the edits from some day on, pass those before it as `earlier`. They are never sorted: each task
-    folds them to one row per deal, the time of its last.
+    the edits of some years, pass the `last_edits_before` them as `carried_in`.
     """
-    if earlier is not None:
-        earlier = earlier.groupBy("opportunity_id").agg(F.max("edit_ts").alias("edit_ts"))
     days = F.coalesce(days_between("previous_edit_ts", "edit_ts"), F.lit(0))
-    linked = with_previous(edits, order=order, deals=deals, carried_in=earlier, sample=sample)
+    linked = with_previous(edits, order=order, deals=deals, carried_in=carried_in, sample=sample)
     return linked.withColumn("days_in_stage", days).drop(*(f"previous_{name}" for name in order))
 
 
+def last_edits_before(edits: DataFrame, years: FiscalYears) -> DataFrame:
+    """Each deal's last `edit_ts` before the years, and in each gap between them.
+
+    Those edits are never sorted: each task folds them to one row per deal and gap.
+    """
+    outside = edits.withColumn("run", years.next_run("edit_ts")).where(F.col("run").isNotNull())
+    last = F.max("edit_ts").alias("edit_ts")
+    return outside.groupBy("opportunity_id", "run").agg(last).drop("run")
+
+
 def stays(
     history: DataFrame,
     deals: DataFrame,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,6 +79,27 @@ class RateWindow:
         return as_column(edit_ts) < instant(self.cohort_end + timedelta(days=1))
 
 
+class FiscalYears:
+    """The fiscal years of a report, as unbroken `runs` within their whole `span`."""
+
+    def __init__(self, years: Iterable[int]) -> None:
+        if not (chosen := sorted(set(years))):
+            raise ValueError("a report needs a fiscal year")
+        firsts = (year for year in chosen if year - 1 not in chosen)
+        lasts = (year for year in chosen if year + 1 not in chosen)
+        self.runs = list(map(RateWindow.fiscal_years, firsts, lasts))
+        self.span = RateWindow.fiscal_years(chosen[0], chosen[-1])
+
+    def hold(self, edit_ts: ColumnLike) -> Column:
+        return reduce(or_, (run.holds(edit_ts) for run in self.runs))
+
+    def next_run(self, edit_ts: ColumnLike) -> Column:
+        """The number of the run that follows a time; null within a run, and after the last."""
+        precedes = (as_column(edit_ts) < instant(run.start) for run in self.runs)
+        numbers = (F.when(is_before, number) for number, is_before in enumerate(precedes))
+        return F.when(~self.hold(edit_ts), F.coalesce(*numbers))
+
+
 @dataclass(frozen=True)
 class Anchors:
     """Evenly spaced snapshot dates, numbered from 0 for the earliest."""

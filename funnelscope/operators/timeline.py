@@ -40,8 +40,8 @@ def with_previous(
 
     The `order` columns are never null and identify an edit: rows equal in them are copies, of
     which one is kept. `deals` are left-joined on the way, which saves shuffling the edits again.
-    `carried_in` has at most one row per deal, earlier than all its edits, which serves only as the
-    predecessor of the first.
+    `carried_in` has a few rows per deal that stand for edits which were left out. They serve only
+    as predecessors, and the first of the `order` columns must be enough to place them.
     """
     slices = _Slices(edits, order, sample)
     if carried_in is not None:
@@ -127,17 +127,16 @@ class _Slices:
     def __init__(self, edits: DataFrame, order: Sequence[str], sample: DataFrame | None) -> None:
         self._order = list(order)
         self._pick_cuts(probe(edits) if sample is None else sample.select(edits.columns))
+        self.key, self.rows = [_DEAL], self._between_cuts(edits)
         if self._most_cuts:
-            self.key = [_DEAL, "_slice"]
-            self.rows = self._between_cuts(edits).unionByName(self._at_cuts())
-        else:
-            self.key = [_DEAL]
-            self.rows = edits.withColumns({"_slice": F.lit(0), "_edge": F.lit(_INSIDE)})
+            self.key, self.rows = [_DEAL, "_slice"], self.rows.unionByName(self._at_cuts())
         self.window = Window.partitionBy(self.key).orderBy(*order)
 
     def carry_in(self, rows: DataFrame) -> None:
-        """Let each row open its deal's first slice. The columns that it lacks are null."""
-        opening = rows.withColumns({"_slice": F.lit(0), "_edge": F.lit(_OPENS)})
+        """Add rows that only precede others in their slice. Columns that they lack are null."""
+        absent = (self.rows.schema[name] for name in self._order if name not in rows.columns)
+        whole = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in absent))
+        opening = self._between_cuts(whole).withColumn("_edge", F.lit(_OPENS))
         self.rows = self.rows.unionByName(opening, allowMissingColumns=True)
 
     def once_per_slice(self, deals: DataFrame) -> DataFrame:
@@ -182,6 +181,8 @@ class _Slices:
 
     def _between_cuts(self, edits: DataFrame) -> DataFrame:
         """Every edit that is not a cut, placed by a binary search among its deal's cuts."""
+        if not self._most_cuts:
+            return edits.withColumns({"_slice": F.lit(0), "_edge": F.lit(_INSIDE)})
         positions = F.transform("_cuts", lambda cut: record(**{c: cut[c] for c in self._order}))
         cuts = F.broadcast(self._cuts.select(_DEAL, positions.alias("_cuts")))
         position, passed = F.struct(*self._order), F.col("_passed")

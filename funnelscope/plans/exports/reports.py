@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import named
-from funnelscope.functions.dates import instant
 from funnelscope.operators.cleaning import clean_values, drop_staff_edits
-from funnelscope.operators.dwell import with_days_in_stage
+from funnelscope.operators.dwell import last_edits_before, with_days_in_stage
 from funnelscope.operators.losses import events_and_days, in_fiscal_years, reported_losses
-from funnelscope.operators.periods import RateWindow
+from funnelscope.operators.periods import FiscalYears, RateWindow
 from funnelscope.operators.tallies import number_by_period
 from funnelscope.plans.defaults import FISCAL_YEARS, RANGE_REPORT_DAY
 from funnelscope.plans.exports import inputs
@@ -98,9 +97,9 @@ def loss_analysis_report(
     needed = ["opportunity_id", "edit_ts", "field_event", *move]
     records = inputs.load_export_lines(inputs.export_lines(warehouse, csv_folder), target, needed)
     edits = drop_staff_edits(records).select("opportunity_id", *order, *move)
-    span = RateWindow.fiscal_years(min(fiscal_years), max(fiscal_years))
-    earlier = edits.where(F.col("edit_ts") < instant(span.start))
-    timed = with_days_in_stage(edits.where(span.holds("edit_ts")), order, earlier=earlier)
+    years = FiscalYears(fiscal_years)
+    earlier = last_edits_before(edits, years)
+    timed = with_days_in_stage(edits.where(years.hold("edit_ts")), order, carried_in=earlier)
     clean = clean_values(timed, warehouse.funnel, warehouse.noise_values)
     lost = reported_losses(clean, warehouse.funnel, fiscal_years, narrow)
     quarters = lost.groupBy("fiscal_year", "fiscal_period", *move)

@@ -110,7 +110,7 @@ def wide_clean_history(spark: SparkSession, source: str, target: str | None = No
 
 
 def compute_wide_history(warehouse: Warehouse, years: Sequence[int] | None = None) -> DataFrame:
-    """The rows of `wide_clean_history`, or those from the first to the last of some years."""
+    """The rows of `wide_clean_history`, or those of some fiscal years."""
     funnel = warehouse.funnel
     return with_fiscal_calendar(timed_history(warehouse, years, with_deals=True)).select(
         "event_seq",

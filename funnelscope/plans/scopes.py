@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from funnelscope.operators.backfill import touch_runs
 from funnelscope.operators.cleaning import clean_values
 from funnelscope.operators.cohorts import MoveTest, cohort_members
-from funnelscope.operators.dwell import open_stays, stays, with_days_in_stage
+from funnelscope.operators.dwell import last_edits_before, open_stays, stays, with_days_in_stage
 from funnelscope.operators.extract import NEW_BUSINESS, TRACKED_FIELDS, tracked_edits, with_owner
 from funnelscope.operators.moves import as_moves
-from funnelscope.operators.periods import Anchors, RateWindow
+from funnelscope.operators.periods import Anchors, FiscalYears, RateWindow
 from funnelscope.operators.states import deals_on
 from funnelscope.operators.timeline import EDIT_ORDER, distinct_edits
 from funnelscope.sources.warehouse import Step, Warehouse, deal_by_deal
@@ -70,8 +70,8 @@ def timed_history(
 ) -> DataFrame:
     """The distinct tracked edits with clean values and `days_in_stage`.
 
-    Given `fiscal_years`, only the edits from the first of them to the last are sorted. Later ones
-    are not read, and each deal's earlier ones are folded into a single carried-in row.
+    Given `fiscal_years`, only their edits are sorted and returned. Later ones are not read. A
+    deal's earlier ones are folded into a single carried-in row, as are those of each gap.
     """
 
     def narrow(log: DataFrame) -> DataFrame:
@@ -79,11 +79,12 @@ def timed_history(
 
     log, earlier, sample = warehouse.history, None, warehouse.history_sample(narrow)
     if fiscal_years:
-        span = RateWindow.fiscal_years(min(fiscal_years), max(fiscal_years))
-        log, earlier = warehouse.history_in(span), narrow(warehouse.history_before(span.start))
-        sample = None if sample is None else sample.where(span.holds("edit_ts"))
+        years = FiscalYears(fiscal_years)
+        log = warehouse.history_in(years.span).where(years.hold("edit_ts"))
+        earlier = last_edits_before(narrow(warehouse.history_before(years.runs[-1].start)), years)
+        sample = None if sample is None else sample.where(years.hold("edit_ts"))
     deals = warehouse.deals if with_deals else None
-    timed = with_days_in_stage(narrow(log), deals=deals, earlier=earlier, sample=sample)
+    timed = with_days_in_stage(narrow(log), deals=deals, carried_in=earlier, sample=sample)
     return clean_values(timed, warehouse.funnel, warehouse.noise_values)
 
 

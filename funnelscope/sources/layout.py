@@ -137,7 +137,8 @@ class Layout:
             leaves, stays = _with_and_without(ordinary, leavers)
             floods, trickles = _with_and_without(delivered, ids)
             flooded = flooded.union(leaves).union(floods)
-            ordinary = stays.union(trickles.repartition(self.n_buckets, "opportunity_id"))
+            # With the catalog's qualified columns first, Spark may miss that both sides are alike.
+            ordinary = trickles.repartition(self.n_buckets, "opportunity_id").union(stays)
 
         busy, others = _with_and_without(deals, ids)
         in_buckets = Share(others, ordinary, sample.limit(0))

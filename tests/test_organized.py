@@ -185,7 +185,8 @@ def test_only_a_delivery_is_shuffled_into_the_buckets(shuffling, calm, tmp_path)
     folder = str(shutil.copytree(calm, tmp_path / "grown"))
     ids = [row["opportunity_id"] for row in read_rows(calm, "opportunities")[:30]]
     add(shuffling, folder, [row for own in ids for row in flood(own, 2016, 2)], tmp_path)
-    for job in ("days_in_stage", "join_opportunities", "column_completeness"):
+    ordered = "days_in_stage", "column_completeness", "stage_survival_curves"
+    for job in ("join_opportunities", "unfiltered_cohorts", "quarter_forecast_review", *ordered):
         assert run_and_measure(jobs()[job](shuffling, folder)).shuffled_with("opportunity_id") == 60
 
 

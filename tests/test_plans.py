@@ -10,10 +10,12 @@ import pytest
 from pyspark import cloudpickle
 
 from funnelscope.catalog import jobs
+from funnelscope.definitions import definition
 from funnelscope.functions.dates import month_of
+from funnelscope.plans.history.tables import compute_wide_history
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.sources.xlsx import unpack
-from tests.support.compare import ask, assert_as_defined, assert_same_rows
+from tests.support.compare import ask, assert_as_defined, assert_same_rows, run_sql
 from tests.support.metrics import run_and_measure
 from tests.support.tables import deliver, read_rows
 
@@ -109,6 +111,25 @@ def test_earlier_years_are_shuffled_as_one_row_per_deal(spark, sample):
     assert work.shuffled_with("_slice") < earlier["n_deals"] + 1.05 * reported["n_edits"]
 
 
+@pytest.mark.parametrize("warehouse", ["awkward", "sample"])
+def test_days_in_stage_reach_back_into_skipped_years(request, shuffling, warehouse):
+    source, years = request.getfixturevalue(warehouse), [2016, 2012, 2014, 2016]
+    found = compute_wide_history(Warehouse(shuffling, source), years)
+    every_year = run_sql(source, definition("wide_clean_history")).select(found.columns).to_pylist()
+    assert_same_rows(found, [row for row in every_year if row["fiscal_year"] in years])
+
+
+def test_skipped_years_are_shuffled_as_one_row_per_deal(spark, sample):
+    stretch = "CASE WHEN fiscal_year < 2012 THEN 0 WHEN fiscal_year IN range(2013, 2016) THEN 1 END"
+    counts = "count(DISTINCT opportunity_id) AS n_deals, count(*) AS n_edits"
+    query = f"SELECT {stretch}, {counts} FROM clean_tracked GROUP BY 1 ORDER BY 1 NULLS LAST"
+    earlier, skipped, reported = ask(sample, query)
+    report = jobs()["losses_by_fiscal_year"](spark, sample, fiscal_years=[2012, 2016])
+    work, n_folded = run_and_measure(report), earlier["n_deals"] + skipped["n_deals"]
+    assert work.shuffled_with("max:") == n_folded < skipped["n_edits"] / 3
+    assert work.shuffled_with("_slice") < n_folded + 1.05 * reported["n_edits"]
+
+
 def test_a_bloom_filter_keeps_the_edits_of_non_members_out_of_the_shuffle(spark, sample, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
