@@ -158,11 +158,14 @@ class _SomeDeals(Warehouse):
 
     def __init__(self, whole: Warehouse, share: Share) -> None:
         super().__init__(whole.spark, whole.folder)
-        self._whole, self.layout = whole, None
-        self.deals, self._log, self._sample = share
+        self._whole, self._share = whole, share
+        self._log, self.layout = share.edits, None
+
+    def table(self, name: str) -> DataFrame:
+        return self._share.deals if name == "opportunities" else super().table(name)
 
     def history_sample(self, prepare: Step = _unchanged) -> DataFrame:
-        return prepare(self._sample)
+        return prepare(self._share.sample)
 
     @property
     def funnel(self) -> Funnel:
