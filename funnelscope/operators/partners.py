@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from funnelscope.operators.cleaning import drop_incomplete_rows
+from funnelscope.operators.sizing import estimated_rows, tasks_for
 from funnelscope.operators.skew import salted_join
+from funnelscope.session import file_versions
 
 
 def partner_deal_ids(report: DataFrame) -> DataFrame:
@@ -20,3 +22,35 @@ def exclude_partner_deals(
     ids = partner_deal_ids(report)
     direct = salted_join(edits, ids, ["opportunity_id"], "left_anti", spread_by=edit_id)
     return direct.select(*edits.columns)
+
+
+class PartnerDeals:
+    """The report's deals, kept on the executors for a stream that asks about them in every batch.
+
+    A plain join would shuffle or broadcast the whole report each time. Here only the batch's deals
+    move, and the report is read again only when its files have changed.
+    """
+
+    def __init__(self) -> None:
+        self._ids: DataFrame | None = None
+        self._versions: dict[str, tuple[int, int]] | None = None
+        self._n_tasks = 0
+
+    def matching(self, edits: DataFrame, report: DataFrame) -> DataFrame:
+        """The `partner_deal_ids` that occur in `edits`, of a report that is read from files."""
+        versions = file_versions(report)
+        if versions != self._versions:
+            self.close()
+            n_tasks = tasks_for(report.sparkSession, estimated_rows(report))
+            self._ids = partner_deal_ids(report).repartition(n_tasks, "opportunity_id").persist()
+            # Spark knows how cached rows are partitioned only once they have been computed.
+            self._ids.count()
+            self._versions, self._n_tasks = versions, n_tasks
+        deals = edits.select("opportunity_id").distinct()
+        alongside = deals.repartition(self._n_tasks, "opportunity_id").hint("shuffle_hash")
+        return self._ids.join(alongside, "opportunity_id", "left_semi")
+
+    def close(self) -> None:
+        if self._ids is not None:
+            self._ids.unpersist()
+        self._ids = self._versions = None

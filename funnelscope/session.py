@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +128,13 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+
+
+def file_versions(rows: DataFrame) -> dict[str, tuple[int, int]]:
+    """The size and the modification time of each file that the rows are read from."""
+    spark, versions = rows.sparkSession, {}
+    for uri in rows.inputFiles():
+        files, location = hadoop_path(spark, unquote(uri))
+        status = files.getFileStatus(location)
+        versions[uri] = status.getLen(), status.getModificationTime()
+    return versions

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from funnelscope.functions.columns import named
 from funnelscope.operators.buckets import Lookup
 from funnelscope.operators.cleaning import MISSING_STAGE, clean_history
 from funnelscope.operators.extract import EDIT_COLUMNS, tracked_edits, with_deal
-from funnelscope.operators.partners import exclude_partner_deals
+from funnelscope.operators.partners import PartnerDeals, exclude_partner_deals
 from funnelscope.plans.exports.inputs import partner_rows
-from funnelscope.session import output_folder
+from funnelscope.session import materialize, output_folder
 from funnelscope.sinks.tables import VersionedTable
 from funnelscope.sources.exports import accepted, rejected
 from funnelscope.sources.schemas import ddl
@@ -71,10 +73,12 @@ def stream_workbook_ingest(
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, target)}/live_workbooks"
     table = VersionedTable(spark, f"{folder}/edits", f"{ddl('clean_csv')}, edit_ts timestamp_ntz")
     rejects = VersionedTable(spark, f"{folder}/rejects", _REJECTS)
+    partners = PartnerDeals()
 
     def apply_batch(rows: DataFrame, label: str) -> None:
-        report = partner_rows(warehouse, partner_report)
-        direct = exclude_partner_deals(accepted(rows), report, edit_id="row_no")
+        edits, report = accepted(rows), partner_rows(warehouse, partner_report)
+        in_batch = materialize(partners.matching(edits, report).hint("rebalance"))
+        direct = exclude_partner_deals(edits, in_batch, edit_id="row_no")
         table.append(clean_history(direct, warehouse.funnel, warehouse.noise_values), label)
         rejects.append(rejected(rows), label)
 
@@ -82,7 +86,8 @@ def stream_workbook_ingest(
         files = watch_workbooks(spark, workbook_folder, files_per_batch)
     else:
         files = warehouse.stream("workbooks", files_per_batch)
-    run_stream(parse_workbooks(files), apply_batch, folder, poll_seconds)
+    with closing(partners):
+        run_stream(parse_workbooks(files), apply_batch, folder, poll_seconds)
     summary = named(
         n_rows=F.count("*"),
         n_from_created=F.count_if(F.col("old_value") == MISSING_STAGE),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -23,6 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Left alone, Spark looks each file of a batch up in a task of its own. Every task reports back to
+# the driver, and its report is many times the size of the file's entry.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _starting = Lock()
 
 
@@ -91,23 +94,24 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _state_settings(rows.sparkSession):
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark = rows.sparkSession
+    with _unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        with _starting, _unless_set(spark, _STATE_SETTINGS):
+            query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a stream takes to start."""
-    with _starting:
-        left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in left_open:
-                spark.conf.set(key, _STATE_SETTINGS[key])
-            yield
-        finally:
-            for key in left_open:
-                spark.conf.unset(key)
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for a block of code."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

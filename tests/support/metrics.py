@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Work(NamedTuple):
@@ -37,6 +42,55 @@ def run_and_measure(rows: DataFrame) -> Work:
     return Work(log_rows, shuffles)
 
 
+@dataclass
+class StageWork:
+    """A stage's tasks, the rows it shuffled, and the most rows that one task held in memory."""
+
+    name: str
+    n_tasks: int = 0
+    shuffled_rows: int = 0
+    most_rows_held: int = 0
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[StageWork]]:
+    """The stages that ran within a block of code, listed from an event log once it is over."""
+    context, jvm, stages = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield stages
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        stages += _stages_in(Path(folder) / "events")
+
+
+def _stages_in(log: Path) -> list[StageWork]:
+    """A task that sorts or builds a hash table counts as holding every row that it reads."""
+    stages = {}
+    for event in map(json.loads, log.read_bytes().splitlines()):
+        if event["Event"] == "SparkListenerStageSubmitted":
+            name = event["Properties"].get("spark.job.description", "")
+            stages[event["Stage Info"]["Stage ID"]] = StageWork(name)
+        elif "Task Metrics" in event and event["Stage ID"] in stages:
+            stage, task = stages[event["Stage ID"]], event["Task Metrics"]
+            stage.n_tasks += 1
+            stage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            if task["Peak Execution Memory"]:
+                n_read = task["Input Metrics"]["Records Read"]
+                n_read += task["Shuffle Read Metrics"]["Total Records Read"]
+                stage.most_rows_held = max(stage.most_rows_held, n_read)
+    return list(stages.values())
+
+
 def _steps(step: JavaObject) -> Iterator[JavaObject]:
     yield step
     kind = step.getClass().getSimpleName()

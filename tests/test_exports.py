@@ -12,11 +12,12 @@ import pytest
 from funnelscope.plans.exports import audits, loading, reports
 from funnelscope.plans.rates.ranges import rate_table_from_csv
 from funnelscope.sources.csv_exports import read_export_lines
-from funnelscope.sources.schemas import SchemaError
+from funnelscope.sources.schemas import SCHEMAS, SchemaError
+from funnelscope.streaming import ingest as streaming_ingest
 from funnelscope.streaming.ingest import stream_workbook_ingest
 from tests.support.compare import ask, assert_as_defined, assert_same_rows, dicts, tuples
 from tests.support.stops import stopped_at_commit
-from tests.support.metrics import run_and_measure
+from tests.support.metrics import recorded_stages, run_and_measure
 from tests.support.tables import BUYING, LOST, QUALIFIED, edit, read_rows, write_warehouse
 from tests.support.workbooks import HEADER, read_naively, workbook, workbook_parts, zipped
 
@@ -214,6 +215,47 @@ def test_a_drop_folder_is_loaded_once_across_stops(spark, empty, folder, partner
     assert tuples(ingest()) == [("a.xlsx", BUYING, 1, 0, NOON), ("b.xlsx", BUYING, 2, 0, NOON)]
 
 
+def test_the_partner_report_is_not_shuffled_again_for_each_batch(spark, folder, tmp_path):
+    filled = dict.fromkeys(SCHEMAS["partner_report"], "x")
+    report = [{**filled, "opportunity_id": f"p{n}"} for n in range(1_000)]
+    source = write_warehouse(tmp_path / "in", partner_report=report)
+    for n in range(4):
+        (folder / f"{n}.xlsx").write_bytes(workbook([HEADER, advance("a"), advance(f"p{n}")]))
+    with recorded_stages(spark) as stages:
+        kept = stream_workbook_ingest(spark, source, workbook_folder=str(folder), files_per_batch=1)
+    assert tuples(kept, "file_name", "n_rows") == [(f"{n}.xlsx", 1) for n in range(4)]
+    assert sum(stage.shuffled_rows for stage in stages) < 2.1 * len(report)
+
+
+def test_a_batch_of_files_is_not_listed_by_a_task_per_file(spark, empty, folder):
+    n_cores = spark.sparkContext.defaultParallelism
+    for n in range(n_cores + 40):
+        (folder / f"{n}.xlsx").write_bytes(workbook([HEADER, advance("a")]))
+    with recorded_stages(spark) as stages:
+        kept = stream_workbook_ingest(spark, empty, workbook_folder=str(folder))
+    assert kept.count() == n_cores + 40
+    assert [stage.n_tasks for stage in stages if stage.name.startswith("Listing")] == [n_cores]
+
+
+def test_a_running_stream_follows_a_changed_partner_report(
+    spark, empty, folder, tmp_path, monkeypatch
+):
+    report, read = tmp_path / "partners 100%.csv", streaming_ingest.partner_rows
+    versions = iter([PARTNER_REPORT, PARTNER_REPORT.replace("via partner", "a")])
+
+    def replace_and_read(*arguments):
+        report.write_bytes(next(versions).encode())
+        return read(*arguments)
+
+    monkeypatch.setattr(streaming_ingest, "partner_rows", replace_and_read)
+    rows = [HEADER, advance("a"), advance("a"), advance("via partner")]
+    for name in ("a.xlsx", "b.xlsx"):
+        (folder / name).write_bytes(workbook(rows))
+    files = {"workbook_folder": str(folder), "partner_report": str(report)}
+    kept = stream_workbook_ingest(spark, empty, **files, files_per_batch=1)
+    assert tuples(kept, "n_rows") == [(1,), (2,)]
+
+
 class TestSampleWorkbooks:
     """The workbook jobs against a naive reader, whose rows are then put through the SQL terms."""
 
