@@ -22,6 +22,10 @@ def estimated_rows(rows: DataFrame) -> int:
     return rows.count() if n_bytes is None else n_bytes // _PACKED_ROW_BYTES
 
 
+def fits_one_task(n_rows: int) -> bool:
+    return n_rows <= ROWS_PER_TASK
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks for each to hold its share of the rows in memory, and to keep the cores busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

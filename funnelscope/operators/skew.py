@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.operators.estimates import input_bytes, will_be_broadcast
+from funnelscope.operators.sizing import fits_one_task
 from funnelscope.session import materialize
 
 SAMPLES_PER_SLICE = 16
@@ -86,6 +87,20 @@ def screened_semi_join(
     return salted.join(scan, [key, _SALT], "left_semi").drop(_SALT)
 
 
+def without_hot_copies(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Keep one copy of the rows whose key is hot, and all other rows, of about `n_rows` in all.
+
+    A `repartition` does not combine before its shuffle, so a row that is repeated very often would
+    otherwise swamp one task.
+    """
+    tiers = {} if fits_one_task(n_rows) else hot_values(rows, key)
+    hot = [value for values in tiers.values() for value in values]
+    if not hot:
+        return rows
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, name: str, tiers: dict[int, list], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnLike, named
-from funnelscope.operators.skew import salted_join
+from funnelscope.operators.sizing import estimated_rows, tasks_for
+from funnelscope.operators.skew import salted_join, without_hot_copies
 
 
 def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
@@ -32,16 +33,40 @@ def aggregate_onto(keys: DataFrame, rows: DataFrame, **measures: Column) -> Data
     return padded.groupBy(*keys.columns).agg(*named(**measures))
 
 
-def count_edits_and_deals(edits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`n_events`, with redelivered edits counted once, and `n_deals` per group."""
+def aggregate_by_deal(
+    edits: DataFrame,
+    by: Sequence[str],
+    n_rows: int,
+    *,
+    per_part: Sequence[Column],
+    combined: Sequence[Column],
+) -> DataFrame:
+    """One row per group and deal, computed by as many tasks as about `n_rows` edits need.
+
+    Each task gets a part of a deal's edits, so that a busy deal is shared out too; copies of an
+    edit stay together. `per_part` aggregates each part, and `combined` the parts of a deal.
+    """
+    n_tasks, keys = tasks_for(edits.sparkSession, n_rows), [*by, "opportunity_id"]
     return (
-        edits.groupBy(*by, "opportunity_id")
-        .agg(F.count_distinct("event_seq").alias("n_events"))
-        .groupBy(*by)
-        .agg(F.sum("n_events").alias("n_events"), F.count("*").alias("n_deals"))
+        edits.withColumn("_part", F.pmod(F.hash("event_seq"), F.lit(n_tasks)))
+        .repartitionById(n_tasks, "_part")
+        .groupBy(*keys, "_part")
+        .agg(*per_part)
+        .repartition(n_tasks, *keys)
+        .groupBy(*keys)
+        .agg(*combined)
     )
 
 
+def count_edits_and_deals(edits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`n_events`, with redelivered edits counted once, and `n_deals` per group."""
+    n_rows, n_events = estimated_rows(edits), F.sum("n_events").alias("n_events")
+    ids = without_hot_copies(edits.select(*by, "opportunity_id", "event_seq"), "event_seq", n_rows)
+    distinct = named(n_events=F.count_distinct("event_seq"))
+    deals = aggregate_by_deal(ids, by, n_rows, per_part=distinct, combined=[n_events])
+    return deals.groupBy(*by).agg(n_events, F.count("*").alias("n_deals"))
+
+
 def rank_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], top: int | None = None
 ) -> DataFrame:

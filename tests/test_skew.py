@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from funnelscope.operators import sizing
 from funnelscope.operators.estimates import input_bytes, will_be_broadcast
 from funnelscope.operators.skew import probe, salted_join
+from funnelscope.operators.tallies import count_edits_and_deals
 from funnelscope.operators.timeline import distinct_edits, value_spans, with_previous
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
+from tests.support.metrics import recorded_stages
 
 N_ROWS = 30_000
 
@@ -74,6 +77,17 @@ def test_no_task_gets_the_whole_hot_deal(edits):
     assert largest_share(distinct_edits(edits)) < 0.15
 
 
+def test_no_task_counts_more_edits_than_it_can_hold(session, edits, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    # Rows that come from no files are counted, so their number is exact.
+    counting = count_edits_and_deals(edits.checkpoint(), ["old_value"])
+    with recorded_stages(session) as stages:
+        counts = counting.collect()
+    plain = map(F.count_distinct, ["event_seq", "opportunity_id"])
+    assert_same_rows(counts, edits.groupBy("old_value").agg(*plain))
+    assert max(stage.most_rows_held for stage in stages) < 2 * sizing.ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_is_even(session, edits, how):
     deals = deals_of(session)
