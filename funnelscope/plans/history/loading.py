@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import named
 from funnelscope.functions.dates import instant, month_of
 from funnelscope.operators.moves import arrival, arrivals
+from funnelscope.operators.sizing import tasks_for
+from funnelscope.operators.skew import without_hot_copies
+from funnelscope.operators.tallies import aggregate_by_deal
 from funnelscope.session import materialize, output_folder, temporary_steps
 from funnelscope.sinks.copies import WorkingCopy
 from funnelscope.sinks.tables import VersionedTable
@@ -29,14 +32,17 @@ def load_batch(store: VersionedTable, delivery: DataFrame, batch: str, label: st
     """Add the edits of a delivery that the store does not have, and record `label` as done.
 
     A copy of an edit lies in the same month as the edit, so only the delivery's months are read
-    from the store.
+    from the store. Both sides are shuffled once, to as many tasks as their rows need.
     """
     edits = delivery.withColumn("edit_month", month_of("edit_ts"))
-    new = edits.distinct()
+    n_rows, months = edits.agg(F.count("*"), F.collect_set("edit_month")).first()
+    stored = store.read().where(F.col("edit_month").isin(months)).select("event_seq")
+    n_tasks = tasks_for(delivery.sparkSession, n_rows + stored.count())
+    thinned = without_hot_copies(edits, "event_seq", n_rows)
+    new = thinned.repartition(n_tasks, "event_seq").distinct()
     if store.exists():
-        months = edits.agg(F.collect_set("edit_month")).first()[0]
-        stored = store.read().where(F.col("edit_month").isin(months))
-        new = new.join(stored, "event_seq", "left_anti")
+        alongside = stored.repartition(n_tasks, "event_seq").hint("shuffle_hash")
+        new = new.join(alongside, "event_seq", "left_anti")
     store.append(new.withColumn("batch", F.lit(batch)).hint("rebalance", "edit_month"), label)
 
 
@@ -67,12 +73,17 @@ def incremental_history_load(
         recent = materialize(recent, partition_by=["batch"])
         for name, label in due.items():
             load_batch(store, recent.where(F.col("batch") == name), name, label)
-    summary = named(
-        n_events=F.count("*"),
-        n_deals=F.count_distinct("opportunity_id"),
-        last_loaded_ts=F.max(loaded_ts),
+    return _summary(store.read())
+
+
+def _summary(stored: DataFrame) -> DataFrame:
+    by = ["batch", "edit_month"]
+    per_part = named(n_events=F.count("*"), last_loaded_ts=F.max("loaded_ts"))
+    n_events, latest = named(n_events=F.sum("n_events"), last_loaded_ts=F.max("last_loaded_ts"))
+    deals = aggregate_by_deal(
+        stored, by, stored.count(), per_part=per_part, combined=[n_events, latest]
     )
-    return store.read().groupBy("batch", "edit_month").agg(*summary)
+    return deals.groupBy(by).agg(n_events, F.count("opportunity_id").alias("n_deals"), latest)
 
 
 def merge_current_stage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 
 from funnelscope import session
+from funnelscope.operators import sizing
 from funnelscope.plans.history import loading
 from funnelscope.plans.published import delivery, maintenance
 from funnelscope.sinks import tables
 from funnelscope.sinks.tables import KeyedTable, VersionedTable, read_stored
 from funnelscope.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples
+from tests.support.metrics import recorded_stages
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import WON, deal, deliver, edit, write_warehouse
 
@@ -132,6 +134,22 @@ def test_a_month_that_was_loaded_halfway_is_topped_up(spark, tmp_path, target):
     assert_as_defined(result, source, "incremental_history_load")
 
 
+def test_no_task_of_the_history_load_holds_a_whole_delivery(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    log = [edit(f"d{n}" if n % 3 else "hot", "2016-01-01", None, None) for n in range(3_000)]
+    late = [edit(f"d{n}", "2016-01-02", None, None, loaded="2016-07-02") for n in range(1_000)]
+    source = write_warehouse(tmp_path / "in", field_history=log + late + log[:1] * 2_000)
+    with recorded_stages(narrow) as stages:
+        result = loading.incremental_history_load(narrow, source, target)
+        result.collect()
+    assert_as_defined(result, source, "incremental_history_load")
+    # Samples, counts and writers hold little or spill; the other stages pass their rows on.
+    passing_on = [stage for stage in stages if stage.n_tasks > 1 and stage.shuffled_rows > 500]
+    assert passing_on and max(stage.most_rows_held for stage in passing_on) < 400
+
+
 def test_merging_current_stages_again_updates_nothing(spark, awkward, target):
     assert not loading.merge_current_stage(spark, awkward, target).where("updated").isEmpty()
     assert loading.merge_current_stage(spark, awkward, target).where("updated").isEmpty()
